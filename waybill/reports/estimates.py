@@ -1,0 +1,130 @@
+"""Quick answers with a known error, from sketches and from a sample."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.model import METRICS
+from waybill.operators.joins import lookup
+from waybill.sources.scratch import materialized
+
+# 2**14 registers count distinct customers with a standard error of 0.8%, in 8 kB.
+CUSTOMER_SKETCH_BITS = 14
+# This size keeps a quantile's rank within about 0.04% of the number of values.
+QUANTILE_SKETCH_SIZE = 8000
+PERCENTILES = (1, 25, 50, 75, 95, 99)
+# Sketches are merged in two steps, so that no task receives one from every input split.
+SPLITS_PER_MERGE = 1000
+# A region's lines are dealt into 2**14 lots, of which a sample has to sort only one.
+LOT_BITS = 14
+
+_MERGE_GROUP = f"spark_partition_id() DIV {SPLITS_PER_MERGE} AS merge_group"
+
+
+def customer_sketches(lines: DataFrame) -> DataFrame:
+    """Per month and region, the number of lines and a HyperLogLog sketch of their customers."""
+    return (
+        lines.where("customer_id IS NOT NULL")
+        .groupBy("order_month", "order_region")
+        .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("customer_id", CUSTOMER_SKETCH_BITS).alias("customers"))
+    )
+
+
+def active_customers(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers per month and region, per month, per region and overall.
+
+    Only the sketches are read. Those of several loads may simply be put below each other.
+    """
+    grains = sketches.cube("order_month", "order_region").agg(
+        F.expr("array('month_region', 'month', 'region', 'all')[int(grouping_id())] AS grain"),
+        F.sum("n_lines").alias("n_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    )
+    return grains.select("grain", "order_month", "order_region", "n_lines", "approx_customers")
+
+
+def measure_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of each metric's line values per shipping mode, from KLL sketches. Each is a real value."""
+    pairs = ", ".join(f"'{metric.name}', {metric.table.measure}" for metric in METRICS)
+    measures = [metric.table.measure for metric in METRICS]
+    sketches = (
+        lines.selectExpr("shipping_mode", *measures, _MERGE_GROUP)
+        .groupBy("shipping_mode", "merge_group")
+        .agg(
+            *(
+                F.expr(f"struct(count({name}) AS n, kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE}) AS sketch) AS {name}")
+                for name in measures
+            )
+        )
+        .selectExpr("shipping_mode", f"stack({len(METRICS)}, {pairs}) AS (metric, partial)")
+        .where("partial.n > 0")
+        .groupBy("metric", "shipping_mode")
+        .agg(F.expr("sum(partial.n) AS n_values"), F.expr("kll_merge_agg_double(partial.sketch) AS sketch"))
+    )
+    ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), F.expr(f"kll_sketch_get_quantile_double(sketch, array({ranks}))"))
+    rows = sketches.select("*", F.explode(by_percentile).alias("percentile", "approx_value"))
+    return rows.select("metric", "shipping_mode", "percentile", "n_values", "approx_value")
+
+
+def heavy_keys(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """The customers and products with at least ``share`` of the lines, from frequent-items sketches.
+
+    No id is shuffled. The sketch is sized so that a count is off by under a tenth of ``share``; ids
+    from nine tenths of it are reported, so none that reaches it is missed.
+    """
+    tracked, cutoff = math.ceil(50 / share), 0.9 * share
+    kinds = ("customer", "product")
+    partial = "struct(count({0}_id) AS n, approx_top_k_accumulate({0}_id, {1}) FILTER (WHERE {0}_id IS NOT NULL) AS sketch)"
+    sketches = (
+        lines.selectExpr("customer_id", "product_id", _MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(*(F.expr(partial.format(kind, tracked)).alias(kind) for kind in kinds))
+        .unpivot([], list(kinds), "kind", "partial")
+        .where("partial.n > 0")
+        .groupBy("kind")
+        .agg(F.expr("sum(partial.n) AS total_lines"), F.expr(f"approx_top_k_combine(partial.sketch, {tracked}) AS sketch"))
+    )
+    frequent = sketches.selectExpr("kind", "total_lines", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
+    heavy = frequent.where(f"count >= {cutoff}D * total_lines")
+    return heavy.selectExpr("kind", "item AS key_value", "total_lines", "count AS approx_lines")
+
+
+def sample_by_region(lines: DataFrame, seed: int = 0, one_in: int = 100, at_least: int = 1000) -> DataFrame:
+    """A uniform sample of exact size from each region, with the ``weight`` that each sampled line stands for.
+
+    Each line draws a ticket by hashing its number with the seed, and the lowest tickets win. Counting
+    the tickets per lot shows which lots win whole, so only the one lot on the edge is ranked.
+    """
+    ticket = f"xxhash64({seed:d}L, line_no)"
+    drawn = lines.selectExpr("*", f"{ticket} AS ticket", f"shiftright({ticket}, {64 - LOT_BITS}) AS lot")
+    lots = drawn.groupBy("order_region", "lot").count().selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY order_region) AS region_lines",
+        "sum(count) OVER (PARTITION BY order_region ORDER BY lot) - count AS in_lower_lots",
+    )
+    size = f"least(region_lines, greatest({at_least:d}, (region_lines + {one_in - 1:d}) DIV {one_in:d}))"
+    edges = lots.where(f"{size} - in_lower_lots BETWEEN 1 AND count").selectExpr(
+        "order_region",
+        "lot AS edge_lot",
+        f"{size} - in_lower_lots AS places_left",
+        "region_lines",
+        f"region_lines / {size} AS weight",
+    )
+    candidates = lookup(drawn, materialized(edges), ["order_region"]).where("lot <= edge_lot")
+    ranked = candidates.selectExpr("*", "row_number() OVER (PARTITION BY order_region, lot ORDER BY ticket, line_no) AS place")
+    return ranked.where("lot < edge_lot OR place <= places_left").drop("ticket", "lot", "edge_lot", "places_left", "place")
+
+
+def preview(sample: DataFrame) -> DataFrame:
+    """Each region's total sales and late share, as estimated from its sampled lines."""
+    return sample.groupBy("order_region").agg(
+        F.max("region_lines").alias("n_lines"),
+        F.count("*").alias("sample_lines"),
+        F.expr("sum(weight * coalesce(sales_value, 0)) AS est_total_sales"),
+        F.expr("avg(int(is_late)) AS est_late_share"),
+    )
