@@ -40,14 +40,8 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def sql_definition(query: Query) -> str | None:
-    """The query's result as one DuckDB statement over the feeds, or None if SQL cannot state it.
-
-    The statement is ``sql/<name>.sql`` beside the query's module, behind the views that all share.
-    """
-    path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
+def over_shared_views(select: str) -> str:
+    """A DuckDB query over the feeds, made whole by the views in ``sql/``, such as ``clean_lines``."""
     line_views = Template((_SHARED_SQL / "typed_lines.sql").read_text())
     views = [
         (_SHARED_SQL / "raw_records.sql").read_text(),
@@ -55,4 +49,10 @@ def sql_definition(query: Query) -> str | None:
         (_SHARED_SQL / "loaded_facts.sql").read_text(),
         (_SHARED_SQL / "keyed_lines.sql").read_text(),
     ]
-    return "WITH\n" + ",\n".join(views) + f"SELECT * FROM (\n{path.read_text()})"
+    return "WITH\n" + ",\n".join(views) + f"SELECT * FROM (\n{select}\n)"
+
+
+def sql_definition(query: Query) -> str | None:
+    """The statement in ``sql/<name>.sql`` beside the query's module, or None if SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
+    return over_shared_views(path.read_text()) if path.exists() else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import money_total
 from waybill.sources.scratch import checkpointed
 
-COORDINATES = ("-unix_date(last_day)", "ln(n_lines)", "log1p(greatest(total_sales, 0))", "late_share")
+COORDINATES = ("recency_days", "ln(n_lines)", "log1p(greatest(total_sales, 0))", "late_share")
 # The clusters count as settled once a further step would move no more than this share of the customers.
 SETTLED_SHARE = 0.01
 MAX_STEPS = 100
@@ -23,25 +23,24 @@ Centres = Sequence[Sequence[float]]
 
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
-    """Each customer's last order day, lines, sales and share of late lines."""
-    return (
-        lines.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
+    """Each customer's days from their last order to anybody's last, lines, sales and share of late lines."""
+    totals = checkpointed(
+        lines.groupBy("customer_id").agg(
             F.max("order_day").alias("last_day"),
             F.count("*").alias("n_lines"),
             money_total("sales_value").alias("total_sales"),
             F.expr("count_if(is_late) / count(*) AS late_share"),
         )
     )
+    (today,) = totals.agg(F.max("last_day")).first()
+    recency = F.datediff(F.lit(today), "last_day").alias("recency_days")
+    return totals.where("customer_id IS NOT NULL").select("customer_id", recency, "n_lines", "total_sales", "late_share")
 
 
-def _standardised(profiles: DataFrame) -> DataFrame:
-    """Add ``recency_days``, and each coordinate at mean 0 and variance 1, or 0 if it is constant."""
-    spreads = (f"struct(coalesce(avg({c}), 0), IF(min({c}) < max({c}), 1 / stddev_pop({c}), 0))" for c in COORDINATES)
-    last_day, *scales = profiles.selectExpr("coalesce(max(unix_date(last_day)), 0)", *spreads).first()
-    axes = (f"({c} - {mean!r}D) * {scale!r}D AS {axis}" for c, (mean, scale), axis in zip(COORDINATES, scales, _AXES))
-    return profiles.selectExpr("*", f"{last_day} - unix_date(last_day) AS recency_days", *axes)
+def _scalings(profiles: DataFrame) -> list[tuple[float, float]]:
+    """The shift and factor that bring each coordinate to mean 0 and variance 1, or to 0 if it is constant."""
+    pair = "struct(coalesce(avg({0}), 0), IF(min({0}) < max({0}), 1 / stddev_pop({0}), 0))"
+    return list(profiles.selectExpr(*map(pair.format, COORDINATES)).first())
 
 
 def _distances(centres: Centres) -> str:
@@ -76,9 +75,12 @@ def _settle(points: DataFrame, centres: Centres, k: int) -> Centres:
 
 def cluster_customers(lines: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's profile and ``cluster`` from 0. Only the ``k`` centres ever leave the executors."""
-    points = _standardised(checkpointed(customer_profiles(lines)))
-    cluster = "0"
-    if not points.isEmpty():
-        model = KMeans(k=k, seed=seed, maxIter=30, tol=0.01).fit(points.select(array_to_vector(F.array(*_AXES)).alias("features")))
-        cluster = _nearest(_settle(points, model.clusterCenters(), k))
-    return points.selectExpr("customer_id", "recency_days", "n_lines", "total_sales", "late_share", f"{cluster} AS cluster")
+    profiles = customer_profiles(lines)
+    scalings = _scalings(profiles)
+    if not any(factor for _, factor in scalings):
+        return profiles.selectExpr("*", "0 AS cluster")
+    axes = (f"({coordinate} - {mean!r}D) * {factor!r}D" for coordinate, (mean, factor) in zip(COORDINATES, scalings))
+    points = profiles.withColumns(dict(zip(_AXES, map(F.expr, axes))))
+    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    centres = _settle(points, KMeans(k=k, seed=seed, maxIter=30, tol=0.01).fit(vectors).clusterCenters(), k)
+    return points.selectExpr(*profiles.columns, f"{_nearest(centres)} AS cluster")

@@ -17,10 +17,11 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _OWN_CSV = {**_CSV, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# A null marker that no text uses makes the reader tell an empty field (null) from "" (empty text).
+_KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
 
 WRITE_OPTIONS = {"parquet": {}, "csv": _OWN_CSV, "json": {"ignoreNullFields": "false"}}
-# A null marker that no text uses makes the reader tell an empty field (null) from "" (empty text).
-READ_OPTIONS = {"parquet": {}, "csv": {**_OWN_CSV, "multiLine": "true", "nullValue": "\0null\0"}, "json": {}}
+READ_OPTIONS = {"parquet": {}, "csv": {**_OWN_CSV, **_KEEP_EMPTY_TEXT, "multiLine": "true"}, "json": {}}
 
 
 def _kept_as_json(schema: StructType, file_format: str) -> dict[str, DataType]:
@@ -53,4 +54,4 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi
     can no longer be split among tasks.
     """
     pin_utc(spark)
-    return spark.read.options(**_CSV).csv(path, inferSchema=infer_types, multiLine=multi_line)
+    return spark.read.options(**_CSV, **_KEEP_EMPTY_TEXT).csv(path, inferSchema=infer_types, multiLine=multi_line)
