@@ -21,16 +21,17 @@ NAMES += ["x" * 256, "back\\slash", "#1", None]
 def _time(random: Random) -> str | None:
     if random.random() < 0.04:
         return random.choice(BAD_TIMES)
-    year, month, day = random.choice([2015, 2016, 2017, 2018]), random.choice([1, 3, 4, 12]), random.choice([1, 2, 9, 28])
-    hour = random.choice([0, 23])
-    spellings = [f"{month}/{day}/{year} {hour}:00", f"{year}-{month:02}-{day:02} {hour:02}:00:00", f"{year}-{month:02}-{day:02}"]
-    return random.choice(spellings)
+    year, month = random.choice([2015, 2016, 2017, 2018]), random.choice([1, 3, 4, 12])
+    day, hour = random.choice([1, 2, 9, 28]), random.choice([0, 23])
+    padded = f"{year}-{month:02}-{day:02}"
+    return random.choice([f"{month}/{day}/{year} {hour}:00", f"{padded} {hour:02}:00:00", padded])
 
 
 def _number(random: Random, low: int, high: int, scale: int) -> str | None:
     if random.random() < 0.08:
         return random.choice(BAD_NUMBERS)
-    return random.choice(["{}", "{:g}", " {} ", "{:+}", "{:e}"]).format(random.randint(low * scale, high * scale) / scale)
+    spelling = random.choice(["{}", "{:g}", " {} ", "{:+}", "{:e}"])
+    return spelling.format(random.randint(low * scale, high * scale) / scale)
 
 
 def _order_line(random: Random, line_no: int) -> dict:
@@ -40,7 +41,8 @@ def _order_line(random: Random, line_no: int) -> dict:
     def identifier(n_values: int) -> int | None:
         return random.choice([7, random.randint(-3, n_values), random.choice([None, 2**63 - 1, *range(n_values)])])
 
-    names = ("segment", "cust_city", "order_state", "cust_country", "category_name", "department", "shipping_mode", "order_region")
+    names = ["segment", "cust_city", "order_state", "cust_country"]
+    names += ["category_name", "department", "shipping_mode", "order_region"]
     return line(
         line_no,
         order_date=_time(random),
@@ -70,15 +72,17 @@ def _export_lines(random: Random) -> list[tuple]:
     headers = list(EXPORT_HEADERS)
     odd_ids = [line(0, customer_id=text, price=text) for text in (" +5 ", "5.0", "1e3", "9" * 19, "-0")]
     plain = export_text(_order_lines(random, 60) + odd_ids)
-    reordered = export_text([{**row, "Gift; Note": "7"} for row in _order_lines(random, 40)], ["Gift; Note", *headers[::-1], ""])
+    with_notes = [{**row, "Gift; Note": "7"} for row in _order_lines(random, 40)]
+    reordered = export_text(with_notes, ["Gift; Note", *headers[::-1], ""])
+    misshapen = [plain[0], plain[1] + ";", "1/1/2016 1:00;1/2/2016 1:00;3", " ", ""]
     files = {
-        "b.csv": ["", BYTE_ORDER_MARK + plain[0], *plain[1:], plain[0], plain[1] + ";", "1/1/2016 1:00;1/2/2016 1:00;3", " ", ""],
+        "b.csv": ["", BYTE_ORDER_MARK + plain[0], *plain[1:], *misshapen],
         "a.csv": reordered,
         "B.csv": [plain[0] + ";Sales;segment", *(text + ';1;"NULL"' for text in plain[1:9])],
         "header only.csv": plain[:1],
         "blank.csv": ["", ""],
         "mark only.csv": [BYTE_ORDER_MARK, "x"],
-        "misspelled.csv": [plain[0].replace("Customer Email", "Customer E-mail").replace("Sales", "sales"), *plain[1:5]],
+        "misspelled.csv": [plain[0].replace("Email", "E-mail").replace("Sales", "sales"), *plain[1:5]],
     }
     lines = [(name, text) for name, texts in files.items() for text in texts]
     return [(40_000 * place - 1_000_000, name, text) for place, (name, text) in enumerate(lines)][::-1]
@@ -96,14 +100,16 @@ def _fact_file(random: Random, scale: int, n_lookups: int) -> list[tuple]:
 
 def build(seed: int = 0) -> dict[str, list]:
     random = Random(seed)
-    dates = [(n, f"{2015 + n % 4}-{random.choice(['3', '04', '12'])}-{random.choice(['1', '01', '15'])}") for n in range(42)]
+    months, days = ["3", "04", "12"], ["1", "01", "15"]
+    dates = [(n, f"{2015 + n % 4}-{random.choice(months)}-{random.choice(days)}") for n in range(42)]
     dates += enumerate([None, "", "2017-02-30", "2017/01/05", "2017-01-05 00:00:00", "9" * 101, "17-1-5"], start=42)
     lookup = [(1, "Kites"), (2, None), (3, "Kites "), (4, "x" * 256), (9, "Kites"), (-1, ""), (12, "🎏" * 255)]
     order_lines = _order_lines(random, 600)
     order_lines[0] = line(order_lines[0]["line_no"], cust_city="two\r\nlines\n", segment=" ")
+    updates = [{**row, "received_at": night(random.randint(1, 4))} for row in _order_lines(random, 150)]
     return {
         "order_lines": order_lines,
-        "order_line_updates": [{**row, "received_at": night(random.randint(1, 4))} for row in _order_lines(random, 150)],
+        "order_line_updates": updates,
         "export_lines": _export_lines(random),
         "date_file": dates + dates[5:6] * 20,
         "sales_file": _fact_file(random, 100, 3),

@@ -16,7 +16,12 @@ from waybill.model import EXPORT_HEADERS
 from waybill.operators.cleaning import clean_lines
 from waybill.sources.feeds import FEED_SCHEMAS, feed_path
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 # The personal values are made up for the tests.
 PERSONAL_VALUES = {
@@ -67,7 +72,8 @@ def csv_line(cells: Iterable[object]) -> str:
 
 def export_text(lines: Iterable[Mapping], headers: Sequence[str] = tuple(EXPORT_HEADERS)) -> list[str]:
     """The lines of a raw file that holds these order lines under these headers."""
-    return [csv_line(headers), *(csv_line(row.get(EXPORT_HEADERS.get(name, name)) for name in headers) for row in lines)]
+    columns = [EXPORT_HEADERS.get(header, header) for header in headers]
+    return [csv_line(headers), *(csv_line(map(row.get, columns)) for row in lines)]
 
 
 def feed_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:

@@ -26,14 +26,16 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_a_job_takes_its_options_and_prints_its_tables(spark, tmp_path, capsys):
     (tmp_path / "orders.csv").write_text("\n".join(export_text([line(1, order_date="31.01.2018")])))
-    main(["extract", str(tmp_path / "orders.csv"), str(tmp_path / "out"), "--format", "csv", "--timestamp-format", "dd.MM.yyyy"])
+    options = ["--format", "csv", "--timestamp-format", "dd.MM.yyyy"]
+    main(["extract", str(tmp_path / "orders.csv"), str(tmp_path / "out"), *options])
     folders = dict(text.split("\t") for text in capsys.readouterr().out.splitlines())
     assert "2018-01-31 00:00:00" in "".join(file.read_text() for file in Path(folders["staging"]).glob("*.csv"))
 
 
 def test_deliveries_are_merged_and_a_result_is_saved(spark, tmp_path):
     data = write_feeds(tmp_path / "data", order_lines=[line(1)], order_line_updates=[delivered(1, 1, sales_amount="7")])
-    main(["merge", f"{data}/order_line_updates.parquet", str(tmp_path / "items"), "--start-from", f"{data}/order_lines.parquet"])
+    deliveries, export = f"{data}/order_line_updates.parquet", f"{data}/order_lines.parquet"
+    main(["merge", deliveries, str(tmp_path / "items"), "--start-from", export])
     assert rows(TableStore(spark, str(tmp_path / "items")).read("monthly_sales")) == [("2018-01", 1, 7)]
 
     main(["query", "monthly_sales", data, "--save", str(tmp_path / "result")])

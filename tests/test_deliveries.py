@@ -52,7 +52,8 @@ def test_appending_in_runs_with_a_stop_and_a_replay_equals_a_full_rebuild(spark,
 
 def test_corrections_restate_only_their_months_and_replays_change_nothing(spark, store, monkeypatch):
     months = ["2018-01-05", "2018-02-05", "2018-03-05", "2018-04-05"]
-    corrections.start_current_lines(feed(spark, "order_lines", [line(n, order_date=day) for n, day in enumerate(months)]), store)
+    exported = [line(n, order_date=day) for n, day in enumerate(months)]
+    corrections.start_current_lines(feed(spark, "order_lines", exported), store)
     corrections.start_monthly_sales(store)
     untouched = store.current().folders(MONTHLY_SALES, ["2018-04"])
     first = [
@@ -75,7 +76,8 @@ def test_corrections_restate_only_their_months_and_replays_change_nothing(spark,
     assert merge_deliveries(feed(spark, "order_line_updates", second), store) == ["2018-02", "2018-03", "2018-07"]
     assert merge_deliveries(feed(spark, "order_line_updates", first + second[2:]), store) == []
 
-    assert rows(store.read(MONTHLY_SALES)) == [("2018-02", 1, 100), ("2018-03", 2, 100), ("2018-04", 1, 100), ("2018-07", 1, 2)]
+    figures = rows(store.read(MONTHLY_SALES))
+    assert figures == [("2018-02", 1, 100), ("2018-03", 2, 100), ("2018-04", 1, 100), ("2018-07", 1, 2)]
     assert store.current().folders(MONTHLY_SALES, ["2018-04"]) == untouched
     items = rows(corrections.with_change(store.read(CURRENT_LINES)), "order_item_id", "change", "source_line_no")
     assert items == [(0, "updated", 4), (1, "kept", 1), (2, "kept", 2), (3, "kept", 3), (50, "inserted", 6)]
@@ -84,7 +86,7 @@ def test_corrections_restate_only_their_months_and_replays_change_nothing(spark,
 
 
 def test_merging_lookups_again_adds_nothing(spark, store, odd_folder):
-    lines = clean(spark, [line(1, shipping_mode="Zeppelin"), line(2, shipping_mode="Canoe"), line(3, shipping_mode=None)])
+    lines = clean(spark, [line(n, shipping_mode=mode) for n, mode in enumerate(["Zeppelin", "Canoe", None])])
     merge_lookups(lines, read_lookups(spark, odd_folder), store)
     assert rows(store.read("mode_lookup").where("is_new")) == [(13, "Zeppelin", True), (14, "Canoe", True)]
 

@@ -11,7 +11,7 @@ from tests.support import rows, run_sql
 from waybill.catalog import over_shared_views
 from waybill.datasets import read_clean_lines
 from waybill.model import DROPPED_COLUMNS
-from waybill.reports import estimates, queries
+from waybill.reports import queries, sampling, sketches
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -35,19 +35,22 @@ def test_active_customers(spark, folder):
 
 
 def test_sketches_of_separate_loads_combine(spark):
-    lines = spark.range(90_000).selectExpr("id % 40000 AS customer_id", "'2018-01' AS order_month", "'a' AS order_region", "id")
-    halves = estimates.customer_sketches(lines.where("id < 30000")).union(estimates.customer_sketches(lines.where("id >= 30000")))
-    overall = rows(estimates.active_customers(halves).where("grain = 'all'"), "n_lines", "approx_customers")
+    group = ("'2018-01' AS order_month", "'Coast' AS order_region")
+    lines = spark.range(90_000).selectExpr("id", "id % 40000 AS customer_id", *group)
+    first, second = (sketches.customer_sketches(lines.where(load)) for load in ("id < 30000", "id >= 30000"))
+    halves = first.union(second)
+    overall = rows(sketches.active_customers(halves).where("grain = 'all'"), "n_lines", "approx_customers")
     assert overall == [(90_000, pytest.approx(40_000, rel=0.03))]
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
     sql = """SELECT metric, shipping_mode, list(value ORDER BY value)
-        FROM clean_lines UNPIVOT (value FOR metric IN (sales_value AS sales, profit_value AS profit, shipping_delay AS delay))
+        FROM clean_lines
+        UNPIVOT (value FOR metric IN (sales_value AS sales, profit_value AS profit, shipping_delay AS delay))
         GROUP BY ALL"""
     groups = {(metric, mode): values for metric, mode, values in exact(folder, sql)}
     found = rows(queries.approx_measure_quantiles(spark, folder))
-    assert [row[:3] for row in found] == [(*group, percentile) for group in groups for percentile in estimates.PERCENTILES]
+    assert [row[:3] for row in found] == [(*group, p) for group in groups for p in sketches.PERCENTILES]
     for metric, mode, percentile, n, value in found:
         values, wanted, slack = groups[metric, mode], n * percentile / 100, 0.002 * n + 1
         first, last = bisect_left(values, value) + 1, bisect_right(values, value)
@@ -61,14 +64,15 @@ def test_heavy_keys(spark, folder):
     truth = {(kind, key, n_lines): count for kind, key, n_lines, count in exact(folder, sql)}
     found = {tuple(key): count for *key, count in rows(queries.approx_heavy_keys(spark, folder))}
     assert {key for key, count in truth.items() if count >= 0.01 * key[2]} <= set(found)
-    assert all(truth[key] >= 0.008 * key[2] and abs(count - truth[key]) <= 0.002 * key[2] for key, count in found.items())
+    for key, count in found.items():
+        assert truth[key] >= 0.008 * key[2] and abs(count - truth[key]) <= 0.002 * key[2]
 
 
 def test_a_key_at_exactly_the_share_is_found_among_many_rare_ones(spark, monkeypatch):
-    monkeypatch.setattr(estimates, "_MERGE_GROUP", "spark_partition_id() DIV 3 AS merge_group")
-    customer = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 140 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END AS customer_id"
-    lines = spark.range(0, 420_000, 1, 8).selectExpr(customer, "bigint(NULL) AS product_id")
-    assert rows(estimates.heavy_keys(lines), "kind", "key_value") == [("customer", -3), ("customer", -1)]
+    monkeypatch.setattr(sketches, "SPLITS_PER_MERGE", 3)
+    customer = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 140 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    lines = spark.range(0, 420_000, 1, 8).selectExpr(f"{customer} AS customer_id", "bigint(NULL) AS product_id")
+    assert rows(sketches.heavy_keys(lines), "kind", "key_value") == [("customer", -3), ("customer", -1)]
 
 
 def test_the_preview_is_within_a_few_standard_errors(spark, folder, store):
@@ -85,11 +89,11 @@ def test_the_preview_is_within_a_few_standard_errors(spark, folder, store):
 
 
 def test_the_sample_has_its_exact_size_and_depends_only_on_the_seed(spark, sample_data, monkeypatch):
-    monkeypatch.setattr(estimates, "LOT_BITS", 4)
+    monkeypatch.setattr(sampling, "LOT_BITS", 4)
     lines = read_clean_lines(spark, str(sample_data / "sf0.01")).select("order_region", "line_no")
 
     def sample(table, seed):
-        return rows(estimates.sample_by_region(table, seed, one_in=10, at_least=5), "order_region", "line_no")
+        return rows(sampling.sample_by_region(table, seed, one_in=10, at_least=5), "order_region", "line_no")
 
     lowest_tickets = lines.selectExpr(
         "*",

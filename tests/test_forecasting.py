@@ -37,7 +37,8 @@ def plain_huber(y, factor=2.0):
     x, line = np.arange(len(y)), plain_line(y)
     threshold = max(factor * np.median(np.abs(y - np.polyval(line, x))), 0.01)
     for _ in range(3000):
-        previous, line = line, plain_line(y, np.sqrt(threshold / np.maximum(np.abs(y - np.polyval(line, x)), threshold)))
+        weights = threshold / np.maximum(np.abs(y - np.polyval(line, x)), threshold)
+        previous, line = line, plain_line(y, np.sqrt(weights))
         if np.allclose(line, previous, rtol=1e-12, atol=1e-12):
             break
     return threshold, line
@@ -72,7 +73,8 @@ def test_the_line_runs_over_positions_not_dates(spark):
 def test_an_exact_line_is_continued_for_any_horizon_and_labels(spark):
     falling = series(spark, {"sales": [7, 4, 1]})
     ahead = forecast(falling, horizon=3, labels=["it's next", "later"])
-    assert rows(ahead, "step", "x", "label", "predicted") == [(1, 3, "it's next", -2), (2, 4, "later", -5), (3, 5, None, -8)]
+    expected = [(1, 3, "it's next", -2), (2, 4, "later", -5), (3, 5, None, -8)]
+    assert rows(ahead, "step", "x", "label", "predicted") == expected
     with pytest.raises(ValueError, match="horizon"):
         forecast(falling, horizon=0)
 

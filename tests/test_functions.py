@@ -25,7 +25,8 @@ a_few_large_batches = settings(max_examples=5, deadline=None, database=None)
 def apply(spark):
     def evaluate(function, cells):
         cells = list(cells)
-        results = frame(spark, place=range(len(cells)), cell=cells).select("place", function(F.col("cell")).alias("result"))
+        table = frame(spark, place=range(len(cells)), cell=cells)
+        results = table.select("place", function(F.col("cell")).alias("result"))
         return [result for _, result in rows(results)]
 
     return evaluate
@@ -43,8 +44,9 @@ def test_timestamps_in_all_three_spellings(apply):
 
 
 def test_anything_else_is_no_timestamp(apply):
-    cells = [*BAD_TIMES, "2/29/2017 1:00", "2018-01-31 9:05:00", "2018-01-31\n", "0000-01-01", "+12018-01-01", "1/1/2018"]
-    assert set(apply(parse_timestamp, [*cells, "2018-01-31 09:05:60", "2018-01-31T09:05:00", "13/1/2018 1:00"])) == {None}
+    unreal = ["2/29/2017 1:00", "13/1/2018 1:00", "2018-01-31 09:05:60", "0000-01-01"]
+    misspelled = ["2018-01-31 9:05:00", "2018-01-31T09:05:00", "2018-01-31\n", "+12018-01-01", "1/1/2018"]
+    assert set(apply(parse_timestamp, [*BAD_TIMES, *unreal, *misspelled])) == {None}
 
 
 def test_the_first_fitting_format_wins(apply):

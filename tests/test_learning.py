@@ -42,7 +42,8 @@ def test_profit_is_estimated_better_than_by_the_overall_margin(spark, sample_dat
 @pytest.mark.parametrize("query", [queries.late_shipment_classifier, queries.line_profit_model])
 def test_outcomes_of_scored_lines_change_no_prediction(spark, odd_folder, tmp_path, query):
     lines = odd_feeds.build()["order_lines"]
-    altered = [{**row, "days_real": "99", "order_profit": "-5"} if "2018" in str(row["order_date"]) else row for row in lines]
+    outcomes = {"days_real": "99", "order_profit": "-5"}
+    altered = [row | outcomes if "2018" in str(row["order_date"]) else row for row in lines]
     before, after = (query(spark, folder) for folder in (odd_folder, write_feeds(tmp_path, order_lines=altered)))
     predictions = rows(before, "line_no", before.columns[2])
     assert predictions and all(np.isfinite(prediction) for _, prediction in predictions)
@@ -72,7 +73,8 @@ def test_customers_lie_nearest_to_the_mean_of_their_own_cluster(spark, sample_da
     assert_same_table(found.drop_columns("cluster"), exact(folder, sql))
 
     table = found.to_pandas()
-    points = np.column_stack([table.recency_days, np.log(table.n_lines), np.log1p(table.total_sales.clip(0)), table.late_share])
+    sales = np.log1p(table.total_sales.clip(0))
+    points = np.column_stack([table.recency_days, np.log(table.n_lines), sales, table.late_share])
     points = (points - points.mean(0)) / points.std(0)
     assert set(table.cluster) == set(range(5))
     means = np.array([points[table.cluster == cluster].mean(0) for cluster in range(5)])

@@ -40,7 +40,8 @@ def test_csv_files_in_either_spelling_load_with_every_row_accounted_for(spark, t
     assert rows(loaded.read("fact_shipping")) == [(1, 1, 77, None, 0.5, True), (2, 1, None, None, -1, False)]
     assert rows(loaded.read("dim_category")) == [(3, "NA"), (7, 'Ropes, "12" ')]
     assert rows(loaded.read("dim_date_refused")) == [(2, "2017-02-30", 1, "invalid_date"), (3, None, 1, "missing_date")]
-    assert rows(loaded.read("dim_category_refused"), "category_name_id", "reason") == [(8, "missing_name"), (9, "name_too_long")]
+    refused_names = rows(loaded.read("dim_category_refused"), "category_name_id", "reason")
+    assert refused_names == [(8, "missing_name"), (9, "name_too_long")]
     assert rows(loaded.read("fact_sales_refused"), "sales_fact_id", "reason") == [
         (2, "unknown_date"),
         (3, "missing_date"),
@@ -49,7 +50,8 @@ def test_csv_files_in_either_spelling_load_with_every_row_accounted_for(spark, t
         (None, "missing_id"),
         (None, "missing_id"),
     ]
-    assert rows(load_report(loaded, [DIM_DATE, FACT_SALES])) == [("dim_date", 4, 1, 2, 1, None), ("fact_sales", 9, 2, 6, 1, 5)]
+    report = rows(load_report(loaded, [DIM_DATE, FACT_SALES]))
+    assert report == [("dim_date", 4, 1, 2, 1, None), ("fact_sales", 9, 2, 6, 1, 5)]
     assert runs.run_load(spark, str(tmp_path), str(tmp_path / "warehouse")).version == loaded.version
 
 

@@ -35,6 +35,11 @@ def test_numbers_equal_a_global_sort(any_scale, position):
     assert_same_table(numbered, expected)
 
 
+def test_numbering_spreads_over_tasks(large_scale_spark):
+    numbered = number_rows(large_scale_spark.range(200_000), ["id"], "number")
+    assert largest_task_share(numbered.where("number = id + 1")) < 0.33
+
+
 def test_running_totals_equal_a_window_over_whole_groups(any_scale):
     table = any_scale.range(3000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 5) AS shop", "id % 11 - 5 AS amount")
     expected = table.selectExpr(
@@ -72,8 +77,9 @@ def test_unseen_rows(any_scale):
 
 def test_repeated_and_missing_keys_are_both_found(spark):
     fact = Table("fact", {"fact_id": "bigint", "date_id": "bigint"}, "file", references={"date_id": DIM_DATE})
-    tables = {DIM_DATE: frame(spark, date_id=[1, 2, 2]), fact: frame(spark, fact_id=[1, 1, 2, 3], date_id=[1, 1, 9, None])}
-    assert rows(key_violations(tables)) == [("dim_date", 2, 2), ("dim_date", 9, 0), ("dim_date", None, 0), ("fact", 1, 2)]
+    dates, facts = frame(spark, date_id=[1, 2, 2]), frame(spark, fact_id=[1, 1, 2, 3], date_id=[1, 1, 9, None])
+    found = rows(key_violations({DIM_DATE: dates, fact: facts}))
+    assert found == [("dim_date", 2, 2), ("dim_date", 9, 0), ("dim_date", None, 0), ("fact", 1, 2)]
 
 
 def test_dropping_and_renaming_fail_loudly(spark):

@@ -22,7 +22,14 @@ def plan(large_scale_spark, sample_data):
 
 @pytest.mark.parametrize(
     "name",
-    ["dashboard_summary", "display_labels", "check_foreign_keys", "resolve_lookup_keys", "fact_sales", "customer_history"],
+    [
+        "dashboard_summary",
+        "display_labels",
+        "check_foreign_keys",
+        "resolve_lookup_keys",
+        "fact_sales",
+        "customer_history",
+    ],
 )
 def test_no_forced_broadcast_no_cross_join_and_no_python(plan, name):
     assert not re.findall(r"Broadcast\w+|CartesianProduct|\w+EvalPython", plan(name))
@@ -47,7 +54,7 @@ def test_the_order_time_is_parsed_once_per_line(spark, sample_data):
 @pytest.mark.parametrize("name", ["fact_row_id", "dim_customer", "scan_raw_csv"])
 def test_rows_are_numbered_block_by_block(plan, name):
     windows = re.findall(r"row_number\(\) windowspecdefinition\((.*?), line_no", plan(name))
-    assert windows and all("_block" in partition for partition in windows)
+    assert windows and all(partition.startswith("_key") for partition in windows)
 
 
 def test_the_top_products_are_cut_before_the_ranking_shuffle(plan):

@@ -114,7 +114,8 @@ def test_unfit_names_are_reported_and_broken_keys_stop_the_warehouse(spark, stor
 def test_extract_takes_headers_and_formats_and_passes_unknown_columns(spark, store):
     lines = feed(spark, "order_lines", [line(1, order_date="31.01.2018")]).selectExpr("*", "'gift' AS `Gift Note`")
     extract(lines.withColumnsRenamed({name: header for header, name in EXPORT_HEADERS.items()}), store, ["dd.MM.yyyy"])
-    assert rows(store.read("staging"), "order_month", "shipping_ts", "segment", "Gift Note") == [("2018-01", None, "Trade", "gift")]
+    staged = rows(store.read("staging"), "order_month", "shipping_ts", "segment", "Gift Note")
+    assert staged == [("2018-01", None, "Trade", "gift")]
 
 
 def test_extract_writes_nothing_if_a_column_is_absent(spark, store):

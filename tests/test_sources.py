@@ -56,7 +56,8 @@ def test_a_folder_of_differing_files_is_read_by_header_name(spark, tmp_path):
         "refused_files": [("3.csv", "Customer Email")],
         "overlong_lines": [("1.csv", 3, 29, 28)],
     }
-    assert rows(file_shapes(lines), "file_name", "accepted", "extra_columns", "n_short", "n_complete", "n_overlong") == [
+    shapes = file_shapes(lines)
+    assert rows(shapes, "file_name", "accepted", "extra_columns", "n_short", "n_complete", "n_overlong") == [
         ("1.csv", True, "", 1, 1, 1),
         ("2.csv", True, "Note", 0, 1, 0),
         ("3.csv", False, "E-mail", 0, 1, 0),

@@ -11,7 +11,8 @@ from waybill.catalog import named_queries, sql_definition
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_definition(query)}
 JOBS_AND_REPORTS = [name for name, query in QUERIES.items() if ".steps." not in query.__module__]
-CASES = [("sample", name) for name in QUERIES] + [(data, name) for data in ("odd", "empty") for name in JOBS_AND_REPORTS]
+CASES = [("sample", name) for name in QUERIES]
+CASES += [(data, name) for data in ("odd", "empty") for name in JOBS_AND_REPORTS]
 
 
 @pytest.fixture(scope="module")

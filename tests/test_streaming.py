@@ -37,7 +37,7 @@ def run_in_two_parts(spark, query, streamed, folder, monkeypatch):
 
     def publish_and_die(draft, publish=Draft.publish):
         publish(draft)
-        if draft.store.notes:
+        if draft.store.marks:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# The fitting code travels with its tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 class SeriesBatch:

@@ -22,13 +22,13 @@ def daily_forecast_with_spread(facts: DataFrame, by: Sequence[str], horizon: int
         facts.selectExpr(*by, "value", "unix_date(full_date) AS day")
         .groupBy(*by)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("max(day) AS last_day"),
-            F.expr("avg(day) AS mean_day"),
-            F.expr("avg(value) AS mean_value"),
+            F.count("*").alias("n"),
+            F.max("day").alias("last_day"),
+            F.avg("day").alias("mean_day"),
+            F.avg("value").alias("mean_value"),
             F.expr("IF(min(day) = max(day), 0, regr_slope(value, day)) AS slope"),
-            F.expr("regr_sxy(value, day) AS sxy"),
-            F.expr("regr_syy(value, day) AS syy"),
+            F.regr_sxy("value", "day").alias("sxy"),
+            F.regr_syy("value", "day").alias("syy"),
         )
     )
     last_day = moments.selectExpr("max(last_day)").scalar()

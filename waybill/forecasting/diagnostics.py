@@ -26,20 +26,30 @@ def backtest(series: DataFrame, by: str = "metric", horizon: int = HORIZON) -> D
         origins.where("n >= 2")
         .selectExpr("*", "posexplode(outcomes) AS (skipped, actual)")
         .where("actual IS NOT NULL")
-        .selectExpr(by, "skipped + 1 AS step", "intercept + slope * (n + skipped) - actual AS error", "value - actual AS naive")
+        .selectExpr(
+            by,
+            "skipped + 1 AS step",
+            "intercept + slope * (n + skipped) - actual AS error",
+            "value - actual AS naive_error",
+        )
     )
     return errors.groupBy(by, "step").agg(
-        F.expr("count(*) AS n_forecasts"),
+        F.count("*").alias("n_forecasts"),
         F.expr("avg(abs(error)) AS mae"),
         F.expr("sqrt(avg(error * error)) AS rmse"),
-        F.expr("avg(error) AS bias"),
-        F.expr("avg(abs(naive)) AS naive_mae"),
+        F.avg("error").alias("bias"),
+        F.expr("avg(abs(naive_error)) AS naive_mae"),
     )
 
 
 def outlier_days(series: DataFrame, by: str, limit: float = 3.0) -> DataFrame:
     """The points more than ``limit`` residual standard deviations off their line, with that ``score``."""
-    spread = f"sqrt(sum(residual * residual) OVER (PARTITION BY {by}) / (n - 2)) AS spread"
-    points = with_trend(series, by).where("n >= 3").selectExpr("*", "value - fitted AS residual").selectExpr("*", spread)
-    far = points.where(f"spread >= {SMALLEST_SPREAD} AND abs(residual) > {limit} * spread")
-    return far.selectExpr(by, "full_date", "value", "fitted", "residual / spread AS score")
+    spread = f"sqrt(sum(residual * residual) OVER (PARTITION BY {by}) / (n - 2))"
+    return (
+        with_trend(series, by)
+        .where("n >= 3")
+        .withColumn("residual", F.col("value") - F.col("fitted"))
+        .withColumn("spread", F.expr(spread))
+        .where(f"spread >= {SMALLEST_SPREAD} AND abs(residual) > {limit} * spread")
+        .selectExpr(by, "full_date", "value", "fitted", "residual / spread AS score")
+    )

@@ -18,7 +18,9 @@ from waybill.model import DELAY, PROFIT, SALES, Metric
 from waybill.operators.series import daily_sales_by
 
 
-def _forecast_metric(spark: SparkSession, folder: str, metric: Metric, horizon: int, labels: Sequence[str]) -> DataFrame:
+def _forecast_metric(
+    spark: SparkSession, folder: str, metric: Metric, horizon: int, labels: Sequence[str]
+) -> DataFrame:
     ahead = forecast(read_daily_series(spark, folder, [metric]), horizon=horizon, labels=labels)
     return ahead.selectExpr("step", "x", "label", f"predicted AS predicted_{metric.name}")
 
@@ -70,7 +72,8 @@ def forecast_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_delay_by_mode_region(spark: SparkSession, folder: str) -> DataFrame:
     """The delay to expect on the next calendar days per mode and region, and how much shipments vary."""
-    ahead = daily_forecast_with_spread(read_loaded_facts(spark, folder, [DELAY]), ["shipping_mode_id", "order_region_id"])
+    shipments = read_loaded_facts(spark, folder, [DELAY])
+    ahead = daily_forecast_with_spread(shipments, ["shipping_mode_id", "order_region_id"])
     return ahead.withColumnsRenamed({"n": "shipments", "predicted": "predicted_delay"})
 
 

@@ -8,7 +8,7 @@ from its own held-out errors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,41 +22,50 @@ from waybill.operators.series import pack_series
 
 MIN_TRAINING_POINTS = 3
 
-_ALONG_LINE = "transform(steps, step -> {fit}.intercept + {fit}.slope * (cut + step - 1))"
-
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model with fixed parameters. ``predict`` turns its ``fit`` on a cut series into an array."""
+    """A model with fixed parameters.
+
+    ``predictions`` reads a series' arrays ``days`` and ``amounts``, and has a value for each of its ``targets``.
+    """
 
     model: str
     parameters: str
-    fit: Column
-    predict: str
+    predictions: Column
+
+
+def _array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _along(line: Column, value_at: Callable[[Column, Column], Column]) -> Column:
+    """A fitted line's value at step 1, 2, ... for each target. Repeating the line evaluates the fit only once."""
+    return F.transform(F.array_repeat(line, F.size("targets")), lambda fit, skipped: value_at(fit, skipped + 1))
 
 
 def linear() -> Candidate:
-    mean = "aggregate(amounts, 0D, (sum, y) -> sum + y) / cut"
-    moment = "aggregate(transform(amounts, (y, x) -> y * (x - (cut - 1) / 2)), 0D, (sum, xy) -> sum + xy)"
-    fit = F.expr(f"struct({mean} AS mean, coalesce(try_divide({moment}, (pow(cut, 3) - cut) / 12), 0) AS slope)")
-    return Candidate("linear", "", fit, "transform(steps, step -> {fit}.mean + {fit}.slope * ((cut - 1) / 2 + step))")
+    n = F.size("amounts").cast("double")
+    moment = _array_sum(F.transform("amounts", lambda y, x: y * (x - (n - 1) / 2)))
+    slope = F.coalesce(F.try_divide(moment, (n**3 - n) / 12), F.lit(0))
+    line = F.struct((_array_sum("amounts") / n).alias("mean"), slope.alias("slope"))
+    return Candidate("linear", "", _along(line, lambda fit, step: fit.mean + fit.slope * ((n - 1) / 2 + step)))
 
 
 def robust(threshold_factor: float) -> Candidate:
-    return Candidate("robust", f"threshold_factor={threshold_factor}", huber_line("amounts", threshold_factor), _ALONG_LINE)
+    line = huber_line("amounts", threshold_factor)
+    predictions = _along(line, lambda fit, step: fit.intercept + fit.slope * (F.size("amounts") + step - 1))
+    return Candidate("robust", f"threshold_factor={threshold_factor}", predictions)
 
 
 def seasonal(penalty: float) -> Candidate:
-    return Candidate("seasonal", f"penalty={penalty}", seasonal_predictions("days", "amounts", "targets", penalty), "{fit}")
+    return Candidate("seasonal", f"penalty={penalty}", seasonal_predictions("days", "amounts", "targets", penalty))
 
 
 def smoothed(level_weight: float, trend_weight: float) -> Candidate:
-    return Candidate(
-        "smoothed",
-        f"level_weight={level_weight}, trend_weight={trend_weight}",
-        smoothed_state("amounts", level_weight, trend_weight),
-        "transform(steps, step -> {fit}.level + step * {fit}.trend)",
-    )
+    line = smoothed_state("amounts", level_weight, trend_weight)
+    predictions = _along(line, lambda state, step: state.level + state.trend * step)
+    return Candidate("smoothed", f"level_weight={level_weight}, trend_weight={trend_weight}", predictions)
 
 
 def default_candidates() -> list[Candidate]:
@@ -74,17 +83,17 @@ def _cut_series(packed: DataFrame, by: str, horizon: int, folds: int) -> DataFra
 
     The last cut is the series' end. Its target days follow at the series' own average spacing.
     """
-    cuts = f"transform(sequence(0, {folds}), fold -> greatest(n - fold * {horizon}, least(n, {MIN_TRAINING_POINTS})))"
+    earliest_cut = f"least(n, {MIN_TRAINING_POINTS})"
+    cuts = f"array_distinct(transform(sequence(0, {folds}), fold -> greatest(n - fold * {horizon}, {earliest_cut})))"
     spacing = "coalesce(try_divide(days[n - 1] - days[0], n - 1), 1)"
     future = f"transform(steps, step -> days[n - 1] + int(round(step * {spacing})))"
     return (
         packed.withColumns({"n": F.size("days"), "steps": steps(horizon)})
-        .selectExpr("*", f"explode(array_distinct({cuts})) AS cut")
+        .withColumn("cut", F.explode(F.expr(cuts)))
         .selectExpr(
             by,
-            "n",
+            "bigint(n) AS n_days",
             "cut",
-            "steps",
             "slice(days, 1, cut) AS days",
             "slice(amounts, 1, cut) AS amounts",
             f"slice(amounts, cut + 1, {horizon}) AS actuals",
@@ -96,23 +105,29 @@ def _cut_series(packed: DataFrame, by: str, horizon: int, folds: int) -> DataFra
 def score_candidates(
     series: DataFrame, by: str, candidates: Sequence[Candidate], horizon: int = HORIZON, folds: int = 3
 ) -> DataFrame:
-    """Per series and candidate: its sorted held-out ``errors``, their mean, and its final ``predictions``."""
-    fitted = _cut_series(pack_series(series, by), by, horizon, folds).withColumns(
-        {f"fit_{rank}": candidate.fit for rank, candidate in enumerate(candidates)}
-    )
-    entries = ", ".join(
-        f"{rank}, '{candidate.model}', '{candidate.parameters}', {candidate.predict.format(fit=f'fit_{rank}')}"
-        for rank, candidate in enumerate(candidates)
-    )
-    trials = fitted.selectExpr(
-        by, "n", "cut", "actuals", "targets", f"stack({len(candidates)}, {entries}) AS (rank, model, parameters, guesses)"
+    """Per series and candidate: its sorted held-out ``errors``, their mean, and its final ``predictions``.
+
+    All of a series' trials stay in the partition that packed it, so they add no shuffle.
+    """
+    entries = [
+        F.struct(
+            F.lit(candidate.model).alias("model"),
+            F.lit(candidate.parameters).alias("parameters"),
+            candidate.predictions.alias("predictions"),
+        )
+        for candidate in candidates
+    ]
+    trials = (
+        _cut_series(pack_series(series, by), by, horizon, folds)
+        .select(by, "n_days", "cut", "actuals", "targets", F.posexplode(F.array(*entries)).alias("rank", "trial"))
+        .selectExpr("*", "trial.*", "transform(actuals, (actual, i) -> abs(trial.predictions[i] - actual)) AS errors")
     )
-    scored = trials.groupBy(by, "n", "rank", "model", "parameters").agg(
-        F.expr("sort_array(flatten(collect_list(transform(actuals, (y, i) -> abs(guesses[i] - y))))) AS errors"),
-        F.expr("max_by(guesses, cut) AS predictions"),
-        F.expr("max_by(targets, cut) AS targets"),
+    scored = trials.groupBy(by, "n_days", "rank", "model", "parameters").agg(
+        F.sort_array(F.flatten(F.collect_list("errors"))).alias("errors"),
+        F.max_by("predictions", "cut").alias("predictions"),
+        F.max_by("targets", "cut").alias("targets"),
     )
-    return scored.selectExpr("*", "try_divide(aggregate(errors, 0D, (sum, e) -> sum + e), size(errors)) AS backtest_mae")
+    return scored.withColumn("backtest_mae", F.try_divide(_array_sum("errors"), F.size("errors")))
 
 
 def select_forecasts(
@@ -129,25 +144,28 @@ def select_forecasts(
     too short to hold points out has no errors, and so no interval.
     """
     scored = score_candidates(series, by, candidates or default_candidates(), horizon, folds)
-    winner = "max_by(struct(model, parameters, errors, backtest_mae, targets, predictions), merit) AS winner"
-    best = (
-        scored.selectExpr("*", "struct(-round(backtest_mae, 6), -rank) AS merit")
-        .groupBy(by, "n")
-        .agg(F.expr(winner), F.expr("min(IF(model = 'linear', backtest_mae, NULL)) AS linear_mae"))
-        .selectExpr(by, "n", "linear_mae", "winner.*")
+    result = F.struct("model", "parameters", "errors", "backtest_mae", "targets", "predictions")
+    winners = scored.groupBy(by, "n_days").agg(
+        F.min_by(result, F.struct(F.round("backtest_mae", 6), "rank")).alias("winner"),
+        F.min(F.when(F.col("model") == "linear", F.col("backtest_mae"))).alias("linear_mae"),
     )
-    reach = f"get(errors, int(least(ceil({coverage} * (size(errors) + 1)), size(errors))) - 1) AS reach"
-    return best.selectExpr("*", reach, "posexplode(predictions) AS (skipped, predicted)").selectExpr(
-        by,
-        "skipped + 1 AS step",
-        "date_from_unix_date(least(targets[skipped], unix_date(DATE '9999-12-31'))) AS expected_date",
-        "model",
-        "parameters",
-        "bigint(n) AS n_days",
-        "size(errors) AS n_tested",
-        "backtest_mae",
-        "linear_mae",
-        "predicted",
-        "predicted - reach AS lower",
-        "predicted + reach AS upper",
+    covering_rank = F.least(F.ceil(coverage * (F.size("errors") + 1)), F.size("errors")).cast("int")
+    return (
+        winners.select(by, "n_days", "linear_mae", "winner.*")
+        .withColumn("reach", F.get("errors", covering_rank - 1))
+        .select("*", F.posexplode("predictions").alias("skipped", "predicted"))
+        .selectExpr(
+            by,
+            "skipped + 1 AS step",
+            "least(date_from_unix_date(targets[skipped]), DATE '9999-12-31') AS expected_date",
+            "model",
+            "parameters",
+            "n_days",
+            "size(errors) AS n_tested",
+            "backtest_mae",
+            "linear_mae",
+            "predicted",
+            "predicted - reach AS lower",
+            "predicted + reach AS upper",
+        )
     )

@@ -4,7 +4,8 @@ WITH placed AS (
     FROM clean_lines
 ),
 grid AS (
-    SELECT category, opens, unnest(range((SELECT max(x) + 1 FROM placed))) AS x FROM (SELECT DISTINCT category, opens FROM placed)
+    SELECT category, opens, unnest(range((SELECT max(x) + 1 FROM placed))) AS x
+    FROM (SELECT DISTINCT category, opens FROM placed)
 ),
 months AS (
     SELECT category, opens, x, coalesce(sum(sales_value), 0) AS sales, coalesce(sum(profit_value), 0) AS profit

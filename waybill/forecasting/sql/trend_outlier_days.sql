@@ -11,5 +11,6 @@ scored AS (
     SELECT *, intercept + slope * x AS line, sqrt(sum(pow(y - line, 2)) OVER (PARTITION BY region) / (n - 2)) AS spread
     FROM days JOIN lines USING (region)
 )
-SELECT region[1] AS order_region, order_day AS full_date, y AS actual_sales, line AS fitted_sales, (y - line) / spread AS score
+SELECT region[1] AS order_region, order_day AS full_date, y AS actual_sales, line AS fitted_sales,
+    (y - line) / spread AS score
 FROM scored WHERE spread >= 0.005 AND abs(y - line) > 3 * spread

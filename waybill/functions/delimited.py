@@ -16,16 +16,22 @@ NULL_SPELLINGS = (
 _FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
 
 
-def _unquote(field: Column) -> Column:
+def written_fields(line: Column) -> Column:
+    """The ``;``-separated fields of a line as they are written. Quotes around a field protect a ``;`` in it."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A written field's text: outer quotes removed, doubled ones made single, nothing trimmed."""
     inside = F.substring(field, 2, F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"')
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
-    """The ``;``-separated fields of a line. Quotes protect a ``;`` and are removed; nothing is trimmed."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ";", -1))
+    """The texts of a line's fields."""
+    return F.transform(written_fields(line), unquote)
 
 
 def null_if_missing(cell: Column) -> Column:

@@ -34,7 +34,8 @@ def customer_profiles(lines: DataFrame) -> DataFrame:
     )
     (today,) = totals.agg(F.max("last_day")).first()
     recency = F.datediff(F.lit(today), "last_day").alias("recency_days")
-    return totals.where("customer_id IS NOT NULL").select("customer_id", recency, "n_lines", "total_sales", "late_share")
+    customers = totals.where("customer_id IS NOT NULL")
+    return customers.select("customer_id", recency, "n_lines", "total_sales", "late_share")
 
 
 def _scalings(profiles: DataFrame) -> list[tuple[float, float]]:

@@ -41,7 +41,7 @@ def fit_lateness(lines: DataFrame, penalty: float = 1.0) -> LogisticRegressionMo
     if not n_lines:
         return None
     learner = LogisticRegression(
-        weightCol="count", family="binomial", regParam=penalty / n_lines, standardization=False, maxIter=60, tol=1e-6
+        weightCol="count", family="binomial", regParam=penalty / n_lines, standardization=False, maxIter=30, tol=1e-4
     )
     return learner.fit(_hashed(examples))
 

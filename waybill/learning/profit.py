@@ -46,13 +46,14 @@ def _with_factors(lines: DataFrame) -> DataFrame:
 def _weighted_median(cells: DataFrame, *by: str) -> DataFrame:
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     reached = f"2 * sum(weight) OVER ({group} ORDER BY margin) >= sum(weight) OVER ({group}) AS reached"
-    histogram = cells.groupBy(*by, "margin").agg(F.expr("sum(weight) AS weight"), F.expr("sum(n_lines) AS n_lines"))
+    histogram = cells.groupBy(*by, "margin").agg(F.sum("weight").alias("weight"), F.sum("n_lines").alias("n_lines"))
     median = F.expr("min(margin) FILTER (WHERE reached) AS median")
-    return histogram.selectExpr("*", reached).groupBy(*by).agg(median, F.expr("sum(n_lines) AS n_lines"))
+    return histogram.selectExpr("*", reached).groupBy(*by).agg(median, F.sum("n_lines").alias("n_lines"))
 
 
-def _add_effect(rows: DataFrame, factor: str, effects: DataFrame, sign: str) -> DataFrame:
-    return lookup(rows, effects, [factor]).withColumn("margin", F.expr(f"margin {sign} coalesce(effect, 0)")).drop("effect")
+def _add_effect(rows: DataFrame, factor: str, effects: DataFrame, sign: int = 1) -> DataFrame:
+    margin = F.col("margin") + sign * or_zero(F.col("effect"))
+    return lookup(rows, effects, [factor]).withColumn("margin", margin).drop("effect")
 
 
 def fit_margins(lines: DataFrame) -> MarginModel | None:
@@ -61,7 +62,7 @@ def fit_margins(lines: DataFrame) -> MarginModel | None:
     cells = checkpointed(
         _with_factors(lines.where("sales_value IS NOT NULL AND profit_value IS NOT NULL"))
         .groupBy(*FACTORS, F.expr(f"int(rint({STEPS_PER_UNIT} * {margin})) AS margin"))
-        .agg(F.expr("sum(abs(sales_value)) AS weight"), F.expr("count(*) AS n_lines"))
+        .agg(F.expr("sum(abs(sales_value)) AS weight"), F.count("*").alias("n_lines"))
     )
     level = _weighted_median(cells).first().median
     if level is None:
@@ -70,7 +71,7 @@ def fit_margins(lines: DataFrame) -> MarginModel | None:
     for factor in FACTORS:
         supported = _weighted_median(left_over, factor).where(f"n_lines >= {MIN_LINES_PER_EFFECT}")
         effects[factor] = materialized(supported.selectExpr(factor, "median AS effect"))
-        left_over = _add_effect(left_over, factor, effects[factor], "-")
+        left_over = _add_effect(left_over, factor, effects[factor], sign=-1)
     return MarginModel(level, effects)
 
 
@@ -80,6 +81,6 @@ def estimate_profit(lines: DataFrame, model: MarginModel | None) -> DataFrame:
         return lines.selectExpr("*", "double(NULL) AS predicted_profit")
     priced = _with_factors(lines).withColumn("margin", F.lit(model.level))
     for factor, effects in model.effects.items():
-        priced = _add_effect(priced, factor, effects, "+")
+        priced = _add_effect(priced, factor, effects)
     estimate = or_zero(finite(F.expr(f"sales_value * (margin / {STEPS_PER_UNIT})")))
     return priced.select(*lines.columns, estimate.alias("predicted_profit"))

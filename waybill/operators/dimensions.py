@@ -44,15 +44,20 @@ def build_dimension(lines: DataFrame, dimension: Dimension, order: Sequence[str]
     return _as_table(number_rows(first_seen(lines, list(dimension.attributes), order), order, dimension.key), dimension)
 
 
-def new_members(lines: DataFrame, dimension: Dimension, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows to append to a ``stored`` dimension for later lines. Their keys carry on after its highest."""
+def known_members(lines: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
+    """The rows of a stored dimension that the lines refer to. Few lines leave the dimension unshuffled."""
+    wanted = rename_columns(lines.select(*dimension.attributes).distinct(), dimension.attributes)
+    return null_safe_join(stored, wanted, wanted.columns, "left_semi")
+
+
+def new_members(
+    lines: DataFrame, dimension: Dimension, known: DataFrame, order: Sequence[str], last_key: Column
+) -> DataFrame:
+    """The rows to append to a dimension for the lines' members that are not ``known``, keyed after ``last_key``."""
     columns = list(dimension.attributes)
-    offered = first_seen(lines, columns, order)
-    # Narrowing the stored members first spares them a shuffle whenever the offer fits a broadcast.
-    known = null_safe_join(_as_members(stored, dimension), offered.select(*columns), columns, "left_semi")
-    numbered = number_rows(null_safe_join(offered, known, columns, "left_anti"), order, dimension.key)
-    keyed = numbered.withColumn(dimension.key, F.col(dimension.key) + highest_key(stored, dimension.key))
-    return _as_table(keyed, dimension)
+    unknown = null_safe_join(first_seen(lines, columns, order), _as_members(known, dimension), columns, "left_anti")
+    numbered = number_rows(unknown, order, "place")
+    return _as_table(numbered.withColumn(dimension.key, last_key + F.col("place")), dimension)
 
 
 def attach_keys(lines: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -83,7 +88,7 @@ def stack_names(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
 
 
 def _names_first_seen(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    pairs = ", ".join(f"'{dimension.name}', {column}" for dimension in NAME_DIMENSIONS for column in dimension.attributes)
+    pairs = ", ".join(f"'{dim.name}', {column}" for dim in NAME_DIMENSIONS for column in dim.attributes)
     names = lines.selectExpr(*order, f"stack({len(NAME_DIMENSIONS)}, {pairs}) AS (table_name, member_name)")
     return first_seen(names, ["table_name", "member_name"], order)
 

@@ -94,5 +94,8 @@ def side_by_side(facts: DataFrame, **columns: tuple[Metric, str]) -> DataFrame:
 
     A single aggregation both joins the metrics and folds resent copies, however many there are.
     """
-    picks = (f"max(IF(metric = '{metric.name}', {column}, NULL)) AS {name}" for name, (metric, column) in columns.items())
-    return facts.groupBy("fact_id").agg(*map(F.expr, picks))
+    picks = [
+        F.max(F.when(F.col("metric") == metric.name, F.col(column))).alias(name)
+        for name, (metric, column) in columns.items()
+    ]
+    return facts.groupBy("fact_id").agg(*picks)

@@ -14,7 +14,7 @@ from waybill.operators.joins import mark_members
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each ``key_value`` that occurs more than once, with its ``n_rows``."""
-    return rows.groupBy(F.expr(f"{key} AS key_value")).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
+    return rows.groupBy(F.expr(f"{key} AS key_value")).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
 def _findings(rows: DataFrame, kept: list[str], checks: Mapping[str, str], name: str) -> DataFrame:
@@ -69,4 +69,4 @@ def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
         return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (table_name, key_value, own)")
 
     mentioned = union_all(mentions(table, rows) for table, rows in tables.items())
-    return mentioned.groupBy("table_name", "key_value").agg(F.expr("sum(own) AS n_rows")).where("n_rows != 1")
+    return mentioned.groupBy("table_name", "key_value").agg(F.sum("own").alias("n_rows")).where("n_rows != 1")

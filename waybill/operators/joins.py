@@ -7,17 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.sizes import fits_broadcast
+
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 20
 MAX_HOT_KEYS = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null matching null. The left side's key columns are kept."""
     aliases = {name: f"_right_{name}" for name in on}

@@ -11,28 +11,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import fits_broadcast, null_safe_join
+from waybill.operators.joins import null_safe_join
+from waybill.operators.sizes import has_small_sources
 from waybill.sources.scratch import checkpointed
 
-# A block spans 2**16 positions and a run 2**24 blocks, which leaves at most 2**24 runs in 64 bits.
-BLOCK_BITS = 16
-RUN_BITS = 24
+# A block spans 2**12 positions. Two coarser levels of 2**18 blocks each leave 16 of a position's
+# 64 bits, so no window ever holds more than 2**18 rows.
+BLOCK_BITS = 12
+COARSER_BITS = (18, 18)
+
+
+def _partition(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)}" if by else ""
 
 
 def _sum_before(amount: str, by: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    return f"sum({amount}) OVER ({partition} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING) - {amount}"
+    return f"sum({amount}) OVER ({_partition(by)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING) - {amount}"
 
 
-def _block_offsets(sizes: DataFrame, per: Sequence[str], leading: Sequence[str]) -> DataFrame:
-    """The number of rows before each block. If the blocks may be many, they are summed run by run."""
-    block, run = [*per, *leading, "_block"], [*per, *leading, "_run"]
-    if fits_broadcast(sizes):
-        return sizes.selectExpr(*block, f"{_sum_before('_size', per, [*leading, '_block'])} AS _offset")
-    sizes = sizes.selectExpr("*", f"shiftright(_block, {RUN_BITS}) AS _run")
-    runs = sizes.groupBy(*run).agg(F.expr("sum(_size) AS _size"))
-    runs = runs.selectExpr(*run, f"{_sum_before('_size', per, [*leading, '_run'])} AS _start")
-    return sizes.join(runs, run, "left").selectExpr(*block, f"_start + {_sum_before('_size', run, ['_block'])} AS _offset")
+def _offsets(blocks: DataFrame, per: Sequence[str], leading: Sequence[str], levels: Sequence[int]) -> DataFrame:
+    """The rows before each block: those in its own coarser block, plus those before that coarser block."""
+    prefix = [*per, *leading]
+    if not levels:
+        return blocks.selectExpr(*prefix, "_block", f"{_sum_before('_size', per, [*leading, '_block'])} AS _offset")
+    parent = f"shiftright(_block, {levels[0]})"
+    coarser = blocks.groupBy(*prefix, F.expr(f"{parent} AS _block")).agg(F.sum("_size").alias("_size"))
+    starts = _offsets(coarser, per, leading, levels[1:]).toDF(*prefix, "_parent", "_start")
+    within = _sum_before("_size", [*prefix, parent], ["_block"])
+    placed = blocks.selectExpr("*", f"{parent} AS _parent", f"{within} AS _within")
+    joined = null_safe_join(placed, starts, [*prefix, "_parent"], "left")
+    return joined.selectExpr(*prefix, "_block", "_start + _within AS _offset")
 
 
 def number_rows(
@@ -40,19 +48,26 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name`` with 1, 2, ... by ``order``, starting afresh for each value of ``per``.
 
-    The last order column is an integer position such as a line number, unique within the columns
-    before it, which name a file or a delivery. None of them may be null. A block is a fixed range of
-    positions, so its size is bounded whatever the data, and a rerun task gives the same numbers.
+    The last order column is an integer position such as a line number: never null, and unique within
+    the columns before it, such as a file name. A block is a fixed range of positions, so its size is
+    bounded whatever the data, and a task that is run again gives the same numbers.
     ``counted`` is a frame with the same positions that is cheaper to compute than ``rows``.
     """
     *leading, position = order
     block = [*per, *leading, "_block"]
     block_of_row = f"shiftright(bigint({position}), {BLOCK_BITS}) AS _block"
-    sizes = (rows if counted is None else counted).selectExpr(*per, *leading, block_of_row)
-    offsets = _block_offsets(sizes.groupBy(*block).agg(F.expr("count(*) AS _size")), per, leading)
-    place = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY {position})"
-    placed = rows.selectExpr("*", block_of_row).join(offsets, block, "left")
-    return placed.selectExpr(*(f"`{column}`" for column in rows.columns), f"_offset + {place} AS {name}")
+    # Joining on one struct keeps Spark from adding null checks to only one of the two readers of
+    # ``rows``, after which they could no longer share the shuffles that they have in common.
+    block_key = f"struct({', '.join(block)}) AS _key" if len(block) > 1 else "_block AS _key"
+
+    positions = (rows if counted is None else counted).selectExpr(*per, *leading, block_of_row)
+    sizes = positions.groupBy(*block).agg(F.count("*").alias("_size"))
+    offsets = _offsets(sizes, per, leading, () if has_small_sources(sizes) else COARSER_BITS)
+
+    keyed = rows.selectExpr("*", block_of_row, block_key)
+    placed = keyed.selectExpr("*", f"row_number() OVER (PARTITION BY _key ORDER BY {position}) AS _place")
+    joined = placed.join(offsets.selectExpr(block_key, "_offset"), "_key", "left")
+    return joined.selectExpr(*(f"`{column}`" for column in rows.columns), f"_offset + _place AS {name}")
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -72,12 +87,11 @@ def running_totals(
     """
     sliced = checkpointed(slice_in_order(rows, [*by, *order]))
     stretch = [*by, "slice"]
-    carried = sliced.groupBy(*stretch).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    whole_group = f"PARTITION BY {', '.join(by)}" if by else ""
-    carried = carried.selectExpr(
+    totals = sliced.groupBy(*stretch).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    carried = totals.selectExpr(
         *stretch,
         *(f"{_sum_before(name, by, ['slice'])} AS running_{name}" for name in amounts),
-        *(f"sum({name}) OVER ({whole_group}) AS overall_{name}" for name in amounts),
+        *(f"sum({name}) OVER ({_partition(by)}) AS overall_{name}" for name in amounts),
     )
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{n}": F.col(f"running_{n}") + F.sum(amount).over(so_far) for n, amount in amounts.items()}

@@ -22,25 +22,28 @@ def daily_series(facts: DataFrame, dates: DataFrame, metrics: Sequence[Metric] =
     Facts are summed per date id before they meet the dates. The join then has one row per id on each
     side, so no id is hot, and it needs no further shuffle of the sums.
     """
-    tallies = [
-        F.expr(f"named_struct('metric', '{m.name}', 'n_facts', count({own}), 'total', sum({own}))")
-        for m in metrics
-        for own in [f"IF(metric = '{m.name}', value, NULL)"]
-    ]
-    per_id = facts.groupBy("date_id").agg(F.array(*tallies).alias("tallies"))
+
+    def tally(metric: Metric) -> Column:
+        own = f"IF(metric = '{metric.name}', value, NULL)"
+        return F.expr(f"struct('{metric.name}' AS metric, count({own}) AS n_facts, sum({own}) AS total)")
+
+    per_id = facts.groupBy("date_id").agg(F.array(*map(tally, metrics)).alias("tallies"))
     dated = per_id.join(dates, "date_id").selectExpr("full_date", "inline_outer(tallies)")
     return pool_days(dated.where("n_facts > 0"))
 
 
 def pool_days(tallies: DataFrame) -> DataFrame:
     """Add up partial tallies of the same metric and day into the rows of ``daily_series``."""
-    pooled = tallies.groupBy("metric", "full_date").agg(F.expr("sum(n_facts) AS n_facts"), F.expr("sum(total) AS total"))
-    return pooled.withColumn("value", metric_value())
+    return (
+        tallies.groupBy("metric", "full_date")
+        .agg(F.sum("n_facts").alias("n_facts"), F.sum("total").alias("total"))
+        .withColumn("value", metric_value())
+    )
 
 
 def daily_sales_by(lines: DataFrame, by: str) -> DataFrame:
     """One sales series for each value of ``by``: a ``value`` for every ``full_date`` with known sales."""
-    days = lines.groupBy(by, F.expr("order_day AS full_date")).agg(F.expr("sum(sales_value) AS value"))
+    days = lines.groupBy(by, F.expr("order_day AS full_date")).agg(F.sum("sales_value").alias("value"))
     return days.where("value IS NOT NULL")
 
 

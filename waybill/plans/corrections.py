@@ -67,7 +67,7 @@ def merge_deliveries(deliveries: DataFrame, store: TableStore) -> list[str]:
         delivered = item_versions(staged).selectExpr("*", "false AS in_export")
         parts = TouchedParts(draft, CURRENT_LINES, delivered, id_ranges(draft, CURRENT_LINES, delivered, ITEM))
         before = parts.read()
-        parts.rewrite(latest_versions(before.unionByName(delivered), F.expr("bool_or(in_export) AS in_export")))
+        parts.rewrite(latest_versions(before.unionByName(delivered), F.bool_or("in_export").alias("in_export")))
         return _restate_months(draft, before, parts.read()) if MONTHLY_SALES in draft else []
 
 

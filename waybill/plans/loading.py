@@ -37,40 +37,56 @@ def _each_id_once(offered: DataFrame, key: str) -> DataFrame:
     fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in others)})"
     return offered.groupBy(key, F.expr(f"IF({key} IS NULL, {fingerprint}, NULL) AS variant")).agg(
         *(F.expr(f"first({name}) AS {name}") for name in others),
-        F.expr("count(*) AS copies"),
+        F.count("*").alias("copies"),
         F.expr(f"min({fingerprint}) != max({fingerprint}) AS conflict"),
     )
 
 
-def _judge(draft: Draft, table: Table, offered: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each id's row with the table's columns and any ``reason`` to refuse it, and the columns to set aside."""
-    rows, evidence = _each_id_once(offered, table.key), offered.columns
-    faults = {"missing_id": f"{table.key} IS NULL", "conflicting_rows": "conflict"}
+def _inspect_dates(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    parsed = rows.withColumn("date_time", parse_date(F.col("date_text")).cast("timestamp"))
+    faults = {"missing_date": "date_text IS NULL", "invalid_date": "date_time IS NULL"}
+    return parsed.withColumns(calendar_fields("date_time")), faults
+
+
+def _inspect_names(rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, str]]:
+    ((name, longest),) = table.max_lengths.items()
+    return rows, {"missing_name": f"{name} IS NULL", "name_too_long": f"length({name}) > {longest}"}
+
+
+def _inspect_facts(rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, str]]:
+    if "is_late" in table.columns:
+        rows = rows.withColumn("is_late", is_late(F.col(table.measure)))
+    return rows, {
+        "missing_value": f"{table.measure} IS NULL",
+        "missing_date": "date_id IS NULL",
+        "unknown_date": "NOT date_is_known",
+    }
+
+
+def _judge(offered: DataFrame, table: Table, warehouse: Snapshot) -> DataFrame:
+    """Each id's row with the table's columns, its offered ones, and the first ``reason`` to refuse it, if any."""
+    rows = _each_id_once(offered, table.key)
     if table is DIM_DATE:
-        text, evidence = F.col("full_date"), [table.key, "date_text"]
-        rows = rows.withColumns({"date_text": text, "date_time": parse_date(text).cast("timestamp")})
-        rows = rows.withColumns(calendar_fields("date_time"))
-        faults |= {"missing_date": "date_text IS NULL", "invalid_date": "date_time IS NULL"}
+        rows, faults = _inspect_dates(rows)
     elif table in FACT_TABLES:
-        rows = mark_members(rows, "date_id", draft.read(DIM_DATE.name).select("date_id"), "dated", keys_from=offered)
-        if "is_late" in table.columns:
-            rows = rows.withColumn("is_late", is_late(F.col(table.measure)))
-        faults |= {"missing_value": f"{table.measure} IS NULL", "missing_date": "date_id IS NULL", "unknown_date": "NOT dated"}
+        dates = warehouse.read(DIM_DATE.name).select("date_id")
+        rows, faults = _inspect_facts(mark_members(rows, "date_id", dates, "date_is_known", keys_from=offered), table)
     else:
-        ((name, longest),) = table.max_lengths.items()
-        faults |= {"missing_name": f"{name} IS NULL", "name_too_long": f"length({name}) > {longest}"}
+        rows, faults = _inspect_names(rows, table)
+    faults = {"missing_id": f"{table.key} IS NULL", "conflicting_rows": "conflict", **faults}
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
-    kept = dict.fromkeys([*table.columns, *evidence, "copies"])
-    return rows.selectExpr(*kept, f"CASE {cases} END AS reason"), [*evidence, "copies", "reason"]
+    columns = dict.fromkeys([*table.columns, *offered.columns])
+    return rows.selectExpr(*columns, "copies", f"CASE {cases} END AS reason")
 
 
 def _load_if_empty(draft: Draft, table: Table, file: DataFrame, strict: bool) -> bool:
     if draft.has_rows(table.name):
         return False
-    judged, evidence = _judge(draft, table, conform(file, table))
+    offered = conform(file, table).withColumnRenamed("full_date", "date_text")
+    judged = _judge(offered, table, draft)
     # One write serves the table, its refused rows and the account of the load.
     draft.replace_parts(_judged_table(table), judged, F.expr("IF(reason IS NULL, 'loaded', 'refused')"), gather=False)
-    draft.expose(refused_table(table), _judged_table(table), "refused", evidence)
+    draft.expose(refused_table(table), _judged_table(table), "refused", [*offered.columns, "copies", "reason"])
     if strict and draft.has_rows(refused_table(table)):
         draft.publish()
         raise IntegrityError(f"{table.name} was not loaded; see the rows in {refused_table(table)}")
@@ -100,9 +116,11 @@ def load_warehouse(files: Mapping[Table, DataFrame], warehouse: TableStore, *, s
 def load_report(warehouse: Snapshot, tables: Iterable[Table]) -> DataFrame:
     """Where every row offered to each table's last load went, beside what the table holds now."""
     tables = list(tables)
-    judged = stack_tables({table.name: warehouse.read(_judged_table(table)).select("copies", "reason") for table in tables})
-    tallies = judged.groupBy("table_name").agg(
-        F.expr("sum(copies) AS offered_rows"), F.expr("sum(copies - 1) AS repeated_rows"), F.expr("count(reason) AS refused_rows")
+    verdicts = {table.name: warehouse.read(_judged_table(table)).select("copies", "reason") for table in tables}
+    tallies = stack_tables(verdicts).groupBy("table_name").agg(
+        F.sum("copies").alias("offered_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        F.count("reason").alias("refused_rows"),
     )
     totals = table_totals(warehouse, (table.name for table in tables)).join(tallies, "table_name", "left")
     counts = (f"coalesce({name}, 0) AS {name}" for name in tallies.columns[1:])

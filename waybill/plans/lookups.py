@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.model import LOOKUP_TABLES, Dimension
 from waybill.operators.dimensions import new_names, stack_names
@@ -17,9 +18,5 @@ def merge_lookups(lines: DataFrame, lookups: Mapping[Dimension, DataFrame], stor
     with store.draft() as draft:
         added = draft.keep(new_names(lines, listed))
         merged = listed.selectExpr("*", "false AS is_new").unionByName(added.selectExpr("*", "true AS is_new"))
-        draft.replace(
-            {
-                table.file: merged.where(f"table_name = '{table.name}'").drop("table_name").toDF(*table.columns, "is_new")
-                for table in LOOKUP_TABLES
-            }
-        )
+        members = {table: merged.where(F.col("table_name") == table.name).drop("table_name") for table in LOOKUP_TABLES}
+        draft.replace({table.file: rows.toDF(*table.columns, "is_new") for table, rows in members.items()})

@@ -46,6 +46,7 @@ from waybill.plans.staging import STAGING
 from waybill.plans.star import APPLIED_LINES, append_deliveries
 from waybill.plans.warehouse import build_warehouse, table_totals
 from waybill.reports.dashboard import SUMMARY_SECTION, document_leaves
+from waybill.reports.star import sales_by_attributes
 from waybill.sources.exports import Export
 from waybill.sources.feeds import feed_path, read_feed
 from waybill.sources.scratch import output_folder
@@ -93,13 +94,19 @@ def build_star_schema(spark: SparkSession, folder: str, output: str | None = Non
     return facts.select(*keys, "sales_value", "profit_value", "shipping_delay", "is_late")
 
 
+def star_sales_by_segment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the star, and read its sales by year, customer segment and department through the dimensions."""
+    return sales_by_attributes(_star_of_orders(spark, folder, output), "year", "segment", "department")
+
+
 def append_daily_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Extend the star of the order lines by the nightly deliveries, and give the facts that they added."""
     store = _star_of_orders(spark, folder, output).store
     append_deliveries(read_feed(spark, folder, "order_line_updates"), store)
     star = store.current()
     keys = ("line_no", "fact_id", "date_id", "customer_key", "product_key")
-    return _facts_side_by_side(star, star.read(APPLIED_LINES)).select(*keys, "sales_value", "profit_value", "shipping_delay")
+    facts = _facts_side_by_side(star, star.read(APPLIED_LINES))
+    return facts.select(*keys, "sales_value", "profit_value", "shipping_delay")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +157,8 @@ def build_warehouse_from_orders(spark: SparkSession, folder: str, output: str |
     def listed(table: Table) -> DataFrame:
         keys = (name if name in table.columns else f"bigint(NULL) AS {name}" for name in FOREIGN_KEYS)
         late = "is_late" if "is_late" in table.columns else "boolean(NULL) AS is_late"
-        return warehouse.read(table.name).selectExpr(f"{table.key} AS fact_id", *keys, f"{table.measure} AS measure", late)
+        facts = warehouse.read(table.name)
+        return facts.selectExpr(f"{table.key} AS fact_id", *keys, f"{table.measure} AS measure", late)
 
     return stack_tables({table.name: listed(table) for table in FACT_TABLES})
 
@@ -204,7 +212,11 @@ def dashboard_export(spark: SparkSession, folder: str, output: str | None = None
 
 
 def cascade_delete(
-    spark: SparkSession, folder: str, output: str | None = None, retired_mode: int = 2, keep_from: date = date(2016, 1, 1)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    retired_mode: int = 2,
+    keep_from: date = date(2016, 1, 1),
 ) -> DataFrame:
     """Retire a shipping mode and expire old dates in a loaded warehouse, and count the rows that went."""
     store = _loaded(spark, folder, output, *DATED_TABLES).store
@@ -236,5 +248,6 @@ def restate_monthly_sales(spark: SparkSession, folder: str, output: str | None =
     before = store.read(corrections.MONTHLY_SALES).toDF("order_month", "items_before", "sales_before")
     restated = corrections.merge_deliveries(read_feed(spark, folder, "order_line_updates"), store)
     after = store.read(corrections.MONTHLY_SALES).toDF("order_month", "items_after", "sales_after")
-    months = before.join(after, "order_month", "full").fillna(0).withColumn("restated", F.col("order_month").isin(restated))
-    return months.select("order_month", "items_before", "items_after", "sales_before", "sales_after", "restated")
+    months = before.join(after, "order_month", "full").fillna(0)
+    was_restated = F.col("order_month").isin(restated).alias("restated")
+    return months.select("order_month", "items_before", "items_after", "sales_before", "sales_after", was_restated)

@@ -2,12 +2,16 @@
 
 A run is a sequence of stages, and a failed stage stops the later ones. Give a run an id, such as
 its date, and calling it again with that id starts after the last stage that finished.
+
+``raw`` is a folder of semicolon files, or a ``.parquet`` table of their unparsed lines or of their
+cells. The other locations are table stores, and may be the same one.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -34,42 +38,44 @@ class _Stage(NamedTuple):
     write: Callable[[TableStore], None]
 
 
-def _run(run_id: str | None, *stages: _Stage) -> Snapshot:
+def _run(*stages: _Stage, run_id: str | None = None) -> Snapshot:
     """A stage's output is published with the run's id, so it is finished exactly when that id is there."""
     resuming = run_id is not None
     for stage in stages:
         note = f"{stage.name}.run_id"
         resuming = resuming and stage.output.current().notes.get(note) == run_id
-        log.info("%s stage %s", "Skipping finished" if resuming else "Running", stage.name)
-        if not resuming:
+        if resuming:
+            log.info("Stage %s has already finished", stage.name)
+        else:
+            log.info("Running stage %s", stage.name)
             stage.write(stage.output.noting(note, run_id))
     return stages[-1].output.current()
 
 
-def _extract_stage(raw: str, staging: TableStore, formats: Sequence[str]) -> _Stage:
-    def write(store: TableStore) -> None:
-        is_table = str(raw).rstrip("/").endswith(".parquet")
-        rows = read_parquet(store.spark, raw) if is_table else read_raw_lines(store.spark, raw)
-        (extract_files if "line_text" in rows.columns else extract)(rows, store, formats)
-
-    return _Stage("extract", staging, write)
+def _extract_from(raw: str, formats: Sequence[str], staging: TableStore) -> None:
+    is_table = str(raw).rstrip("/").endswith(".parquet")
+    rows = read_parquet(staging.spark, raw) if is_table else read_raw_lines(staging.spark, raw)
+    if "line_text" in rows.columns:
+        extract_files(rows, staging, formats)
+    else:
+        extract(rows, staging, formats)
 
 
 def run_extract(
-    spark: SparkSession, raw: str, staging: str, *, formats: Sequence[str] = TIMESTAMP_FORMATS, file_format: str = "parquet"
+    spark: SparkSession,
+    raw: str,
+    staging: str,
+    *,
+    formats: Sequence[str] = TIMESTAMP_FORMATS,
+    file_format: str = "parquet",
 ) -> Snapshot:
-    """Stage the order lines at ``raw``.
-
-    ``raw`` is a folder of semicolon files, or a ``.parquet`` table of either their unparsed lines or
-    their cells.
-    """
-    return _run(None, _extract_stage(raw, TableStore(spark, staging, file_format), formats))
+    """Stage the raw orders, as Parquet or as CSV."""
+    return _run(_Stage("extract", TableStore(spark, staging, file_format), partial(_extract_from, raw, formats)))
 
 
 def run_transform(spark: SparkSession, staging: str, star: str, *, file_format: str = "parquet") -> Snapshot:
     """Rebuild the star from a stored staging table."""
-    source = TableStore(spark, staging)
-    return _run(None, _Stage("star", TableStore(spark, star, file_format), lambda store: build_star(source, store)))
+    return _run(_Stage("star", TableStore(spark, star, file_format), partial(build_star, TableStore(spark, staging))))
 
 
 def run_full_refresh(
@@ -85,25 +91,31 @@ def run_full_refresh(
     """The daily job: stage the raw orders, then replace the star, as Parquet or as CSV."""
     staged = TableStore(spark, staging)
     return _run(
-        run_id,
-        _extract_stage(raw, staged, formats),
-        _Stage("star", TableStore(spark, star, file_format), lambda store: build_star(staged, store)),
+        _Stage("extract", staged, partial(_extract_from, raw, formats)),
+        _Stage("star", TableStore(spark, star, file_format), partial(build_star, staged)),
+        run_id=run_id,
     )
 
 
 def run_load(
-    spark: SparkSession, source: str, warehouse: str, *, tables: Sequence[Table] = WAREHOUSE_TABLES, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    *,
+    tables: Sequence[Table] = WAREHOUSE_TABLES,
+    strict: bool = False,
 ) -> Snapshot:
     """Fill the warehouse's empty tables from the load files in the folder ``source``."""
     store = TableStore(spark, warehouse)
-    log.info("Loaded %s", load_warehouse(find_load_files(spark, source, tables), store, strict=strict) or "no table")
+    loaded = load_warehouse(find_load_files(spark, source, tables), store, strict=strict)
+    log.info("Loaded %s", ", ".join(loaded) or "no table")
     return store.current()
 
 
 def run_dashboard(spark: SparkSession, source: str, warehouse: str, site: str, *, title: str = PAGE_TITLE) -> Snapshot:
     """Load whichever of the dashboard's tables is empty, then publish the document under ``site``."""
     loaded = run_load(spark, source, warehouse, tables=DATED_TABLES).store
-    return _run(None, _Stage("dashboard", TableStore(spark, site, "json"), lambda store: publish_dashboard(loaded, store, title)))
+    return _run(_Stage("dashboard", TableStore(spark, site, "json"), partial(publish_dashboard, loaded, title=title)))
 
 
 def run_orders_to_dashboard(
@@ -120,8 +132,8 @@ def run_orders_to_dashboard(
     """Stage the raw orders, rebuild the warehouse from them, and publish its dashboard under ``site``."""
     staged, built = TableStore(spark, staging), TableStore(spark, warehouse)
     return _run(
-        run_id,
-        _extract_stage(raw, staged, formats),
-        _Stage("warehouse", built, lambda store: build_warehouse(staged, store)),
-        _Stage("dashboard", TableStore(spark, site, "json"), lambda store: publish_dashboard(built, store, title)),
+        _Stage("extract", staged, partial(_extract_from, raw, formats)),
+        _Stage("warehouse", built, partial(build_warehouse, staged)),
+        _Stage("dashboard", TableStore(spark, site, "json"), partial(publish_dashboard, built, title=title)),
+        run_id=run_id,
     )

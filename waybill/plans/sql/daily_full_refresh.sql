@@ -10,7 +10,8 @@ facts AS (
         + dense_rank() OVER (ORDER BY product_seen) AS key_sum
     FROM seen
 )
-SELECT 'staging' AS table_name, count(*) AS n_rows, NULL::DOUBLE AS measure_total, NULL::BIGINT AS key_total FROM records
+SELECT 'staging' AS table_name, count(*) AS n_rows, NULL::DOUBLE AS measure_total, NULL::BIGINT AS key_total
+FROM records
 UNION ALL SELECT 'dim_date', count(DISTINCT date_seen), NULL, NULL FROM facts
 UNION ALL SELECT 'dim_customer', count(DISTINCT customer_seen), NULL, NULL FROM facts
 UNION ALL SELECT 'dim_product', count(DISTINCT product_seen), NULL, NULL FROM facts
@@ -18,4 +19,5 @@ UNION ALL SELECT 'dim_shipping_mode', count(DISTINCT [shipping_mode]), NULL, NUL
 UNION ALL SELECT 'dim_geography', count(DISTINCT [order_region, cust_country, order_state]), NULL, NULL FROM facts
 UNION ALL SELECT 'fact_sales', count(*), coalesce(sum(sales_value), 0), coalesce(sum(key_sum), 0)::BIGINT FROM facts
 UNION ALL SELECT 'fact_profit', count(*), coalesce(sum(profit_value), 0), coalesce(sum(key_sum), 0)::BIGINT FROM facts
-UNION ALL SELECT 'fact_shipping', count(*), coalesce(sum(shipping_delay), 0), coalesce(sum(key_sum), 0)::BIGINT FROM facts
+UNION ALL SELECT 'fact_shipping', count(*), coalesce(sum(shipping_delay), 0), coalesce(sum(key_sum), 0)::BIGINT
+FROM facts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from waybill.model import CUSTOMER, DATE, DELIVERY_ORDER, FACT_SALES, PRODUCT, STAR_DIMENSIONS, Dimension
 from waybill.operators.cleaning import clean_lines
-from waybill.operators.dimensions import build_dimension, highest_key, new_members
+from waybill.operators.dimensions import build_dimension, highest_key, known_members, new_members
 from waybill.operators.facts import key_lines, star_facts
 from waybill.operators.joins import unseen
 from waybill.plans.staging import read_staged
@@ -28,8 +29,15 @@ def write_dimensions(draft: Draft, lines: DataFrame, dimensions: Iterable[Dimens
     in_parallel(draft.spark, lambda dim: draft.replace({dim.name: build_dimension(lines, dim, order)}), dimensions)
 
 
-def _keyed(draft: Draft, lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    return key_lines(lines, {dimension: draft.read(dimension.name) for dimension in FACT_DIMENSIONS}, order)
+def extend_dimension(draft: Draft, lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """Append the members that delivered lines add to a stored dimension, and give all that they refer to.
+
+    The stored dimension is read through once. From then on, the work is the size of the delivery.
+    """
+    stored = draft.read(dimension.name)
+    known = draft.keep(known_members(lines, dimension, stored))
+    added = new_members(lines, dimension, known, DELIVERY_ORDER, highest_key(stored, dimension.key))
+    return known.unionByName(draft.read(dimension.name, draft.append({dimension.name: added})))
 
 
 def build_star(staging: TableStore, star: TableStore) -> None:
@@ -37,7 +45,8 @@ def build_star(staging: TableStore, star: TableStore) -> None:
     lines, order = read_staged(staging)
     with star.draft() as draft:
         write_dimensions(draft, lines, STAR_DIMENSIONS, order)
-        draft.replace(star_facts(draft.keep(_keyed(draft, lines, order))))
+        keyed = key_lines(lines, {dimension: draft.read(dimension.name) for dimension in FACT_DIMENSIONS}, order)
+        draft.replace(star_facts(draft.keep(keyed)))
         draft.drop(APPLIED_LINES)
         draft.create(APPLIED_LINES, StructType.fromDDL("received_at timestamp, line_no bigint, fact_id bigint"))
 
@@ -54,11 +63,9 @@ def append_deliveries(deliveries: DataFrame, star: TableStore) -> None:
             lines = draft.keep(unseen(lines, draft.read(APPLIED_LINES), DELIVERY_ORDER))
         if lines.isEmpty():
             return
-
-        def extend(dimension: Dimension) -> None:
-            draft.append({dimension.name: new_members(lines, dimension, draft.read(dimension.name), DELIVERY_ORDER)})
-
-        in_parallel(draft.spark, extend, STAR_DIMENSIONS)
-        stored_facts = highest_key(draft.read(FACT_SALES.name), FACT_SALES.key)
-        keyed = draft.keep(_keyed(draft, lines, DELIVERY_ORDER).withColumn("fact_id", F.col("fact_id") + stored_facts))
+        extended = in_parallel(draft.spark, partial(extend_dimension, draft, lines), STAR_DIMENSIONS)
+        members = dict(zip(STAR_DIMENSIONS, extended))
+        keyed = key_lines(lines, {dimension: members[dimension] for dimension in FACT_DIMENSIONS}, DELIVERY_ORDER)
+        last_fact_id = highest_key(draft.read(FACT_SALES.name), FACT_SALES.key)
+        keyed = draft.keep(keyed.withColumn("fact_id", last_fact_id + F.col("fact_id")))
         draft.append({**star_facts(keyed), APPLIED_LINES: keyed.select(*DELIVERY_ORDER, "fact_id")})

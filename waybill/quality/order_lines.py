@@ -1,8 +1,8 @@
-"""What cleaning silently loses from the order lines, and what it silently keeps twice."""
+"""What cleaning silently loses from the order lines, keeps twice, or lets through although it is wrong."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.cleaning import (
@@ -12,9 +12,22 @@ from waybill.operators.cleaning import (
     with_export_names,
     without_dropped_columns,
 )
+from waybill.operators.columns import stack_tables
 from waybill.operators.joins import lookup
-from waybill.operators.versions import ITEM
-from waybill.sources.scratch import materialized
+from waybill.operators.versions import ITEM, VERSION_COLUMNS
+from waybill.sources.scratch import checkpointed, materialized
+
+SECONDS_PER_DAY = 86_400
+NAME_COLUMNS = (
+    "segment",
+    "cust_city",
+    "order_state",
+    "cust_country",
+    "category_name",
+    "department",
+    "shipping_mode",
+    "order_region",
+)
 
 
 def _staged_beside_raw(raw: DataFrame) -> DataFrame:
@@ -61,7 +74,7 @@ def monthly_losses(staged: DataFrame) -> DataFrame:
     """Per order month, the lines and sales that get from the export into the star, and on into the warehouse."""
     lines = staged.selectExpr("*", f"{HAS_VALID_DATES} AS clean")
     return lines.groupBy("order_month").agg(
-        F.expr("count(*) AS raw_lines"),
+        F.count("*").alias("raw_lines"),
         F.expr("count_if(NOT clean) AS dropped_lines"),
         F.expr("count_if(clean) AS star_facts"),
         F.expr("count(sales_value) FILTER (WHERE clean) AS sales_facts"),
@@ -70,3 +83,55 @@ def monthly_losses(staged: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(sales_value) FILTER (WHERE NOT clean), 0) AS dropped_sales"),
         F.expr("coalesce(sum(sales_value) FILTER (WHERE clean), 0) AS kept_sales"),
     )
+
+
+def inconsistent_shipments(lines: DataFrame) -> DataFrame:
+    """Clean lines that ship before they are ordered, or whose times and day count differ by a day or more.
+
+    The delay is taken from the day counts alone, so nothing else would notice.
+    """
+    elapsed = (F.unix_seconds("shipping_ts") - F.unix_seconds("order_ts")) / SECONDS_PER_DAY
+    problem = F.when(elapsed < 0, "ships_before_order").when(F.abs(elapsed - F.col("days_real")) >= 1, "days_disagree")
+    checked = lines.select("line_no", "days_real", elapsed.alias("days_elapsed"), problem.alias("problem"))
+    return checked.where("problem IS NOT NULL")
+
+
+def spelling_variants(lines: DataFrame) -> DataFrame:
+    """Names that differ from a more common one only in case, spacing or Unicode form, and so split a member."""
+    spellings = (
+        lines.unpivot([], list(NAME_COLUMNS), "column_name", "name")
+        .where("name IS NOT NULL")
+        .groupBy("column_name", "name")
+        .agg(F.count("*").alias("n_lines"))
+    )
+    plain = F.collate(F.trim(F.regexp_replace("name", " +", " ")), "UNICODE_CI")
+    by_use = Window.partitionBy("column_name", plain).orderBy(F.desc("n_lines"), "name")
+    return spellings.withColumn("usual_name", F.first("name").over(by_use)).where("name != usual_name")
+
+
+def delivery_contents(versions: DataFrame) -> DataFrame:
+    """Per delivery, how many of its item versions are new items, corrections, or resends of values already seen.
+
+    Deliveries do not mark these. Counting where each item, and each of its sets of values, first
+    appears tells them apart without putting any item's versions in order.
+    """
+    values = [name for name in VERSION_COLUMNS if name not in ("received_at", "source_line_no")]
+    arrival = F.struct("received_at").alias("arrival")
+    variants = checkpointed(versions.groupBy(ITEM, *values).agg(F.min(arrival).alias("arrival")))
+    sightings = {
+        "line": versions.where("received_at IS NOT NULL").select(arrival),
+        "variant": variants.select("arrival"),
+        "item": variants.groupBy(ITEM).agg(F.min("arrival").alias("arrival")).select("arrival"),
+    }
+    n_lines, n_variants, n_items = (F.count_if(F.col("first_of") == kind) for kind in sightings)
+    return (
+        stack_tables(sightings, "first_of")
+        .where("arrival.received_at IS NOT NULL")
+        .groupBy("arrival.received_at")
+        .agg(
+            n_lines.alias("n_lines"),
+            n_items.alias("new_items"),
+            (n_variants - n_items).alias("corrections"),
+            (n_lines - n_variants).alias("resends"),
+        )
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.datasets import read_clean_lines, read_dated_facts, read_dates, read_fact_rows
 from waybill.model import DATED_TABLES, DIM_DATE, LOOKUP_TABLES, WAREHOUSE_TABLES, Table
-from waybill.operators.cleaning import stage_lines
-from waybill.operators.versions import ITEM
+from waybill.operators.cleaning import clean_lines, stage_lines
+from waybill.operators.columns import union_all
+from waybill.operators.versions import ITEM, item_versions
 from waybill.quality import load_files, order_lines, raw_files
 from waybill.sources.exports import Export
 from waybill.sources.feeds import read_feed
@@ -66,3 +67,19 @@ def quarantine_bad_cells(spark: SparkSession, folder: str, output: str | None =
     raw = read_feed(spark, folder, "order_lines")
     open_store(spark, output).replace({"quarantined_lines": order_lines.dropped_lines(raw)})
     return order_lines.bad_cells(raw)
+
+
+def check_shipping_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose stated shipping days contradict their order and shipping times."""
+    return order_lines.inconsistent_shipments(read_clean_lines(spark, folder))
+
+
+def name_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of a name, each of which becomes a dimension member of its own, with the usual one."""
+    return order_lines.spelling_variants(read_clean_lines(spark, folder))
+
+
+def delivery_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each nightly delivery is new, corrected or merely sent again."""
+    feeds = (read_feed(spark, folder, name) for name in ("order_lines", "order_line_updates"))
+    return order_lines.delivery_contents(union_all(item_versions(clean_lines(raw, keep=[ITEM])) for raw in feeds))

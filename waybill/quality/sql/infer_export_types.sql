@@ -16,5 +16,6 @@ kinds AS (
 SELECT file_name, position, column_name, count(*) FILTER (kind = 'null') AS n_null,
     count(*) FILTER (kind = 'integer') AS n_integer, count(*) FILTER (kind = 'decimal') AS n_decimal,
     count(*) FILTER (kind = 'other') AS n_other,
-    CASE WHEN n_other > 0 THEN 'string' WHEN n_decimal > 0 THEN 'double' WHEN n_integer > 0 THEN 'bigint' END AS inferred_type
+    CASE WHEN n_other > 0 THEN 'string' WHEN n_decimal > 0 THEN 'double' WHEN n_integer > 0 THEN 'bigint' END
+        AS inferred_type
 FROM kinds GROUP BY file_name, position, column_name

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.dates import month_key
-from waybill.functions.measures import MONEY_DECIMALS, money_total
+from waybill.functions.dates import month_key, month_number
+from waybill.functions.measures import MONEY_DECIMALS, money_total, total
 from waybill.operators.numbering import running_totals, slice_in_order
 from waybill.sources.scratch import checkpointed
 
@@ -31,6 +31,22 @@ def sales_ranking(lines: DataFrame) -> DataFrame:
     return ranked.selectExpr(*customers.columns, "running_customers AS sales_rank", f"{share} AS cumulative_share")
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """For the customers who first ordered in each month: how many order so many months later, and for how much."""
+    active = (
+        lines.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", F.trunc("order_day", "month").alias("month"))
+        .agg(total("sales_value").alias("sales"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_later = month_number("month") - month_number("first_month")
+    cohorts = active.groupBy(month_key("first_month").alias("cohort_month"), months_later.alias("months_later")).agg(
+        F.count("*").alias("n_customers"), F.sum("sales").alias("total_sales")
+    )
+    cohort_size = F.max("n_customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("retention", F.col("n_customers") / cohort_size)
+
+
 def _spells_per_slice(lines: DataFrame) -> DataFrame:
     """The unbroken spells of one ``profile`` within each equal-sized slice of the customers' ordered lines."""
     known = lines.where("customer_id IS NOT NULL").selectExpr(
@@ -55,10 +71,10 @@ def history(lines: DataFrame) -> DataFrame:
     """
     spells = checkpointed(_spells_per_slice(lines))
     edges = spells.groupBy("customer_id", "slice").agg(
-        F.expr("max(spell) AS n_spells"),
-        F.expr("min(valid_from) AS opens"),
-        F.expr("min_by(profile, spell) AS first_profile"),
-        F.expr("max_by(profile, spell) AS last_profile"),
+        F.max("spell").alias("n_spells"),
+        F.min("valid_from").alias("opens"),
+        F.min_by("profile", "spell").alias("first_profile"),
+        F.max_by("profile", "spell").alias("last_profile"),
     )
     by_slice = "OVER (PARTITION BY customer_id ORDER BY slice)"
     seams = edges.selectExpr("*", f"int(first_profile <=> lag(last_profile) {by_slice}) AS runs_on").selectExpr(
@@ -71,9 +87,9 @@ def history(lines: DataFrame) -> DataFrame:
         spells.join(seams, ["customer_id", "slice"])
         .groupBy("customer_id", F.expr("earlier_versions + spell AS version"), "profile")
         .agg(
-            F.expr("min(valid_from) AS valid_from"),
+            F.min("valid_from").alias("valid_from"),
             F.expr("max_by(coalesce(valid_to, next_opens), slice) AS valid_to"),
-            F.expr("sum(n_lines) AS n_lines"),
+            F.sum("n_lines").alias("n_lines"),
         )
     )
     return versions.select("customer_id", "version", "profile.*", "valid_from", "valid_to", "n_lines")
@@ -95,10 +111,10 @@ def reorder_gaps(lines: DataFrame) -> DataFrame:
         orders.selectExpr("*", "lead(at) OVER (PARTITION BY customer_id, order_month ORDER BY at) - at AS gap")
         .groupBy("customer_id", "order_month", "was_late")
         .agg(
-            F.expr("count(*) AS n_orders"),
-            F.expr("count(gap) AS n_gaps"),
+            F.count("*").alias("n_orders"),
+            F.count("gap").alias("n_gaps"),
             F.expr("coalesce(sum(gap), 0) AS gaps"),
-            F.expr("min(at) AS opens"),
+            F.min("at").alias("opens"),
             F.expr("max(IF(gap IS NULL, at, NULL)) AS closes"),
         )
     )
@@ -111,7 +127,7 @@ def reorder_gaps(lines: DataFrame) -> DataFrame:
         months.selectExpr("*", f"{next_opens} - closes AS last_gap")
         .groupBy("order_month", "was_late")
         .agg(
-            F.expr("sum(n_orders) AS n_orders"),
+            F.sum("n_orders").alias("n_orders"),
             F.expr(f"{n_reordered} AS n_reordered"),
             F.expr(f"try_divide({gap_days}, {n_reordered}) AS avg_gap_days"),
         )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from waybill.forecasting.trend import FORECAST_LABELS, HORIZON, ON_THE_LINE, fit_trend, step_label, steps, with_trend
 from waybill.functions.dates import month_label
@@ -45,7 +46,7 @@ def daily_metrics(series: DataFrame) -> DataFrame:
 
 def metric_trends(series: DataFrame, *further: Column) -> DataFrame:
     """One row per metric with its line, its ``n_facts`` and the ``actual_total`` over all of them."""
-    fits = fit_trend(series, "metric", F.expr("sum(n_facts) AS n_facts"), F.expr("sum(total) AS total"), *further)
+    fits = fit_trend(series, "metric", F.sum("n_facts").alias("n_facts"), F.sum("total").alias("total"), *further)
     return fits.withColumn("actual_total", metric_value())
 
 
@@ -102,18 +103,22 @@ def document(
     )
 
 
+def _leaves(section: str, field: StructField) -> Column:
+    """One field of a document with its values as a list, in which a single figure is the only item."""
+    items = f"array({section}.{field.name})" if section == SUMMARY_SECTION else f"{section}.{field.name}"
+    text, number = ("item", "NULL") if field.dataType.simpleString() == "array<string>" else ("NULL", "item")
+    leaf = f"struct(string({text}) AS text_value, double({number}) AS number_value)"
+    leaves = f"transform({items}, item -> {leaf})"
+    return F.expr(f"struct('{section}' AS section, '{field.name}' AS field, {leaves} AS leaves)")
+
+
 def document_leaves(page: DataFrame) -> DataFrame:
     """A document's sections flattened to a row per ``section``, ``field`` and ``position``."""
-    entries = []
-    for section in (SUMMARY_SECTION, *(metric.section for metric in METRICS)):
-        for field in page.schema[section].dataType:
-            items = f"array({section}.{field.name})" if section == SUMMARY_SECTION else f"{section}.{field.name}"
-            text, number = ("item", "NULL") if field.dataType.simpleString() == "array<string>" else ("NULL", "item")
-            leaves = f"transform({items}, item -> struct(string({text}) AS text_value, double({number}) AS number_value))"
-            entries.append(f"struct('{section}' AS section, '{field.name}' AS field, {leaves} AS leaves)")
+    sections = [SUMMARY_SECTION, *(metric.section for metric in METRICS)]
+    fields = [_leaves(section, field) for section in sections for field in page.schema[section].dataType]
     return (
-        page.selectExpr(f"inline(array({', '.join(entries)}))")
-        .selectExpr("section", "field", "posexplode(leaves) AS (position, leaf)")
+        page.select(F.inline(F.array(*fields)))
+        .select("section", "field", F.posexplode("leaves").alias("position", "leaf"))
         .select("section", "field", "position", "leaf.*")
     )
 
@@ -124,8 +129,9 @@ def chart_points(series: DataFrame, horizon: int = HORIZON, labels: Sequence[str
     points = with_trend(series).withColumn("step", F.explode(own_and_future))
     step = F.col("step")
     label = F.when(step == 0, month_label("full_date")).otherwise(step_label(step, labels))
-    placed = points.withColumns({"x": F.expr("x + step"), "label": label})
-    return placed.selectExpr("metric", "x", "label", "IF(step = 0, value, NULL) AS actual", f"{ON_THE_LINE} AS predicted")
+    return points.withColumns({"x": F.col("x") + step, "label": label}).selectExpr(
+        "metric", "x", "label", "IF(step = 0, value, NULL) AS actual", f"{ON_THE_LINE} AS predicted"
+    )
 
 
 def labelled_months(series: DataFrame, labels: Sequence[str] = FORECAST_LABELS) -> DataFrame:
@@ -133,9 +139,8 @@ def labelled_months(series: DataFrame, labels: Sequence[str] = FORECAST_LABELS)
     months = (
         with_trend(series)
         .groupBy("metric", month_label("full_date").alias("label"))
-        .agg(F.expr("count(*) AS n_days"), F.expr("sum(value) AS actual"), F.expr("sum(fitted) AS fitted"))
+        .agg(F.count("*").alias("n_days"), F.sum("value").alias("actual"), F.sum("fitted").alias("fitted"))
     )
     wanted = _all_metrics(series.sparkSession).withColumn("label", F.explode(F.lit(list(labels))))
-    return wanted.join(months, ["metric", "label"], "left").withColumns(
-        {"n_days": F.expr("coalesce(n_days, 0)"), **{name: metric_value(name, "n_days") for name in ("actual", "fitted")}}
-    )
+    reduced = months.withColumns({name: metric_value(name, "n_days") for name in ("actual", "fitted")})
+    return wanted.join(reduced, ["metric", "label"], "left").fillna({"n_days": 0})

@@ -22,7 +22,7 @@ def delivery_scorecard(shipments: DataFrame, modes: DataFrame, regions: DataFram
     histogram = shipments.withColumn("order_month", month_key("full_date")).groupBy(*group, "value").count()
     ranked = running_totals(histogram, {"n": F.col("count")}, ["value"], by=group)
     scores = ranked.groupBy(*group).agg(
-        F.expr("sum(count) AS shipments"),
+        F.sum("count").alias("shipments"),
         F.expr("sum(IF(value > 0, count, 0)) / sum(count) AS late_rate"),
         F.expr("sum(value * count) / sum(count) AS avg_delay"),
         F.expr("min(value) FILTER (WHERE 2 * running_n >= overall_n) AS median_delay"),

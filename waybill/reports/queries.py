@@ -13,7 +13,7 @@ from waybill.datasets import (
     read_lookups,
 )
 from waybill.model import DELAY, PROFIT, REGION, SALES, SHIPPING_MODE
-from waybill.reports import customers, dashboard, delivery, estimates, labels, sales
+from waybill.reports import customers, dashboard, delivery, labels, products, sales, sampling, sketches
 from waybill.sources.store import open_store
 
 
@@ -74,18 +74,23 @@ def rolling_region_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each category and year."""
-    return sales.top_products(read_clean_lines(spark, folder))
+    return products.top_products(read_clean_lines(spark, folder))
 
 
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """When each product's price changed, and how long the old price had held."""
-    return sales.price_changes(read_clean_lines(spark, folder))
+    return products.price_changes(read_clean_lines(spark, folder))
+
+
+def product_planning_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products carry the sales (ABC), and which sell steadily enough to forecast (XYZ)."""
+    return products.planning_classes(read_clean_lines(spark, folder))
 
 
 def late_rate_by_mode_region(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly delivery scorecard of each shipping mode and region."""
-    lookups = read_lookups(spark, folder)
-    return delivery.delivery_scorecard(read_loaded_facts(spark, folder, [DELAY]), lookups[SHIPPING_MODE], lookups[REGION])
+    shipments, lookups = read_loaded_facts(spark, folder, [DELAY]), read_lookups(spark, folder)
+    return delivery.delivery_scorecard(shipments, lookups[SHIPPING_MODE], lookups[REGION])
 
 
 def profit_by_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +108,11 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.history(read_clean_lines(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new customers that still orders in every later month."""
+    return customers.cohort_retention(read_clean_lines(spark, folder))
+
+
 def reorder_after_late_shipment(spark: SparkSession, folder: str) -> DataFrame:
     """Whether customers come back less often or later after a late shipment, month by month."""
     return customers.reorder_gaps(read_clean_lines(spark, folder))
@@ -111,22 +121,22 @@ def reorder_after_late_shipment(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a customer sketch per month and region, and estimate all subtotals from the stored sketches."""
     store = open_store(spark, output)
-    store.replace({"customer_sketches": estimates.customer_sketches(read_clean_lines(spark, folder))})
-    return estimates.active_customers(store.read("customer_sketches"))
+    store.replace({"customer_sketches": sketches.customer_sketches(read_clean_lines(spark, folder))})
+    return sketches.active_customers(store.read("customer_sketches"))
 
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of line sales, profit and delay per shipping mode."""
-    return estimates.measure_quantiles(read_clean_lines(spark, folder))
+    return sketches.measure_quantiles(read_clean_lines(spark, folder))
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers and products that each hold at least one percent of the lines."""
-    return estimates.heavy_keys(read_clean_lines(spark, folder))
+    return sketches.heavy_keys(read_clean_lines(spark, folder))
 
 
 def sampled_kpi_preview(spark: SparkSession, folder: str, output: str | None = None, seed: int = 0) -> DataFrame:
     """Store a weighted sample of each region's lines, and preview sales and lateness from it."""
     store = open_store(spark, output)
-    store.replace({"sampled_lines": estimates.sample_by_region(read_clean_lines(spark, folder), seed)})
-    return estimates.preview(store.read("sampled_lines"))
+    store.replace({"sampled_lines": sampling.sample_by_region(read_clean_lines(spark, folder), seed)})
+    return sampling.preview(store.read("sampled_lines"))

@@ -1,4 +1,4 @@
-"""Sales and profit by month, place, category and product."""
+"""Sales and profit by month, place and category."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import month_key, month_number
-from waybill.functions.measures import money_total, total
+from waybill.functions.measures import total
 from waybill.sources.scratch import checkpointed
 
 # Below half a cent, a month's sales are no base for a ratio.
@@ -123,44 +123,3 @@ def rolling_region_kpis(lines: DataFrame, days: int = 28) -> DataFrame:
             F.sum("customers").alias("n_customers"),
         )
     )
-
-
-def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
-    """The best-selling products of each year and category. Ties go to the smaller product id.
-
-    Spark keeps only each task's best ``places`` before the ranking shuffle, so a large category is no hot spot.
-    """
-    products = (
-        lines.where("product_id IS NOT NULL AND sales_value IS NOT NULL")
-        .groupBy(F.year("order_day").alias("year"), "category_name", "product_id")
-        .agg(
-            money_total("sales_value").alias("total_sales"),
-            total("profit_value").alias("total_profit"),
-            F.count("*").alias("n_lines"),
-        )
-    )
-    rank = "row_number() OVER (PARTITION BY year, category_name ORDER BY total_sales DESC, product_id) AS sales_rank"
-    return products.selectExpr("year", "category_name", rank, *products.columns[2:]).where(f"sales_rank <= {places}")
-
-
-def price_changes(lines: DataFrame) -> DataFrame:
-    """The days on which a product's closing price differs from that of its previous day with orders.
-
-    Lines are reduced to one closing price a day first, so a product's window is bounded by the calendar.
-    """
-    closing = (
-        lines.where("product_id IS NOT NULL AND price IS NOT NULL")
-        .groupBy("product_id", F.col("order_day").alias("change_date"))
-        .agg(F.expr("max_by(price, struct(order_ts, line_no)) AS new_price"))
-    )
-    by_day = "OVER (PARTITION BY product_id ORDER BY change_date)"
-    changes = closing.selectExpr(
-        "product_id",
-        "change_date",
-        f"lag(change_date) {by_day} AS previous_date",
-        f"lag(new_price) {by_day} AS old_price",
-        "new_price",
-        f"min(change_date) {by_day} AS first_date",
-    ).where("new_price != old_price")
-    held = F.expr(f"datediff(change_date, coalesce(lag(change_date) {by_day}, first_date))")
-    return changes.withColumn("days_held", held).drop("first_date")

@@ -4,7 +4,8 @@ WITH flagged AS (
     FROM clean_lines WHERE customer_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY customer_id ORDER BY order_ts, line_no) AS version FROM flagged
+    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY customer_id ORDER BY order_ts, line_no) AS version
+    FROM flagged
 )
 SELECT customer_id, version, segment, cust_city AS city, cust_country AS country, min(order_ts) AS valid_from,
     lead(min(order_ts)) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, count(*) AS n_lines

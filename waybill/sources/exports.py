@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.delimited import BYTE_ORDER_MARK, null_if_missing, split_fields
+from waybill.functions.delimited import BYTE_ORDER_MARK, null_if_missing, split_fields, unquote, written_fields
 from waybill.model import EXPORT_HEADERS
 from waybill.operators.joins import lookup
 from waybill.session import pin_utc
@@ -52,8 +52,8 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
 
 @cache
 def line_fields() -> Column:
-    """The fields of ``line_text``."""
-    return split_fields(F.col("line_text"))
+    """The written fields of ``line_text``, which is all that counting them takes."""
+    return written_fields(F.col("line_text"))
 
 
 @cache
@@ -63,7 +63,7 @@ def _header_names() -> Column:
 
 @cache
 def _cells() -> Column:
-    return F.transform("fields", null_if_missing)
+    return F.transform("fields", lambda field: null_if_missing(unquote(field)))
 
 
 def describe_headers(files: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class Export:
     def __init__(self, lines: DataFrame):
         self._lines = lines.where("line_text != ''")
         first_lines = self._lines.groupBy("file_name").agg(
-            F.expr("min(line_no) AS header_line_no"), F.expr("min_by(line_text, line_no) AS header")
+            F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
         )
         self._headers = materialized(
             describe_headers(first_lines).selectExpr(

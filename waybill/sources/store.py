@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.session import in_parallel, pin_utc
@@ -25,23 +27,26 @@ from waybill.sources.scratch import materialized, output_folder, scratch_folder
 
 _VERSIONS = "_versions"
 _PART = "part"
+_WRITERS_PER_PART = 8
 
 
 class TableStore:
-    """A folder of tables that are published together. ``notes`` go out with each finished draft."""
+    """A folder of tables that are published together."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", notes: Mapping[str, Any] | None = None):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in WRITE_OPTIONS:
             raise ValueError(f"Unknown file format {file_format!r}; choose from {sorted(WRITE_OPTIONS)}")
         pin_utc(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         self.file_format = file_format
-        self.notes = dict(notes or {})
+        self.marks: dict[str, Any] = {}
 
     def noting(self, name: str, value: Any) -> TableStore:
-        """The same store, for a job whose output is to be marked, such as with its run or batch."""
-        return TableStore(self.spark, self.root.path, self.file_format, {**self.notes, name: value})
+        """The same store, but each draft that finishes also publishes this note, such as a run or batch id."""
+        marked = copy(self)
+        marked.marks = {**self.marks, name: value}
+        return marked
 
     def current(self) -> Snapshot:
         """The tables as last published."""
@@ -61,7 +66,7 @@ class TableStore:
         draft = Draft(self)
         try:
             yield draft
-            draft.notes.update(self.notes)
+            draft.notes.update(self.marks)
             draft.publish()
         finally:
             draft.release()
@@ -153,36 +158,42 @@ class Draft(Snapshot):
         """Write new contents for the tables, side by side."""
         in_parallel(self.spark, lambda name: self._add(name, tables[name], self.store.file_format, {}), tables)
 
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to the tables without touching their files, side by side."""
+    def append(self, tables: Mapping[str, DataFrame]) -> list[str]:
+        """Add rows to the tables without touching their files, side by side, and give each new part's label."""
 
-        def extend(name: str) -> None:
-            self._add(name, self._shaped(name, tables[name]), self._format(name), self._parts(name))
+        def extend(name: str) -> str:
+            return self._add(name, self._shaped(name, tables[name]), self._format(name), self._parts(name))
 
-        in_parallel(self.spark, extend, tables)
+        return in_parallel(self.spark, extend, tables)
 
     def replace_parts(
         self, name: str, rows: DataFrame, part: Column, replaced: Iterable[str] | None = None, *, gather: bool = True
     ) -> None:
         """Write one folder for each value of ``part``, in place of the ``replaced`` parts or else of all.
 
-        ``gather`` shuffles the rows so that each part has few files, yet a large one still has many tasks.
+        ``gather`` first shuffles the rows, so that not every task writes a file into every part.
         """
         kept, file_format = {}, self.store.file_format
         if replaced is not None:
             rows, gone, file_format = self._shaped(name, rows), set(replaced), self._format(name)
             kept = {label: folder for label, folder in self._parts(name).items() if label not in gone}
-        labelled, folder = rows.withColumn(_PART, part), f"{name}/{uuid4().hex}"
-        write_files(labelled.hint("rebalance", _PART) if gather else labelled, self.store.root / folder, file_format, [_PART])
-        labels = (written.removeprefix(f"{_PART}=") for written in self.store.root.names(f"{folder}/{_PART}=*"))
-        self._set(name, rows.schema, file_format, kept | {label: f"{folder}/{_PART}={label}" for label in labels})
+        labelled = rows.withColumn(_PART, part)
+        if gather:
+            writer = F.pmod(F.xxhash64(rows.columns[0]), F.lit(_WRITERS_PER_PART))
+            labelled = labelled.withColumn("_writer", writer).hint("rebalance", _PART, "_writer").drop("_writer")
+        folder = f"{name}/{uuid4().hex}"
+        write_files(labelled, self.store.root / folder, file_format, [_PART])
+        for written in self.store.root.names(f"{folder}/{_PART}=*"):
+            kept[written.removeprefix(f"{_PART}=")] = f"{folder}/{written}"
+        self._set(name, rows.schema, file_format, kept)
 
     def expose(self, name: str, source: str, part: str, columns: Iterable[str]) -> None:
         """Make some columns of one part of a Parquet table a table of their own, without copying them."""
         if self._format(source) != "parquet":
             raise ValueError(f"{source} must be stored as Parquet to be read in part")
-        schema, parts = self._schema(source), self._parts(source)
-        self._set(name, StructType([schema[c] for c in columns]), "parquet", {part: parts[part]} if part in parts else {})
+        schema = self._schema(source)
+        chosen = {label: folder for label, folder in self._parts(source).items() if label == part}
+        self._set(name, StructType([schema[column] for column in columns]), "parquet", chosen)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several writes need just once. They last as long as the draft."""
@@ -199,6 +210,7 @@ class Draft(Snapshot):
                 self.version, self._published = self.version + 1, listing
 
     def release(self) -> None:
+        """Remove what ``keep`` has written."""
         if self._scratch:
             self._scratch.remove()
 
@@ -218,7 +230,8 @@ class Draft(Snapshot):
             raise ValueError(f"{name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         return rows if rows.columns == stored.names else rows.select(*stored.names)
 
-    def _add(self, name: str, rows: DataFrame, file_format: str, kept: Mapping[str, str]) -> None:
+    def _add(self, name: str, rows: DataFrame, file_format: str, kept: Mapping[str, str]) -> str:
         label = uuid4().hex
         write_files(rows, self.store.root / f"{name}/{label}", file_format)
         self._set(name, rows.schema, file_format, {**kept, label: f"{name}/{label}"})
+        return label

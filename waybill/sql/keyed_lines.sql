@@ -12,7 +12,8 @@ keyed_lines AS (
     FROM (
         SELECT *,
             min(line_no) OVER (PARTITION BY order_ts) AS date_seen,
-            min(line_no) OVER (PARTITION BY customer_id, segment, cust_city, order_state, cust_country) AS customer_seen,
+            min(line_no) OVER (PARTITION BY customer_id, segment, cust_city, order_state, cust_country)
+                AS customer_seen,
             min(line_no) OVER (PARTITION BY category_name, product_id, department, price) AS product_seen,
             min(line_no) OVER (PARTITION BY order_region, cust_country, order_state) AS geography_seen,
             min(line_no) OVER (PARTITION BY shipping_mode) AS mode_seen,
@@ -23,7 +24,9 @@ keyed_lines AS (
 ),
 star_totals (table_name, n_rows, value_total, key_total) AS (
     SELECT table_name, count(fact_id),
-        coalesce(sum(CASE metric WHEN 'sales' THEN sales_value WHEN 'profit' THEN profit_value ELSE shipping_delay END), 0),
+        coalesce(sum(CASE metric
+            WHEN 'sales' THEN sales_value WHEN 'profit' THEN profit_value ELSE shipping_delay
+        END), 0),
         coalesce(sum(date_id + customer_key + product_key), 0)::BIGINT
     FROM metrics LEFT JOIN keyed_lines ON true GROUP BY table_name
     UNION ALL SELECT 'dim_date', count(DISTINCT date_id), NULL, NULL FROM keyed_lines
@@ -38,6 +41,7 @@ exported_items AS (
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY line_no DESC) = 1
 ),
 delivered_items AS (
-    SELECT *, count(*) OVER (PARTITION BY order_item_id) AS n_versions FROM clean_updates WHERE order_item_id IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY order_item_id) AS n_versions
+    FROM clean_updates WHERE order_item_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY received_at DESC, line_no DESC) = 1
 )

@@ -13,7 +13,8 @@ staged_$name AS (
             list_transform([order_date, shipping_date], lambda cell: CASE
                 WHEN contains(cell, '0000') THEN NULL
                 WHEN regexp_full_match(cell, '\d\d?/\d\d?/\d{4} \d\d?:\d\d') THEN try_strptime(cell, '%m/%d/%Y %H:%M')
-                WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_strptime(cell, '%Y-%m-%d %H:%M:%S')
+                WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                    THEN try_strptime(cell, '%Y-%m-%d %H:%M:%S')
                 WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') THEN try_strptime(cell, '%Y-%m-%d')
             END) AS times,
             list_transform([days_real, days_scheduled, sales_amount, order_profit, price::VARCHAR], lambda cell: CASE

@@ -77,7 +77,8 @@ def project_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean line's customer attributes under the names that the star gives them."""
-    return columns.rename_columns(read_clean_lines(spark, folder).select("line_no", *CUSTOMER.attributes), CUSTOMER.attributes)
+    attributes = read_clean_lines(spark, folder).select("line_no", *CUSTOMER.attributes)
+    return columns.rename_columns(attributes, CUSTOMER.attributes)
 
 
 def parse_date_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,8 +54,9 @@ def forecast_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_to_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Sales on every day of the date table, 0 rather than null where the day has no fact."""
-    days = read_dates(spark, folder).select("full_date").distinct().join(daily_sales(spark, folder), "full_date", "left")
-    return days.withColumn("total_sales", or_zero(days.total_sales))
+    days = read_dates(spark, folder).select("full_date").distinct()
+    sales = days.join(daily_sales(spark, folder), "full_date", "left")
+    return sales.withColumn("total_sales", or_zero(sales.total_sales))
 
 
 def series_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,8 @@ def sort_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_to_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric's history as parallel lists of labels and values."""
-    return dashboard.payloads(read_daily_series(spark, folder)).select("metric", "historical_months", "historical_values")
+    payloads = dashboard.payloads(read_daily_series(spark, folder))
+    return payloads.select("metric", "historical_months", "historical_values")
 
 
 def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,8 @@ def _lines_and_dimensions(
 
 def _line_keys(spark: SparkSession, folder: str, *dimensions: Dimension) -> DataFrame:
     keyed = attach_keys(*_lines_and_dimensions(spark, folder, dimensions))
-    return keyed.select("line_no", *(name for dimension in dimensions for name in (*dimension.attributes, dimension.key)))
+    shown = [name for dimension in dimensions for name in (*dimension.attributes, dimension.key)]
+    return keyed.select("line_no", *shown)
 
 
 def _star_facts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -12,7 +12,8 @@ facts AS (
     FROM metrics LEFT JOIN loaded_facts USING (metric) GROUP BY ALL
 )
 SELECT 'dim_date' AS table_name, unnest(['date_id', 'date_time', 'full_date', 'day', 'month', 'year']) AS column_name,
-    unnest(['bigint', 'timestamp', 'date', 'int', 'int', 'int']) AS data_type, (SELECT count(*) FROM loaded_dates) AS n_filled
+    unnest(['bigint', 'timestamp', 'date', 'int', 'int', 'int']) AS data_type,
+    (SELECT count(*) FROM loaded_dates) AS n_filled
 UNION ALL SELECT table_name, unnest([id_column, name_column]), unnest(['bigint', 'string']), n FROM lookups
 UNION ALL SELECT table_name, unnest([table_name[6:] || '_fact_id', 'date_id', 'shipping_mode_id', 'order_region_id']),
     'bigint', unnest([n, n, n_modes, n_regions]) FROM facts

@@ -30,7 +30,8 @@ def sink_star_schema(spark: SparkSession, folder: str, output: str | None = None
 def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The control totals of staging and the star after the daily job has run on the table of order lines."""
     root = output_folder(spark, output)
-    return table_totals(runs.run_full_refresh(spark, feed_path(folder, "order_lines"), root, root), (STAGING, *STAR_TABLES))
+    stored = runs.run_full_refresh(spark, feed_path(folder, "order_lines"), root, root)
+    return table_totals(stored, (STAGING, *STAR_TABLES))
 
 
 def scan_warehouse_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -42,7 +43,8 @@ def scan_warehouse_table(spark: SparkSession, folder: str, output: str | None =
 def table_is_empty(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Which of the seven tables still wait for rows after the dashboard's load."""
     warehouse = runs.run_load(spark, folder, output_folder(spark, output), tables=DATED_TABLES)
-    return table_totals(warehouse, (table.name for table in WAREHOUSE_TABLES)).selectExpr("table_name", "n_rows = 0 AS is_empty")
+    totals = table_totals(warehouse, (table.name for table in WAREHOUSE_TABLES))
+    return totals.selectExpr("table_name", "n_rows = 0 AS is_empty")
 
 
 def create_warehouse_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

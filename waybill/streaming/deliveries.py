@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from waybill.model import CUSTOMER, DELIVERY_ORDER
 from waybill.operators.cleaning import clean_lines, stage_lines
-from waybill.operators.dimensions import attach_keys, highest_key, new_members
+from waybill.operators.dimensions import attach_keys, highest_key
 from waybill.operators.merging import TouchedParts, id_ranges
 from waybill.operators.versions import ITEM, item_versions, latest_versions, unusable_lines
 from waybill.plans.corrections import SET_ASIDE_LINES
 from waybill.plans.staging import STAGING, STAGING_ORDER
+from waybill.plans.star import extend_dimension
 from waybill.sources.store import Draft, Snapshot, TableStore
 from waybill.streaming.sink import follow
 
@@ -41,7 +42,7 @@ def stream_latest_lines(deliveries: DataFrame, store: TableStore, every: str | N
         batch = draft.keep(batch)
         versions = _counted_versions(batch)
         parts = TouchedParts(draft, LATEST_LINES, versions, id_ranges(draft, LATEST_LINES, versions, ITEM))
-        parts.rewrite(latest_versions(parts.read().unionByName(versions), F.expr("sum(n_versions) AS n_versions")))
+        parts.rewrite(latest_versions(parts.read().unionByName(versions), F.sum("n_versions").alias("n_versions")))
         draft.append({SET_ASIDE_LINES: unusable_lines(batch)})
 
     staged = stage_lines(deliveries, keep=[ITEM])
@@ -57,11 +58,10 @@ def stream_customers(deliveries: DataFrame, store: TableStore, every: str | None
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        batch, stored = draft.keep(batch), draft.read(CUSTOMER.name)
-        draft.append({CUSTOMER.name: new_members(batch, CUSTOMER, stored, DELIVERY_ORDER)})
-        keyed = attach_keys(batch, {CUSTOMER: draft.read(CUSTOMER.name)})
+        batch = draft.keep(batch)
+        added = F.col(CUSTOMER.key) > highest_key(draft.read(CUSTOMER.name), CUSTOMER.key)
+        keyed = attach_keys(batch, {CUSTOMER: extend_dimension(draft, batch, CUSTOMER)})
         activity = keyed.groupBy(CUSTOMER.key).agg(F.count("*").alias("n_lines"))
-        added = F.col(CUSTOMER.key) > highest_key(stored, CUSTOMER.key)
         draft.append({CUSTOMER_ACTIVITY: activity.withColumn("added", added)})
 
     with store.draft() as draft:
@@ -73,7 +73,7 @@ def stream_customers(deliveries: DataFrame, store: TableStore, every: str | None
 def customers_with_activity(tables: Snapshot) -> DataFrame:
     """The customer dimension, with whether the stream added each member and how many lines it brought."""
     activity = tables.read(CUSTOMER_ACTIVITY).groupBy(CUSTOMER.key).agg(
-        F.expr("bool_or(added) AS is_new"), F.expr("sum(n_lines) AS streamed_lines")
+        F.bool_or("added").alias("is_new"), F.sum("n_lines").alias("streamed_lines")
     )
     members = tables.read(CUSTOMER.name)
     joined = members.join(activity, CUSTOMER.key, "left").fillna({"is_new": False, "streamed_lines": 0})

@@ -49,8 +49,10 @@ def stream_margins(
     def match(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.keep(side_by_side(with_day(batch, dates), **_HALVES))
         parts = TouchedParts(draft, WAITING_FACTS, arrived, id_ranges(draft, WAITING_FACTS, arrived, "fact_id"))
-        lines = draft.keep(_fold_halves(unseen(arrived, draft.read(LINE_MARGINS), ["fact_id"]).unionByName(parts.read())))
-        draft.append({LINE_MARGINS: lines.where(_PAIRED).selectExpr("*", "try_divide(profit_value, sales_value) AS margin")})
+        unpaired = unseen(arrived, draft.read(LINE_MARGINS), ["fact_id"])
+        lines = draft.keep(_fold_halves(unpaired.unionByName(parts.read())))
+        pairs = lines.where(_PAIRED).withColumn("margin", F.try_divide("profit_value", "sales_value"))
+        draft.append({LINE_MARGINS: pairs})
         parts.rewrite(lines.where(f"NOT ({_PAIRED})"))
 
     with store.draft() as draft:
@@ -83,6 +85,7 @@ def stream_forecasts(
         draft.replace({FORECASTS: _forecasts(draft.read(DAILY_SERIES))})
 
     with store.draft() as draft:
-        draft.create(DAILY_SERIES, StructType.fromDDL("metric string, full_date date, n_facts bigint, total double, value double"))
+        columns = "metric string, full_date date, n_facts bigint, total double, value double"
+        draft.create(DAILY_SERIES, StructType.fromDDL(columns))
         draft.create(FORECASTS, _forecasts(draft.read(DAILY_SERIES)).schema)
     return follow(_one_stream(feeds), store, FORECASTS, refresh, every)

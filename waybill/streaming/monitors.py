@@ -18,7 +18,9 @@ DAILY_METRICS = "daily_metrics"
 LATE_RATE_WINDOWS = "late_rate_windows"
 
 
-def _keep_current(totals: DataFrame, store: TableStore, table: str, key: Sequence[str], every: str | None) -> StreamingQuery:
+def _keep_current(
+    totals: DataFrame, store: TableStore, table: str, key: Sequence[str], every: str | None
+) -> StreamingQuery:
     """Upsert the changed rows of an aggregate whose key starts with a date. Only their years are rewritten."""
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
