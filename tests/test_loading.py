@@ -22,6 +22,7 @@ from waybill.plans.warehouse import IntegrityError, verify_keys
 FILES = {
     "dim_date.csv": "ID_Date,Full_Date\n1,2018-1-5\n1,2018-1-5\n2,2017-02-30\n3,\n",
     "fact_sales.csv": "ID_Sales,ID_Date,Sales_Value\n1,1,5\n1,1,5\n2,2,6\n3,,7\n4,1,NaN\n5,1,1\n5,1,2\n,1,8\nx,1,9\n",
+    "fact_profit.csv": "ID_Profit,ID_Date,Profit_Value\n",
     "shipping_file.csv": "shipping_delay,date_id,shipping_fact_id,shipping_mode_id\n0.5,1,1,77\n-1,1,2,\n",
     "category_lookup.csv": f'category_name,category_name_id\n"Ropes, ""12"" ",7\n,8\n{"x" * 256},9\nNA,3\n',
 }
@@ -53,6 +54,8 @@ def test_csv_files_in_either_spelling_load_with_every_row_accounted_for(spark, t
     report = rows(load_report(loaded, [DIM_DATE, FACT_SALES]))
     assert report == [("dim_date", 4, 1, 2, 1, None), ("fact_sales", 9, 2, 6, 1, 5)]
     assert runs.run_load(spark, str(tmp_path), str(tmp_path / "warehouse")).version == loaded.version
+    with pytest.raises(FileNotFoundError, match="no load file for fact_profit$"):
+        runs.run_load(spark, str(tmp_path / "elsewhere"), str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
@@ -95,10 +98,11 @@ def test_a_published_star_can_fill_the_warehouse(spark, store, tmp_path):
 
 def test_deletes_cascade_from_any_dimension_and_repeat_harmlessly(store, files):
     load_warehouse(files, store)
-    shipping = store.current().folders("fact_shipping")
+    sales, shipping = (store.current().folders(name) for name in ("fact_sales", "fact_shipping"))
     delete_members(store, {"dim_category": F.col("category_name") == "two"})
     assert rows(store.read("fact_sales"), "sales_fact_id") == [(1,), (2,)]
     assert store.current().folders("fact_shipping") == shipping
+    assert set(sales) < set(store.stale_folders())
 
     conditions = {"dim_order_region": F.col("order_region_id") == 2, "dim_date": F.col("year") == 2018}
     delete_members(store, conditions)

@@ -63,7 +63,9 @@ def delete(spark: SparkSession, warehouse: str, dimension: str, condition: str)
 
 def check(spark: SparkSession, raw: str) -> None:
     """Show the header and line shapes of raw files, refused ones first."""
-    file_shapes(read_raw_lines(spark, raw)).orderBy("accepted", "file_name").show(SHOWN_ROWS, truncate=False)
+    # Spark's text reader drops a byte order mark unseen, so that column would say nothing here.
+    shapes = file_shapes(read_raw_lines(spark, raw)).drop("has_bom")
+    shapes.orderBy("accepted", "file_name").show(SHOWN_ROWS, truncate=False)
 
 
 def query(

@@ -105,24 +105,17 @@ def _cut_series(packed: DataFrame, by: str, horizon: int, folds: int) -> DataFra
 def score_candidates(
     series: DataFrame, by: str, candidates: Sequence[Candidate], horizon: int = HORIZON, folds: int = 3
 ) -> DataFrame:
-    """Per series and candidate: its sorted held-out ``errors``, their mean, and its final ``predictions``.
-
-    All of a series' trials stay in the partition that packed it, so they add no shuffle.
-    """
-    entries = [
-        F.struct(
-            F.lit(candidate.model).alias("model"),
-            F.lit(candidate.parameters).alias("parameters"),
-            candidate.predictions.alias("predictions"),
-        )
-        for candidate in candidates
-    ]
+    """Per series and candidate, by its ``rank``: sorted held-out ``errors``, their mean, and final ``predictions``."""
+    guesses = F.array(*(candidate.predictions for candidate in candidates)).alias("guesses")
     trials = (
         _cut_series(pack_series(series, by), by, horizon, folds)
-        .select(by, "n_days", "cut", "actuals", "targets", F.posexplode(F.array(*entries)).alias("rank", "trial"))
-        .selectExpr("*", "trial.*", "transform(actuals, (actual, i) -> abs(trial.predictions[i] - actual)) AS errors")
+        .select(by, "n_days", "cut", "actuals", "targets", guesses)
+        # Moving the compact rows once serves both the scoring and the choice that follows it.
+        .repartition(by)
+        .select("*", F.posexplode("guesses").alias("rank", "predictions"))
+        .withColumn("errors", F.expr("transform(actuals, (actual, i) -> abs(predictions[i] - actual))"))
     )
-    scored = trials.groupBy(by, "n_days", "rank", "model", "parameters").agg(
+    scored = trials.groupBy(by, "n_days", "rank").agg(
         F.sort_array(F.flatten(F.collect_list("errors"))).alias("errors"),
         F.max_by("predictions", "cut").alias("predictions"),
         F.max_by("targets", "cut").alias("targets"),
@@ -143,7 +136,13 @@ def select_forecasts(
     The interval reaches as far as the ``coverage`` quantile of the winner's held-out errors. A series
     too short to hold points out has no errors, and so no interval.
     """
-    scored = score_candidates(series, by, candidates or default_candidates(), horizon, folds)
+    candidates = candidates or default_candidates()
+    scored = score_candidates(series, by, candidates, horizon, folds).withColumns(
+        {
+            "model": F.get(F.lit([candidate.model for candidate in candidates]), "rank"),
+            "parameters": F.get(F.lit([candidate.parameters for candidate in candidates]), "rank"),
+        }
+    )
     result = F.struct("model", "parameters", "errors", "backtest_mae", "targets", "predictions")
     winners = scored.groupBy(by, "n_days").agg(
         F.min_by(result, F.struct(F.round("backtest_mae", 6), "rank")).alias("winner"),

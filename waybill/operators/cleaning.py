@@ -29,16 +29,17 @@ HAS_VALID_DATES = "order_ts IS NOT NULL AND shipping_ts IS NOT NULL"
 
 
 @cache
-def _typed_cells(stored_types: tuple[tuple[str, str], ...], formats: tuple[str, ...]) -> dict[str, Column]:
-    """The parsers for one input layout. Nearly every job needs them, so they are built once."""
-    numbers = NUMERIC_CELLS | dict.fromkeys(AMOUNT_CELLS, "double")
-    typed = {}
-    for name, stored in stored_types:
-        if name in TIMESTAMP_CELLS:
-            typed[name] = parse_timestamp(F.col(name), formats) if stored == "string" else F.col(name).cast("timestamp")
-        elif name in numbers:
-            typed[name] = as_number(F.col(name), stored, numbers[name])
-    return typed
+def _typed(cell: str, stored_type: str, formats: tuple[str, ...]) -> Column:
+    """A time or number cell in its proper type. Nearly every job needs these, so each is built only once."""
+    if cell in TIMESTAMP_CELLS:
+        return parse_timestamp(F.col(cell), formats) if stored_type == "string" else F.col(cell).cast("timestamp")
+    return as_number(F.col(cell), stored_type, NUMERIC_CELLS.get(cell, "double"))
+
+
+@cache
+def _typed_once(cell: str, stored_type: str, formats: tuple[str, ...]) -> Column:
+    """The typed cell behind a one-row generator, across which Spark cannot copy the parser into a filter."""
+    return F.explode(F.array(_typed(cell, stored_type, formats)))
 
 
 @cache
@@ -64,7 +65,8 @@ def stage_lines(raw: DataFrame, formats: Sequence[str] = TIMESTAMP_FORMATS, keep
     that a job needs, such as the order item id. There is no shuffle, and streams work too.
     """
     lines = without_dropped_columns(raw, keep)
-    typed = lines.withColumns(_typed_cells(tuple(lines.dtypes), tuple(formats)))
+    to_type = [(cell, stored) for cell, stored in lines.dtypes if cell in PARSED_CELLS or cell in NUMERIC_CELLS]
+    typed = lines.withColumns({cell: _typed(cell, stored, tuple(formats)) for cell, stored in to_type})
     return typed.withColumnsRenamed(PARSED_CELLS).withColumns(_derived_columns())
 
 
@@ -75,7 +77,8 @@ def with_valid_dates(staged: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame, formats: Sequence[str] = TIMESTAMP_FORMATS, keep: Sequence[str] = ()) -> DataFrame:
     """The clean lines straight from raw ones, with their ``order_day``."""
-    # Spark would copy the parser into the date filter. It cannot do so across a generator,
-    # so exploding a one-element array keeps it to one parse for each line.
-    parsed_once = stage_lines(raw, formats, keep).withColumn("order_ts", F.expr("explode(array(order_ts))"))
-    return with_valid_dates(parsed_once).selectExpr("*", "to_date(order_ts) AS order_day")
+    lines = with_export_names(raw)
+    stored_types = dict(lines.dtypes)
+    for cell in TIMESTAMP_CELLS:
+        lines = lines.withColumn(cell, _typed_once(cell, stored_types[cell], tuple(formats)))
+    return with_valid_dates(stage_lines(lines, formats, keep)).withColumn("order_day", F.to_date("order_ts"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.sizes import fits_broadcast
+from waybill.operators.sizes import fits_broadcast, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 20
@@ -38,8 +38,8 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], *, keys_from:
     hot = [] if fits_broadcast(members) else hot_key_hashes(rows if keys_from is None else keys_from, on)
     if not hot:
         return null_safe_join(rows, members, on, "left")
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salts = f"IF(xxhash64({', '.join(on)}) IN ({', '.join(f'{value}L' for value in hot)}), {partitions}, 1)"
+    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{value}L' for value in hot)})"
+    salts = f"IF({is_hot}, {shuffle_partitions(rows)}, 1)"
     # The partition id separates even identical rows, and is the same when a lost task is run again.
     dealt = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copied = members.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.sources.store import Draft
 
-ROWS_PER_PART = 16_000_000
+ROWS_PER_PART = 2_000_000
 MAX_PARTS = 16_384
 
 

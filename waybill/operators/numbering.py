@@ -19,6 +19,8 @@ from waybill.sources.scratch import checkpointed
 # 64 bits, so no window ever holds more than 2**18 rows.
 BLOCK_BITS = 12
 COARSER_BITS = (18, 18)
+# A slice holds at most 2**16 rows.
+SLICE_BITS = 16
 
 
 def _partition(by: Sequence[str]) -> str:
@@ -71,11 +73,12 @@ def number_rows(
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice``, which numbers consecutive stretches of about equal size, however skewed the order is.
+    """Add ``slice``, a rising number for consecutive stretches of bounded size, however skewed the order is.
 
-    The cut points come from a sample, so checkpoint the result before reading it twice.
+    ``order`` must have no ties. The cuts depend on a sample, so checkpoint the result before reading it twice.
     """
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn("slice", F.shiftright(F.monotonically_increasing_id(), SLICE_BITS))
 
 
 def running_totals(

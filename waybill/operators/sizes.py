@@ -22,3 +22,10 @@ def has_small_sources(rows: DataFrame) -> bool:
     """Whether all that these rows are computed from would fit a broadcast."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) <= _limit(rows)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions a shuffle of these rows would go, before small ones are merged."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))

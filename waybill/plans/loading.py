@@ -14,21 +14,22 @@ from waybill.functions.dates import calendar_fields
 from waybill.functions.measures import is_late
 from waybill.functions.parsing import parse_date
 from waybill.model import DIM_DATE, DIMENSION_TABLES, FACT_TABLES, Table
-from waybill.operators.columns import stack_tables
 from waybill.operators.joins import mark_members
 from waybill.plans.warehouse import IntegrityError, create_tables, table_totals
 from waybill.session import in_parallel
 from waybill.sources.load_files import conform
 from waybill.sources.store import Draft, Snapshot, TableStore
 
+TALLIES = {"offered_rows": "sum(copies)", "repeated_rows": "sum(copies - 1)", "refused_rows": "count(reason)"}
+
 
 def refused_table(table: Table) -> str:
     """The table in which a load sets rows aside, each with its ``reason``."""
     return f"{table.name}_refused"
 
 
-def _judged_table(table: Table) -> str:
-    return f"{table.name}_judged"
+def _tally_note(table: Table) -> str:
+    return f"{table.name}.last_load"
 
 
 def _each_id_once(offered: DataFrame, key: str) -> DataFrame:
@@ -83,15 +84,20 @@ def _load_if_empty(draft: Draft, table: Table, file: DataFrame, strict: bool) ->
     if draft.has_rows(table.name):
         return False
     offered = conform(file, table).withColumnRenamed("full_date", "date_text")
-    judged = _judge(offered, table, draft)
-    # One write serves the table, its refused rows and the account of the load.
-    draft.replace_parts(_judged_table(table), judged, F.expr("IF(reason IS NULL, 'loaded', 'refused')"), gather=False)
-    draft.expose(refused_table(table), _judged_table(table), "refused", [*offered.columns, "copies", "reason"])
-    if strict and draft.has_rows(refused_table(table)):
-        draft.publish()
-        raise IntegrityError(f"{table.name} was not loaded; see the rows in {refused_table(table)}")
-    draft.expose(table.name, _judged_table(table), "loaded", table.columns)
+    # One write, split by verdict, serves the table, its refused rows and the account of the load.
+    judged, verdict = f"{table.name}_judged", F.expr("IF(reason IS NULL, 'loaded', 'refused')")
+    draft.replace_parts(judged, _judge(offered, table, draft), verdict, gather=False)
+    tally = draft.read(judged).selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in TALLIES.items())).first()
+    stopped = strict and tally.refused_rows > 0
+
+    draft.note(_tally_note(table), tally.asDict())
+    draft.expose(refused_table(table), judged, "refused", [*offered.columns, "copies", "reason"])
+    if not stopped:
+        draft.expose(table.name, judged, "loaded", table.columns)
+    draft.drop(judged)
     draft.publish()
+    if stopped:
+        raise IntegrityError(f"{table.name} was not loaded; {refused_table(table)} has {tally.refused_rows} rows")
     return True
 
 
@@ -115,13 +121,11 @@ def load_warehouse(files: Mapping[Table, DataFrame], warehouse: TableStore, *, s
 
 def load_report(warehouse: Snapshot, tables: Iterable[Table]) -> DataFrame:
     """Where every row offered to each table's last load went, beside what the table holds now."""
-    tables = list(tables)
-    verdicts = {table.name: warehouse.read(_judged_table(table)).select("copies", "reason") for table in tables}
-    tallies = stack_tables(verdicts).groupBy("table_name").agg(
-        F.sum("copies").alias("offered_rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.count("reason").alias("refused_rows"),
-    )
-    totals = table_totals(warehouse, (table.name for table in tables)).join(tallies, "table_name", "left")
-    counts = (f"coalesce({name}, 0) AS {name}" for name in tallies.columns[1:])
-    return totals.selectExpr("table_name", *counts, "n_rows AS loaded_rows", "value_total")
+    tallies = {table.name: warehouse.notes[_tally_note(table)] for table in tables}
+
+    def noted(count: str) -> str:
+        cases = " ".join(f"WHEN '{name}' THEN {tally[count]}L" for name, tally in tallies.items())
+        return f"CASE table_name {cases} END AS {count}"
+
+    totals = table_totals(warehouse, tallies)
+    return totals.selectExpr("table_name", *map(noted, TALLIES), "n_rows AS loaded_rows", "value_total")

@@ -19,8 +19,6 @@ from waybill.model import (
     DATED_TABLES,
     DIM_DATE,
     DIM_SHIPPING_MODE,
-    EXPORT_HEADERS,
-    EXPORT_ORDER,
     FACT_PROFIT,
     FACT_SALES,
     FACT_SHIPPING,
@@ -35,7 +33,6 @@ from waybill.model import (
 )
 from waybill.operators.columns import stack_tables
 from waybill.operators.dimensions import attach_lookup_keys, build_dimension, build_name_dimensions, stack_names
-from waybill.operators.numbering import number_rows
 from waybill.operators.versions import ITEM, VERSION_COLUMNS
 from waybill.plans import corrections, runs
 from waybill.plans.loading import load_report
@@ -58,9 +55,8 @@ STAR_TABLES = tuple(table.name for table in (*STAR_DIMENSIONS, *FACT_TABLES))
 def scan_raw_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The numbered records of the raw files as text cells. Refused files and overlong lines are stored aside."""
     export = Export(read_feed(spark, folder, "export_lines"))
-    open_store(spark, output).replace(export.rejects())
-    numbered = number_rows(export.records(), EXPORT_ORDER, "record_no", per=["file_name"])
-    return numbered.select("file_name", "record_no", *EXPORT_HEADERS.values())
+    open_store(spark, output).replace(export.rejects(with_text=True))
+    return export.numbered_records()
 
 
 def extract_to_staging(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

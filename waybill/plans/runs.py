@@ -105,9 +105,17 @@ def run_load(
     tables: Sequence[Table] = WAREHOUSE_TABLES,
     strict: bool = False,
 ) -> Snapshot:
-    """Fill the warehouse's empty tables from the load files in the folder ``source``."""
+    """Fill the warehouse's empty tables from the load files in the folder ``source``.
+
+    An empty date or fact table without a file is an error. The lookups are optional.
+    """
     store = TableStore(spark, warehouse)
-    loaded = load_warehouse(find_load_files(spark, source, tables), store, strict=strict)
+    current = store.current()
+    empty = [table for table in tables if not current.has_rows(table.name)]
+    files = find_load_files(spark, source, empty)
+    if missing := [table.name for table in empty if table in DATED_TABLES and table not in files]:
+        raise FileNotFoundError(f"{source} has no load file for {', '.join(missing)}")
+    loaded = load_warehouse(files, store, strict=strict)
     log.info("Loaded %s", ", ".join(loaded) or "no table")
     return store.current()
 

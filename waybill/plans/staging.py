@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,11 @@ from waybill.functions.parsing import TIMESTAMP_FORMATS
 from waybill.model import EXPORT_ORDER, FILE_ORDER
 from waybill.operators.cleaning import stage_lines, with_valid_dates
 from waybill.operators.columns import require_columns
-from waybill.sources.exports import Export
+from waybill.sources.exports import REFUSED_FILES, Export
 from waybill.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 STAGING = "staging"
 STAGING_ORDER = "staging.order"
 
@@ -31,6 +34,8 @@ def extract_files(raw_lines: DataFrame, store: TableStore, formats: Sequence[str
     with store.draft() as draft:
         draft.replace({STAGING: stage_lines(export.records(), formats), **export.rejects()})
         draft.note(STAGING_ORDER, FILE_ORDER)
+        if draft.has_rows(REFUSED_FILES):
+            log.warning("Some raw files lack a required column; see %s in %s", REFUSED_FILES, store.root.path)
 
 
 def read_staged(store: TableStore) -> tuple[DataFrame, Sequence[str]]:

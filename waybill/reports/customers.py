@@ -48,7 +48,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def _spells_per_slice(lines: DataFrame) -> DataFrame:
-    """The unbroken spells of one ``profile`` within each equal-sized slice of the customers' ordered lines."""
+    """The unbroken spells of one ``profile`` within each slice of the customers' ordered lines."""
     known = lines.where("customer_id IS NOT NULL").selectExpr(
         "customer_id", "order_ts", "line_no", "struct(segment, cust_city AS city, cust_country AS country) AS profile"
     )

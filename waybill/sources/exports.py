@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.delimited import BYTE_ORDER_MARK, null_if_missing, split_fields, unquote, written_fields
-from waybill.model import EXPORT_HEADERS
+from waybill.model import EXPORT_HEADERS, EXPORT_ORDER
 from waybill.operators.joins import lookup
+from waybill.operators.numbering import number_rows
 from waybill.session import pin_utc
 from waybill.sources.scratch import materialized
 
+REFUSED_FILES = "refused_files"
+OVERLONG_LINES = "overlong_lines"
+
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in EXPORT_HEADERS))
 
 
@@ -78,33 +82,40 @@ def describe_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def _file_headers(filled_lines: DataFrame) -> DataFrame:
+    """Each file's header, its verdict, and the place from 0 at which each name first occurs in it."""
+
+    def places(names: str) -> str:
+        return f"transform({names}, name -> int(array_position(names, name)) - 1)"
+
+    extra_names = f"array_except(names, {_REQUIRED})"
+    first_lines = filled_lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
+    )
+    return describe_headers(first_lines).selectExpr(
+        "file_name",
+        "header_line_no",
+        "names",
+        "n_columns",
+        "missing_columns",
+        "accepted",
+        f"{places(_REQUIRED)} AS places",
+        f"map_from_arrays({extra_names}, {places(extra_names)}) AS extra_places",
+    )
+
+
 class Export:
-    """A set of raw files, sorted into records, overlong lines and refused files."""
+    """A set of raw files, sorted into records, overlong lines and refused files. Making one reads the headers."""
 
     def __init__(self, lines: DataFrame):
-        self._lines = lines.where("line_text != ''")
-        first_lines = self._lines.groupBy("file_name").agg(
-            F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
-        )
-        self._headers = materialized(
-            describe_headers(first_lines).selectExpr(
-                "file_name",
-                "header_line_no",
-                "names",
-                "n_columns",
-                "missing_columns",
-                "accepted",
-                f"transform({_REQUIRED}, name -> int(array_position(names, name)) - 1) AS places",
-                f"array_except(names, {_REQUIRED}) AS extra_names",
-            )
-        )
-        self._split = lookup(
-            self._lines.withColumn("fields", line_fields()), self._headers.where("accepted"), ["file_name"]
-        ).where("accepted")
+        filled = lines.where("line_text != ''")
+        self._headers = materialized(_file_headers(filled))
+        split = filled.withColumn("fields", line_fields())
+        self._accepted = lookup(split, self._headers.where("accepted"), ["file_name"]).where("accepted")
 
     def fitting_lines(self) -> DataFrame:
         """Header and records of accepted files, with the header's ``names`` and the line's ``cells``."""
-        fitting = self._split.where("line_no = header_line_no OR size(fields) <= n_columns")
+        fitting = self._accepted.where("line_no = header_line_no OR size(fields) <= n_columns")
         return fitting.withColumns({"cells": _cells(), "is_record": F.expr("line_no > header_line_no")})
 
     def records(self) -> DataFrame:
@@ -112,21 +123,24 @@ class Export:
 
         Files differ in their further columns, so these travel by name in the map ``extra_cells``.
         """
-        named = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(EXPORT_HEADERS.values())]
-        extras = "transform(extra_names, name -> get(cells, int(array_position(names, name)) - 1))"
-        return (
-            self.fitting_lines()
-            .where("is_record")
-            .selectExpr("file_name", "line_no", *named, f"map_from_arrays(extra_names, {extras}) AS extra_cells")
-        )
+        known = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(EXPORT_HEADERS.values())]
+        extra = "transform_values(extra_places, (name, place) -> get(cells, place)) AS extra_cells"
+        return self.fitting_lines().where("is_record").selectExpr("file_name", "line_no", *known, extra)
+
+    def numbered_records(self) -> DataFrame:
+        """The records' known cells, with ``record_no`` counting from 1 in each file."""
+        numbered = number_rows(self.records(), EXPORT_ORDER, "record_no", per=["file_name"])
+        return numbered.select("file_name", "record_no", *EXPORT_HEADERS.values())
 
-    def rejects(self) -> dict[str, DataFrame]:
+    def rejects(self, *, with_text: bool = False) -> dict[str, DataFrame]:
         """Files that lack a required column, and lines with more fields than their header.
 
-        An overlong line is identified but not quoted, since its personal cells cannot be told apart.
+        An overlong line's personal cells cannot be told apart, so its text is kept only on request.
         """
-        overlong = self._split.where("line_no > header_line_no AND size(fields) > n_columns")
+        overlong = self._accepted.where("line_no > header_line_no AND size(fields) > n_columns").selectExpr(
+            "file_name", "line_no", "size(fields) AS n_fields", "n_columns", "line_text"
+        )
         return {
-            "refused_files": self._headers.where("NOT accepted").select("file_name", "missing_columns"),
-            "overlong_lines": overlong.selectExpr("file_name", "line_no", "size(fields) AS n_fields", "n_columns"),
+            REFUSED_FILES: self._headers.where("NOT accepted").select("file_name", "missing_columns"),
+            OVERLONG_LINES: overlong if with_text else overlong.drop("line_text"),
         }
