@@ -6,7 +6,7 @@ import pytest
 
 from tests import odd_feeds
 from tests.support import assert_same_table, clean, delivered, feed, line, rows
-from waybill.datasets import read_lookups
+from waybill.datasets import open_warehouse
 from waybill.model import LOOKUP_TABLES, NAME_DIMENSIONS
 from waybill.plans import corrections
 from waybill.plans.corrections import CURRENT_LINES, MONTHLY_SALES, SET_ASIDE_LINES, merge_deliveries
@@ -87,7 +87,7 @@ def test_corrections_restate_only_their_months_and_replays_change_nothing(spark,
 
 def test_merging_lookups_again_adds_nothing(spark, store, odd_folder):
     lines = clean(spark, [line(n, shipping_mode=mode) for n, mode in enumerate(["Zeppelin", "Canoe", None])])
-    merge_lookups(lines, read_lookups(spark, odd_folder), store)
+    merge_lookups(lines, open_warehouse(spark, odd_folder).lookups(), store)
     assert rows(store.read("mode_lookup").where("is_new")) == [(13, "Zeppelin", True), (14, "Canoe", True)]
 
     merged = {dimension: store.read(table.file) for dimension, table in zip(NAME_DIMENSIONS, LOOKUP_TABLES)}

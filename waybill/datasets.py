@@ -1,55 +1,120 @@
-"""The standard views of a data folder, from which the named queries start."""
+"""The standard views of a data folder, from which the named queries start.
+
+The folder holds raw feeds, or is a store in which the jobs have published staging or the warehouse.
+Stored tables are already typed and free of copies, so reading them skips most of the work.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.model import DIM_DATE, LOOKUP_TABLES, METRICS, NAME_DIMENSIONS, Dimension, Metric, Table
-from waybill.operators.cleaning import clean_lines
+from waybill.model import (
+    DIM_DATE,
+    EXPORT_ORDER,
+    LOOKUP_TABLES,
+    METRICS,
+    NAME_DIMENSIONS,
+    STAGING,
+    STAGING_ORDER,
+    WAREHOUSE_TABLES,
+    Dimension,
+    Metric,
+    Table,
+)
+from waybill.operators.cleaning import clean_lines, with_order_day, with_valid_dates
 from waybill.operators.facts import loadable_dates, stack_facts, with_day, with_value
 from waybill.operators.series import daily_series
 from waybill.sources.feeds import read_feed
 from waybill.sources.load_files import conform
+from waybill.sources.store import Snapshot, TableStore
 
 
 def read_clean_lines(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     """The typed order lines that have both dates, repeated lines included."""
-    return clean_lines(read_feed(spark, folder, "order_lines"), keep=keep)
+    published = TableStore(spark, folder).current()
+    if keep or STAGING not in published:
+        return clean_lines(read_feed(spark, folder, "order_lines"), keep=keep)
+    lines = with_order_day(with_valid_dates(published.read(STAGING)))
+    # Line numbers that restart in every file identify no line, so a query that needs them must fail.
+    return lines if tuple(published.notes[STAGING_ORDER]) == EXPORT_ORDER else lines.drop("line_no")
+
+
+class WarehouseView(ABC):
+    """The warehouse's dates, lookups and facts, wherever they come from."""
+
+    @abstractmethod
+    def table(self, table: Table) -> DataFrame:
+        """A table's rows under the warehouse's column names."""
+
+    @abstractmethod
+    def dates(self) -> DataFrame:
+        """``date_id`` and ``full_date`` of the valid dates, each id once."""
+
+    @abstractmethod
+    def _once(self, facts: DataFrame) -> DataFrame:
+        """The facts without resent copies."""
+
+    def lookups(self) -> dict[Dimension, DataFrame]:
+        """The lists of shipping modes, regions and categories."""
+        return {dimension: self.table(table) for dimension, table in zip(NAME_DIMENSIONS, LOOKUP_TABLES)}
+
+    def fact_rows(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+        """All rows of the metrics' tables, stacked."""
+        return stack_facts({metric: self.table(metric.table) for metric in metrics})
+
+    def dated_facts(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+        """The rows with a value and a known date, with their day, for readers that fold copies themselves."""
+        return with_day(self.fact_rows(metrics), self.dates())
+
+    def loaded_facts(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+        """The dated facts, each one once."""
+        return self._once(self.dated_facts(metrics))
+
+    def daily_series(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+        """The dashboard's series over the loaded facts."""
+        facts = with_value(self.fact_rows(metrics)).select("metric", "fact_id", "date_id", "value")
+        return daily_series(self._once(facts), self.dates(), metrics)
 
 
-def read_load_file(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Every row of a table's load file, under the warehouse's column names."""
-    return conform(read_feed(spark, folder, table.file), table)
+@dataclass
+class StoredWarehouse(WarehouseView):
+    """One published version of the warehouse."""
 
+    tables: Snapshot
 
-def read_lookups(spark: SparkSession, folder: str) -> dict[Dimension, DataFrame]:
-    """The maintained lists of shipping modes, regions and categories."""
-    return {dimension: read_feed(spark, folder, table.file) for dimension, table in zip(NAME_DIMENSIONS, LOOKUP_TABLES)}
+    def table(self, table: Table) -> DataFrame:
+        return self.tables.read(table.name)
 
+    def dates(self) -> DataFrame:
+        return self.table(DIM_DATE).select("date_id", "full_date")
 
-def read_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """The dates that the warehouse accepts."""
-    return loadable_dates(read_load_file(spark, folder, DIM_DATE))
+    def _once(self, facts: DataFrame) -> DataFrame:
+        return facts
 
 
-def read_fact_rows(spark: SparkSession, folder: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """Every row of the fact files, stacked."""
-    return stack_facts({metric: read_load_file(spark, folder, metric.table) for metric in metrics})
+@dataclass
+class LoadFiles(WarehouseView):
+    """The load files of a data folder, read by the loader's rules for dates and facts but not written anywhere."""
 
+    spark: SparkSession
+    folder: str
 
-def read_dated_facts(spark: SparkSession, folder: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """The facts that the warehouse accepts, with their day. Resent copies are still among them."""
-    return with_day(read_fact_rows(spark, folder, metrics), read_dates(spark, folder))
+    def table(self, table: Table) -> DataFrame:
+        return conform(read_feed(self.spark, self.folder, table.file), table)
 
+    def dates(self) -> DataFrame:
+        return loadable_dates(self.table(DIM_DATE))
 
-def read_loaded_facts(spark: SparkSession, folder: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """The facts that the warehouse accepts, with their day, each one once."""
-    return read_dated_facts(spark, folder, metrics).distinct()
+    def _once(self, facts: DataFrame) -> DataFrame:
+        return facts.distinct()
 
 
-def read_daily_series(spark: SparkSession, folder: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """The dashboard's daily series over the facts that the warehouse accepts."""
-    facts = with_value(read_fact_rows(spark, folder, metrics)).select("metric", "fact_id", "date_id", "value")
-    return daily_series(facts.distinct(), read_dates(spark, folder), metrics)
+def open_warehouse(spark: SparkSession, folder: str) -> WarehouseView:
+    """The folder's published warehouse if it has one, or else its load files."""
+    published = TableStore(spark, folder).current()
+    is_stored = all(table.name in published for table in WAREHOUSE_TABLES)
+    return StoredWarehouse(published) if is_stored else LoadFiles(spark, folder)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.datasets import read_clean_lines, read_daily_series, read_loaded_facts
+from waybill.datasets import open_warehouse, read_clean_lines
 from waybill.forecasting.calendar_trend import daily_forecast_with_spread, monthly_forecast
 from waybill.forecasting.diagnostics import backtest, outlier_days
 from waybill.forecasting.robust import robust_trend
@@ -21,7 +21,7 @@ from waybill.operators.series import daily_sales_by
 def _forecast_metric(
     spark: SparkSession, folder: str, metric: Metric, horizon: int, labels: Sequence[str]
 ) -> DataFrame:
-    ahead = forecast(read_daily_series(spark, folder, [metric]), horizon=horizon, labels=labels)
+    ahead = forecast(open_warehouse(spark, folder).daily_series([metric]), horizon=horizon, labels=labels)
     return ahead.selectExpr("step", "x", "label", f"predicted AS predicted_{metric.name}")
 
 
@@ -35,7 +35,7 @@ def _product_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The number of days, slope and intercept behind each of the dashboard's three forecasts."""
-    return fit_trend(read_daily_series(spark, folder))
+    return fit_trend(open_warehouse(spark, folder).daily_series())
 
 
 def forecast_sales(
@@ -61,7 +61,7 @@ def forecast_shipping_delay(
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How far off the dashboard's forecasts would have been on every past day, per metric and step."""
-    return backtest(read_daily_series(spark, folder))
+    return backtest(open_warehouse(spark, folder).daily_series())
 
 
 def forecast_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def forecast_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_delay_by_mode_region(spark: SparkSession, folder: str) -> DataFrame:
     """The delay to expect on the next calendar days per mode and region, and how much shipments vary."""
-    shipments = read_loaded_facts(spark, folder, [DELAY])
+    shipments = open_warehouse(spark, folder).loaded_facts([DELAY])
     ahead = daily_forecast_with_spread(shipments, ["shipping_mode_id", "order_region_id"])
     return ahead.withColumnsRenamed({"n": "shipments", "predicted": "predicted_delay"})
 

@@ -57,6 +57,10 @@ EXPORT_ORDER = ("line_no",)
 FILE_ORDER = ("file_name", "line_no")
 DELIVERY_ORDER = ("received_at", "line_no")
 
+# The staging table, and the note beside it that names the columns which put its lines in sequence.
+STAGING = "staging"
+STAGING_ORDER = "staging.order"
+
 MAX_NAME_LENGTH = 255
 MAX_DATE_LENGTH = 100
 

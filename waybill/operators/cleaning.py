@@ -75,10 +75,14 @@ def with_valid_dates(staged: DataFrame) -> DataFrame:
     return staged.where(HAS_VALID_DATES)
 
 
+def with_order_day(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_day", F.to_date("order_ts"))
+
+
 def clean_lines(raw: DataFrame, formats: Sequence[str] = TIMESTAMP_FORMATS, keep: Sequence[str] = ()) -> DataFrame:
     """The clean lines straight from raw ones, with their ``order_day``."""
     lines = with_export_names(raw)
     stored_types = dict(lines.dtypes)
     for cell in TIMESTAMP_CELLS:
         lines = lines.withColumn(cell, _typed_once(cell, stored_types[cell], tuple(formats)))
-    return with_valid_dates(stage_lines(lines, formats, keep)).withColumn("order_day", F.to_date("order_ts"))
+    return with_order_day(with_valid_dates(stage_lines(lines, formats, keep)))

@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from waybill.model import DIM_DATE, METRICS
-from waybill.operators.facts import stack_facts
-from waybill.operators.series import daily_series
+from waybill.datasets import StoredWarehouse
 from waybill.reports.dashboard import PAGE_TITLE, document
-from waybill.sources.store import Snapshot, TableStore
+from waybill.sources.store import TableStore
 
 DASHBOARD = "dashboard"
 
 
-def stored_series(warehouse: Snapshot) -> DataFrame:
-    """The dashboard's daily series over one version of the warehouse."""
-    facts = stack_facts({metric: warehouse.read(metric.table.name) for metric in METRICS})
-    return daily_series(facts, warehouse.read(DIM_DATE.name))
-
-
 def publish_dashboard(warehouse: TableStore, site: TableStore, title: str = PAGE_TITLE) -> None:
     """Replace the site's ``dashboard`` table, a single row, and so in a JSON store a single document."""
-    site.replace({DASHBOARD: document(stored_series(warehouse.current()), title)})
+    series = StoredWarehouse(warehouse.current()).daily_series()
+    site.replace({DASHBOARD: document(series, title)})

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.datasets import read_clean_lines, read_lookups
+from waybill.datasets import open_warehouse, read_clean_lines
 from waybill.model import (
     CATEGORY,
     CUSTOMER,
@@ -28,6 +28,7 @@ from waybill.model import (
     LOOKUP_TABLES,
     NAME_DIMENSIONS,
     PRODUCT,
+    STAGING,
     STAR_DIMENSIONS,
     Table,
 )
@@ -39,7 +40,6 @@ from waybill.plans.loading import load_report
 from waybill.plans.lookups import merge_lookups
 from waybill.plans.publishing import DASHBOARD
 from waybill.plans.retention import delete_members
-from waybill.plans.staging import STAGING
 from waybill.plans.star import APPLIED_LINES, append_deliveries
 from waybill.plans.warehouse import build_warehouse, table_totals
 from waybill.reports.dashboard import SUMMARY_SECTION, document_leaves
@@ -132,14 +132,14 @@ def dim_mode_region_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean line's mode, region and category id in the maintained lookups, null where unlisted."""
-    keyed = attach_lookup_keys(read_clean_lines(spark, folder), read_lookups(spark, folder))
+    keyed = attach_lookup_keys(read_clean_lines(spark, folder), open_warehouse(spark, folder).lookups())
     return keyed.selectExpr("line_no", "shipping_mode_id", "order_region_id", f"{CATEGORY.key} AS category_id")
 
 
 def merge_new_lookup_names(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the names newly seen in orders to the three lookups, and give all their rows."""
     store = open_store(spark, output)
-    merge_lookups(read_clean_lines(spark, folder), read_lookups(spark, folder), store)
+    merge_lookups(read_clean_lines(spark, folder), open_warehouse(spark, folder).lookups(), store)
     merged = store.current()
     return stack_tables({t.file: merged.read(t.file).toDF("member_id", "member_name", "is_new") for t in LOOKUP_TABLES})
 

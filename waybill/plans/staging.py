@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from waybill.functions.parsing import TIMESTAMP_FORMATS
-from waybill.model import EXPORT_ORDER, FILE_ORDER
+from waybill.model import EXPORT_ORDER, FILE_ORDER, STAGING, STAGING_ORDER
 from waybill.operators.cleaning import stage_lines, with_valid_dates
 from waybill.operators.columns import require_columns
 from waybill.sources.exports import REFUSED_FILES, Export
@@ -16,9 +16,6 @@ from waybill.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-STAGING = "staging"
-STAGING_ORDER = "staging.order"
-
 
 def extract(raw: DataFrame, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS) -> None:
     """Replace staging with a table of order lines. Fails before writing if a source column is absent."""

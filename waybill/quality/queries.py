@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.datasets import read_clean_lines, read_dated_facts, read_dates, read_fact_rows
+from waybill.datasets import open_warehouse, read_clean_lines
 from waybill.model import DATED_TABLES, DIM_DATE, LOOKUP_TABLES, WAREHOUSE_TABLES, Table
 from waybill.operators.cleaning import clean_lines, stage_lines
 from waybill.operators.columns import union_all
@@ -43,13 +43,14 @@ def check_column_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Facts that refer to a date, shipping mode, region or category that does not exist."""
-    dimensions = {DIM_DATE: read_dates(spark, folder), **_files(spark, folder, LOOKUP_TABLES)}
-    return load_files.dangling_references(read_fact_rows(spark, folder), dimensions)
+    warehouse = open_warehouse(spark, folder)
+    dimensions = {DIM_DATE: warehouse.dates(), **{table: warehouse.table(table) for table in LOOKUP_TABLES}}
+    return load_files.dangling_references(warehouse.fact_rows(), dimensions)
 
 
 def reconcile_fact_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that are missing from one of the three fact tables, or dated differently among them."""
-    return load_files.unmatched_facts(read_dated_facts(spark, folder))
+    return load_files.unmatched_facts(open_warehouse(spark, folder).dated_facts())
 
 
 def reconcile_refresh_by_month(spark: SparkSession, folder: str) -> DataFrame:

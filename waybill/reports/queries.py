@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.datasets import (
-    read_clean_lines,
-    read_daily_series,
-    read_dated_facts,
-    read_dates,
-    read_loaded_facts,
-    read_lookups,
-)
+from waybill.datasets import open_warehouse, read_clean_lines
 from waybill.model import DELAY, PROFIT, REGION, SALES, SHIPPING_MODE
 from waybill.reports import customers, dashboard, delivery, labels, products, sales, sampling, sketches
 from waybill.sources.store import open_store
@@ -19,32 +12,33 @@ from waybill.sources.store import open_store
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales and profit, mean delay, shipments and the three forecast totals, in one row."""
-    return dashboard.summary(read_daily_series(spark, folder))
+    return dashboard.summary(open_warehouse(spark, folder).daily_series())
 
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit, mean delay and shipments of every day that has facts, in date order."""
-    return dashboard.daily_metrics(read_daily_series(spark, folder))
+    return dashboard.daily_metrics(open_warehouse(spark, folder).daily_series())
 
 
 def forecast_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric's history and forecast as the four lists that a chart takes."""
-    return dashboard.payloads(read_daily_series(spark, folder))
+    return dashboard.payloads(open_warehouse(spark, folder).daily_series())
 
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the three charts: every day's actual and fitted value, then the forecast."""
-    return dashboard.chart_points(read_daily_series(spark, folder))
+    return dashboard.chart_points(open_warehouse(spark, folder).daily_series())
 
 
 def labelled_months_vs_trend(spark: SparkSession, folder: str) -> DataFrame:
     """What really happened in the months that label the forecast, against the trend in those months."""
-    return dashboard.labelled_months(read_daily_series(spark, folder))
+    return dashboard.labelled_months(open_warehouse(spark, folder).daily_series())
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The readable label of every lookup row, date and fact."""
-    return labels.row_labels(read_lookups(spark, folder), read_dates(spark, folder), read_loaded_facts(spark, folder))
+    warehouse = open_warehouse(spark, folder)
+    return labels.row_labels(warehouse.lookups(), warehouse.dates(), warehouse.loaded_facts())
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +48,7 @@ def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_profit_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and profit by year, shipping mode, region and category, with all subtotals."""
-    return sales.sales_profit_cube(read_loaded_facts(spark, folder, [SALES, PROFIT]))
+    return sales.sales_profit_cube(open_warehouse(spark, folder).loaded_facts([SALES, PROFIT]))
 
 
 def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,13 +83,14 @@ def product_planning_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rate_by_mode_region(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly delivery scorecard of each shipping mode and region."""
-    shipments, lookups = read_loaded_facts(spark, folder, [DELAY]), read_lookups(spark, folder)
+    warehouse = open_warehouse(spark, folder)
+    shipments, lookups = warehouse.loaded_facts([DELAY]), warehouse.lookups()
     return delivery.delivery_scorecard(shipments, lookups[SHIPPING_MODE], lookups[REGION])
 
 
 def profit_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """The sales and profit behind each length of delay, per shipping mode."""
-    return delivery.profit_by_delay(read_dated_facts(spark, folder))
+    return delivery.profit_by_delay(open_warehouse(spark, folder).dated_facts())
 
 
 def customer_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,91 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.datasets import read_daily_series, read_dates
+from waybill.datasets import open_warehouse
 from waybill.forecasting.trend import forecast, with_trend
 from waybill.functions.measures import or_zero
-from waybill.model import DELAY, METRICS, PROFIT, SALES
+from waybill.model import DELAY, METRICS, PROFIT, SALES, Metric
 from waybill.operators.series import number_points
 from waybill.reports import dashboard
 
 
+def _series(spark: SparkSession, folder: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+    return open_warehouse(spark, folder).daily_series(metrics)
+
+
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per day."""
-    return read_daily_series(spark, folder, [SALES]).selectExpr("full_date", "value AS total_sales")
+    return _series(spark, folder, [SALES]).selectExpr("full_date", "value AS total_sales")
 
 
 def daily_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per day, losses included."""
-    return read_daily_series(spark, folder, [PROFIT]).selectExpr("full_date", "value AS total_profit")
+    return _series(spark, folder, [PROFIT]).selectExpr("full_date", "value AS total_profit")
 
 
 def daily_avg_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per day, early shipments included."""
-    return read_daily_series(spark, folder, [DELAY]).selectExpr("full_date", "value AS avg_delay")
+    return _series(spark, folder, [DELAY]).selectExpr("full_date", "value AS avg_delay")
 
 
 def total_sales(spark: SparkSession, folder: str) -> DataFrame:
     """All sales, 0 without facts."""
-    return dashboard.summary(read_daily_series(spark, folder, [SALES])).select("total_sales")
+    return dashboard.summary(_series(spark, folder, [SALES])).select("total_sales")
 
 
 def total_profit(spark: SparkSession, folder: str) -> DataFrame:
     """All profit, 0 without facts."""
-    return dashboard.summary(read_daily_series(spark, folder, [PROFIT])).select("total_profit")
+    return dashboard.summary(_series(spark, folder, [PROFIT])).select("total_profit")
 
 
 def avg_delay(spark: SparkSession, folder: str) -> DataFrame:
     """The mean delay over shipments rather than over days, 0 without facts."""
-    return dashboard.summary(read_daily_series(spark, folder, [DELAY])).select("avg_delay")
+    return dashboard.summary(_series(spark, folder, [DELAY])).select("avg_delay")
 
 
 def total_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The number of shipping facts."""
-    return dashboard.summary(read_daily_series(spark, folder, [DELAY])).select("total_shipments")
+    return dashboard.summary(_series(spark, folder, [DELAY])).select("total_shipments")
 
 
 def forecast_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The sum of each metric's predictions."""
-    return dashboard.summary(read_daily_series(spark, folder)).select(*(f"total_{m.name}_prediction" for m in METRICS))
+    return dashboard.summary(_series(spark, folder)).select(*(f"total_{m.name}_prediction" for m in METRICS))
 
 
 def null_to_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Sales on every day of the date table, 0 rather than null where the day has no fact."""
-    days = read_dates(spark, folder).select("full_date").distinct()
+    days = open_warehouse(spark, folder).dates().select("full_date").distinct()
     sales = days.join(daily_sales(spark, folder), "full_date", "left")
     return sales.withColumn("total_sales", or_zero(sales.total_sales))
 
 
 def series_index(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the three series with the positions against which they are fitted."""
-    return number_points(read_daily_series(spark, folder)).select("metric", "x", "full_date", "value")
+    return number_points(_series(spark, folder)).select("metric", "x", "full_date", "value")
 
 
 def sort_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """The sales series in date order, with each day's position."""
-    points = number_points(read_daily_series(spark, folder, [SALES]))
+    points = number_points(_series(spark, folder, [SALES]))
     return points.selectExpr("x AS position", "full_date", "value AS total_sales").orderBy("full_date")
 
 
 def series_to_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric's history as parallel lists of labels and values."""
-    payloads = dashboard.payloads(read_daily_series(spark, folder))
+    payloads = dashboard.payloads(_series(spark, folder))
     return payloads.select("metric", "historical_months", "historical_values")
 
 
 def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """The positions at which each metric is predicted, with their labels."""
-    return forecast(read_daily_series(spark, folder)).select("metric", "step", "x", "label")
+    return forecast(_series(spark, folder)).select("metric", "step", "x", "label")
 
 
 def trend_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric's fitted line at every one of its own points."""
-    return with_trend(read_daily_series(spark, folder)).selectExpr("metric", "x", "full_date", "fitted AS predicted")
+    return with_trend(_series(spark, folder)).selectExpr("metric", "x", "full_date", "fitted AS predicted")
 
 
 def forecast_empty_guard(spark: SparkSession, folder: str) -> DataFrame:
     """How many points each chart gets: none, rather than an error, for a metric without facts."""
     lengths = ("size(historical_values) AS n_historical", "size(predicted_values) AS n_predicted")
-    return dashboard.payloads(read_daily_series(spark, folder)).selectExpr("metric", *lengths)
+    return dashboard.payloads(_series(spark, folder)).selectExpr("metric", *lengths)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.datasets import read_clean_lines, read_loaded_facts
+from waybill.datasets import open_warehouse, read_clean_lines
 from waybill.model import (
     CATEGORY,
     CUSTOMER,
@@ -107,7 +107,7 @@ def join_warehouse_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_fact_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded fact with the day that its date id stands for."""
-    return read_loaded_facts(spark, folder).select("metric", "fact_id", "date_id", "full_date", "value")
+    return open_warehouse(spark, folder).loaded_facts().select("metric", "fact_id", "date_id", "full_date", "value")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.model import DATED_TABLES, DIM_DATE, FACT_SALES, WAREHOUSE_TABLES
+from waybill.model import DATED_TABLES, DIM_DATE, FACT_SALES, STAGING, WAREHOUSE_TABLES
 from waybill.operators.columns import stack_tables
 from waybill.plans import runs
 from waybill.plans.queries import STAR_TABLES
-from waybill.plans.staging import STAGING
 from waybill.plans.warehouse import table_totals
 from waybill.sources.feeds import feed_path
 from waybill.sources.scratch import output_folder

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from waybill.model import CUSTOMER, DELIVERY_ORDER
+from waybill.model import CUSTOMER, DELIVERY_ORDER, STAGING, STAGING_ORDER
 from waybill.operators.cleaning import clean_lines, stage_lines
 from waybill.operators.dimensions import attach_keys, highest_key
 from waybill.operators.merging import TouchedParts, id_ranges
 from waybill.operators.versions import ITEM, item_versions, latest_versions, unusable_lines
 from waybill.plans.corrections import SET_ASIDE_LINES
-from waybill.plans.staging import STAGING, STAGING_ORDER
 from waybill.plans.star import extend_dimension
 from waybill.sources.store import Draft, Snapshot, TableStore
 from waybill.streaming.sink import follow

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.datasets import read_clean_lines, read_dates
-from waybill.model import CUSTOMER, METRICS
+from waybill.datasets import open_warehouse, read_clean_lines
+from waybill.model import CUSTOMER, METRICS, STAGING
 from waybill.operators.dimensions import build_dimension
 from waybill.operators.versions import ITEM
-from waybill.plans.staging import STAGING
 from waybill.sources.feeds import stream_feed
 from waybill.sources.store import open_store
 from waybill.streaming import deliveries, facts, monitors
@@ -60,7 +59,7 @@ def stream_sales_profit_match(spark: SparkSession, folder: str, output: str | No
     """Each line's margin, from sales and profit facts that arrive on separate feeds."""
     store = open_store(spark, output)
     sales, profit = (stream_feed(spark, folder, name) for name in ("sales_file", "profit_file"))
-    facts.stream_margins(sales, profit, read_dates(spark, folder), store).awaitTermination()
+    facts.stream_margins(sales, profit, open_warehouse(spark, folder).dates(), store).awaitTermination()
     return store.read(facts.LINE_MARGINS)
 
 
@@ -68,5 +67,5 @@ def stream_dashboard_refresh(spark: SparkSession, folder: str, output: str | Non
     """The three forecasts and running totals, refreshed as fact rows arrive."""
     store = open_store(spark, output)
     feeds = {metric: stream_feed(spark, folder, metric.table.file) for metric in METRICS}
-    facts.stream_forecasts(feeds, read_dates(spark, folder), store).awaitTermination()
+    facts.stream_forecasts(feeds, open_warehouse(spark, folder).dates(), store).awaitTermination()
     return store.read(facts.FORECASTS)
