@@ -32,6 +32,14 @@ def test_a_job_takes_its_options_and_prints_its_tables(spark, tmp_path, capsys):
     assert "2018-01-31 00:00:00" in "".join(file.read_text() for file in Path(folders["staging"]).glob("*.csv"))
 
 
+def test_a_delete_shows_what_is_left(spark, tmp_path, capsys):
+    sales = [(1, 1, 5.0, 1, 1, 1), (2, 2, 7.0, 1, 1, 1)]
+    data = write_feeds(tmp_path / "data", date_file=[(1, "2015-01-01"), (2, "2018-01-01")], sales_file=sales)
+    main(["load", data, str(tmp_path / "warehouse"), "--strict"])
+    main(["delete", str(tmp_path / "warehouse"), "dim_date", "year < 2016"])
+    assert "|fact_sales|2|1|7.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_deliveries_are_merged_and_a_result_is_saved(spark, tmp_path):
     data = write_feeds(tmp_path / "data", order_lines=[line(1)], order_line_updates=[delivered(1, 1, sales_amount="7")])
     deliveries, export = f"{data}/order_line_updates.parquet", f"{data}/order_lines.parquet"

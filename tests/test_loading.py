@@ -102,7 +102,7 @@ def test_deletes_cascade_from_any_dimension_and_repeat_harmlessly(store, files):
     delete_members(store, {"dim_category": F.col("category_name") == "two"})
     assert rows(store.read("fact_sales"), "sales_fact_id") == [(1,), (2,)]
     assert store.current().folders("fact_shipping") == shipping
-    assert set(sales) < set(store.stale_folders())
+    assert all(folder.startswith(tuple(store.stale_folders())) for folder in sales)
 
     conditions = {"dim_order_region": F.col("order_region_id") == 2, "dim_date": F.col("year") == 2018}
     delete_members(store, conditions)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows
 from waybill.operators import merging
-from waybill.operators.merging import TouchedParts, id_ranges
+from waybill.operators.merging import replace_by_id, touched_by_id
 
 
 def test_tables_of_one_draft_appear_together(spark, store):
@@ -62,17 +62,31 @@ def test_absent_and_empty_tables_have_no_rows(spark, store):
         current.read("absent")
 
 
+def merge(store, batch) -> int:
+    """Add the batch to table ``t``, and count the stored rows that had to be rewritten for it."""
+    with store.draft() as draft:
+        parts = touched_by_id(draft, "t", batch, "id")
+        stored = parts.read()
+        parts.rewrite(stored.union(batch))
+    return stored.count()
+
+
 def test_a_merge_rewrites_only_the_id_ranges_that_it_touches(spark, store, monkeypatch):
     monkeypatch.setattr(merging, "ROWS_PER_PART", 100)
-    table, batch = spark.range(0, 10**9, 10**6), spark.range(1, 3)
     with store.draft() as draft:
-        draft.replace_parts("t", table, id_ranges(draft, "t", table, "id"))
+        replace_by_id(draft, "t", spark.range(5000, 5950), "id", at_most=950)
     before = set(store.current().folders("t"))
-    with store.draft() as draft:
-        parts = TouchedParts(draft, "t", batch, id_ranges(draft, "t", batch, "id"))
-        assert parts.read().count() <= 110
-        parts.rewrite(parts.read().union(batch))
+    assert merge(store, spark.range(5950, 6010)) == 50
     replaced = before - set(store.current().folders("t"))
-    assert 10 <= len(before) <= 11 and len(replaced) == 1
+    assert (len(before), len(replaced)) == (10, 1)
     assert set(store.stale_folders()) == replaced
-    assert rows(store.read("t")) == rows(table.union(batch))
+    assert rows(store.read("t")) == rows(spark.range(5000, 6010))
+
+
+def test_a_growing_table_gets_more_parts_but_scattered_ids_do_not(spark, store, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_PART", 100)
+    scattered = spark.range(60).selectExpr("xxhash64(id) AS id")
+    assert (merge(store, scattered), len(store.current().folders("t"))) == (0, 1)
+    assert (merge(store, spark.range(300)), len(store.current().folders("t"))) == (60, 4)
+    assert merge(store, spark.range(300, 310)) < 30
+    assert rows(store.read("t")) == rows(scattered.union(spark.range(310)))

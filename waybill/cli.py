@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from waybill.catalog import named_queries
+from waybill.model import FACT_TABLES
 from waybill.plans import corrections, runs
 from waybill.plans.retention import delete_members
 from waybill.plans.star import append_deliveries
+from waybill.plans.warehouse import table_changes
 from waybill.quality.raw_files import file_shapes
 from waybill.session import build_session
 from waybill.sources.exports import read_raw_lines
@@ -54,11 +56,12 @@ def merge(spark: SparkSession, deliveries: str, store: str, *, start_from: str |
     return items.current()
 
 
-def delete(spark: SparkSession, warehouse: str, dimension: str, condition: str) -> Snapshot:
-    """Delete the rows of a dimension that meet a SQL condition, with all their facts."""
+def delete(spark: SparkSession, warehouse: str, dimension: str, condition: str) -> None:
+    """Delete the rows of a dimension that meet a SQL condition, with all their facts, and show what is left."""
     store = TableStore(spark, warehouse)
+    before = store.current()
     delete_members(store, {dimension: F.expr(condition)})
-    return store.current()
+    table_changes(before, store.current(), [dimension, *(table.name for table in FACT_TABLES)]).show()
 
 
 def check(spark: SparkSession, raw: str) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,8 @@ def read_clean_lines(spark: SparkSession, folder: str, keep: Sequence[str] = ())
 class WarehouseView(ABC):
     """The warehouse's dates, lookups and facts, wherever they come from."""
 
+    has_copies: ClassVar[bool]
+
     @abstractmethod
     def table(self, table: Table) -> DataFrame:
         """A table's rows under the warehouse's column names."""
@@ -54,10 +57,6 @@ class WarehouseView(ABC):
     def dates(self) -> DataFrame:
         """``date_id`` and ``full_date`` of the valid dates, each id once."""
 
-    @abstractmethod
-    def _once(self, facts: DataFrame) -> DataFrame:
-        """The facts without resent copies."""
-
     def lookups(self) -> dict[Dimension, DataFrame]:
         """The lists of shipping modes, regions and categories."""
         return {dimension: self.table(table) for dimension, table in zip(NAME_DIMENSIONS, LOOKUP_TABLES)}
@@ -72,12 +71,12 @@ class WarehouseView(ABC):
 
     def loaded_facts(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """The dated facts, each one once."""
-        return self._once(self.dated_facts(metrics))
+        facts = self.dated_facts(metrics)
+        return facts.distinct() if self.has_copies else facts
 
     def daily_series(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """The dashboard's series over the loaded facts."""
-        facts = with_value(self.fact_rows(metrics)).select("metric", "fact_id", "date_id", "value")
-        return daily_series(self._once(facts), self.dates(), metrics)
+        return daily_series(with_value(self.fact_rows(metrics)), self.dates(), metrics, has_copies=self.has_copies)
 
 
 @dataclass
@@ -85,6 +84,7 @@ class StoredWarehouse(WarehouseView):
     """One published version of the warehouse."""
 
     tables: Snapshot
+    has_copies = False
 
     def table(self, table: Table) -> DataFrame:
         return self.tables.read(table.name)
@@ -92,9 +92,6 @@ class StoredWarehouse(WarehouseView):
     def dates(self) -> DataFrame:
         return self.table(DIM_DATE).select("date_id", "full_date")
 
-    def _once(self, facts: DataFrame) -> DataFrame:
-        return facts
-
 
 @dataclass
 class LoadFiles(WarehouseView):
@@ -102,6 +99,7 @@ class LoadFiles(WarehouseView):
 
     spark: SparkSession
     folder: str
+    has_copies = True
 
     def table(self, table: Table) -> DataFrame:
         return conform(read_feed(self.spark, self.folder, table.file), table)
@@ -109,9 +107,6 @@ class LoadFiles(WarehouseView):
     def dates(self) -> DataFrame:
         return loadable_dates(self.table(DIM_DATE))
 
-    def _once(self, facts: DataFrame) -> DataFrame:
-        return facts.distinct()
-
 
 def open_warehouse(spark: SparkSession, folder: str) -> WarehouseView:
     """The folder's published warehouse if it has one, or else its load files."""

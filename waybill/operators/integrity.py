@@ -61,12 +61,19 @@ def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Ids that do not have exactly one row in their table, though they occur in it or are referred to.
 
     All unique and foreign keys are checked in one aggregation, which a hot id cannot unbalance.
+    Tables go through it by number, which is cheaper to hash than their names.
     """
+    names = [table.name for table in tables]
 
     def mentions(table: Table, rows: DataFrame) -> DataFrame:
-        entries = [f"'{table.name}', {table.key}, 1"]
-        entries += [f"'{target.name}', {column}, 0" for column, target in table.references.items()]
-        return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (table_name, key_value, own)")
-
-    mentioned = union_all(mentions(table, rows) for table, rows in tables.items())
-    return mentioned.groupBy("table_name", "key_value").agg(F.sum("own").alias("n_rows")).where("n_rows != 1")
+        entries = [f"{names.index(table.name)}, {table.key}, 1"]
+        entries += [f"{names.index(target.name)}, {column}, 0" for column, target in table.references.items()]
+        return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (owner, key_value, own)")
+
+    return (
+        union_all(mentions(table, rows) for table, rows in tables.items())
+        .groupBy("owner", "key_value")
+        .agg(F.sum("own").alias("n_rows"))
+        .where("n_rows != 1")
+        .select(F.get(F.lit(names), "owner").alias("table_name"), "key_value", "n_rows")
+    )

@@ -1,4 +1,9 @@
-"""Merging a batch into a stored table by rewriting only the parts of it that the batch touches."""
+"""Merging a batch into a stored table by rewriting only the parts of it that the batch touches.
+
+A table keyed by id is split into ranges of neighbouring ids. Ids grow with time and corrections
+concern recent lines, so a batch touches few ranges, where it would touch every hash bucket. Each time
+the table outgrows its ranges fourfold, one merge rewrites all of it into more of them.
+"""
 
 from __future__ import annotations
 
@@ -11,33 +16,17 @@ ROWS_PER_PART = 2_000_000
 MAX_PARTS = 16_384
 
 
-def id_ranges(draft: Draft, table: str, rows: DataFrame, key: str) -> Column:
-    """The part of a table that holds each id: a range of neighbouring ids.
-
-    Ids grow with time and corrections concern recent lines, so a batch touches few ranges, where it
-    would touch every hash bucket. The width is fitted to the table's first rows and then kept. Ranges
-    beyond ``MAX_PARTS`` wrap over, which bounds the number of parts.
-    """
-    note = f"{table}.ids_per_part"
-    if note not in draft.notes:
-        n_rows, bounds = rows.agg(F.count(key), F.percentile_approx(key, [0.01, 0.99], 1000)).first()
-        if not n_rows:
-            return F.lit(0)
-        span = bounds[1] - bounds[0] + 1
-        width = max(ROWS_PER_PART, span * ROWS_PER_PART // n_rows, 2 * span // MAX_PARTS)
-        draft.note(note, min(width, 2**62))
-    return F.expr(f"pmod({key} DIV {draft.notes[note]}, {MAX_PARTS})")
-
-
 class TouchedParts:
     """The parts of a stored table into which some ``incoming`` rows, of the table's own shape, fall.
 
-    ``part`` must have few values, as months and ``id_ranges`` do: their labels are collected.
+    ``part`` must have few values, as years and id ranges do, since their labels are collected.
     """
 
-    def __init__(self, draft: Draft, table: str, incoming: DataFrame, part: Column):
+    def __init__(self, draft: Draft, table: str, incoming: DataFrame, part: Column, *, whole_table: bool = False):
         self._draft, self._table, self._part = draft, table, part
-        self._labels = [label for (label,) in incoming.select(part.cast("string")).distinct().collect()]
+        self._labels = None
+        if not whole_table:
+            self._labels = [label for (label,) in incoming.select(part.cast("string")).distinct().collect()]
         draft.create(table, incoming.schema)
 
     def read(self) -> DataFrame:
@@ -46,5 +35,37 @@ class TouchedParts:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these parts."""
-        if self._labels:
+        if self._labels != []:
             self._draft.replace_parts(self._table, rows, self._part, self._labels)
+
+
+def _capacity(n_rows: int) -> int:
+    capacity = ROWS_PER_PART
+    while capacity < n_rows:
+        capacity *= 4
+    return capacity
+
+
+def _id_range(key: str, capacity: int) -> Column:
+    """Ranges wrap over beyond the capacity, so scattered ids make no more parts than dense ones."""
+    n_parts = min(capacity // ROWS_PER_PART, MAX_PARTS)
+    return F.expr(f"pmod({key} DIV {capacity // n_parts}, {n_parts})")
+
+
+def _rows_note(table: str) -> str:
+    return f"{table}.rows_offered"
+
+
+def replace_by_id(draft: Draft, table: str, rows: DataFrame, key: str, at_most: int) -> None:
+    """Write a whole table of ``at_most`` rows in id ranges, ready for ``touched_by_id``."""
+    draft.replace_parts(table, rows, _id_range(key, _capacity(at_most)))
+    draft.note(_rows_note(table), at_most)
+
+
+def touched_by_id(draft: Draft, table: str, incoming: DataFrame, key: str) -> TouchedParts:
+    """The id ranges that a merge of ``incoming`` has to rewrite."""
+    before = draft.notes.get(_rows_note(table), 0)
+    after = before + incoming.count()
+    draft.note(_rows_note(table), after)
+    outgrown = _capacity(after) != _capacity(before)
+    return TouchedParts(draft, table, incoming, _id_range(key, _capacity(after)), whole_table=outgrown)

@@ -16,20 +16,23 @@ def metric_value(total: str = "total", n_facts: str = "n_facts") -> Column:
     return F.expr(f"IF(metric IN ({averaged}), {total} / {n_facts}, {total})")
 
 
-def daily_series(facts: DataFrame, dates: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """``n_facts``, ``total`` and ``value`` per ``metric`` and ``full_date``, from stacked facts without copies.
+def daily_series(
+    facts: DataFrame, dates: DataFrame, metrics: Sequence[Metric] = METRICS, *, has_copies: bool = False
+) -> DataFrame:
+    """``n_facts``, ``total`` and ``value`` per ``metric`` and ``full_date``, from stacked facts.
 
     Facts are summed per date id before they meet the dates. The join then has one row per id on each
-    side, so no id is hot, and it needs no further shuffle of the sums.
+    side, so no id is hot. The metrics share rows until the end, which makes every step a third as long.
     """
-
-    def tally(metric: Metric) -> Column:
-        own = f"IF(metric = '{metric.name}', value, NULL)"
-        return F.expr(f"struct('{metric.name}' AS metric, count({own}) AS n_facts, sum({own}) AS total)")
-
-    per_id = facts.groupBy("date_id").agg(F.array(*map(tally, metrics)).alias("tallies"))
-    dated = per_id.join(dates, "date_id").selectExpr("full_date", "inline_outer(tallies)")
-    return pool_days(dated.where("n_facts > 0"))
+    names = [metric.name for metric in metrics]
+    lines = facts.selectExpr("fact_id", "date_id", *(f"IF(metric = '{name}', value, NULL) AS {name}" for name in names))
+    if has_copies:
+        lines = lines.groupBy("fact_id", "date_id").agg(*(F.max(name).alias(name) for name in names))
+    counts = [F.count(name).alias(f"n_{name}") for name in names]
+    per_id = lines.groupBy("date_id").agg(*counts, *(F.sum(name).alias(name) for name in names))
+    tallies = ", ".join(f"struct('{name}' AS metric, sum(n_{name}) AS n_facts, sum({name}) AS total)" for name in names)
+    per_day = per_id.join(dates, "date_id").groupBy("full_date").agg(F.expr(f"array({tallies}) AS tallies"))
+    return per_day.selectExpr("full_date", "inline(tallies)").where("n_facts > 0").withColumn("value", metric_value())
 
 
 def pool_days(tallies: DataFrame) -> DataFrame:

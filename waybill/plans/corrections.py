@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
 from waybill.model import DELIVERY_ORDER
-from waybill.operators.cleaning import clean_lines, stage_lines, with_export_names
+from waybill.operators.cleaning import clean_lines, stage_lines
 from waybill.operators.joins import unseen
-from waybill.operators.merging import TouchedParts, id_ranges
+from waybill.operators.merging import replace_by_id, touched_by_id
 from waybill.operators.versions import ITEM, item_versions, latest_versions, unusable_lines
 from waybill.sources.store import Draft, TableStore
 
@@ -24,7 +24,7 @@ def start_current_lines(raw: DataFrame, store: TableStore) -> None:
     with store.draft() as draft:
         draft.drop(SET_ASIDE_LINES)
         draft.drop(MONTHLY_SALES)
-        draft.replace_parts(CURRENT_LINES, items, id_ranges(draft, CURRENT_LINES, with_export_names(raw), ITEM))
+        replace_by_id(draft, CURRENT_LINES, items, ITEM, at_most=raw.count())
 
 
 def _monthly_sales(items: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def merge_deliveries(deliveries: DataFrame, store: TableStore) -> list[str]:
         draft.append({SET_ASIDE_LINES: unusable})
 
         delivered = item_versions(staged).selectExpr("*", "false AS in_export")
-        parts = TouchedParts(draft, CURRENT_LINES, delivered, id_ranges(draft, CURRENT_LINES, delivered, ITEM))
+        parts = touched_by_id(draft, CURRENT_LINES, delivered, ITEM)
         before = parts.read()
         parts.rewrite(latest_versions(before.unionByName(delivered), F.bool_or("in_export").alias("in_export")))
         return _restate_months(draft, before, parts.read()) if MONTHLY_SALES in draft else []

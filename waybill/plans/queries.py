@@ -6,8 +6,6 @@ application ends.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from waybill.model import (
     DATE,
     DATED_TABLES,
     DIM_DATE,
-    DIM_SHIPPING_MODE,
     FACT_PROFIT,
     FACT_SALES,
     FACT_SHIPPING,
@@ -39,7 +36,6 @@ from waybill.plans import corrections, runs
 from waybill.plans.loading import load_report
 from waybill.plans.lookups import merge_lookups
 from waybill.plans.publishing import DASHBOARD
-from waybill.plans.retention import delete_members
 from waybill.plans.star import APPLIED_LINES, append_deliveries
 from waybill.plans.warehouse import build_warehouse, table_totals
 from waybill.reports.dashboard import SUMMARY_SECTION, document_leaves
@@ -207,26 +203,6 @@ def dashboard_export(spark: SparkSession, folder: str, output: str | None = None
     return document_leaves(runs.run_dashboard(spark, folder, root, root).read(DASHBOARD))
 
 
-def cascade_delete(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    retired_mode: int = 2,
-    keep_from: date = date(2016, 1, 1),
-) -> DataFrame:
-    """Retire a shipping mode and expire old dates in a loaded warehouse, and count the rows that went."""
-    store = _loaded(spark, folder, output, *DATED_TABLES).store
-    # A mode can be retired whatever its name, so the list is taken whole rather than through the loader.
-    store.replace({DIM_SHIPPING_MODE.name: read_feed(spark, folder, DIM_SHIPPING_MODE.file)})
-    names = [table.name for table in (DIM_SHIPPING_MODE, *DATED_TABLES)]
-    before = table_totals(store.current(), names).selectExpr("table_name", "n_rows AS rows_before")
-    retired, expired = F.col("shipping_mode_id") == retired_mode, F.col("full_date") < keep_from
-    delete_members(store, {DIM_SHIPPING_MODE.name: retired, DIM_DATE.name: expired})
-    return before.join(table_totals(store.current(), names), "table_name").selectExpr(
-        "table_name", "rows_before", "rows_before - n_rows AS rows_deleted", "n_rows AS rows_after", "value_total"
-    )
-
-
 def upsert_corrected_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the deliveries into the export's order items, and give each item's current version."""
     store = open_store(spark, output)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -47,7 +47,8 @@ def _unfit_names(draft: Draft) -> DataFrame:
 
 def verify_keys(tables: Snapshot) -> None:
     """Raise unless every id is unique and every fact finds exactly one row in each of its dimensions."""
-    if examples := key_violations({table: tables.read(table.name) for table in WAREHOUSE_TABLES}).take(5):
+    violations = key_violations({table: tables.read(table.name) for table in WAREHOUSE_TABLES})
+    if examples := violations.orderBy("table_name", "key_value").take(5):
         raise IntegrityError(f"Ids without exactly one row, for example {[row.asDict() for row in examples]}")
 
 
@@ -78,3 +79,10 @@ def table_totals(tables: Snapshot, names: Iterable[str]) -> DataFrame:
         return rows.selectExpr("count(*) AS n_rows", f"double({values}) AS value_total", f"bigint({keys}) AS key_total")
 
     return stack_tables({name: totals(name) for name in names})
+
+
+def table_changes(before: Snapshot, after: Snapshot, names: Sequence[str]) -> DataFrame:
+    """What a load or a delete did: each table's rows in two versions, and the ``value_total`` of the later one."""
+    earlier = table_totals(before, names).selectExpr("table_name", "n_rows AS rows_before")
+    later = table_totals(after, names).selectExpr("table_name", "n_rows AS rows_after", "value_total")
+    return earlier.join(later, "table_name")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from waybill.model import CUSTOMER, DELIVERY_ORDER, STAGING, STAGING_ORDER
 from waybill.operators.cleaning import clean_lines, stage_lines
 from waybill.operators.dimensions import attach_keys, highest_key
-from waybill.operators.merging import TouchedParts, id_ranges
+from waybill.operators.merging import touched_by_id
 from waybill.operators.versions import ITEM, item_versions, latest_versions, unusable_lines
 from waybill.plans.corrections import SET_ASIDE_LINES
 from waybill.plans.star import extend_dimension
@@ -40,7 +40,7 @@ def stream_latest_lines(deliveries: DataFrame, store: TableStore, every: str | N
     def upsert(draft: Draft, batch: DataFrame) -> None:
         batch = draft.keep(batch)
         versions = _counted_versions(batch)
-        parts = TouchedParts(draft, LATEST_LINES, versions, id_ranges(draft, LATEST_LINES, versions, ITEM))
+        parts = touched_by_id(draft, LATEST_LINES, versions, ITEM)
         parts.rewrite(latest_versions(parts.read().unionByName(versions), F.sum("n_versions").alias("n_versions")))
         draft.append({SET_ASIDE_LINES: unusable_lines(batch)})
 

@@ -1,4 +1,7 @@
-"""Streams of fact load files, in which any row may be sent again at any time."""
+"""Streams of fact load files, in which any row may be sent again at any time.
+
+The dates are a fixed table. As in the batch load, a fact without a value or a known date is left out.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from waybill.forecasting.trend import extend_lines
 from waybill.model import PROFIT, SALES, Metric
 from waybill.operators.facts import side_by_side, stack_facts, with_day
 from waybill.operators.joins import unseen
-from waybill.operators.merging import TouchedParts, id_ranges
+from waybill.operators.merging import touched_by_id
 from waybill.operators.series import pool_days
 from waybill.reports.dashboard import metric_trends
 from waybill.sources.load_files import conform
@@ -48,7 +51,7 @@ def stream_margins(
 
     def match(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.keep(side_by_side(with_day(batch, dates), **_HALVES))
-        parts = TouchedParts(draft, WAITING_FACTS, arrived, id_ranges(draft, WAITING_FACTS, arrived, "fact_id"))
+        parts = touched_by_id(draft, WAITING_FACTS, arrived, "fact_id")
         unpaired = unseen(arrived, draft.read(LINE_MARGINS), ["fact_id"])
         lines = draft.keep(_fold_halves(unpaired.unionByName(parts.read())))
         pairs = lines.where(_PAIRED).withColumn("margin", F.try_divide("profit_value", "sales_value"))
