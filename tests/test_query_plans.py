@@ -59,3 +59,8 @@ def test_rows_are_numbered_block_by_block(plan, name):
 
 def test_the_top_products_are_cut_before_the_ranking_shuffle(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_products_per_category"))
+
+
+@pytest.mark.parametrize("name", ["robust_trend_by_region", "seasonal_sales_forecast", "forecast_model_selection"])
+def test_series_cross_into_python_once(plan, name):
+    assert len(re.findall(r"\(\d+\) \w+EvalPython", plan(name))) == 1

@@ -19,6 +19,7 @@ from waybill.forecasting.seasonal import seasonal_predictions
 from waybill.forecasting.smoothing import smoothed_state
 from waybill.forecasting.trend import HORIZON, steps
 from waybill.operators.series import pack_series
+from waybill.operators.sizes import shuffle_partitions
 
 MIN_TRAINING_POINTS = 3
 
@@ -107,12 +108,15 @@ def score_candidates(
 ) -> DataFrame:
     """Per series and candidate, by its ``rank``: sorted held-out ``errors``, their mean, and final ``predictions``."""
     guesses = F.array(*(candidate.predictions for candidate in candidates)).alias("guesses")
+    # Fitting costs far more than its input's size suggests, so Spark must not merge these partitions.
+    spread = series.repartition(shuffle_partitions(series), by)
     trials = (
-        _cut_series(pack_series(series, by), by, horizon, folds)
+        _cut_series(pack_series(spread, by), by, horizon, folds)
         .select(by, "n_days", "cut", "actuals", "targets", guesses)
         # Moving the compact rows once serves both the scoring and the choice that follows it.
         .repartition(by)
-        .select("*", F.posexplode("guesses").alias("rank", "predictions"))
+        # Before a plain explode, Spark would fit everything once more just to see that the array is not empty.
+        .select("*", F.posexplode_outer("guesses").alias("rank", "predictions"))
         .withColumn("errors", F.expr("transform(actuals, (actual, i) -> abs(predictions[i] - actual))"))
     )
     scored = trials.groupBy(by, "n_days", "rank").agg(

@@ -40,7 +40,8 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequ
 def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
     """Read back what ``write_files`` wrote. No paths give an empty table."""
     if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(1).select(*nulls).limit(0)
     nested = _kept_as_json(schema, file_format)
     stored = StructType([StructField(c.name, StringType()) if c.name in nested else c for c in schema])
     rows = spark.read.load(list(paths), file_format, stored, **READ_OPTIONS[file_format])
