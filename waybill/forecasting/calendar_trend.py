@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.forecasting.trend import HORIZON, steps
-from waybill.functions.dates import month_key, month_number
+from waybill.functions.dates import month_key
 from waybill.functions.measures import total
 from waybill.sources.scratch import checkpointed
 
@@ -26,6 +26,7 @@ def daily_forecast_with_spread(facts: DataFrame, by: Sequence[str], horizon: int
             F.max("day").alias("last_day"),
             F.avg("day").alias("mean_day"),
             F.avg("value").alias("mean_value"),
+            # Rounding can give a single day a tiny variance, and with it a wild slope.
             F.expr("IF(min(day) = max(day), 0, regr_slope(value, day)) AS slope"),
             F.regr_sxy("value", "day").alias("sxy"),
             F.regr_syy("value", "day").alias("syy"),
@@ -48,22 +49,26 @@ def monthly_forecast(lines: DataFrame, by: str, horizon: int = HORIZON) -> DataF
     A month without lines counts as 0. Zeros add nothing to the sums below, so they are never generated.
     """
     months = checkpointed(
-        lines.groupBy(by, month_number("order_day").alias("month")).agg(
+        lines.groupBy(by, F.trunc("order_day", "month").alias("month")).agg(
             total("sales_value").alias("sales"), total("profit_value").alias("profit")
         )
     )
     span = months.selectExpr("struct(min(month) AS first, max(month) AS last)").scalar()
     centred = months.withColumn("span", span).selectExpr(
-        "*", "span.last", "double(span.last - span.first + 1) AS n", "month - (span.first + span.last) / 2 AS offset"
+        "*",
+        "span.last AS last_month",
+        "months_between(span.last, span.first) + 1 AS n",
+        "months_between(month, span.first) - (n - 1) / 2 AS from_middle",
     )
 
-    def line(measure: str) -> str:
-        slope = f"coalesce(try_divide(sum(offset * {measure}), n * (n * n - 1) / 12), 0)"
-        return f"struct(sum({measure}) / n AS mean, {slope} AS slope) AS {measure}"
+    def line(measure: str) -> Column:
+        slope = f"coalesce(try_divide(sum(from_middle * {measure}), n * (n * n - 1) / 12), 0)"
+        return F.expr(f"struct(sum({measure}) / n AS mean, {slope} AS slope) AS {measure}")
 
-    fits = centred.groupBy(by, "last", "n").agg(F.expr(line("sales")), F.expr(line("profit")))
-    return fits.withColumn("step", F.explode(steps(horizon))).select(
-        by,
-        month_key(F.expr("add_months(make_date(0, 1, 1), last + step - 1)")).alias("forecast_month"),
-        *(F.expr(f"{m}.mean + {m}.slope * ((n - 1) / 2 + step) AS predicted_{m}") for m in ("sales", "profit")),
-    )
+    def predicted(measure: str) -> Column:
+        return F.expr(f"{measure}.mean + {measure}.slope * ((n - 1) / 2 + step) AS predicted_{measure}")
+
+    fits = centred.groupBy(by, "last_month", "n").agg(line("sales"), line("profit"))
+    ahead = fits.withColumn("step", F.explode(steps(horizon)))
+    forecast_month = month_key(F.add_months("last_month", "step")).alias("forecast_month")
+    return ahead.select(by, forecast_month, predicted("sales"), predicted("profit"))

@@ -28,7 +28,7 @@ def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray
     x = np.arange(len(batch.points)) - (batch.starts + middle)[batch.owner]
 
     def weighted_line(weight: np.ndarray, pull: np.ndarray) -> np.ndarray:
-        """Level and slope that solve each series' weighted normal equations."""
+        """Each series' weighted least-squares level and slope. ``pull`` is a point's weight times its value."""
         mass = batch.sum(weight)
         centre = batch.sum(weight * x) / mass
         arm = x - centre[batch.owner]
@@ -39,7 +39,7 @@ def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray
     def residuals(line: np.ndarray) -> np.ndarray:
         return batch.points - line[0][batch.owner] - line[1][batch.owner] * x
 
-    def cost(line: np.ndarray) -> np.ndarray:
+    def cost(line: np.ndarray, limit: np.ndarray) -> np.ndarray:
         size = np.abs(residuals(line))
         squared = np.minimum(size, limit)
         return batch.sum(squared * (size - squared / 2))
@@ -47,7 +47,7 @@ def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray
     best = weighted_line(np.ones_like(x), batch.points)
     threshold = np.maximum(threshold_factor * batch.median(np.abs(residuals(best))), SMALLEST_THRESHOLD)
     limit = threshold[batch.owner]
-    loss = cost(best)
+    loss = cost(best, limit)
     for _ in range(MAX_ITERATIONS):
         start, start_loss, error = best, loss, residuals(best)
         weight = limit / np.maximum(np.abs(error), limit)
@@ -55,7 +55,7 @@ def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray
         # step is Newton's, which is exact once the outliers are known. Each series takes the best.
         for damping in (1.0, 0.1, 1e-6):
             trial = start + weighted_line(np.where(weight < 1, damping * weight, 1.0), weight * error)
-            trial_loss = cost(trial)
+            trial_loss = cost(trial, limit)
             best, loss = np.where(trial_loss < loss, trial, best), np.fmin(trial_loss, loss)
         if not np.any(start_loss - loss > TOLERANCE * np.maximum(loss, threshold**2)):
             break

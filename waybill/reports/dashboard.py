@@ -56,7 +56,7 @@ def _metric_panels(series: DataFrame, horizon: int, labels: Sequence[str]) -> Da
     panels = metric_trends(series, history).withColumn("steps", steps(horizon))
     return panels.withColumns(
         {
-            "historical_months": F.transform("history.full_date", lambda day: month_label(day)),
+            "historical_months": F.transform("history.full_date", month_label),
             "historical_values": F.col("history.value"),
             "predicted_months": F.transform("steps", lambda step: step_label(step, labels)),
             "predicted_values": F.expr(f"transform(sequence(n, n + size(steps) - 1), x -> {ON_THE_LINE})"),
