@@ -56,8 +56,8 @@ def test_slices_split_a_single_group(large_scale_spark):
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_lookup_spreads_a_hot_key_and_changes_no_result(large_scale_spark, hot_key):
-    session = large_scale_spark.newSession()
+def test_a_lookup_spreads_a_hot_key_and_changes_no_result(spark, hot_key):
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "24")

@@ -12,9 +12,10 @@ from tests.odd_feeds import NAMES
 from tests.support import assert_same_table, export_text, frame, line, rows
 from waybill.model import EXPORT_HEADERS
 from waybill.quality.raw_files import file_shapes
-from waybill.sources.exports import Export, read_raw_lines
+from waybill.sources.exports import Export
 from waybill.sources.formats import read_csv, read_files, write_files
 from waybill.sources.scratch import CHECKPOINT_SETTING, materialized, shared_folder
+from waybill.sources.text_files import TextFiles
 
 
 def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
@@ -25,16 +26,26 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
     for name, texts in files.items():
         (tmp_path / name).write_bytes("\r\n".join(texts).encode())
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"packed\n"))
-    lines = read_raw_lines(session, str(tmp_path))
+    lines = TextFiles(session, str(tmp_path)).lines()
     expected = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, start=1)]
+    assert lines.rdd.getNumPartitions() > 5
     assert rows(lines) == [*expected, ("d.csv.gz", 1, "packed")]
 
 
+def test_a_change_of_split_size_between_passes_is_an_error_not_a_loss(spark, tmp_path):
+    session = spark.newSession()
+    (tmp_path / "1.csv").write_text("\n".join(export_text(line(n) for n in range(100))))
+    export = Export.from_folder(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    with pytest.raises(Exception, match="split differently"):
+        export.records().collect()
+
+
 def test_files_of_one_name_in_several_folders_stay_apart(spark, tmp_path):
     for day in ("mon", "tue"):
         (tmp_path / day).mkdir()
         (tmp_path / day / "orders.csv").write_text(day)
-    found = rows(read_raw_lines(spark, f"{tmp_path}/*"), "file_name", "line_text")
+    found = rows(TextFiles(spark, f"{tmp_path}/*").lines(), "file_name", "line_text")
     assert [(name[-14:], text) for name, text in found] == [("mon/orders.csv", "mon"), ("tue/orders.csv", "tue")]
 
 
@@ -44,8 +55,7 @@ def test_a_folder_of_differing_files_is_read_by_header_name(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\n".join([*plain, plain[1] + ";surplus", "1/1/2018 1:00"]), encoding="utf-8-sig")
     (tmp_path / "2.csv").write_text("\n".join(export_text([line(1, Note="gift")], ["Note", *headers[::-1]])))
     (tmp_path / "3.csv").write_text("\n".join(plain).replace("Customer Email", "E-mail"))
-    lines = read_raw_lines(spark, str(tmp_path))
-    export = Export(lines)
+    export = Export.from_folder(spark, str(tmp_path))
 
     assert rows(export.records(), "file_name", "line_no", "cust_city", "segment", "extra_cells") == [
         ("1.csv", 2, 'Aston; "Old" ', None, ()),
@@ -56,7 +66,7 @@ def test_a_folder_of_differing_files_is_read_by_header_name(spark, tmp_path):
         "refused_files": [("3.csv", "Customer Email")],
         "overlong_lines": [("1.csv", 3, 29, 28)],
     }
-    shapes = file_shapes(lines)
+    shapes = file_shapes(TextFiles(spark, str(tmp_path)).lines())
     assert rows(shapes, "file_name", "accepted", "extra_columns", "n_short", "n_complete", "n_overlong") == [
         ("1.csv", True, "", 1, 1, 1),
         ("2.csv", True, "Note", 0, 1, 0),
@@ -64,6 +74,15 @@ def test_a_folder_of_differing_files_is_read_by_header_name(spark, tmp_path):
     ]
 
 
+def test_a_header_is_found_behind_whole_splits_of_blank_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (tmp_path / "1.csv").write_text("\n" * 9000 + "\n".join(export_text(line(n) for n in range(1, 201))))
+    records = Export.from_folder(session, str(tmp_path)).numbered_records()
+    assert rows(records, "record_no", "order_item_id") == [(n, str(n)) for n in range(1, 201)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_values_come_back_unchanged(spark, tmp_path, file_format):
     texts = [*NAMES, " ", '"', '""', "two\nlines", "two\r\nlines", "\r", "\ttab\t", "null", "\\", '\\"']

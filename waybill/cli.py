@@ -18,10 +18,10 @@ from waybill.plans.star import append_deliveries
 from waybill.plans.warehouse import table_changes
 from waybill.quality.raw_files import file_shapes
 from waybill.session import build_session
-from waybill.sources.exports import read_raw_lines
 from waybill.sources.feeds import read_parquet
 from waybill.sources.formats import write_files
 from waybill.sources.store import Snapshot, TableStore
+from waybill.sources.text_files import TextFiles
 
 SHOWN_ROWS = 50
 
@@ -67,7 +67,7 @@ def delete(spark: SparkSession, warehouse: str, dimension: str, condition: str)
 def check(spark: SparkSession, raw: str) -> None:
     """Show the header and line shapes of raw files, refused ones first."""
     # Spark's text reader drops a byte order mark unseen, so that column would say nothing here.
-    shapes = file_shapes(read_raw_lines(spark, raw)).drop("has_bom")
+    shapes = file_shapes(TextFiles(spark, raw).lines()).drop("has_bom")
     shapes.orderBy("accepted", "file_name").show(SHOWN_ROWS, truncate=False)
 
 

@@ -24,7 +24,7 @@ from waybill.plans.staging import extract, extract_files
 from waybill.plans.star import build_star
 from waybill.plans.warehouse import build_warehouse
 from waybill.reports.dashboard import PAGE_TITLE
-from waybill.sources.exports import read_raw_lines
+from waybill.sources.exports import Export
 from waybill.sources.feeds import read_parquet
 from waybill.sources.load_files import find_load_files
 from waybill.sources.store import Snapshot, TableStore
@@ -53,12 +53,12 @@ def _run(*stages: _Stage, run_id: str | None = None) -> Snapshot:
 
 
 def _extract_from(raw: str, formats: Sequence[str], staging: TableStore) -> None:
-    is_table = str(raw).rstrip("/").endswith(".parquet")
-    rows = read_parquet(staging.spark, raw) if is_table else read_raw_lines(staging.spark, raw)
-    if "line_text" in rows.columns:
-        extract_files(rows, staging, formats)
+    if not str(raw).rstrip("/").endswith(".parquet"):
+        extract_files(Export.from_folder(staging.spark, raw), staging, formats)
+    elif "line_text" in (table := read_parquet(staging.spark, raw)).columns:
+        extract_files(Export(table), staging, formats)
     else:
-        extract(rows, staging, formats)
+        extract(table, staging, formats)
 
 
 def run_extract(

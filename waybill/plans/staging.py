@@ -25,9 +25,8 @@ def extract(raw: DataFrame, store: TableStore, formats: Sequence[str] = TIMESTAM
         draft.note(STAGING_ORDER, EXPORT_ORDER)
 
 
-def extract_files(raw_lines: DataFrame, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS) -> None:
+def extract_files(export: Export, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS) -> None:
     """Replace staging with the records of raw files, and list the refused files and overlong lines beside it."""
-    export = Export(raw_lines)
     with store.draft() as draft:
         draft.replace({STAGING: stage_lines(export.records(), formats), **export.rejects()})
         draft.note(STAGING_ORDER, FILE_ORDER)

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.delimited import BYTE_ORDER_MARK, null_if_missing, split_fields, unquote, written_fields
 from waybill.model import EXPORT_HEADERS, EXPORT_ORDER
 from waybill.operators.joins import lookup
 from waybill.operators.numbering import number_rows
-from waybill.session import pin_utc
 from waybill.sources.scratch import materialized
+from waybill.sources.text_files import TextFiles
 
 REFUSED_FILES = "refused_files"
 OVERLONG_LINES = "overlong_lines"
@@ -25,35 +25,6 @@ OVERLONG_LINES = "overlong_lines"
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in EXPORT_HEADERS))
 
 
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of every line in a folder of text files.
-
-    Lines are numbered from 1 in each file without being moved: a first pass counts each split's
-    lines, and the second adds the split's offset. The reader drops a file's byte order mark.
-    """
-    pin_utc(spark)
-    # Both passes must cut the files alike, even if executors come or go between them.
-    split_count = "spark.sql.files.minPartitionNum"
-    spark.conf.set(split_count, spark.conf.get(split_count, None) or spark.sparkContext.defaultParallelism)
-    scanned = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line_text",
-    )
-    up_to_here = Window.partitionBy("file_path").orderBy("split_start")
-    splits = (
-        scanned.groupBy("file_path", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
-        .select("file_path", "split_start", (F.sum("n_lines").over(up_to_here) - F.col("last_row_id")).alias("shift"))
-    )
-    # A glob may reach files of one name in several folders, so there only the whole path tells them apart.
-    name = "file_path" if set(str(path)) & set("*?[{") else "substring_index(file_path, '/', -1)"
-    splits = splits.withColumn("file_name", F.expr(f"url_decode(replace({name}, '+', '%2B'))"))
-    numbered = lookup(scanned, materialized(splits), ["file_path", "split_start"])
-    return numbered.selectExpr("file_name", "row_id + shift AS line_no", "line_text")
-
-
 @cache
 def line_fields() -> Column:
     """The written fields of ``line_text``, which is all that counting them takes."""
@@ -82,14 +53,14 @@ def describe_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _file_headers(filled_lines: DataFrame) -> DataFrame:
+def _file_headers(lines: DataFrame) -> DataFrame:
     """Each file's header, its verdict, and the place from 0 at which each name first occurs in it."""
 
     def places(names: str) -> str:
         return f"transform({names}, name -> int(array_position(names, name)) - 1)"
 
     extra_names = f"array_except(names, {_REQUIRED})"
-    first_lines = filled_lines.groupBy("file_name").agg(
+    first_lines = lines.where("line_text != ''").groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
     return describe_headers(first_lines).selectExpr(
@@ -105,14 +76,23 @@ def _file_headers(filled_lines: DataFrame) -> DataFrame:
 
 
 class Export:
-    """A set of raw files, sorted into records, overlong lines and refused files. Making one reads the headers."""
+    """A set of raw files, sorted into records, overlong lines and refused files.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Making an export finds the headers, in
+    ``opening_lines`` if such a subset of the lines is known to hold them.
+    """
 
-    def __init__(self, lines: DataFrame):
-        filled = lines.where("line_text != ''")
-        self._headers = materialized(_file_headers(filled))
-        split = filled.withColumn("fields", line_fields())
+    def __init__(self, lines: DataFrame, opening_lines: DataFrame | None = None):
+        self._headers = materialized(_file_headers(lines if opening_lines is None else opening_lines))
+        split = lines.where("line_text != ''").withColumn("fields", line_fields())
         self._accepted = lookup(split, self._headers.where("accepted"), ["file_name"]).where("accepted")
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, path: str) -> Export:
+        """The raw files in a folder, or those that a glob matches."""
+        files = TextFiles(spark, path)
+        return cls(files.lines(), files.opening_lines())
+
     def fitting_lines(self) -> DataFrame:
         """Header and records of accepted files, with the header's ``names`` and the line's ``cells``."""
         fitting = self._accepted.where("line_no = header_line_no OR size(fields) <= n_columns")
