@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import odd_feeds
-from tests.support import write_feeds
+from tests.support import run_sql, write_feeds
+from waybill.catalog import named_queries, sql_definition
 from waybill.session import build_session
 from waybill.sources.store import TableStore
 
@@ -53,3 +55,33 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, spark, large_scale_spark, sample_data, odd_folder, empty_folder):
+    """The selected comparisons with SQL. They run in the background, on cores that other tests leave idle."""
+    settings = {
+        "sample": (spark, str(sample_data / "sf0.01")),
+        "odd": (large_scale_spark, odd_folder),
+        "empty": (spark, empty_folder),
+    }
+
+    def run(data: str, name: str):
+        (session, folder), query = settings[data], named_queries()[name]
+        return query(session, folder).toArrow(), run_sql(folder, sql_definition(query))
+
+    selected = [item for item in request.session.items if "both_results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def both_results(request, comparisons) -> Future:
+    """What the test's query and its SQL return on the test's data."""
+    return comparisons[request.node]
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that patch the library come last, when the background comparisons have finished."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, "both_results" in item.fixturenames))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table
 from waybill.catalog import named_queries, sql_definition
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_definition(query)}
@@ -15,25 +13,6 @@ CASES = [("sample", name) for name in QUERIES]
 CASES += [(data, name) for data in ("odd", "empty") for name in JOBS_AND_REPORTS]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, large_scale_spark, sample_data, odd_folder, empty_folder):
-    """Both results of each selected case. A small query leaves most cores idle, so several run at once."""
-    settings = {
-        "sample": (spark, str(sample_data / "sf0.01")),
-        "odd": (large_scale_spark, odd_folder),
-        "empty": (spark, empty_folder),
-    }
-
-    def run(data: str, name: str):
-        session, folder = settings[data]
-        return QUERIES[name](session, folder).toArrow(), run_sql(folder, sql_definition(QUERIES[name]))
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("data", "name"), CASES)
-def test_query_matches_its_sql(results, data, name):
-    assert_same_table(*results[data, name].result())
+def test_query_matches_its_sql(both_results, data, name):
+    assert_same_table(*both_results.result())
