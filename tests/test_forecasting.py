@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ import pytest
 from tests.support import rows, run_sql, series
 from waybill.catalog import over_shared_views
 from waybill.forecasting import queries
-from waybill.forecasting.robust import robust_trend
-from waybill.forecasting.selection import default_candidates, score_candidates, select_forecasts
+from waybill.forecasting.robust import huber_line, robust_trend
+from waybill.forecasting.selection import backtests, default_candidates, select_forecasts
 from waybill.forecasting.trend import fit_trend, forecast
 
 
@@ -127,9 +128,11 @@ def test_backtest_scores_use_only_the_points_before_each_cut(spark):
         *(lambda cut, p=p: plain_seasonal(days[:cut], y[:cut], days[cut : cut + 8], p) for p in (1, 20)),
         *(lambda cut, a=a, b=b: plain_holt(y[:cut], 8, a, b) for a in (0.1, 0.3) for b in (0, 0.1)),
     ]
-    expected = [np.mean([np.abs(model(cut) - y[cut : cut + 8]) for cut in (6, 14, 22)]) for model in models]
-    scores = score_candidates(series(spark, {"a": dict(zip(offsets, y))}), "metric", default_candidates())
-    assert [mae for _, mae in rows(scores, "rank", "backtest_mae")] == pytest.approx(expected, rel=1e-5)
+    cuts = list(pairwise([1, 6, 14, 22, 30]))
+    expected = [np.abs(model(cut)[: end - cut] - y[cut:end]) for model in models for cut, end in cuts]
+    trials = backtests(series(spark, {"a": dict(zip(offsets, y))}), "metric", default_candidates())
+    found = [errors for *_, errors in rows(trials, "rank", "cut", "errors")]
+    assert np.concatenate(found) == pytest.approx(np.concatenate(expected), rel=1e-5, abs=1e-4)
 
 
 def test_each_kind_of_series_gets_its_model_and_a_good_forecast(spark):
@@ -156,7 +159,7 @@ def test_intervals_cover_about_nine_in_ten_held_out_points(spark):
     assert 0.85 < np.mean((lower <= whole[:, 60:].ravel()) & (whole[:, 60:].ravel() <= upper)) < 0.96
 
 
-def test_every_product_gets_a_forecast_no_worse_in_backtest_than_the_line(spark, folder):
+def test_every_product_gets_a_forecast_that_was_tested_on_its_whole_series(spark, folder):
     result = queries.forecast_model_selection(spark, folder).toPandas()
     products = daily_sales(folder, "product_id")
     assert sorted(zip(result.product_id, result.step, result.n_days)) == sorted(
@@ -164,4 +167,28 @@ def test_every_product_gets_a_forecast_no_worse_in_backtest_than_the_line(spark,
     )
     tested = result[result.n_tested > 0]
     assert np.isfinite(result.predicted_sales.astype(float)).all()
-    assert (tested.backtest_mae <= tested.linear_mae + 1e-6).all() and (tested.lower_sales <= tested.upper_sales).all()
+    assert (result.n_tested == result.n_days - 1).all() and (tested.lower_sales <= tested.upper_sales).all()
+
+
+def test_selection_beats_the_line_and_keeps_its_word_on_points_that_it_never_saw(spark, sample_data):
+    whole = {
+        str(product): [((day - date(2017, 1, 1)).days, amount) for day, amount in sorted(days.items())]
+        for product, days in daily_sales(sample_data / "sf0.01", "product_id").items()
+        if len(days) >= 10
+    }
+    whole |= {f"start of {name}": points[: 10 + len(points) % 8] for name, points in whole.items()}
+    chosen = select_forecasts(series(spark, {name: dict(points[:-8]) for name, points in whole.items()}), "metric")
+    result = chosen.toPandas()
+    amounts = [[amount for _, amount in whole[name]] for name in result.metric]
+    actual = np.array([y[step - 9] for y, step in zip(amounts, result.step)])
+    on_line = np.array([np.polyval(plain_line(y[:-8]), len(y) + step - 9) for y, step in zip(amounts, result.step)])
+
+    error, covered = np.abs(result.predicted - actual).mean(), (result.lower <= actual) & (actual <= result.upper)
+    assert error < np.abs(on_line - actual).mean() and error < 1.05 * result.backtest_mae.mean()
+    assert covered.mean() > 0.87 and covered[result.n_tested <= 8].mean() > 0.85
+
+
+def test_a_huber_line_that_does_not_converge_is_an_error(spark):
+    points = spark.range(1).selectExpr("array(1D, 2D, 90D, 4D, 6D, 6D) AS amounts")
+    with pytest.raises(Exception, match="not converged"):
+        points.select(huber_line("amounts", max_iterations=1)).collect()

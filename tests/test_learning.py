@@ -10,6 +10,8 @@ from tests.support import assert_same_table, clean, line, rows, run_sql, write_f
 from waybill.catalog import over_shared_views
 from waybill.learning import queries
 from waybill.learning.clusters import cluster_customers
+from waybill.learning.lateness import fit_lateness, score_lateness
+from waybill.learning.profit import estimate_profit, fit_margins
 
 
 def exact(folder, sql: str):
@@ -63,6 +65,43 @@ def test_one_training_line_is_enough_even_for_unseen_attributes(spark, tmp_path)
     assert rows(queries.line_profit_model(spark, folder)) == [(2, 10, pytest.approx(10))]
 
 
+@pytest.mark.parametrize("margins", [(0.125, 0.125), (-6, -6), (-6, 0.1234567)])
+def test_margins_of_any_size_are_learned_exactly(spark, margins):
+    lines = spark.range(4000).selectExpr(
+        "date_from_unix_date(int(id / 10)) AS order_day",
+        "string(id % 2) AS category_name",
+        "1D AS price",
+        "double(id % 97 + 1) AS sales_value",
+        "sales_value * IF(id % 2 = 0, {}D, {}D) AS profit_value".format(*margins),
+    )
+    estimated = estimate_profit(lines, fit_margins(lines, prior_lines=0))
+    assert estimated.where("abs(predicted_profit - profit_value) > 1e-9").isEmpty()
+
+
+def test_where_only_the_mode_matters_its_late_share_is_the_prediction(spark):
+    lines = spark.range(20_000).selectExpr(
+        "date_from_unix_date(int(id / 50)) AS order_day",
+        "string(id % 3) AS shipping_mode",
+        "double(id % 5) AS days_scheduled",
+        "string(id % 23) AS order_region",
+        "pmod(hash(id), 10) < 1 + 3 * (id % 3) AS is_late",
+        "double(is_late) AS shipping_delay",
+    )
+    scored = score_lateness(lines, fit_lateness(lines))
+    gaps = scored.selectExpr("late_probability - avg(shipping_delay) OVER (PARTITION BY shipping_mode) AS gap")
+    assert gaps.where("abs(gap) > 1e-12").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("limit", "query"),
+    [("lateness.MAX_ITERATIONS", queries.late_shipment_classifier), ("clusters.MAX_STEPS", queries.customer_clusters)],
+)
+def test_a_fit_that_is_cut_short_says_so(spark, odd_folder, monkeypatch, caplog, limit, query):
+    monkeypatch.setattr(f"waybill.learning.{limit}", 0)
+    query(spark, odd_folder)
+    assert " in 0 " in caplog.text
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_customers_lie_nearest_to_the_mean_of_their_own_cluster(spark, sample_data, odd_folder, data):
     folder = odd_folder if data == "odd" else str(sample_data / "sf0.01")

@@ -16,13 +16,12 @@ from waybill.forecasting.batches import SeriesBatch
 from waybill.operators.series import pack_series
 
 SMALLEST_THRESHOLD = 0.01
-MAX_ITERATIONS = 500
 TOLERANCE = 1e-13
 
 _FIT_FIELDS = ("threshold", "huber_loss", "slope", "intercept")
 
 
-def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray:
+def _fit_batch(amounts: pa.ListArray, threshold_factor: float, max_iterations: int) -> pa.StructArray:
     batch = SeriesBatch(amounts)
     middle = (batch.sizes - 1) / 2
     x = np.arange(len(batch.points)) - (batch.starts + middle)[batch.owner]
@@ -48,7 +47,7 @@ def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray
     threshold = np.maximum(threshold_factor * batch.median(np.abs(residuals(best))), SMALLEST_THRESHOLD)
     limit = threshold[batch.owner]
     loss = cost(best, limit)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         start, start_loss, error = best, loss, residuals(best)
         weight = limit / np.maximum(np.abs(error), limit)
         # Reweighted least squares always descends, but slowly. With outliers all but weightless the
@@ -59,14 +58,16 @@ def _fit_batch(amounts: pa.ListArray, threshold_factor: float) -> pa.StructArray
             best, loss = np.where(trial_loss < loss, trial, best), np.fmin(trial_loss, loss)
         if not np.any(start_loss - loss > TOLERANCE * np.maximum(loss, threshold**2)):
             break
+    else:
+        raise ArithmeticError(f"A Huber line has not converged in {max_iterations} iterations")
     return pa.StructArray.from_arrays([threshold, loss, best[1], best[0] - best[1] * middle], names=_FIT_FIELDS)
 
 
-def huber_line(amounts: Column | str, threshold_factor: float = 2.0) -> Column:
+def huber_line(amounts: Column | str, threshold_factor: float = 2.0, max_iterations: int = 20_000) -> Column:
     """``threshold``, ``huber_loss``, ``slope`` and ``intercept`` of an array of points at positions 0, 1, ..."""
 
     def fit(lists: pa.Array) -> pa.Array:
-        return _fit_batch(lists, threshold_factor)
+        return _fit_batch(lists, threshold_factor, max_iterations)
 
     return F.arrow_udf(fit, ", ".join(f"{name} double" for name in _FIT_FIELDS))(amounts)
 

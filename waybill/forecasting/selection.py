@@ -1,9 +1,11 @@
 """Choosing a forecast model for every series by backtesting.
 
-Each series is cut at a few past origins. Every candidate, a model with one setting of its
-parameters, is fitted to the points before each cut and scored on the points after it. The candidate
-with the least mean absolute error is published, fitted to the whole series, with an interval taken
-from its own held-out errors.
+Each series is cut every ``horizon`` points, from its end back to its first point. Every candidate, a
+model with one setting of its parameters, is fitted to the points before each cut and scored on those
+up to the next. The candidate with the least error is published, fitted to the whole series.
+
+A winner's own errors flatter it, since they are why it won. So the reported error and the interval
+come from replaying the choice: at each cut, the candidate that was best at the earlier ones is scored.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.forecasting.robust import huber_line
@@ -21,8 +23,6 @@ from waybill.forecasting.trend import HORIZON, steps
 from waybill.operators.series import pack_series
 from waybill.operators.sizes import shuffle_partitions
 
-MIN_TRAINING_POINTS = 3
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -70,7 +70,7 @@ def smoothed(level_weight: float, trend_weight: float) -> Candidate:
 
 
 def default_candidates() -> list[Candidate]:
-    """The tuning grid. The earlier candidate wins a tie, and the first serves series too short to test."""
+    """The tuning grid. The earlier candidate wins a tie, so the first serves until there is an error to go by."""
     return [
         linear(),
         *(robust(factor) for factor in (1.0, 2.0)),
@@ -79,13 +79,12 @@ def default_candidates() -> list[Candidate]:
     ]
 
 
-def _cut_series(packed: DataFrame, by: str, horizon: int, folds: int) -> DataFrame:
+def _cut_series(packed: DataFrame, by: str, horizon: int) -> DataFrame:
     """One row per series and cut: the points before it, the ``actuals`` after it and the days aimed at.
 
     The last cut is the series' end. Its target days follow at the series' own average spacing.
     """
-    earliest_cut = f"least(n, {MIN_TRAINING_POINTS})"
-    cuts = f"array_distinct(transform(sequence(0, {folds}), fold -> greatest(n - fold * {horizon}, {earliest_cut})))"
+    cuts, tested = f"array_union(sequence(n, 1, -{horizon}), array(1))", f"pmod(n - cut - 1, {horizon}) + 1"
     spacing = "coalesce(try_divide(days[n - 1] - days[0], n - 1), 1)"
     future = f"transform(steps, step -> days[n - 1] + int(round(step * {spacing})))"
     return (
@@ -97,65 +96,89 @@ def _cut_series(packed: DataFrame, by: str, horizon: int, folds: int) -> DataFra
             "cut",
             "slice(days, 1, cut) AS days",
             "slice(amounts, 1, cut) AS amounts",
-            f"slice(amounts, cut + 1, {horizon}) AS actuals",
-            f"IF(cut < n, slice(days, cut + 1, {horizon}), {future}) AS targets",
+            f"slice(amounts, cut + 1, {tested}) AS actuals",
+            f"IF(cut < n, slice(days, cut + 1, {tested}), {future}) AS targets",
         )
     )
 
 
-def score_candidates(
-    series: DataFrame, by: str, candidates: Sequence[Candidate], horizon: int = HORIZON, folds: int = 3
-) -> DataFrame:
-    """Per series and candidate, by its ``rank``: sorted held-out ``errors``, their mean, and final ``predictions``."""
+def backtests(series: DataFrame, by: str, candidates: Sequence[Candidate], horizon: int = HORIZON) -> DataFrame:
+    """Per series, ``cut`` and candidate, by its ``rank``: the ``predictions`` and their absolute ``errors``."""
     guesses = F.array(*(candidate.predictions for candidate in candidates)).alias("guesses")
     # Fitting costs far more than its input's size suggests, so Spark must not merge these partitions.
     spread = series.repartition(shuffle_partitions(series), by)
-    trials = (
-        _cut_series(pack_series(spread, by), by, horizon, folds)
+    return (
+        _cut_series(pack_series(spread, by), by, horizon)
         .select(by, "n_days", "cut", "actuals", "targets", guesses)
         # Moving the compact rows once serves both the scoring and the choice that follows it.
         .repartition(by)
         # Before a plain explode, Spark would fit everything once more just to see that the array is not empty.
         .select("*", F.posexplode_outer("guesses").alias("rank", "predictions"))
         .withColumn("errors", F.expr("transform(actuals, (actual, i) -> abs(predictions[i] - actual))"))
+        .drop("guesses", "actuals")
     )
-    scored = trials.groupBy(by, "n_days", "rank").agg(
-        F.sort_array(F.flatten(F.collect_list("errors"))).alias("errors"),
-        F.max_by("predictions", "cut").alias("predictions"),
-        F.max_by("targets", "cut").alias("targets"),
-    )
-    return scored.withColumn("backtest_mae", F.try_divide(_array_sum("errors"), F.size("errors")))
+
+
+def _reach(coverage: float) -> Column:
+    """The size that a new error stays within with this probability: a quantile of the sorted ``weighed`` errors.
+
+    With too few of them to have such a quantile, it is extrapolated as if they were exponentially distributed.
+    """
+    n = F.size("errors")
+    wanted = coverage * _array_sum("weighed.weight") * F.try_divide(n + 1, n)
+
+    def advance(state: Column, one: Column) -> Column:
+        moved = F.struct((state.left - one.weight).alias("left"), one.error.alias("error"))
+        return F.when(state.left > 0, moved).otherwise(state)
+
+    start = F.struct(wanted.alias("left"), F.lit(0.0).alias("error"))
+    quantile = F.aggregate("weighed", start, advance, lambda state: F.when(state.left <= 0, state.error))
+    extrapolated = _array_sum("errors") * (F.pow(1 - coverage, F.try_divide(F.lit(-1), n)) - 1)
+    return F.coalesce(quantile, F.greatest(extrapolated, F.array_max("errors")))
 
 
 def select_forecasts(
     series: DataFrame,
     by: str,
     horizon: int = HORIZON,
-    folds: int = 3,
     coverage: float = 0.9,
     candidates: Sequence[Candidate] | None = None,
 ) -> DataFrame:
     """The best candidate's next ``horizon`` points for every series, between ``lower`` and ``upper``.
 
-    The interval reaches as far as the ``coverage`` quantile of the winner's held-out errors. A series
-    too short to hold points out has no errors, and so no interval.
+    In the choice and the interval, an error weighs as much as the history that it was made with. Every point but a
+    series' first is tested, so only a series of one point has no error and no interval.
     """
     candidates = candidates or default_candidates()
-    scored = score_candidates(series, by, candidates, horizon, folds).withColumns(
+    earlier = Window.partitionBy(by, "rank").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.sum(F.col("cut") * F.size("errors")).over(earlier)
+    record = F.round(F.sum(F.col("cut") * _array_sum("errors")).over(earlier) / weight, 6)
+    trials = backtests(series, by, candidates, horizon).withColumns(
         {
+            "record": record,
             "model": F.get(F.lit([candidate.model for candidate in candidates]), "rank"),
             "parameters": F.get(F.lit([candidate.parameters for candidate in candidates]), "rank"),
         }
     )
-    result = F.struct("model", "parameters", "errors", "backtest_mae", "targets", "predictions")
-    winners = scored.groupBy(by, "n_days").agg(
-        F.min_by(result, F.struct(F.round("backtest_mae", 6), "rank")).alias("winner"),
-        F.min(F.when(F.col("model") == "linear", F.col("backtest_mae"))).alias("linear_mae"),
+    result = F.struct("model", "parameters", "errors", "targets", "predictions")
+    choices = trials.groupBy(by, "n_days", "cut").agg(
+        F.min_by(result, F.struct("record", "rank")).alias("choice"),
+        F.min(F.when(F.col("model") == "linear", _array_sum("errors"))).alias("linear_error"),
+    )
+    weighed = F.expr("transform(choice.errors, error -> struct(error, cut AS weight))")
+    winners = choices.groupBy(by, "n_days").agg(
+        F.max_by(F.col("choice").dropFields("errors"), "cut").alias("winner"),
+        F.sort_array(F.flatten(F.collect_list(weighed))).alias("weighed"),
+        F.sum("linear_error").alias("linear_error"),
     )
-    covering_rank = F.least(F.ceil(coverage * (F.size("errors") + 1)), F.size("errors")).cast("int")
+    measures = {
+        "backtest_mae": F.try_divide(_array_sum("errors"), F.size("errors")),
+        "linear_mae": F.try_divide("linear_error", F.size("errors")),
+        "reach": _reach(coverage),
+    }
     return (
-        winners.select(by, "n_days", "linear_mae", "winner.*")
-        .withColumn("reach", F.get("errors", covering_rank - 1))
+        winners.selectExpr("*", "winner.*", "weighed.error AS errors")
+        .withColumns(measures)
         .select("*", F.posexplode("predictions").alias("skipped", "predicted"))
         .selectExpr(
             by,

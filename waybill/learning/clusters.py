@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import money_total
 from waybill.sources.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 COORDINATES = ("recency_days", "ln(n_lines)", "log1p(greatest(total_sales, 0))", "late_share")
 # The clusters count as settled once a further step would move no more than this share of the customers.
 SETTLED_SHARE = 0.01
@@ -71,6 +74,8 @@ def _settle(points: DataFrame, centres: Centres, k: int) -> Centres:
             break
         else:
             centres = means
+    else:
+        log.warning("The customer clusters have not settled in %d steps", MAX_STEPS)
     return centres
 
 

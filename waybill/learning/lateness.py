@@ -1,14 +1,25 @@
-"""How likely a line is to ship late, by logistic regression on what is known when it is ordered."""
+"""How likely a line is to ship late, from what is known when it is ordered.
+
+The baseline is the late share of the line's shipping mode. A logistic regression replaces it only if, fitted to the
+earlier training lines, it is clearly better on the latest.
+"""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.sources.scratch import checkpointed
+from waybill.learning.validation import clearly_gains, split_by_day
+from waybill.operators.joins import lookup
+from waybill.sources.scratch import checkpointed, materialized
+
+log = logging.getLogger(__name__)
 
 # Each is treated as a category. Hashing them needs no vocabulary and lets unseen values through.
 FEATURES = {
@@ -19,6 +30,7 @@ FEATURES = {
     "feature_month": "string(month(order_day))",
 }
 HASH_SLOTS = 2**14
+MAX_ITERATIONS = 200
 
 
 def _with_features(lines: DataFrame) -> DataFrame:
@@ -29,26 +41,64 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return FeatureHasher(numFeatures=HASH_SLOTS, inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
-def fit_lateness(lines: DataFrame, penalty: float = 1.0) -> LogisticRegressionModel | None:
+@dataclass(frozen=True)
+class ModeShares:
+    """The late share of each shipping mode, and the overall one for a mode that is null or unseen."""
+
+    by_mode: DataFrame
+    overall: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> ModeShares:
+        share = F.expr("sum(label * count) / sum(count) AS mode_share")
+        by_mode = examples.where("feature_mode IS NOT NULL").groupBy("feature_mode").agg(share)
+        return cls(by_mode, examples.agg(share).first().mode_share)
+
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        share = F.coalesce("mode_share", F.lit(self.overall))
+        return lookup(rows, self.by_mode, ["feature_mode"]).withColumn(name, share).drop("mode_share")
+
+
+@dataclass(frozen=True)
+class Regression:
+    """A logistic regression on all features."""
+
+    fitted: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, penalty: float) -> Regression:
+        distinct = checkpointed(examples.groupBy(*FEATURES, "label").agg(F.sum("count").alias("count")))
+        (n_lines,) = distinct.selectExpr("sum(count)").first()
+        learner = LogisticRegression(weightCol="count", family="binomial", standardization=False, tol=1e-4)
+        fitted = learner.setRegParam(penalty / n_lines).setMaxIter(MAX_ITERATIONS).fit(_hashed(distinct))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            log.warning("The lateness regression has not converged in %d iterations", MAX_ITERATIONS)
+        return cls(fitted)
+
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        scored = self.fitted.transform(_hashed(rows)).withColumn(name, vector_to_array("probability")[1])
+        return scored.drop("features", "rawPrediction", "probability", "prediction")
+
+
+def fit_lateness(lines: DataFrame, penalty: float = 1.0) -> ModeShares | Regression | None:
     """Learn from the lines with a known delay; without any there is no model.
 
     Lines that are equal in features and outcome become one weighted example. That gives the same
     model, but the iterations then run over feature combinations instead of over all lines.
     """
     known = _with_features(lines.where("shipping_delay IS NOT NULL"))
-    examples = checkpointed(known.groupBy(*FEATURES, F.expr("double(is_late) AS label")).count())
-    (n_lines,) = examples.selectExpr("sum(count)").first()
-    if not n_lines:
+    examples = materialized(known.groupBy("order_day", *FEATURES, F.expr("double(is_late) AS label")).count())
+    if examples.isEmpty():
         return None
-    learner = LogisticRegression(
-        weightCol="count", family="binomial", regParam=penalty / n_lines, standardization=False, maxIter=30, tol=1e-4
-    )
-    return learner.fit(_hashed(examples))
+    earlier, latest = split_by_day(examples, F.col("count"))
+    trial = Regression.fit(earlier, penalty).apply(ModeShares.fit(earlier).apply(latest, "baseline"), "learned")
+    if clearly_gains(trial, F.expr("pow(baseline - label, 2) - pow(learned - label, 2)"), F.col("count")):
+        return Regression.fit(examples, penalty)
+    return ModeShares.fit(examples)
 
 
-def score_lateness(lines: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def score_lateness(lines: DataFrame, model: ModeShares | Regression | None) -> DataFrame:
     """Add each line's ``late_probability``, which is null if there is no model."""
     if model is None:
         return lines.selectExpr("*", "double(NULL) AS late_probability")
-    scored = model.transform(_hashed(_with_features(lines)))
-    return scored.select(*lines.columns, vector_to_array("probability")[1].alias("late_probability"))
+    return model.apply(_with_features(lines), "late_probability").drop(*FEATURES)

@@ -2,7 +2,8 @@
 
 The margin is an overall level plus one effect per factor, each the sales-weighted median of what the
 earlier ones leave over. Such a median minimises the absolute error in profit, and the occasional
-heavy loss does not move it.
+heavy loss does not move it. Unless that is clearly better on the latest training lines, the
+estimate stays with the plain ratio of all profit to all sales.
 """
 
 from __future__ import annotations
@@ -15,13 +16,10 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import or_zero
 from waybill.functions.parsing import finite
+from waybill.learning.validation import clearly_gains, split_by_day
 from waybill.operators.joins import lookup
-from waybill.sources.scratch import checkpointed, materialized
-
-# Margins are counted in steps of 0.2% up to +-400%, so a median is read off at most 4001 counts.
-STEPS_PER_UNIT = 500
-MAX_MARGIN = 4
-MIN_LINES_PER_EFFECT = 10
+from waybill.operators.numbering import running_totals
+from waybill.sources.scratch import materialized
 
 _UNITS_PAID = "abs(try_divide(sales_value, price))"
 # Lines carry no quantity, so the discount is taken against the next whole number of units, in percent.
@@ -33,9 +31,9 @@ FACTORS = {
 
 @dataclass(frozen=True)
 class MarginModel:
-    """The overall margin, and a table of effects for each factor, all in steps."""
+    """The overall margin, and a table of effects for each factor."""
 
-    level: int
+    level: float
     effects: Mapping[str, DataFrame]
 
 
@@ -43,12 +41,13 @@ def _with_factors(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.expr(sql) for name, sql in FACTORS.items()})
 
 
-def _weighted_median(cells: DataFrame, *by: str) -> DataFrame:
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    reached = f"2 * sum(weight) OVER ({group} ORDER BY margin) >= sum(weight) OVER ({group}) AS reached"
-    histogram = cells.groupBy(*by, "margin").agg(F.sum("weight").alias("weight"), F.sum("n_lines").alias("n_lines"))
-    median = F.expr("min(margin) FILTER (WHERE reached) AS median")
-    return histogram.selectExpr("*", reached).groupBy(*by).agg(median, F.sum("n_lines").alias("n_lines"))
+def _weighted_median(lines: DataFrame, *by: str) -> DataFrame:
+    """The exact median margin of each group, read off running totals so that no group is sorted in one task."""
+    histogram = lines.groupBy(*by, "margin").agg(F.expr("sum(abs(sales_value)) AS weight"), F.count("*").alias("n"))
+    ranked = running_totals(histogram, {"weight": F.col("weight")}, ["margin"], by)
+    # The slack keeps the order of additions from deciding a tie at exactly half the weight.
+    median = F.expr("min(margin) FILTER (WHERE running_weight >= (0.5 - 1e-12) * overall_weight) AS median")
+    return ranked.groupBy(*by).agg(median, F.sum("n").alias("n_lines"))
 
 
 def _add_effect(rows: DataFrame, factor: str, effects: DataFrame, sign: int = 1) -> DataFrame:
@@ -56,25 +55,39 @@ def _add_effect(rows: DataFrame, factor: str, effects: DataFrame, sign: int = 1)
     return lookup(rows, effects, [factor]).withColumn("margin", margin).drop("effect")
 
 
-def fit_margins(lines: DataFrame) -> MarginModel | None:
-    """Learn from the lines with both sales and profit, in one pass over them; without any there is no model."""
-    margin = f"least(greatest(coalesce(try_divide(profit_value, sales_value), 0), -{MAX_MARGIN}), {MAX_MARGIN})"
-    cells = checkpointed(
-        _with_factors(lines.where("sales_value IS NOT NULL AND profit_value IS NOT NULL"))
-        .groupBy(*FACTORS, F.expr(f"int(rint({STEPS_PER_UNIT} * {margin})) AS margin"))
-        .agg(F.expr("sum(abs(sales_value)) AS weight"), F.count("*").alias("n_lines"))
-    )
-    level = _weighted_median(cells).first().median
-    if level is None:
-        return None
-    effects, left_over = {}, cells.withColumn("margin", F.col("margin") - level)
+def _overall_margin(lines: DataFrame) -> float:
+    return lines.agg(or_zero(finite(F.try_divide(F.sum("profit_value"), F.sum("sales_value"))))).first()[0]
+
+
+def _median_margins(lines: DataFrame, prior_lines: float) -> MarginModel:
+    margins = _with_factors(lines).withColumn("margin", finite(F.try_divide("profit_value", "sales_value")))
+    margins = margins.where("margin IS NOT NULL")
+    level = _weighted_median(margins).first().median or 0.0
+    effects, left_over = {}, margins.withColumn("margin", F.col("margin") - level)
     for factor in FACTORS:
-        supported = _weighted_median(left_over, factor).where(f"n_lines >= {MIN_LINES_PER_EFFECT}")
-        effects[factor] = materialized(supported.selectExpr(factor, "median AS effect"))
+        shrunk = f"median * n_lines / (n_lines + {prior_lines}) AS effect"
+        effects[factor] = materialized(_weighted_median(left_over, factor).selectExpr(factor, shrunk))
         left_over = _add_effect(left_over, factor, effects[factor], sign=-1)
     return MarginModel(level, effects)
 
 
+def fit_margins(lines: DataFrame, prior_lines: float = 10) -> MarginModel | None:
+    """Learn from the lines with both sales and profit; without any there is no model.
+
+    An effect is shrunk towards zero as if its group had ``prior_lines`` more lines that show none.
+    """
+    known = lines.where("sales_value IS NOT NULL AND profit_value IS NOT NULL")
+    known = materialized(known.select("order_day", "category_name", "price", "sales_value", "profit_value"))
+    if known.isEmpty():
+        return None
+    earlier, latest = split_by_day(known, F.lit(1))
+    trial = estimate_profit(latest, _median_margins(earlier, prior_lines))
+    plain_error = F.abs(F.col("sales_value") * _overall_margin(earlier) - F.col("profit_value"))
+    if clearly_gains(trial, F.round(plain_error - F.expr("abs(predicted_profit - profit_value)"), 6), F.lit(1)):
+        return _median_margins(known, prior_lines)
+    return MarginModel(_overall_margin(known), {})
+
+
 def estimate_profit(lines: DataFrame, model: MarginModel | None) -> DataFrame:
     """Add ``predicted_profit`` to lines with sales. An unseen category or discount simply has no effect."""
     if model is None:
@@ -82,5 +95,5 @@ def estimate_profit(lines: DataFrame, model: MarginModel | None) -> DataFrame:
     priced = _with_factors(lines).withColumn("margin", F.lit(model.level))
     for factor, effects in model.effects.items():
         priced = _add_effect(priced, factor, effects)
-    estimate = or_zero(finite(F.expr(f"sales_value * (margin / {STEPS_PER_UNIT})")))
+    estimate = or_zero(finite(F.col("sales_value") * F.col("margin")))
     return priced.select(*lines.columns, estimate.alias("predicted_profit"))
