@@ -39,6 +39,8 @@ def large_scale_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,19 +60,18 @@ def store(spark, tmp_path) -> TableStore:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def comparisons(request, spark, large_scale_spark, sample_data, odd_folder, empty_folder):
+def comparisons(request, spark, large_scale_spark, odd_folder, empty_folder):
     """The selected comparisons with SQL. They run in the background, on cores that other tests leave idle."""
-    settings = {
-        "sample": (spark, str(sample_data / "sf0.01")),
-        "odd": (large_scale_spark, odd_folder),
-        "empty": (spark, empty_folder),
-    }
+    settings = {"odd": (large_scale_spark, odd_folder), "empty": (spark, empty_folder)}
+    if "TEST_DATA_DIR" in os.environ:
+        settings["sample"] = spark, str(request.getfixturevalue("sample_data") / "sf0.01")
 
     def run(data: str, name: str):
         (session, folder), query = settings[data], named_queries()[name]
         return query(session, folder).toArrow(), run_sql(folder, sql_definition(query))
 
     selected = [item for item in request.session.items if "both_results" in item.fixturenames]
+    selected = [item for item in selected if item.callspec.params["data"] in settings]
     pool = ThreadPoolExecutor(4)
     yield {item: pool.submit(run, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
@@ -79,6 +80,8 @@ def comparisons(request, spark, large_scale_spark, sample_data, odd_folder, empt
 @pytest.fixture
 def both_results(request, comparisons) -> Future:
     """What the test's query and its SQL return on the test's data."""
+    if request.node.callspec.params["data"] == "sample":
+        request.getfixturevalue("sample_data")
     return comparisons[request.node]
 
 

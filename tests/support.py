@@ -67,7 +67,7 @@ def delivered(day: int, line_no: int, **cells) -> dict:
 
 def csv_line(cells: Iterable[object]) -> str:
     texts = ("" if cell is None else str(cell) for cell in cells)
-    return ";".join('"' + text.replace('"', '""') + '"' if set(text) & set(';"') else text for text in texts)
+    return ";".join('"' + text.replace('"', '""') + '"' if set(text) & set(';"\r\n') else text for text in texts)
 
 
 def export_text(lines: Iterable[Mapping], headers: Sequence[str] = tuple(EXPORT_HEADERS)) -> list[str]:

@@ -50,3 +50,12 @@ def test_deliveries_are_merged_and_a_result_is_saved(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [("2018-01", 1, 100)]
     with pytest.raises(SystemExit, match="no query"):
         main(["query", "yearly_sales", data])
+
+
+def test_a_check_can_save_every_file(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for number in range(60):
+        (tmp_path / "raw" / f"{number}.csv").write_text("x" * number)
+    main(["check", str(tmp_path / "raw"), "--save", str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert rows(report, "reason") == [("missing_columns",)] * 59 + [("no_header",)]

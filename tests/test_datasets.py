@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, export_text, line, rows, run_sql
 from waybill.catalog import sql_definition
 from waybill.plans import runs
 from waybill.reports import queries
@@ -30,8 +29,9 @@ def test_reports_read_stored_tables_without_parsing(spark, odd_folder, stored, q
     assert_same_table(result, run_sql(odd_folder, sql_definition(query)))
 
 
-def test_line_numbers_of_separate_files_are_never_taken_for_one_sequence(spark, odd_folder, tmp_path):
-    runs.run_extract(spark, feed_path(odd_folder, "export_lines"), str(tmp_path))
-    assert not queries.monthly_sales(spark, str(tmp_path)).isEmpty()
-    with pytest.raises(AnalysisException, match="line_no"):
-        queries.customer_history(spark, str(tmp_path))
+def test_the_lines_of_separate_files_form_one_sequence(spark, store, tmp_path):
+    (tmp_path / "1.csv").write_text("\n".join(export_text([line(1), line(2)])))
+    (tmp_path / "2.csv").write_text("\n".join(export_text([line(1, cust_city="Burley")])))
+    runs.run_extract(spark, f"{tmp_path}/*.csv", store.root.path)
+    history = rows(queries.customer_history(spark, store.root.path), "version", "city", "n_lines")
+    assert history == [(1, "Aston", 2), (2, "Burley", 1)]

@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 
 from tests import odd_feeds
-from tests.support import assert_same_table, clean, delivered, feed, line, rows
+from tests.support import assert_same_table, clean, delivered, feed, line, rows, write_feeds
 from waybill.datasets import open_warehouse
-from waybill.model import LOOKUP_TABLES, NAME_DIMENSIONS
-from waybill.plans import corrections
+from waybill.model import LOOKUP_TABLES, NAME_DIMENSIONS, STAR_TABLES
+from waybill.operators import merging
+from waybill.plans import corrections, queries, runs
 from waybill.plans.corrections import CURRENT_LINES, MONTHLY_SALES, SET_ASIDE_LINES, merge_deliveries
 from waybill.plans.lookups import merge_lookups
-from waybill.plans.queries import STAR_TABLES
 from waybill.plans.staging import extract
-from waybill.plans.star import append_deliveries, build_star
-from waybill.sources.store import TableStore
+from waybill.plans.star import LAST_KEY, append_deliveries, build_star
+from waybill.sources.store import Snapshot, TableStore
 
 
 def stop(*arguments):
@@ -94,3 +94,40 @@ def test_merging_lookups_again_adds_nothing(spark, store, odd_folder):
     merge_lookups(lines, merged, store)
     for before, table in zip(merged.values(), LOOKUP_TABLES):
         assert rows(store.read(table.file)) == [(*member, False) for member in rows(before.drop("is_new"))]
+
+
+def test_merged_ids_outlast_the_next_export_and_reach_the_loader(spark, store, tmp_path):
+    for name in ("Kites", "Tents"):
+        folder = write_feeds(tmp_path / name, order_lines=[line(1, category_name=name)], category_lookup=[(1, "Ropes")])
+        queries.merge_new_lookup_names(spark, folder, store.root.path)
+    loaded = runs.run_load(spark, folder, str(tmp_path / "warehouse"), tables=LOOKUP_TABLES, lookups=store.root.path)
+    assert rows(loaded.read("dim_category")) == [(1, "Ropes"), (2, "Kites"), (3, "Tents")]
+    assert rows(queries.resolve_lookup_keys(spark, folder, store.root.path), "category_id") == [(3,)]
+
+
+def test_deliveries_are_read_with_the_formats_of_their_store(spark, store):
+    dates = {"order_date": "31.01.2018", "shipping_date": "02.02.2018"}
+    exported = feed(spark, "order_lines", [line(1, **dates)])
+    extract(exported, store, ["dd.MM.yyyy"])
+    build_star(store, store)
+    corrections.start_current_lines(exported, store)
+    assert store.current().table_note("fact_sales", LAST_KEY) == 1
+    for job in (append_deliveries, merge_deliveries):
+        job(feed(spark, "order_line_updates", [delivered(1, 2, **dates)]), store)
+    assert store.read("fact_sales").count() == store.read(CURRENT_LINES).count() == 2
+    assert store.current().table_note("fact_sales", LAST_KEY) == 2
+
+
+def test_restating_reads_only_the_id_ranges_of_the_delivery(spark, store, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_PART", 10)
+    corrections.start_current_lines(feed(spark, "order_lines", map(line, range(100))), store)
+    corrections.start_monthly_sales(store)
+    n_folders = []
+
+    def counted_read(tables, name, parts=None, read=Snapshot.read):
+        n_folders.append(len(tables.folders(name, parts)))
+        return read(tables, name, parts)
+
+    monkeypatch.setattr(Snapshot, "read", counted_read)
+    merge_deliveries(feed(spark, "order_line_updates", [delivered(1, 5, sales_amount="1")]), store)
+    assert max(n_folders) == 1 and rows(store.read(MONTHLY_SALES)) == [("2018-01", 100, 9901)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import feed, line, rows
-from waybill.model import DATED_TABLES, DIM_DATE, FACT_PROFIT, FACT_SALES, WAREHOUSE_TABLES
+from waybill.model import DATED_TABLES, DIM_DATE, DIM_SHIPPING_MODE, FACT_PROFIT, FACT_SALES, WAREHOUSE_TABLES
 from waybill.operators.columns import MissingColumns
 from waybill.plans import runs
 from waybill.plans.loading import load_report, load_warehouse
@@ -40,7 +40,8 @@ def test_csv_files_in_either_spelling_load_with_every_row_accounted_for(spark, t
     assert rows(loaded.read("fact_sales")) == [(1, 1, None, None, None, 5)]
     assert rows(loaded.read("fact_shipping")) == [(1, 1, 77, None, 0.5, True), (2, 1, None, None, -1, False)]
     assert rows(loaded.read("dim_category")) == [(3, "NA"), (7, 'Ropes, "12" ')]
-    assert rows(loaded.read("dim_date_refused")) == [(2, "2017-02-30", 1, "invalid_date"), (3, None, 1, "missing_date")]
+    refused_dates = rows(loaded.read("dim_date_refused"), "date_id", "date_text", "copies", "reason")
+    assert refused_dates == [(2, "2017-02-30", 1, "invalid_date"), (3, None, 1, "missing_date")]
     refused_names = rows(loaded.read("dim_category_refused"), "category_name_id", "reason")
     assert refused_names == [(8, "missing_name"), (9, "name_too_long")]
     assert rows(loaded.read("fact_sales_refused"), "sales_fact_id", "reason") == [
@@ -58,6 +59,20 @@ def test_csv_files_in_either_spelling_load_with_every_row_accounted_for(spark, t
         runs.run_load(spark, str(tmp_path / "elsewhere"), str(tmp_path / "warehouse"))
 
 
+def test_a_row_that_does_not_fit_its_header_is_set_aside_and_stops_a_strict_load(spark, store, tmp_path):
+    # The second and third rows are damaged on purpose.
+    (tmp_path / "fact_sales.csv").write_text("ID_Sales,ID_Date,Sales_Value\n1,1,5\n2,1,1,234.50\n1,1\n")
+    (tmp_path / "dim_date.csv").write_text("ID_Date,Full_Date\n1,2018-1-5\n", encoding="utf-8-sig")
+    (tmp_path / "mode_lookup.csv").write_text("shipping_mode_id,shipping_mode_name\n1,Barge\n", encoding="utf-8-sig")
+    tables = DIM_DATE, DIM_SHIPPING_MODE, FACT_SALES
+    with pytest.raises(IntegrityError, match="fact_sales"):
+        runs.run_load(spark, str(tmp_path), store.root.path, tables=tables, strict=True)
+    loaded = runs.run_load(spark, str(tmp_path), store.root.path, tables=tables)
+    assert rows(loaded.read("fact_sales"), "sales_fact_id", "sales_value") == [(1, 5)]
+    refused = rows(loaded.read("fact_sales_refused"), "malformed_row", "reason")
+    assert refused == [("1,1", "malformed_row"), ("2,1,1,234.50", "malformed_row")]
+
+
 @pytest.fixture
 def files(spark):
     offered = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,15 @@ def largest_task_share(table) -> float:
     return max(sizes) / sum(sizes)
 
 
+def single_partition_rows(node) -> Iterator[int]:
+    """The rows that each shuffle of an executed plan sent to a single task."""
+    if node.nodeName() == "Exchange" and node.outputPartitioning().numPartitions() == 1:
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    children = node.children()
+    for child in [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size())):
+        yield from single_partition_rows(child)
+
+
 @pytest.mark.parametrize("position", ["id * 97 - 100000", "xxhash64(id)"])
 def test_numbers_equal_a_global_sort(any_scale, position):
     table = any_scale.range(3000).selectExpr(f"{position} AS line_no", "IF(id % 3 = 0, 'big', string(id % 7)) AS file")
@@ -40,6 +51,13 @@ def test_numbering_spreads_over_tasks(large_scale_spark):
     assert largest_task_share(numbered.where("number = id + 1")) < 0.33
 
 
+def test_distinct_leading_values_do_not_meet_in_one_task(large_scale_spark):
+    arrivals = large_scale_spark.range(200_000).selectExpr("timestamp_seconds(id) AS received_at", "-id AS line_no")
+    wrong = number_rows(arrivals, ["received_at", "line_no"], "number").where("number != 1 - line_no")
+    assert wrong.collect() == []
+    assert 0 < sum(single_partition_rows(wrong._jdf.queryExecution().executedPlan().executedPlan())) < 20
+
+
 def test_running_totals_equal_a_window_over_whole_groups(any_scale):
     table = any_scale.range(3000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 5) AS shop", "id % 11 - 5 AS amount")
     expected = table.selectExpr(

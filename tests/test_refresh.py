@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from pathlib import Path
 
 import pytest
 
-from tests.support import PERSONAL_VALUES, export_text, feed, line, rows, write_feeds
-from waybill.model import DROPPED_COLUMNS, EXPORT_HEADERS
+from tests.support import PERSONAL_VALUES, export_text, feed, frame, line, rows, write_feeds
+from waybill.model import CUSTOMER, DROPPED_COLUMNS, EXPORT_HEADERS, STAR_TABLES
 from waybill.operators.columns import MissingColumns
+from waybill.operators.dimensions import build_dimension
 from waybill.plans import runs, warehouse
-from waybill.plans.queries import STAR_TABLES
-from waybill.plans.staging import extract
+from waybill.plans.staging import NoAcceptedFile, extract, read_staged
 from waybill.quality.queries import quarantine_bad_cells
+from waybill.sources.staging_csv import STAGING_LAYOUT
 from waybill.sources.store import TableStore
 
 _CELLS = ("order_date", "shipping_date", "days_real", "days_scheduled", "sales_amount", "order_profit")
@@ -130,3 +132,76 @@ def test_dropped_lines_go_to_quarantine_as_they_came(spark, store, tmp_path):
     held = store.read("quarantined_lines")
     assert rows(held, "line_no", "order_date") == [(4, "not a date"), (5, "2/1/2018 9:00")]
     assert not set(held.columns) & set(DROPPED_COLUMNS)
+
+
+def test_a_night_without_an_accepted_file_reports_them_all_and_replaces_nothing(spark, raw, store, tmp_path):
+    root, bad = store.root.path, tmp_path / "bad"
+    bad.mkdir()
+    whole = "\n".join(export_text([line(1)]))
+    files = {"blank.csv": "\n\n", "empty.csv": "", "_late.csv": whole, "odd.csv": whole[1:], "_SUCCESS": ""}
+    for name, text in files.items():
+        (bad / name).write_text(text)
+    good = runs.run_full_refresh(spark, raw, root, root)
+    for _ in range(2):
+        with pytest.raises(NoAcceptedFile, match="None of 4"):
+            runs.run_full_refresh(spark, str(bad), root, root, run_id="tuesday")
+
+    assert rows(store.read("refused_files"), "file_name", "reason") == [
+        ("_late.csv", "hidden_name"),
+        ("blank.csv", "no_header"),
+        ("empty.csv", "no_header"),
+        ("odd.csv", "missing_columns"),
+    ]
+    assert all(store.current().folders(name) == good.folders(name) for name in ("staging", *STAR_TABLES))
+    assert not runs.run_extract(spark, f"{bad}/*.csv", root, allow_empty=True).has_rows("staging")
+    assert store.read("refused_files").count() == 4
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_dimensions_from_raw_files_need_no_sort_of_the_lines(spark, raw, store):
+    lines, order = read_staged(runs.run_extract(spark, raw, store.root.path))
+    assert "SortAggregate" not in build_dimension(lines, CUSTOMER, order)._jdf.queryExecution().toString()
+
+
+def test_a_key_total_beyond_64_bits_is_an_error_that_states_it(spark, store):
+    keys = dict.fromkeys(("date_id", "customer_key", "product_key"), [2**62])
+    store.replace({"fact_sales": frame(spark, sales_value=[1.0], **keys)})
+    with pytest.raises(Exception, match=str(3 * 2**62)):
+        warehouse.table_totals(store.current(), ["fact_sales"]).collect()
+
+
+def test_a_plain_staging_csv_becomes_a_star_and_the_star_plain_files(spark, store, tmp_path):
+    def write_part(name: str, headers: list[str], **cells) -> None:
+        cells = line(1, order_date="2018-01-31 09:05:00", shipping_delay=2.0, is_late=True) | cells
+        with (tmp_path / "staged" / name).open("w", newline="") as part:
+            csv.writer(part).writerows([headers, [cells[STAGING_LAYOUT.headers[header]] for header in headers]])
+
+    (tmp_path / "staged").mkdir()
+    write_part("b.csv", list(STAGING_LAYOUT.headers), cust_city="NA")
+    write_part("a.csv", list(STAGING_LAYOUT.headers)[::-1], customer_id="417.0", cust_city='A,\n"B"')
+    star = runs.run_transform(spark, str(tmp_path / "staged"), store.root.path)
+    runs.run_export(spark, store.root.path, str(tmp_path / "out"))
+
+    exported = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in STAR_TABLES}
+    assert rows(exported["dim_customer"], "customer_key", "customer_id", "city") == [(1, 417, 'A,\n"B"'), (2, 1, None)]
+    assert rows(exported["fact_shipping"], "date_id", "shipping_delay", "is_late") == [(1, 2, True)] * 2
+    with pytest.raises(FileExistsError):
+        runs.run_export(spark, store.root.path, str(tmp_path / "out"))
+    write_part("c.csv", list(STAGING_LAYOUT.headers)[:-1])
+    with pytest.raises(MissingColumns, match="c.csv: Is Late"):
+        runs.run_transform(spark, str(tmp_path / "staged"), store.root.path)
+    assert store.current().version == star.version
+
+
+def test_keys_are_mapped_from_an_earlier_version_of_the_same_store(spark, store, tmp_path):
+    root, versions = store.root.path, []
+    for night, modes in enumerate([("Barge", "Canoe", "Dray", "Dray"), ("Barge", "Dray", "Ferry")]):
+        data = write_feeds(tmp_path / str(night), order_lines=[line(n, shipping_mode=m) for n, m in enumerate(modes)])
+        versions.append(runs.run_full_refresh(spark, f"{data}/order_lines.parquet", root, root).version)
+    mapped = runs.run_remap(spark, f"{root}@{versions[0]}", root, str(tmp_path / "map")).read("key_map")
+    assert rows(mapped.where("table_name = 'dim_shipping_mode'").drop("table_name")) == [
+        (1, 1, "same", 1, 1),
+        (2, None, "removed", 1, 0),
+        (3, 2, "renumbered", 2, 1),
+        (None, 3, "added", 0, 1),
+    ]

@@ -9,10 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.odd_feeds import NAMES
-from tests.support import assert_same_table, export_text, frame, line, rows
+from tests.support import assert_same_table, export_text, feed, frame, line, rows
 from waybill.model import EXPORT_HEADERS
 from waybill.quality.raw_files import file_shapes
-from waybill.sources.exports import Export
+from waybill.sources.exports import OVERLONG_COLUMNS, Export, number_records
 from waybill.sources.formats import read_csv, read_files, write_files
 from waybill.sources.scratch import CHECKPOINT_SETTING, materialized, shared_folder
 from waybill.sources.text_files import TextFiles
@@ -62,10 +62,9 @@ def test_a_folder_of_differing_files_is_read_by_header_name(spark, tmp_path):
         ("1.csv", 4, None, None, ()),
         ("2.csv", 2, "Aston", "Trade", (("Note", "gift"),)),
     ]
-    assert {name: rows(table) for name, table in export.rejects().items()} == {
-        "refused_files": [("3.csv", "Customer Email")],
-        "overlong_lines": [("1.csv", 3, 29, 28)],
-    }
+    assert rows(export.refused_files()) == [("3.csv", "Customer Email", "missing_columns")]
+    overlong = export.judged_lines().where("NOT is_record")
+    assert rows(overlong, *OVERLONG_COLUMNS, "customer_email") == [("1.csv", 3, 29, 28, None)]
     shapes = file_shapes(TextFiles(spark, str(tmp_path)).lines())
     assert rows(shapes, "file_name", "accepted", "extra_columns", "n_short", "n_complete", "n_overlong") == [
         ("1.csv", True, "", 1, 1, 1),
@@ -79,7 +78,7 @@ def test_a_header_is_found_behind_whole_splits_of_blank_lines(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     (tmp_path / "1.csv").write_text("\n" * 9000 + "\n".join(export_text(line(n) for n in range(1, 201))))
-    records = Export.from_folder(session, str(tmp_path)).numbered_records()
+    records = number_records(Export.from_folder(session, str(tmp_path)).records())
     assert rows(records, "record_no", "order_item_id") == [(n, str(n)) for n in range(1, 201)]
 
 
@@ -102,6 +101,36 @@ def test_foreign_csv_is_text_unless_types_are_inferred(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path / "t.csv"), infer_types=True)) == [(1, 2.5, date(2018, 1, 5), 'a,"b" ')]
 
 
+@pytest.mark.parametrize("second_part", ["id,amount\n2,1,234.50\n", "amount,id\n700,12\n"])
+def test_foreign_csv_is_never_cut_or_misread_silently(spark, tmp_path, second_part):
+    # The second part is damaged on purpose.
+    (tmp_path / "1.csv").write_text("id,amount\n1,2.5\n")
+    (tmp_path / "2.csv").write_text(second_part)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), infer_types=True).select("id").collect()
+
+
+def test_quoted_line_breaks_stay_in_their_field_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    texts = ["plain", "two\nlines", 'a "quote;\n\n\nand" gaps\r\n', "\r", "many\n" * 2000, "\n"]
+    records = export_text(line(n, product_description=text, cust_city=text) for n, text in enumerate(texts))
+    (tmp_path / "1.csv").write_bytes("\r\n".join(records).encode("utf-8-sig"))
+    (tmp_path / "2.csv").write_text("\n".join([*records[:2], '"never closed', "at all"]))
+    export = Export.from_folder(session, str(tmp_path), multi_line=True)
+    found = rows(number_records(export.records()), "record_no", "cust_city", "product_description", "order_item_id")
+    assert found == [(n + 1, text, text, str(n)) for n, text in enumerate(texts)]
+    assert rows(export.refused_files(), "file_name", "reason") == [("2.csv", "open_quote")]
+
+
+@pytest.mark.parametrize("gap", [7, 2**62])
+def test_positions_rise_through_files_however_their_lines_are_numbered(large_scale_spark, gap):
+    files = {name: export_text(line(n, segment=f"{name}{n}") for n in range(3)) for name in "ba"}
+    lines = [((n - 2) * gap + ord(name), name, text) for name, texts in files.items() for n, text in enumerate(texts)]
+    placed = rows(Export(feed(large_scale_spark, "export_lines", lines)).lines_in_sequence(), "position", "segment")
+    assert list(dict(placed).values()) == ["a0", "a1", "a2", "b0", "b1", "b2"]
+
+
 def _session_stub(master: str, setting: str | None, chosen: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: setting})

@@ -7,10 +7,8 @@ import pytest
 from tests.support import assert_same_table
 from waybill.catalog import named_queries, sql_definition
 
-QUERIES = {name: query for name, query in named_queries().items() if sql_definition(query)}
-JOBS_AND_REPORTS = [name for name, query in QUERIES.items() if ".steps." not in query.__module__]
-CASES = [("sample", name) for name in QUERIES]
-CASES += [(data, name) for data in ("odd", "empty") for name in JOBS_AND_REPORTS]
+QUERIES = [name for name, query in named_queries().items() if sql_definition(query)]
+CASES = [(data, name) for data in ("sample", "odd", "empty") for name in QUERIES]
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)

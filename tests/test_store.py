@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows
 from waybill.operators import merging
-from waybill.operators.merging import replace_by_id, touched_by_id
+from waybill.operators.merging import first_arrivals, replace_by_id, touched_by_id
 
 
 def test_tables_of_one_draft_appear_together(spark, store):
@@ -90,3 +90,32 @@ def test_a_growing_table_gets_more_parts_but_scattered_ids_do_not(spark, store,
     assert (merge(store, spark.range(300)), len(store.current().folders("t"))) == (60, 4)
     assert merge(store, spark.range(300, 310)) < 30
     assert rows(store.read("t")) == rows(scattered.union(spark.range(310)))
+
+
+def test_an_old_resend_reads_its_own_id_range_and_rewrites_none(spark, store, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_PART", 100)
+    with store.draft() as draft:
+        first_arrivals(draft, "seen", spark.range(950), ["id"])
+    before, n_read = set(store.current().folders("seen")), []
+
+    def counted(batch, history, on, unseen=merging.unseen):
+        n_read.append(history.count())
+        return unseen(batch, history, on)
+
+    monkeypatch.setattr(merging, "unseen", counted)
+    with store.draft() as draft:
+        assert rows(first_arrivals(draft, "seen", spark.range(3, 960, 947), ["id"])) == [(950,)]
+    assert n_read == [150] and len(before - set(store.current().folders("seen"))) == 1
+
+
+def test_the_folders_of_an_appended_table_stay_few(spark, store, monkeypatch):
+    monkeypatch.setattr("waybill.sources.store.FOLDERS_PER_MERGE", 3)
+    n_folders = []
+    for batch in range(11):
+        with store.draft() as draft:
+            draft.append({"t": spark.range(batch, batch + 1, 1, 1)})
+            draft.note_table("t", "last", batch)
+            draft.compact("t")
+        n_folders.append(len(store.current().folders("t")))
+        assert (store.current().version, store.current().table_note("t", "last")) == (batch + 1, batch)
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3] and rows(store.read("t")) == rows(spark.range(11))

@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.catalog import named_queries
@@ -21,7 +21,7 @@ from waybill.session import build_session
 from waybill.sources.feeds import read_parquet
 from waybill.sources.formats import write_files
 from waybill.sources.store import Snapshot, TableStore
-from waybill.sources.text_files import TextFiles
+from waybill.sources.text_files import TextFiles, steady_splits
 
 SHOWN_ROWS = 50
 
@@ -29,6 +29,11 @@ SHOWN_ROWS = 50
 OPTIONS = {
     "file_format": ("--format", {"choices": ["parquet", "csv"], "help": "how to write the tables"}),
     "formats": ("--timestamp-format", {"action": "append", "help": "a format to try; repeat for several"}),
+    "multi_line": ("--multi-line", {"action": "store_true", "help": "let quoted fields hold line breaks"}),
+    "allow_empty": ("--allow-empty", {"action": "store_true", "help": "go on even if no raw file is accepted"}),
+    "lookups": ("--lookups", {"help": "take the lookups from this folder or store"}),
+    "old_staging": ("--old-staging", {"help": "the old star's staging, if it is stored elsewhere"}),
+    "new_staging": ("--new-staging", {"help": "the new star's staging, if it is stored elsewhere"}),
     "run_id": ("--run-id", {"help": "reuse it to restart after the last finished stage"}),
     "strict": ("--strict", {"action": "store_true", "help": "stop on a refused row"}),
     "title": ("--title", {"help": "the page title"}),
@@ -46,11 +51,15 @@ def append(spark: SparkSession, deliveries: str, star: str) -> Snapshot:
     return store.current()
 
 
-def merge(spark: SparkSession, deliveries: str, store: str, *, start_from: str | None = None) -> Snapshot:
+def merge(
+    spark: SparkSession, deliveries: str, store: str, *, start_from: str | None = None, formats: Sequence[str] = ()
+) -> Snapshot:
     """Merge a Parquet table of delivered lines into the current order items, and restate monthly sales."""
+    if formats and not start_from:
+        raise SystemExit("A store keeps the timestamp formats that it was started with; give them with --start-from")
     items = TableStore(spark, store)
     if start_from:
-        corrections.start_current_lines(read_parquet(spark, start_from), items)
+        corrections.start_current_lines(read_parquet(spark, start_from), items, formats)
         corrections.start_monthly_sales(items)
     corrections.merge_deliveries(read_parquet(spark, deliveries), items)
     return items.current()
@@ -64,11 +73,20 @@ def delete(spark: SparkSession, warehouse: str, dimension: str, condition: str)
     table_changes(before, store.current(), [dimension, *(table.name for table in FACT_TABLES)]).show()
 
 
-def check(spark: SparkSession, raw: str) -> None:
-    """Show the header and line shapes of raw files, refused ones first."""
-    # Spark's text reader drops a byte order mark unseen, so that column would say nothing here.
-    shapes = file_shapes(TextFiles(spark, raw).lines()).drop("has_bom")
-    shapes.orderBy("accepted", "file_name").show(SHOWN_ROWS, truncate=False)
+def _deliver(result: DataFrame, save: str | None, file_format: str, truncate: int = 0) -> None:
+    if save:
+        write_files(result, save, file_format)
+    else:
+        result.show(SHOWN_ROWS, truncate=truncate)
+
+
+def check(spark: SparkSession, raw: str, *, save: str | None = None, file_format: str = "parquet") -> None:
+    """Show or save the header and line shapes of raw files, refused ones first."""
+    with steady_splits(spark):
+        files = TextFiles(spark, raw)
+        # Spark's text reader drops a byte order mark unseen, so that column would say nothing here.
+        shapes = file_shapes(files.lines().unionByName(files.unread(), allowMissingColumns=True)).drop("has_bom")
+        _deliver(shapes.orderBy("accepted", "file_name"), save, file_format)
 
 
 def query(
@@ -87,10 +105,7 @@ def query(
     if output and "output" not in inspect.signature(chosen).parameters:
         raise SystemExit(f"{name} stores no tables; use --save to keep its result")
     result = chosen(spark, folder, output) if output else chosen(spark, folder)
-    if save:
-        write_files(result, save, file_format)
-    else:
-        result.show(SHOWN_ROWS, truncate=40)
+    _deliver(result, save, file_format, truncate=40)
 
 
 def queries() -> None:
@@ -113,6 +128,8 @@ COMMANDS = {
     "refresh": runs.run_full_refresh,
     "extract": runs.run_extract,
     "transform": runs.run_transform,
+    "export": runs.run_export,
+    "remap": runs.run_remap,
     "load": runs.run_load,
     "dashboard": runs.run_dashboard,
     "orders-to-dashboard": runs.run_orders_to_dashboard,
@@ -152,6 +169,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("waybill").setLevel(logging.INFO)
     published = command() if command is queries else command(build_session(), **options)
+    if published:
+        logging.getLogger("waybill").info("%s is at version %d", published.store.root.path, published.version)
     for table in sorted(published.tables) if published else ():
         for folder in published.folders(table):
             print(f"{table}\t{folder}")

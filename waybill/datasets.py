@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import (
     DIM_DATE,
-    EXPORT_ORDER,
     LOOKUP_TABLES,
     METRICS,
     NAME_DIMENSIONS,
@@ -40,8 +39,9 @@ def read_clean_lines(spark: SparkSession, folder: str, keep: Sequence[str] = ())
     if keep or STAGING not in published:
         return clean_lines(read_feed(spark, folder, "order_lines"), keep=keep)
     lines = with_order_day(with_valid_dates(published.read(STAGING)))
-    # Line numbers that restart in every file identify no line, so a query that needs them must fail.
-    return lines if tuple(published.notes[STAGING_ORDER]) == EXPORT_ORDER else lines.drop("line_no")
+    *leading, position = published.notes[STAGING_ORDER]
+    # The line numbers of streamed deliveries are not in sequence, so a query that needs them must fail.
+    return lines.drop("line_no") if leading else lines.withColumn("line_no", lines[position])
 
 
 class WarehouseView(ABC):
@@ -99,9 +99,12 @@ class LoadFiles(WarehouseView):
 
     spark: SparkSession
     folder: str
+    published: Snapshot
     has_copies = True
 
     def table(self, table: Table) -> DataFrame:
+        if table.file in self.published:
+            return conform(self.published.read(table.file), table)
         return conform(read_feed(self.spark, self.folder, table.file), table)
 
     def dates(self) -> DataFrame:
@@ -112,4 +115,4 @@ def open_warehouse(spark: SparkSession, folder: str) -> WarehouseView:
     """The folder's published warehouse if it has one, or else its load files."""
     published = TableStore(spark, folder).current()
     is_stored = all(table.name in published for table in WAREHOUSE_TABLES)
-    return StoredWarehouse(published) if is_stored else LoadFiles(spark, folder)
+    return StoredWarehouse(published) if is_stored else LoadFiles(spark, folder, published)

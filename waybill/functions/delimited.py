@@ -13,13 +13,13 @@ NULL_SPELLINGS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
+_FIELD = r'("(?:[^"]++|"")*+"|[^{0}]*+)[{0}]'
 
 
-def written_fields(line: Column) -> Column:
-    """The ``;``-separated fields of a line as they are written. Quotes around a field protect a ``;`` in it."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";", -1))
+def written_fields(line: Column, separator: str = ";") -> Column:
+    """The fields of a line as they are written. Quotes around a field protect a separator, ``;`` or ``,``, in it."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(_FIELD.format(separator)), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator, -1))
 
 
 def unquote(field: Column) -> Column:
@@ -29,9 +29,9 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, separator: str = ";") -> Column:
     """The texts of a line's fields."""
-    return F.transform(written_fields(line), unquote)
+    return F.transform(written_fields(line, separator), unquote)
 
 
 def null_if_missing(cell: Column) -> Column:

@@ -53,13 +53,17 @@ DROPPED_COLUMNS = (
 )
 
 # The columns that put lines in sequence, for one export, a folder of files and nightly deliveries.
+# Jobs turn the last two into a single position, since a minimum over one number needs no sort.
 EXPORT_ORDER = ("line_no",)
 FILE_ORDER = ("file_name", "line_no")
 DELIVERY_ORDER = ("received_at", "line_no")
+POSITION_ORDER = ("position",)
 
 # The staging table, and the note beside it that names the columns which put its lines in sequence.
 STAGING = "staging"
 STAGING_ORDER = "staging.order"
+# The note that holds the timestamp formats with which a store's order lines were read.
+FORMATS_NOTE = "timestamp_formats"
 
 MAX_NAME_LENGTH = 255
 MAX_DATE_LENGTH = 100
@@ -170,6 +174,7 @@ DIMENSION_TABLES = (DIM_DATE, *LOOKUP_TABLES)
 FACT_TABLES = (FACT_SALES, FACT_PROFIT, FACT_SHIPPING)
 DATED_TABLES = (DIM_DATE, *FACT_TABLES)
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, *FACT_TABLES)
+STAR_TABLES = tuple(table.name for table in (*STAR_DIMENSIONS, *FACT_TABLES))
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import calendar_fields
 from waybill.model import DATE, DIM_DATE, EXPORT_ORDER, NAME_DIMENSIONS, Dimension
 from waybill.operators.columns import rename_columns, stack_tables
-from waybill.operators.joins import lookup, null_safe_join
+from waybill.operators.joins import lookup_all, null_safe_join
 from waybill.operators.numbering import number_rows
 
 
@@ -25,11 +25,6 @@ def first_seen(lines: DataFrame, columns: Sequence[str], order: Sequence[str] =
     return lines.groupBy(*columns).agg(F.min(F.struct(*order)).alias("first")).select(*columns, "first.*")
 
 
-def highest_key(rows: DataFrame, key: str) -> Column:
-    """The largest key given out so far, 0 if none, as a value to use in another query."""
-    return rows.selectExpr(f"coalesce(max({key}), 0)").scalar()
-
-
 def _as_table(members: DataFrame, dimension: Dimension) -> DataFrame:
     table = rename_columns(members.select(*dimension.attributes, dimension.key), dimension.attributes)
     return table.withColumns(calendar_fields("date_time")).select(*DIM_DATE.columns) if dimension is DATE else table
@@ -51,7 +46,7 @@ def known_members(lines: DataFrame, dimension: Dimension, stored: DataFrame) ->
 
 
 def new_members(
-    lines: DataFrame, dimension: Dimension, known: DataFrame, order: Sequence[str], last_key: Column
+    lines: DataFrame, dimension: Dimension, known: DataFrame, order: Sequence[str], last_key: int
 ) -> DataFrame:
     """The rows to append to a dimension for the lines' members that are not ``known``, keyed after ``last_key``."""
     columns = list(dimension.attributes)
@@ -62,10 +57,7 @@ def new_members(
 
 def attach_keys(lines: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's key to the lines. Matching on all attributes keeps exactly one row per line."""
-    keyed = lines
-    for dimension, table in tables.items():
-        keyed = lookup(keyed, _as_members(table, dimension), list(dimension.attributes), keys_from=lines)
-    return keyed
+    return lookup_all(lines, [(_as_members(table, dim), list(dim.attributes)) for dim, table in tables.items()])
 
 
 def attach_lookup_keys(lines: DataFrame, lookups: Mapping[Dimension, DataFrame]) -> DataFrame:

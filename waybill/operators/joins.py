@@ -21,11 +21,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a sample. They steer how a join is spread, never what it returns."""
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_MIN_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest]
+def hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each key, the hashes of its most frequent values in one sample of the rows.
+
+    They steer how a join is spread, never what it returns.
+    """
+    if not keys:
+        return []
+    hashes = F.posexplode(F.array(*(F.xxhash64(*on) for on in keys))).alias("key", "key_hash")
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).select(hashes).groupBy("key", "key_hash").count()
+    hottest = counts.where(F.col("count") >= HOT_KEY_MIN_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys))
+    return [[row.key_hash for row in hottest if row.key == key] for key in range(len(keys))]
 
 
 def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], *, keys_from: DataFrame | None = None) -> DataFrame:
@@ -35,7 +41,21 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], *, keys_from:
     salted: the rows of a hot key are dealt over all partitions, and only that key's member is copied
     to each. ``keys_from`` is a frame with the same keys that is cheaper to sample than ``rows``.
     """
-    hot = [] if fits_broadcast(members) else hot_key_hashes(rows if keys_from is None else keys_from, on)
+    return lookup_all(rows, [(members, on)], keys_from=keys_from)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` in each of several tables by its own key, with a single sample for the hot keys of all."""
+    large = [tuple(on) for members, on in tables if not fits_broadcast(members)]
+    hot = dict(zip(large, hot_key_hashes(rows if keys_from is None else keys_from, large)))
+    for members, on in tables:
+        rows = _salted_join(rows, members, on, hot.get(tuple(on), []))
+    return rows
+
+
+def _salted_join(rows: DataFrame, members: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
     if not hot:
         return null_safe_join(rows, members, on, "left")
     is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{value}L' for value in hot)})"
@@ -57,11 +77,7 @@ def mark_members(
 def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key, unique and never null on both sides, is not in a much larger ``history``.
 
-    Only the stretch of the history that the rows' first key column spans is read. It is then narrowed
-    to the keys on offer, which takes no shuffle of the history while the rows fit a broadcast.
+    The history is first narrowed to the keys on offer, which takes no shuffle of it while the rows fit a broadcast.
     """
     on = list(on)
-    lowest, highest = rows.agg(*(bound(on[0]).cast("string") for bound in (F.min, F.max))).first()
-    kind = rows.schema[on[0]].dataType
-    nearby = history.where(F.col(on[0]).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind)))
-    return rows.join(nearby.select(*on).join(rows.select(*on), on, "left_semi"), on, "left_anti")
+    return rows.join(history.select(*on).join(rows.select(*on), on, "left_semi"), on, "left_anti")

@@ -7,9 +7,12 @@ the table outgrows its ranges fourfold, one merge rewrites all of it into more o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import unseen
 from waybill.sources.store import Draft
 
 ROWS_PER_PART = 2_000_000
@@ -33,6 +36,14 @@ class TouchedParts:
         """What these parts hold now."""
         return self._draft.read(self._table, self._labels)
 
+    def covers(self, part: Column) -> Column:
+        """Whether a value of the table's ``part`` is among these."""
+        return F.lit(True) if self._labels is None else part.cast("string").isin(self._labels)
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows that fall into these parts."""
+        self.rewrite(self.read().unionByName(rows))
+
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these parts."""
         if self._labels != []:
@@ -69,3 +80,25 @@ def touched_by_id(draft: Draft, table: str, incoming: DataFrame, key: str) -> To
     draft.note(_rows_note(table), after)
     outgrown = _capacity(after) != _capacity(before)
     return TouchedParts(draft, table, incoming, _id_range(key, _capacity(after)), whole_table=outgrown)
+
+
+def id_range(draft: Draft, table: str, key: str) -> Column:
+    """The part of a table in id ranges to which a row belongs."""
+    return _id_range(key, _capacity(draft.notes.get(_rows_note(table), 0)))
+
+
+def first_arrivals(draft: Draft, table: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key ``table`` has not seen, which it then has. A key is unique and begins with an id.
+
+    Only the rows' own id ranges are read, and only those with a new key are rewritten.
+    """
+    seen = TouchedParts(draft, table, rows.select(*on), id_range(draft, table, on[0]))
+    if draft.folders(table):
+        rows = draft.keep(unseen(rows, seen.read(), on))
+    touched_by_id(draft, table, rows.select(*on), on[0]).add(rows.select(*on))
+    return rows
+
+
+def touched_by_arrival(draft: Draft, table: str, incoming: DataFrame) -> TouchedParts:
+    """The days, in a table of delivered lines by day of arrival, on which the ``incoming`` ones came."""
+    return TouchedParts(draft, table, incoming, F.to_date("received_at"))

@@ -31,18 +31,17 @@ def _sum_before(amount: str, by: Sequence[str], order: Sequence[str]) -> str:
     return f"sum({amount}) OVER ({_partition(by)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING) - {amount}"
 
 
-def _offsets(blocks: DataFrame, per: Sequence[str], leading: Sequence[str], levels: Sequence[int]) -> DataFrame:
+def _offsets(blocks: DataFrame, per: Sequence[str], levels: Sequence[int]) -> DataFrame:
     """The rows before each block: those in its own coarser block, plus those before that coarser block."""
-    prefix = [*per, *leading]
     if not levels:
-        return blocks.selectExpr(*prefix, "_block", f"{_sum_before('_size', per, [*leading, '_block'])} AS _offset")
+        return blocks.selectExpr(*per, "_block", f"{_sum_before('_size', per, ['_block'])} AS _offset")
     parent = f"shiftright(_block, {levels[0]})"
-    coarser = blocks.groupBy(*prefix, F.expr(f"{parent} AS _block")).agg(F.sum("_size").alias("_size"))
-    starts = _offsets(coarser, per, leading, levels[1:]).toDF(*prefix, "_parent", "_start")
-    within = _sum_before("_size", [*prefix, parent], ["_block"])
+    coarser = blocks.groupBy(*per, F.expr(f"{parent} AS _block")).agg(F.sum("_size").alias("_size"))
+    starts = _offsets(coarser, per, levels[1:]).toDF(*per, "_parent", "_start")
+    within = _sum_before("_size", [*per, parent], ["_block"])
     placed = blocks.selectExpr("*", f"{parent} AS _parent", f"{within} AS _within")
-    joined = null_safe_join(placed, starts, [*prefix, "_parent"], "left")
-    return joined.selectExpr(*prefix, "_block", "_start + _within AS _offset")
+    joined = null_safe_join(placed, starts, [*per, "_parent"], "left")
+    return joined.selectExpr(*per, "_block", "_start + _within AS _offset")
 
 
 def number_rows(
@@ -50,21 +49,24 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name`` with 1, 2, ... by ``order``, starting afresh for each value of ``per``.
 
-    The last order column is an integer position such as a line number: never null, and unique within
-    the columns before it, such as a file name. A block is a fixed range of positions, so its size is
-    bounded whatever the data, and a task that is run again gives the same numbers.
-    ``counted`` is a frame with the same positions that is cheaper to compute than ``rows``.
+    ``order`` must have no ties. A single order column is an integer position such as a line number,
+    never null. A block is then a fixed range of positions, so its size is bounded whatever the data,
+    and a task that is run again gives the same numbers. ``counted`` is a frame with the same positions
+    that is cheaper to compute than ``rows``. Several order columns, of any types, take a range sort.
     """
-    *leading, position = order
-    block = [*per, *leading, "_block"]
+    if len(order) > 1:
+        totalled = running_totals(rows, {name: F.lit(1)}, order, per)
+        return totalled.withColumnRenamed(f"running_{name}", name).drop(f"overall_{name}")
+    (position,) = order
+    block = [*per, "_block"]
     block_of_row = f"shiftright(bigint({position}), {BLOCK_BITS}) AS _block"
     # Joining on one struct keeps Spark from adding null checks to only one of the two readers of
     # ``rows``, after which they could no longer share the shuffles that they have in common.
     block_key = f"struct({', '.join(block)}) AS _key" if len(block) > 1 else "_block AS _key"
 
-    positions = (rows if counted is None else counted).selectExpr(*per, *leading, block_of_row)
+    positions = (rows if counted is None else counted).selectExpr(*per, block_of_row)
     sizes = positions.groupBy(*block).agg(F.count("*").alias("_size"))
-    offsets = _offsets(sizes, per, leading, () if has_small_sources(sizes) else COARSER_BITS)
+    offsets = _offsets(sizes, per, () if has_small_sources(sizes) else COARSER_BITS)
 
     keyed = rows.selectExpr("*", block_of_row, block_key)
     placed = keyed.selectExpr("*", f"row_number() OVER (PARTITION BY _key ORDER BY {position}) AS _place")

@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.model import DELIVERY_ORDER
+from waybill.model import DELIVERY_ORDER, FORMATS_NOTE
 from waybill.operators.cleaning import clean_lines, stage_lines
 from waybill.operators.joins import unseen
-from waybill.operators.merging import replace_by_id, touched_by_id
+from waybill.operators.merging import TouchedParts, id_range, replace_by_id, touched_by_arrival, touched_by_id
 from waybill.operators.versions import ITEM, item_versions, latest_versions, unusable_lines
+from waybill.plans.staging import stored_formats
 from waybill.sources.store import Draft, TableStore
 
 CURRENT_LINES = "current_lines"
 SET_ASIDE_LINES = "set_aside_lines"
 MONTHLY_SALES = "monthly_sales"
+SALES_BY_RANGE = "monthly_sales_by_id_range"
 
 
-def start_current_lines(raw: DataFrame, store: TableStore) -> None:
-    """Begin afresh with each item's last clean line in the export."""
-    items = latest_versions(item_versions(clean_lines(raw, keep=[ITEM]))).selectExpr("*", "true AS in_export")
+def start_current_lines(raw: DataFrame, store: TableStore, formats: Sequence[str] | None = None) -> None:
+    """Begin afresh with each item's last clean line in the export. Later merges keep to its timestamp formats."""
     with store.draft() as draft:
-        draft.drop(SET_ASIDE_LINES)
-        draft.drop(MONTHLY_SALES)
+        draft.note(FORMATS_NOTE, formats or stored_formats(draft))
+        lines = clean_lines(raw, stored_formats(draft), keep=[ITEM])
+        items = latest_versions(item_versions(lines)).selectExpr("*", "true AS in_export")
+        for table in (SET_ASIDE_LINES, MONTHLY_SALES, SALES_BY_RANGE):
+            draft.drop(table)
         replace_by_id(draft, CURRENT_LINES, items, ITEM, at_most=raw.count())
 
 
-def _monthly_sales(items: DataFrame) -> DataFrame:
-    return items.groupBy("order_month").agg(F.count("*").alias("n_items"), total("sales_value").alias("total_sales"))
+def _sales_by_range(draft: Draft, items: DataFrame) -> DataFrame:
+    groups = items.groupBy(id_range(draft, CURRENT_LINES, ITEM).alias("id_range"), "order_month")
+    return groups.agg(F.count("*").alias("n_items"), total("sales_value").alias("total_sales"))
+
+
+def _monthly_sales(by_range: DataFrame) -> DataFrame:
+    return by_range.groupBy("order_month").agg(*(F.sum(name).alias(name) for name in ("n_items", "total_sales")))
 
 
 def start_monthly_sales(store: TableStore) -> None:
     """Store the current lines' items and sales, a folder per month. Later merges keep them in step."""
     with store.draft() as draft:
-        draft.replace_parts(MONTHLY_SALES, _monthly_sales(draft.read(CURRENT_LINES)), F.col("order_month"))
+        draft.replace({SALES_BY_RANGE: _sales_by_range(draft, draft.read(CURRENT_LINES))})
+        draft.replace_parts(MONTHLY_SALES, _monthly_sales(draft.read(SALES_BY_RANGE)), F.col("order_month"))
+
 
+def _restate_months(draft: Draft, before: DataFrame, parts: TouchedParts) -> list[str]:
+    """Recompute the months that a version has entered or left. The calendar bounds the list of them.
 
-def _restate_months(draft: Draft, before: DataFrame, after: DataFrame) -> list[str]:
-    """Recompute the months that a version has entered or left. The calendar bounds the list of them."""
+    A month is the sum of its figures in each id range, so only the items of the rewritten ranges are read.
+    """
+    after, untouched = parts.read(), draft.read(SALES_BY_RANGE).where(~parts.covers(F.col("id_range")))
+    draft.replace({SALES_BY_RANGE: untouched.unionByName(_sales_by_range(draft, after))})
     version = "struct(received_at, source_line_no) AS version"
     new = after.where("received_at IS NOT NULL").selectExpr(ITEM, "order_month", version).alias("new")
     old = before.selectExpr(ITEM, "order_month", version).alias("old")
@@ -46,11 +63,17 @@ def _restate_months(draft: Draft, before: DataFrame, after: DataFrame) -> list[s
     touched = changed.selectExpr("explode(array(new.order_month, old.order_month)) AS month").dropna().distinct()
     months = sorted(row.month for row in touched.collect())
     if months:
-        restated = _monthly_sales(draft.read(CURRENT_LINES).where(F.col("order_month").isin(months)))
+        restated = _monthly_sales(draft.read(SALES_BY_RANGE).where(F.col("order_month").isin(months)))
         draft.replace_parts(MONTHLY_SALES, restated, F.col("order_month"), months)
     return months
 
 
+def set_aside(draft: Draft, unusable: DataFrame) -> None:
+    """Add delivered lines to ``set_aside_lines``, unless they are there."""
+    days = touched_by_arrival(draft, SET_ASIDE_LINES, unusable)
+    days.add(unseen(unusable, days.read(), DELIVERY_ORDER))
+
+
 def merge_deliveries(deliveries: DataFrame, store: TableStore) -> list[str]:
     """Merge raw delivered lines into the current lines, and name the months of stored sales that it restated.
 
@@ -58,17 +81,13 @@ def merge_deliveries(deliveries: DataFrame, store: TableStore) -> list[str]:
     Lines without an item id or valid dates go to ``set_aside_lines``.
     """
     with store.draft() as draft:
-        staged = draft.keep(stage_lines(deliveries, keep=[ITEM]))
-        unusable = unusable_lines(staged)
-        if SET_ASIDE_LINES in draft:
-            unusable = unseen(unusable, draft.read(SET_ASIDE_LINES), DELIVERY_ORDER)
-        draft.append({SET_ASIDE_LINES: unusable})
-
+        staged = draft.keep(stage_lines(deliveries, stored_formats(draft), keep=[ITEM]))
+        set_aside(draft, unusable_lines(staged))
         delivered = item_versions(staged).selectExpr("*", "false AS in_export")
         parts = touched_by_id(draft, CURRENT_LINES, delivered, ITEM)
         before = parts.read()
         parts.rewrite(latest_versions(before.unionByName(delivered), F.bool_or("in_export").alias("in_export")))
-        return _restate_months(draft, before, parts.read()) if MONTHLY_SALES in draft else []
+        return _restate_months(draft, before, parts) if MONTHLY_SALES in draft else []
 
 
 def with_change(current_lines: DataFrame) -> DataFrame:

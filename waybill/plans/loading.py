@@ -17,6 +17,7 @@ from waybill.model import DIM_DATE, DIMENSION_TABLES, FACT_TABLES, Table
 from waybill.operators.joins import mark_members
 from waybill.plans.warehouse import IntegrityError, create_tables, table_totals
 from waybill.session import in_parallel
+from waybill.sources.formats import MALFORMED_ROW
 from waybill.sources.load_files import conform
 from waybill.sources.store import Draft, Snapshot, TableStore
 
@@ -32,11 +33,20 @@ def _tally_note(table: Table) -> str:
     return f"{table.name}.last_load"
 
 
+def _malformed(offered: DataFrame) -> dict[str, str]:
+    """The fault of a row whose fields do not fit its header, which only CSV files can have."""
+    return {MALFORMED_ROW: f"{MALFORMED_ROW} IS NOT NULL"} if MALFORMED_ROW in offered.columns else {}
+
+
 def _each_id_once(offered: DataFrame, key: str) -> DataFrame:
-    """One row per id, with its number of ``copies`` and whether they ``conflict``. Rows without an id stay apart."""
-    others = [name for name in offered.columns if name != key]
+    """One row per id, with its number of ``copies`` and whether they ``conflict``.
+
+    Rows without an id stay apart, and so do malformed ones, whose id cannot be trusted.
+    """
+    others = [name for name in offered.columns if name not in (key, MALFORMED_ROW)]
     fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in others)})"
-    return offered.groupBy(key, F.expr(f"IF({key} IS NULL, {fingerprint}, NULL) AS variant")).agg(
+    variant = F.expr(f"IF({key} IS NULL, {fingerprint}, NULL) AS variant")
+    return offered.groupBy(key, variant, *_malformed(offered)).agg(
         *(F.expr(f"first({name}) AS {name}") for name in others),
         F.count("*").alias("copies"),
         F.expr(f"min({fingerprint}) != max({fingerprint}) AS conflict"),
@@ -74,7 +84,7 @@ def _judge(offered: DataFrame, table: Table, warehouse: Snapshot) -> DataFrame:
         rows, faults = _inspect_facts(mark_members(rows, "date_id", dates, "date_is_known", keys_from=offered), table)
     else:
         rows, faults = _inspect_names(rows, table)
-    faults = {"missing_id": f"{table.key} IS NULL", "conflicting_rows": "conflict", **faults}
+    faults = {**_malformed(offered), "missing_id": f"{table.key} IS NULL", "conflicting_rows": "conflict", **faults}
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     columns = dict.fromkeys([*table.columns, *offered.columns])
     return rows.selectExpr(*columns, "copies", f"CASE {cases} END AS reason")
@@ -83,7 +93,7 @@ def _judge(offered: DataFrame, table: Table, warehouse: Snapshot) -> DataFrame:
 def _load_if_empty(draft: Draft, table: Table, file: DataFrame, strict: bool) -> bool:
     if draft.has_rows(table.name):
         return False
-    offered = conform(file, table).withColumnRenamed("full_date", "date_text")
+    offered = conform(file, table, *_malformed(file)).withColumnRenamed("full_date", "date_text")
     # One write, split by verdict, serves the table, its refused rows and the account of the load.
     judged, verdict = f"{table.name}_judged", F.expr("IF(reason IS NULL, 'loaded', 'refused')")
     draft.replace_parts(judged, _judge(offered, table, draft), verdict, gather=False)
@@ -104,9 +114,9 @@ def _load_if_empty(draft: Draft, table: Table, file: DataFrame, strict: bool) ->
 def load_warehouse(files: Mapping[Table, DataFrame], warehouse: TableStore, *, strict: bool = False) -> list[str]:
     """Create the tables that are absent, fill those without rows from ``files``, and name the ones filled.
 
-    Copies of a row are taken once. A row is refused for a missing value, an invalid date, a date that
-    the stored date table lacks, an unfit name, or for differing from another with its id. With
-    ``strict``, a refused row stops the load and its table stays empty.
+    Copies of a row are taken once. A row is refused for fields that do not fit its header, a missing
+    value, an invalid date, a date that the stored date table lacks, an unfit name, or for differing from
+    another with its id. With ``strict``, a refused row stops the load and its table stays empty.
     """
     loaded = []
     with warehouse.draft() as draft:

@@ -7,15 +7,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model import LOOKUP_TABLES, Dimension
+from waybill.model import LOOKUP_TABLES, NAME_DIMENSIONS, Dimension
 from waybill.operators.dimensions import new_names, stack_names
-from waybill.sources.store import TableStore
+from waybill.sources.store import Snapshot, TableStore
+
+
+def merged_lookups(tables: Snapshot) -> dict[Dimension, DataFrame]:
+    """The lookups that a merge has left in a store, if any."""
+    return {dim: tables.read(table.file) for dim, table in zip(NAME_DIMENSIONS, LOOKUP_TABLES) if table.file in tables}
 
 
 def merge_lookups(lines: DataFrame, lookups: Mapping[Dimension, DataFrame], store: TableStore) -> None:
-    """Write the three lookups with the names that clean lines add, marked ``is_new``. Listed rows stay as they are."""
+    """Write the three lookups with the names that clean lines add, marked ``is_new``. Listed rows stay as they are.
+
+    Lists that the store has from an earlier merge come first, so an id that it gave out keeps its name.
+    """
     listed = stack_names(lookups)
     with store.draft() as draft:
+        if earlier := merged_lookups(draft):
+            stored = stack_names(earlier)
+            listed = stored.unionByName(listed.join(stored, ["table_name", "member_id"], "left_anti"))
         added = draft.keep(new_names(lines, listed))
         merged = listed.selectExpr("*", "false AS is_new").unionByName(added.selectExpr("*", "true AS is_new"))
         members = {table: merged.where(F.col("table_name") == table.name).drop("table_name") for table in LOOKUP_TABLES}

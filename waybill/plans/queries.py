@@ -26,7 +26,7 @@ from waybill.model import (
     NAME_DIMENSIONS,
     PRODUCT,
     STAGING,
-    STAR_DIMENSIONS,
+    STAR_TABLES,
     Table,
 )
 from waybill.operators.columns import stack_tables
@@ -34,25 +34,27 @@ from waybill.operators.dimensions import attach_lookup_keys, build_dimension, bu
 from waybill.operators.versions import ITEM, VERSION_COLUMNS
 from waybill.plans import corrections, runs
 from waybill.plans.loading import load_report
-from waybill.plans.lookups import merge_lookups
+from waybill.plans.lookups import merge_lookups, merged_lookups
 from waybill.plans.publishing import DASHBOARD
+from waybill.plans.staging import write_records
 from waybill.plans.star import APPLIED_LINES, append_deliveries
 from waybill.plans.warehouse import build_warehouse, table_totals
 from waybill.reports.dashboard import SUMMARY_SECTION, document_leaves
-from waybill.reports.star import sales_by_attributes
-from waybill.sources.exports import Export
-from waybill.sources.feeds import feed_path, read_feed
+from waybill.reports.star import facts_side_by_side, sales_by_attributes
+from waybill.sources.exports import Export, number_records
+from waybill.sources.feeds import feed_path, read_checked_feed, read_feed
 from waybill.sources.scratch import output_folder
 from waybill.sources.store import Snapshot, open_store
 
-STAR_TABLES = tuple(table.name for table in (*STAR_DIMENSIONS, *FACT_TABLES))
+RAW_RECORDS = "raw_records"
 
 
 def scan_raw_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The numbered records of the raw files as text cells. Refused files and overlong lines are stored aside."""
     export = Export(read_feed(spark, folder, "export_lines"))
-    open_store(spark, output).replace(export.rejects(with_text=True))
-    return export.numbered_records()
+    with open_store(spark, output).draft() as draft:
+        write_records(draft, RAW_RECORDS, export.judged_lines().drop("extra_cells"), export.refused_files())
+    return number_records(draft.read(RAW_RECORDS))
 
 
 def extract_to_staging(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -63,7 +65,8 @@ def extract_to_staging(spark: SparkSession, folder: str, output: str | None = No
 def daily_full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the daily job on the raw files, and give the control totals of staging and the eight star tables."""
     root = output_folder(spark, output)
-    stored = runs.run_full_refresh(spark, feed_path(folder, "export_lines"), root, root)
+    # A scratch folder holds no earlier star that an empty one could displace.
+    stored = runs.run_full_refresh(spark, feed_path(folder, "export_lines"), root, root, allow_empty=not output)
     return table_totals(stored, (STAGING, *STAR_TABLES)).withColumnRenamed("value_total", "measure_total")
 
 
@@ -72,17 +75,10 @@ def _star_of_orders(spark: SparkSession, folder: str, output: str | None) -> Sna
     return runs.run_full_refresh(spark, feed_path(folder, "order_lines"), root, root)
 
 
-def _facts_side_by_side(star: Snapshot, ids: DataFrame | None = None) -> DataFrame:
-    sales, profit, shipping = (star.read(table.name).withColumnRenamed(table.key, "fact_id") for table in FACT_TABLES)
-    chosen = sales if ids is None else ids.join(sales, "fact_id")
-    with_profit = chosen.join(profit.select("fact_id", "profit_value"), "fact_id")
-    return with_profit.join(shipping.select("fact_id", "shipping_delay", "is_late"), "fact_id")
-
-
 def build_star_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the star from the order lines, and give each line's three facts side by side."""
     keys = ("fact_id", "date_id", "customer_id", "product_id", "customer_key", "product_key")
-    facts = _facts_side_by_side(_star_of_orders(spark, folder, output))
+    facts = facts_side_by_side(_star_of_orders(spark, folder, output))
     return facts.select(*keys, "sales_value", "profit_value", "shipping_delay", "is_late")
 
 
@@ -94,10 +90,10 @@ def star_sales_by_segment(spark: SparkSession, folder: str, output: str | None =
 def append_daily_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Extend the star of the order lines by the nightly deliveries, and give the facts that they added."""
     store = _star_of_orders(spark, folder, output).store
-    append_deliveries(read_feed(spark, folder, "order_line_updates"), store)
+    append_deliveries(read_checked_feed(spark, folder, "order_line_updates"), store)
     star = store.current()
     keys = ("line_no", "fact_id", "date_id", "customer_key", "product_key")
-    facts = _facts_side_by_side(star, star.read(APPLIED_LINES))
+    facts = facts_side_by_side(star, star.read(APPLIED_LINES))
     return facts.select(*keys, "sales_value", "profit_value", "shipping_delay")
 
 
@@ -126,9 +122,13 @@ def dim_mode_region_category(spark: SparkSession, folder: str) -> DataFrame:
     return build_name_dimensions(read_clean_lines(spark, folder))
 
 
-def resolve_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Each clean line's mode, region and category id in the maintained lookups, null where unlisted."""
-    keyed = attach_lookup_keys(read_clean_lines(spark, folder), open_warehouse(spark, folder).lookups())
+def resolve_lookup_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each clean line's mode, region and category id in the maintained lookups, null where unlisted.
+
+    Lookups that have been merged under ``output`` take the place of the folder's.
+    """
+    merged = merged_lookups(open_store(spark, output).current()) if output else {}
+    keyed = attach_lookup_keys(read_clean_lines(spark, folder), merged or open_warehouse(spark, folder).lookups())
     return keyed.selectExpr("line_no", "shipping_mode_id", "order_region_id", f"{CATEGORY.key} AS category_id")
 
 
@@ -206,8 +206,9 @@ def dashboard_export(spark: SparkSession, folder: str, output: str | None = None
 def upsert_corrected_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the deliveries into the export's order items, and give each item's current version."""
     store = open_store(spark, output)
-    corrections.start_current_lines(read_feed(spark, folder, "order_lines"), store)
-    corrections.merge_deliveries(read_feed(spark, folder, "order_line_updates"), store)
+    deliveries = read_checked_feed(spark, folder, "order_line_updates")
+    corrections.start_current_lines(read_checked_feed(spark, folder, "order_lines"), store)
+    corrections.merge_deliveries(deliveries, store)
     items = corrections.with_change(store.read(corrections.CURRENT_LINES))
     return items.select(ITEM, "change", *VERSION_COLUMNS).drop("order_month")
 
@@ -215,10 +216,11 @@ def upsert_corrected_lines(spark: SparkSession, folder: str, output: str | None
 def restate_monthly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stored monthly sales before and after the deliveries, and which months had to be replaced."""
     store = open_store(spark, output)
-    corrections.start_current_lines(read_feed(spark, folder, "order_lines"), store)
+    deliveries = read_checked_feed(spark, folder, "order_line_updates")
+    corrections.start_current_lines(read_checked_feed(spark, folder, "order_lines"), store)
     corrections.start_monthly_sales(store)
     before = store.read(corrections.MONTHLY_SALES).toDF("order_month", "items_before", "sales_before")
-    restated = corrections.merge_deliveries(read_feed(spark, folder, "order_line_updates"), store)
+    restated = corrections.merge_deliveries(deliveries, store)
     after = store.read(corrections.MONTHLY_SALES).toDF("order_month", "items_after", "sales_after")
     months = before.join(after, "order_month", "full").fillna(0)
     was_restated = F.col("order_month").isin(restated).alias("restated")

@@ -4,12 +4,15 @@ A run is a sequence of stages, and a failed stage stops the later ones. Give a r
 its date, and calling it again with that id starts after the last stage that finished.
 
 ``raw`` is a folder of semicolon files, or a ``.parquet`` table of their unparsed lines or of their
-cells. The other locations are table stores, and may be the same one.
+cells. The other locations are table stores, and may be the same one. ``multi_line`` lets quoted
+fields hold line breaks. A run that accepts no raw file fails and replaces nothing, unless
+``allow_empty`` says that an empty result is wanted.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,17 +20,22 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from waybill.functions.parsing import TIMESTAMP_FORMATS
-from waybill.model import DATED_TABLES, WAREHOUSE_TABLES, Table
+from waybill.model import DATED_TABLES, LOOKUP_TABLES, WAREHOUSE_TABLES, Table
+from waybill.plans.key_map import KEY_MAP, Refresh, key_map
 from waybill.plans.loading import load_warehouse
 from waybill.plans.publishing import publish_dashboard
-from waybill.plans.staging import extract, extract_files
-from waybill.plans.star import build_star
+from waybill.plans.staging import extract, extract_files, replace_staging
+from waybill.plans.star import build_star, export_star
 from waybill.plans.warehouse import build_warehouse
 from waybill.reports.dashboard import PAGE_TITLE
 from waybill.sources.exports import Export
 from waybill.sources.feeds import read_parquet
 from waybill.sources.load_files import find_load_files
-from waybill.sources.store import Snapshot, TableStore
+from waybill.sources.quoted_lines import join_quoted_lines
+from waybill.sources.scratch import materialized
+from waybill.sources.staging_csv import read_staging_csv
+from waybill.sources.store import Snapshot, TableStore, open_store
+from waybill.sources.text_files import steady_splits
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +60,18 @@ def _run(*stages: _Stage, run_id: str | None = None) -> Snapshot:
     return stages[-1].output.current()
 
 
-def _extract_from(raw: str, formats: Sequence[str], staging: TableStore) -> None:
-    if not str(raw).rstrip("/").endswith(".parquet"):
-        extract_files(Export.from_folder(staging.spark, raw), staging, formats)
-    elif "line_text" in (table := read_parquet(staging.spark, raw)).columns:
-        extract_files(Export(table), staging, formats)
-    else:
-        extract(table, staging, formats)
+def _extraction(raw: str, staging: TableStore, formats: Sequence[str], multi_line: bool, allow_empty: bool) -> _Stage:
+    def write(store: TableStore) -> None:
+        if not str(raw).rstrip("/").endswith(".parquet"):
+            with steady_splits(store.spark):
+                extract_files(Export.from_folder(store.spark, raw, multi_line=multi_line), store, formats, allow_empty)
+        elif "line_text" in (table := read_parquet(store.spark, raw)).columns:
+            lines = materialized(join_quoted_lines(table)) if multi_line else table
+            extract_files(Export(lines), store, formats, allow_empty)
+        else:
+            extract(table, store, formats)
+
+    return _Stage("extract", staging, write)
 
 
 def run_extract(
@@ -67,15 +80,29 @@ def run_extract(
     staging: str,
     *,
     formats: Sequence[str] = TIMESTAMP_FORMATS,
+    multi_line: bool = False,
+    allow_empty: bool = False,
     file_format: str = "parquet",
 ) -> Snapshot:
     """Stage the raw orders, as Parquet or as CSV."""
-    return _run(_Stage("extract", TableStore(spark, staging, file_format), partial(_extract_from, raw, formats)))
+    return _run(_extraction(raw, TableStore(spark, staging, file_format), formats, multi_line, allow_empty))
 
 
-def run_transform(spark: SparkSession, staging: str, star: str, *, file_format: str = "parquet") -> Snapshot:
-    """Rebuild the star from a stored staging table."""
-    return _run(_Stage("star", TableStore(spark, star, file_format), partial(build_star, TableStore(spark, staging))))
+def run_transform(
+    spark: SparkSession,
+    staging: str,
+    star: str,
+    *,
+    formats: Sequence[str] = TIMESTAMP_FORMATS,
+    file_format: str = "parquet",
+) -> Snapshot:
+    """Rebuild the star from a stored staging table, or from a plain staging CSV file or folder."""
+    staged = TableStore(spark, staging)
+    if not staged.current().version:
+        staged = open_store(spark)
+        with steady_splits(spark):
+            replace_staging(read_staging_csv(spark, staging, formats), staged, formats)
+    return _run(_Stage("star", TableStore(spark, star, file_format), partial(build_star, staged)))
 
 
 def run_full_refresh(
@@ -85,34 +112,70 @@ def run_full_refresh(
     star: str,
     *,
     formats: Sequence[str] = TIMESTAMP_FORMATS,
+    multi_line: bool = False,
+    allow_empty: bool = False,
     file_format: str = "parquet",
     run_id: str | None = None,
 ) -> Snapshot:
     """The daily job: stage the raw orders, then replace the star, as Parquet or as CSV."""
     staged = TableStore(spark, staging)
     return _run(
-        _Stage("extract", staged, partial(_extract_from, raw, formats)),
+        _extraction(raw, staged, formats, multi_line, allow_empty),
         _Stage("star", TableStore(spark, star, file_format), partial(build_star, staged)),
         run_id=run_id,
     )
 
 
+def run_export(spark: SparkSession, star: str, folder: str, *, file_format: str = "parquet") -> None:
+    """Write the current star to a new folder, as eight plain tables for other tools."""
+    export_star(TableStore(spark, star).current(), folder, file_format)
+
+
+def run_remap(
+    spark: SparkSession,
+    old_star: str,
+    new_star: str,
+    key_store: str,
+    *,
+    old_staging: str | None = None,
+    new_staging: str | None = None,
+) -> Snapshot:
+    """Write the map from one refresh's dimension keys to another's.
+
+    Staging is looked for with its star unless it is named. Append ``@<number>`` to a location for an earlier version.
+    """
+
+    def opened(location: str) -> Snapshot:
+        root, version = re.fullmatch(r"(.*?)(?:@(\d+))?", str(location)).groups()
+        return Snapshot(TableStore(spark, root), version and int(version))
+
+    old = Refresh(opened(old_star), opened(old_staging or old_star))
+    new = Refresh(opened(new_star), opened(new_staging or new_star))
+    store = TableStore(spark, key_store)
+    store.replace({KEY_MAP: key_map(old, new)})
+    return store.current()
+
+
 def run_load(
     spark: SparkSession,
     source: str,
     warehouse: str,
     *,
     tables: Sequence[Table] = WAREHOUSE_TABLES,
+    lookups: str | None = None,
     strict: bool = False,
 ) -> Snapshot:
     """Fill the warehouse's empty tables from the load files in the folder ``source``.
 
-    An empty date or fact table without a file is an error. The lookups are optional.
+    An empty date or fact table without a file is an error. The lookups are optional, and may come from
+    another folder or from the store of a merge, named as ``lookups``.
     """
     store = TableStore(spark, warehouse)
     current = store.current()
     empty = [table for table in tables if not current.has_rows(table.name)]
     files = find_load_files(spark, source, empty)
+    if lookups:
+        files |= find_load_files(spark, lookups, [table for table in empty if table in LOOKUP_TABLES])
     if missing := [table.name for table in empty if table in DATED_TABLES and table not in files]:
         raise FileNotFoundError(f"{source} has no load file for {', '.join(missing)}")
     loaded = load_warehouse(files, store, strict=strict)
@@ -134,13 +197,15 @@ def run_orders_to_dashboard(
     site: str,
     *,
     formats: Sequence[str] = TIMESTAMP_FORMATS,
+    multi_line: bool = False,
+    allow_empty: bool = False,
     title: str = PAGE_TITLE,
     run_id: str | None = None,
 ) -> Snapshot:
     """Stage the raw orders, rebuild the warehouse from them, and publish its dashboard under ``site``."""
     staged, built = TableStore(spark, staging), TableStore(spark, warehouse)
     return _run(
-        _Stage("extract", staged, partial(_extract_from, raw, formats)),
+        _extraction(raw, staged, formats, multi_line, allow_empty),
         _Stage("warehouse", built, partial(build_warehouse, staged)),
         _Stage("dashboard", TableStore(spark, site, "json"), partial(publish_dashboard, built, title=title)),
         run_id=run_id,

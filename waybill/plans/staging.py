@@ -6,35 +6,70 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.functions.parsing import TIMESTAMP_FORMATS
-from waybill.model import EXPORT_ORDER, FILE_ORDER, STAGING, STAGING_ORDER
+from waybill.model import EXPORT_ORDER, FORMATS_NOTE, POSITION_ORDER, STAGING, STAGING_ORDER
 from waybill.operators.cleaning import stage_lines, with_valid_dates
 from waybill.operators.columns import require_columns
-from waybill.sources.exports import REFUSED_FILES, Export
-from waybill.sources.store import TableStore
+from waybill.sources.exports import OVERLONG_COLUMNS, OVERLONG_LINES, REFUSED_FILES, Export
+from waybill.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
 
-def extract(raw: DataFrame, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS) -> None:
-    """Replace staging with a table of order lines. Fails before writing if a source column is absent."""
-    staged = stage_lines(require_columns(raw, EXPORT_ORDER), formats)
+class NoAcceptedFile(RuntimeError):
+    """Every raw file was refused, so the tables of the last good export stay in service."""
+
+
+def stored_formats(tables: Snapshot) -> Sequence[str]:
+    """The timestamp formats with which a store's order lines were read, and with which later ones must be."""
+    return tables.notes.get(FORMATS_NOTE, TIMESTAMP_FORMATS)
+
+
+def replace_staging(staged: DataFrame, store: TableStore, formats: Sequence[str]) -> None:
+    """Replace staging with typed lines that ``line_no`` puts in sequence."""
     with store.draft() as draft:
         draft.replace({STAGING: staged})
         draft.note(STAGING_ORDER, EXPORT_ORDER)
+        draft.note(FORMATS_NOTE, formats)
+
+
+def extract(raw: DataFrame, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS) -> None:
+    """Replace staging with a table of order lines. Fails before writing if a source column is absent."""
+    replace_staging(stage_lines(require_columns(raw, EXPORT_ORDER), formats), store, formats)
+
+
+def write_records(draft: Draft, table: str, judged: DataFrame, refused: DataFrame) -> None:
+    """Replace ``table`` with the records among an export's judged lines, and list what is not in it beside it."""
+    report = [*OVERLONG_COLUMNS, *({"line_text"} & set(judged.columns))]
+    records = judged.drop("is_record", "n_fields", "n_columns", "line_text").columns
+    verdict = F.when(F.col("is_record"), table).otherwise(OVERLONG_LINES)
+    draft.replace_split(judged, verdict, {table: records, OVERLONG_LINES: report})
+    draft.replace({REFUSED_FILES: refused})
+
 
+def extract_files(
+    export: Export, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS, allow_empty: bool = False
+) -> None:
+    """Replace staging with the records of raw files, and list the refused files and overlong lines beside it.
 
-def extract_files(export: Export, store: TableStore, formats: Sequence[str] = TIMESTAMP_FORMATS) -> None:
-    """Replace staging with the records of raw files, and list the refused files and overlong lines beside it."""
+    If no file is accepted, only the list of refused ones is published and the run fails, unless ``allow_empty`` is
+    set. An overlong line's personal cells cannot be told apart, so nothing of its text is kept.
+    """
+    where_to_look = f"see {REFUSED_FILES} in {store.root.path}"
     with store.draft() as draft:
-        draft.replace({STAGING: stage_lines(export.records(), formats), **export.rejects()})
-        draft.note(STAGING_ORDER, FILE_ORDER)
-        if draft.has_rows(REFUSED_FILES):
-            log.warning("Some raw files lack a required column; see %s in %s", REFUSED_FILES, store.root.path)
+        if not (export.tally.n_accepted or allow_empty):
+            draft.replace({REFUSED_FILES: export.refused_files()})
+            draft.publish()
+            raise NoAcceptedFile(f"None of {export.tally.n_refused} raw files was accepted; {where_to_look}")
+        write_records(draft, STAGING, stage_lines(export.lines_in_sequence(), formats), export.refused_files())
+        draft.note(STAGING_ORDER, POSITION_ORDER)
+        draft.note(FORMATS_NOTE, formats)
+    if export.tally.n_refused:
+        log.warning("Raw files refused: %d; %s", export.tally.n_refused, where_to_look)
 
 
-def read_staged(store: TableStore) -> tuple[DataFrame, Sequence[str]]:
-    """The clean lines of the stored staging table, and the columns that put them in sequence."""
-    current = store.current()
-    return with_valid_dates(current.read(STAGING)), current.notes[STAGING_ORDER]
+def read_staged(tables: Snapshot) -> tuple[DataFrame, Sequence[str]]:
+    """The clean lines of a stored staging table, and the columns that put them in sequence."""
+    return with_valid_dates(tables.read(STAGING)), tables.notes[STAGING_ORDER]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -9,21 +10,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.model import CUSTOMER, DATE, DELIVERY_ORDER, FACT_SALES, PRODUCT, STAR_DIMENSIONS, Dimension
-from waybill.operators.cleaning import clean_lines
-from waybill.operators.dimensions import build_dimension, highest_key, known_members, new_members
+from waybill.model import (
+    CUSTOMER,
+    DATE,
+    DELIVERY_ORDER,
+    FACT_SALES,
+    FORMATS_NOTE,
+    POSITION_ORDER,
+    PRODUCT,
+    STAR_DIMENSIONS,
+    STAR_TABLES,
+    Dimension,
+    Table,
+)
+from waybill.operators.cleaning import HAS_VALID_DATES, stage_lines, with_valid_dates
+from waybill.operators.dimensions import attach_keys, build_dimension, known_members, new_members
 from waybill.operators.facts import key_lines, star_facts
 from waybill.operators.joins import unseen
-from waybill.plans.staging import read_staged
+from waybill.operators.merging import touched_by_arrival
+from waybill.operators.numbering import number_rows
+from waybill.plans.staging import read_staged, stored_formats
 from waybill.session import in_parallel
-from waybill.sources.store import Draft, TableStore
+from waybill.sources.folders import Folder
+from waybill.sources.formats import write_files
+from waybill.sources.store import Draft, Snapshot, TableStore
+
+log = logging.getLogger(__name__)
 
 APPLIED_LINES = "applied_lines"
+LAST_KEY = "last_key"
 
 # The dimensions that facts refer to. The widest comes first, so that later shuffles carry less.
 FACT_DIMENSIONS = (CUSTOMER, PRODUCT, DATE)
 
 
+def last_key(tables: Snapshot, table: Dimension | Table) -> int:
+    """The largest key given out so far, 0 if none. The table is read only if its last writer left no note of it."""
+    noted = tables.table_note(table.name, LAST_KEY)
+    return tables.read(table.name).selectExpr(f"coalesce(max({table.key}), 0)").first()[0] if noted is None else noted
+
+
+def _note_last_key(draft: Draft, table: Dimension | Table, written: DataFrame, so_far: int = 0) -> None:
+    """New keys have no gaps, so counting them will do, which takes only the footers of Parquet files."""
+    draft.note_table(table.name, LAST_KEY, so_far + written.count())
+
+
 def write_dimensions(draft: Draft, lines: DataFrame, dimensions: Iterable[Dimension], order: Sequence[str]) -> None:
     """Build the dimensions side by side. Each reads only its own columns of the lines."""
     in_parallel(draft.spark, lambda dim: draft.replace({dim.name: build_dimension(lines, dim, order)}), dimensions)
@@ -32,40 +63,68 @@ def write_dimensions(draft: Draft, lines: DataFrame, dimensions: Iterable[Dimens
 def extend_dimension(draft: Draft, lines: DataFrame, dimension: Dimension) -> DataFrame:
     """Append the members that delivered lines add to a stored dimension, and give all that they refer to.
 
-    The stored dimension is read through once. From then on, the work is the size of the delivery.
+    The lines are in sequence by ``position``. The stored dimension is read through once. From then on, the work is
+    the size of the delivery.
     """
-    stored = draft.read(dimension.name)
-    known = draft.keep(known_members(lines, dimension, stored))
-    added = new_members(lines, dimension, known, DELIVERY_ORDER, highest_key(stored, dimension.key))
-    return known.unionByName(draft.read(dimension.name, draft.append({dimension.name: added})))
+    known = draft.keep(known_members(lines, dimension, draft.read(dimension.name)))
+    so_far = last_key(draft, dimension)
+    parts = draft.append({dimension.name: new_members(lines, dimension, known, POSITION_ORDER, so_far)})
+    added = draft.read(dimension.name, parts)
+    _note_last_key(draft, dimension, added, so_far)
+    return known.unionByName(added)
+
+
+def in_delivery_order(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Delivered lines with a ``position`` from 1, so that all that follows can order them by a single number."""
+    return draft.keep(number_rows(lines.drop(*POSITION_ORDER), DELIVERY_ORDER, *POSITION_ORDER))
 
 
 def build_star(staging: TableStore, star: TableStore) -> None:
     """Replace all eight tables from staging. The lines are keyed once, and the three facts cut from that."""
-    lines, order = read_staged(staging)
+    staged = staging.current()
+    lines, order = read_staged(staged)
     with star.draft() as draft:
         write_dimensions(draft, lines, STAR_DIMENSIONS, order)
         keyed = key_lines(lines, {dimension: draft.read(dimension.name) for dimension in FACT_DIMENSIONS}, order)
-        draft.replace(star_facts(draft.keep(keyed)))
+        draft.replace(star_facts(keyed := draft.keep(keyed)))
+        written = {FACT_SALES: keyed} | {dimension: draft.read(dimension.name) for dimension in STAR_DIMENSIONS}
+        in_parallel(draft.spark, lambda table: _note_last_key(draft, table, written[table]), written)
         draft.drop(APPLIED_LINES)
-        draft.create(APPLIED_LINES, StructType.fromDDL("received_at timestamp, line_no bigint, fact_id bigint"))
+        draft.create(APPLIED_LINES, StructType.fromDDL("line_no bigint, received_at timestamp, fact_id bigint"))
+        draft.note(FORMATS_NOTE, stored_formats(staged))
 
 
 def append_deliveries(deliveries: DataFrame, star: TableStore) -> None:
     """Add raw delivered lines to a stored star, with the keys that a full rebuild would give them.
 
-    No stored row is rewritten. ``applied_lines`` records which fact each line became, and is published
-    together with the facts, so a replay or a restart adds nothing twice.
+    They are read with the star's own timestamp formats, and no fact or member is rewritten. ``applied_lines`` records
+    which fact each line became, and is published together with the facts, so a replay or a restart adds nothing twice.
     """
     with star.draft() as draft:
-        lines = draft.keep(clean_lines(deliveries))
-        if draft.has_rows(APPLIED_LINES):
-            lines = draft.keep(unseen(lines, draft.read(APPLIED_LINES), DELIVERY_ORDER))
+        staged = draft.keep(stage_lines(deliveries, stored_formats(draft)))
+        if n_dropped := staged.where(f"NOT ({HAS_VALID_DATES})").count():
+            log.warning("Delivered lines that lack a valid date and become no facts: %d", n_dropped)
+
+        applied = touched_by_arrival(draft, APPLIED_LINES, staged)
+        lines = in_delivery_order(draft, unseen(with_valid_dates(staged), applied.read(), DELIVERY_ORDER))
         if lines.isEmpty():
             return
         extended = in_parallel(draft.spark, partial(extend_dimension, draft, lines), STAR_DIMENSIONS)
-        members = dict(zip(STAR_DIMENSIONS, extended))
-        keyed = key_lines(lines, {dimension: members[dimension] for dimension in FACT_DIMENSIONS}, DELIVERY_ORDER)
-        last_fact_id = highest_key(draft.read(FACT_SALES.name), FACT_SALES.key)
-        keyed = draft.keep(keyed.withColumn("fact_id", last_fact_id + F.col("fact_id")))
-        draft.append({**star_facts(keyed), APPLIED_LINES: keyed.select(*DELIVERY_ORDER, "fact_id")})
+        members, so_far = dict(zip(STAR_DIMENSIONS, extended)), last_key(draft, FACT_SALES)
+        keyed = attach_keys(lines, {dimension: members[dimension] for dimension in FACT_DIMENSIONS})
+        keyed = draft.keep(keyed.withColumn("fact_id", so_far + F.col("position")))
+        draft.append(star_facts(keyed))
+        _note_last_key(draft, FACT_SALES, keyed, so_far)
+        applied.add(keyed.select(*DELIVERY_ORDER, "fact_id"))
+
+
+def export_star(star: Snapshot, folder: str, file_format: str = "parquet") -> None:
+    """Copy the eight tables of one version to ``<folder>/<table>``, as plain files that need no store to read.
+
+    The folder must be new. A file ``_SUCCESS`` appears in it once all tables are there.
+    """
+    target, tables = Folder(star.spark, folder), {name: star.read(name) for name in STAR_TABLES}
+    if target.names("*"):
+        raise FileExistsError(f"{folder} is not empty")
+    in_parallel(star.spark, lambda name: write_files(tables[name], target / name, file_format), tables)
+    target.create_text("_SUCCESS", "")

@@ -21,6 +21,9 @@ UNFIT_NAMES = "unfit_names"
 
 WAREHOUSE_DIMENSIONS = (*NAME_DIMENSIONS, DATE)
 
+_KEY_SUM = "coalesce(sum(CAST(date_id AS decimal(20)) + customer_key + product_key), 0)"
+_KEY_TOTAL = f"coalesce(try_cast({_KEY_SUM} AS bigint), raise_error('key_total exceeds 64 bits: ' || {_KEY_SUM}))"
+
 
 class IntegrityError(RuntimeError):
     """Rows break the warehouse's rules, so their table was not published."""
@@ -58,7 +61,7 @@ def build_warehouse(staging: TableStore, warehouse: TableStore) -> None:
     ``left_out_lines`` lists the lines that a fact table lacks for want of a measure, and
     ``unfit_names`` the members whose name is null or too long.
     """
-    lines, order = read_staged(staging)
+    lines, order = read_staged(staging.current())
     with warehouse.draft() as draft:
         write_dimensions(draft, lines, WAREHOUSE_DIMENSIONS, order)
         keyed = draft.keep(key_lines(lines, {dim: draft.read(dim.name) for dim in WAREHOUSE_DIMENSIONS}, order))
@@ -68,14 +71,17 @@ def build_warehouse(staging: TableStore, warehouse: TableStore) -> None:
 
 
 def table_totals(tables: Snapshot, names: Iterable[str]) -> DataFrame:
-    """Control totals of stored tables: ``n_rows``, a fact table's ``value_total``, a star fact's ``key_total``."""
+    """Control totals of stored tables: ``n_rows``, a fact table's ``value_total``, a star fact's ``key_total``.
+
+    Asking for a ``key_total`` that outgrows a bigint is an error, whose message states the exact sum.
+    """
     measures = {table.name: table.measure for table in FACT_TABLES}
 
     def totals(name: str) -> DataFrame:
         rows = tables.read(name)
         values = f"coalesce(sum({measures[name]}), 0)" if name in measures else "NULL"
         star_fact = name in measures and "customer_key" in rows.columns
-        keys = "IF(count(*) = 0, 0, try_sum(date_id + customer_key + product_key))" if star_fact else "NULL"
+        keys = _KEY_TOTAL if star_fact else "NULL"
         return rows.selectExpr("count(*) AS n_rows", f"double({values}) AS value_total", f"bigint({keys}) AS key_total")
 
     return stack_tables({name: totals(name) for name in names})

@@ -23,7 +23,7 @@ def _files(spark: SparkSession, folder: str, tables: Iterable[Table]) -> dict[Ta
 
 def check_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw file's missing and extra columns, and how many of its lines are blank, short or overlong."""
-    return raw_files.file_shapes(read_feed(spark, folder, "export_lines"))
+    return raw_files.file_shapes(read_feed(spark, folder, "export_lines")).drop("reason")
 
 
 def infer_export_types(spark: SparkSession, folder: str) -> DataFrame:

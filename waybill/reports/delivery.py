@@ -10,6 +10,7 @@ from waybill.functions.measures import total
 from waybill.model import DELAY, PROFIT, SALES
 from waybill.operators.facts import side_by_side
 from waybill.operators.numbering import running_totals
+from waybill.sources.scratch import checkpointed
 
 
 def delivery_scorecard(shipments: DataFrame, modes: DataFrame, regions: DataFrame) -> DataFrame:
@@ -51,3 +52,25 @@ def profit_by_delay(facts: DataFrame) -> DataFrame:
             F.expr("count_if(profit < 0) AS loss_lines"),
         )
     )
+
+
+def open_backlog(lines: DataFrame) -> DataFrame:
+    """The lines ordered but not yet shipped at the end of each day, up to the last order day, by mode and region.
+
+    Lines that open, fall due and close on the same days are summed first, and only those sums are spread over the
+    days in between, so that step grows with the calendar and not with the lines.
+    """
+    group = ["shipping_mode", "order_region"]
+    spans = lines.withColumn("days_open", F.expr("greatest(datediff(shipping_ts, order_day), 0)"))
+    due_age = F.expr("ceil(greatest(least(days_scheduled, days_open), 0)) AS due_age")
+    alike = spans.groupBy(*group, "order_day", "days_open", due_age)
+    alike = checkpointed(alike.agg(F.count("*").alias("n_lines"), total("sales_value").alias("sales")))
+    (last_day,) = alike.agg(F.max("order_day")).first()
+    last_age = F.least(F.col("days_open") - 1, F.datediff(F.lit(last_day), "order_day"))
+    aged = alike.where("days_open > 0").withColumn("age", F.explode(F.sequence(F.lit(0), last_age)))
+    return aged.groupBy(*group, F.expr("order_day + age AS full_date")).agg(
+        F.sum("n_lines").alias("open_lines"),
+        F.sum("sales").alias("open_sales"),
+        F.expr("sum(IF(age >= due_age, n_lines, 0)) AS overdue_lines"),
+        F.max("age").alias("oldest_age_days"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.datasets import open_warehouse, read_clean_lines
 from waybill.model import DELAY, PROFIT, REGION, SALES, SHIPPING_MODE
-from waybill.reports import customers, dashboard, delivery, labels, products, sales, sampling, sketches
+from waybill.reports import baskets, customers, dashboard, delivery, labels, products, sales, sampling, sketches
 from waybill.sources.store import open_store
 
 
@@ -81,6 +81,16 @@ def product_planning_classes(spark: SparkSession, folder: str) -> DataFrame:
     return products.planning_classes(read_clean_lines(spark, folder))
 
 
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of products that are repeatedly ordered together, and how far above chance."""
+    return baskets.ordered_together(read_clean_lines(spark, folder))
+
+
+def open_shipment_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's unshipped lines per shipping mode and region, with their value, overdue lines and oldest age."""
+    return delivery.open_backlog(read_clean_lines(spark, folder))
+
+
 def late_rate_by_mode_region(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly delivery scorecard of each shipping mode and region."""
     warehouse = open_warehouse(spark, folder)

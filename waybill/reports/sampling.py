@@ -40,7 +40,9 @@ def sample_by_region(lines: DataFrame, seed: int = 0, one_in: int = 100, at_leas
     ticket = F.xxhash64(F.lit(seed).cast("bigint"), "line_no")
     drawn = lines.withColumns({"ticket": ticket, "lot": F.shiftright(ticket, 64 - LOT_BITS)})
     edges = materialized(_edges(drawn, one_in, at_least))
-    place = F.row_number().over(Window.partitionBy("order_region", "lot").orderBy("ticket", "line_no"))
+    # Only the edge lot's lines compete. Each line of a lower lot is a group of its own.
+    rivals = Window.partitionBy("order_region", F.when(F.col("lot") < F.col("edge_lot"), F.col("line_no")))
+    place = F.row_number().over(rivals.orderBy("ticket", "line_no"))
     return (
         lookup(drawn, edges, ["order_region"])
         .where("lot <= edge_lot")

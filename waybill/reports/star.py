@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.model import CUSTOMER, DATE, FACT_SALES, PRODUCT
+from waybill.model import CUSTOMER, DATE, FACT_SALES, FACT_TABLES, PRODUCT
 from waybill.operators.joins import lookup
 from waybill.sources.store import Snapshot
 
@@ -29,3 +29,11 @@ def sales_by_attributes(star: Snapshot, when: str, who: str, what: str) -> DataF
             .agg(F.sum("n_lines").alias("n_lines"), total("total_sales").alias("total_sales"))
         )
     return cells
+
+
+def facts_side_by_side(star: Snapshot, ids: DataFrame | None = None) -> DataFrame:
+    """Each line's three facts in one row, for all lines or those whose ``fact_id`` is in ``ids``."""
+    sales, profit, shipping = (star.read(table.name).withColumnRenamed(table.key, "fact_id") for table in FACT_TABLES)
+    chosen = sales if ids is None else ids.join(sales, "fact_id")
+    with_profit = chosen.join(profit.select("fact_id", "profit_value"), "fact_id")
+    return with_profit.join(shipping.select("fact_id", "shipping_delay", "is_late"), "fact_id")

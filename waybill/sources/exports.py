@@ -1,4 +1,4 @@
-"""Raw order exports: semicolon-separated UTF-8 files, each with a header of its own.
+"""Order exports: delimited UTF-8 files, each with a header of its own.
 
 Spark's CSV reader applies one column layout to all files, but these reorder, add and misspell
 columns. So the files are read as lines, each line is joined to its file's header, and cells are
@@ -7,33 +7,51 @@ picked by header name. Large files are split among tasks like any text file.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.delimited import BYTE_ORDER_MARK, null_if_missing, split_fields, unquote, written_fields
-from waybill.model import EXPORT_HEADERS, EXPORT_ORDER
+from waybill.model import EXPORT_HEADERS, EXPORT_ORDER, FILE_ORDER
 from waybill.operators.joins import lookup
-from waybill.operators.numbering import number_rows
+from waybill.operators.numbering import number_rows, running_totals
+from waybill.operators.sizes import has_small_sources
+from waybill.sources.quoted_lines import join_quoted_lines
 from waybill.sources.scratch import materialized
 from waybill.sources.text_files import TextFiles
 
 REFUSED_FILES = "refused_files"
 OVERLONG_LINES = "overlong_lines"
+OVERLONG_COLUMNS = ("file_name", "line_no", "n_fields", "n_columns")
 
-_REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in EXPORT_HEADERS))
+
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """What separates a file's fields, and the headers that it must have, with the names that they go by."""
+
+    separator: str
+    headers: Mapping[str, str]
+
+    @property
+    def required(self) -> str:
+        return "array({})".format(", ".join(f"'{header}'" for header in self.headers))
+
+
+RAW_LAYOUT = Layout(";", EXPORT_HEADERS)
 
 
 @cache
-def line_fields() -> Column:
+def line_fields(layout: Layout = RAW_LAYOUT) -> Column:
     """The written fields of ``line_text``, which is all that counting them takes."""
-    return written_fields(F.col("line_text"))
+    return written_fields(F.col("line_text"), layout.separator)
 
 
 @cache
-def _header_names() -> Column:
-    return split_fields(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", ""))
+def _header_names(layout: Layout) -> Column:
+    return split_fields(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", ""), layout.separator)
 
 
 @cache
@@ -41,86 +59,136 @@ def _cells() -> Column:
     return F.transform("fields", lambda field: null_if_missing(unquote(field)))
 
 
-def describe_headers(files: DataFrame) -> DataFrame:
-    """Judge each file by its ``header`` line, which is null for a file of blank lines."""
-    return files.withColumn("names", F.coalesce(_header_names(), F.array())).selectExpr(
+def file_fault(lines: DataFrame) -> Column:
+    """As an aggregate over a file's lines, why its reader could not read it, if it says so."""
+    return F.max("fault" if "fault" in lines.columns else F.lit(None).cast("string")).alias("fault")
+
+
+def describe_headers(files: DataFrame, layout: Layout = RAW_LAYOUT) -> DataFrame:
+    """Judge each file by its ``fault`` and its ``header`` line, which is null for an empty or blank file."""
+    return files.withColumn("names", F.coalesce(_header_names(layout), F.array())).selectExpr(
         "*",
         f"coalesce(startswith(header, '{BYTE_ORDER_MARK}'), false) AS has_bom",
         "size(names) AS n_columns",
-        f"array_join(sort_array(array_except({_REQUIRED}, names)), '|') AS missing_columns",
-        f"array_join(sort_array(array_except(names, {_REQUIRED})), '|') AS extra_columns",
-        "missing_columns = '' AS accepted",
+        f"array_join(sort_array(array_except({layout.required}, names)), '|') AS missing_columns",
+        f"array_join(sort_array(array_except(names, {layout.required})), '|') AS extra_columns",
+        "coalesce(fault, CASE WHEN header IS NULL THEN 'no_header'"
+        " WHEN missing_columns != '' THEN 'missing_columns' END) AS reason",
+        "reason IS NULL AS accepted",
     )
 
 
-def _file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header, its verdict, and the place from 0 at which each name first occurs in it."""
+def _described_files(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each file's header and verdict, the place from 0 at which each name first occurs, and its lines' ``span``."""
 
     def places(names: str) -> str:
         return f"transform({names}, name -> int(array_position(names, name)) - 1)"
 
-    extra_names = f"array_except(names, {_REQUIRED})"
-    first_lines = lines.where("line_text != ''").groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
+    extra_names, filled = f"array_except(names, {layout.required})", F.expr("IF(line_text != '', line_no, NULL)")
+    files = lines.groupBy("file_name").agg(
+        F.min(filled).alias("header_line_no"),
+        F.min_by("line_text", filled).alias("header"),
+        F.max("line_no").alias("last_line_no"),
+        file_fault(lines),
     )
-    return describe_headers(first_lines).selectExpr(
+    return describe_headers(files, layout).selectExpr(
         "file_name",
         "header_line_no",
+        "CAST(last_line_no AS decimal(20)) - header_line_no AS span",
         "names",
         "n_columns",
         "missing_columns",
+        "reason",
         "accepted",
-        f"{places(_REQUIRED)} AS places",
+        f"{places(layout.required)} AS places",
         f"map_from_arrays({extra_names}, {places(extra_names)}) AS extra_places",
     )
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """The known cells of raw records, with ``record_no`` counting from 1 in each file."""
+    numbered = number_rows(records, EXPORT_ORDER, "record_no", per=["file_name"])
+    return numbered.select("file_name", "record_no", *EXPORT_HEADERS.values())
+
+
 class Export:
-    """A set of raw files, sorted into records, overlong lines and refused files.
+    """A set of files, sorted into records, overlong lines and refused files.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Making an export finds the headers, in
-    ``opening_lines`` if such a subset of the lines is known to hold them.
+    ``landmarks`` if that holds every file's first filled line and the number of its last.
     """
 
-    def __init__(self, lines: DataFrame, opening_lines: DataFrame | None = None):
-        self._headers = materialized(_file_headers(lines if opening_lines is None else opening_lines))
-        split = lines.where("line_text != ''").withColumn("fields", line_fields())
-        self._accepted = lookup(split, self._headers.where("accepted"), ["file_name"]).where("accepted")
+    def __init__(self, lines: DataFrame, landmarks: DataFrame | None = None, layout: Layout = RAW_LAYOUT):
+        self._layout = layout
+        self._files = materialized(_described_files(lines if landmarks is None else landmarks, layout))
+        self._split = lines.where("line_text != ''").withColumn("fields", line_fields(layout))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str) -> Export:
-        """The raw files in a folder, or those that a glob matches."""
-        files = TextFiles(spark, path)
-        return cls(files.lines(), files.opening_lines())
+    def from_folder(
+        cls, spark: SparkSession, path: str, *, multi_line: bool = False, layout: Layout = RAW_LAYOUT
+    ) -> Export:
+        """The files in a folder, or those that a glob matches. With ``multi_line``, quotes may hold line breaks."""
+        files = TextFiles(spark, path, line_end="\n" if multi_line else None)
+        if multi_line:
+            return cls(materialized(join_quoted_lines(files.lines()).unionByName(files.unread())), layout=layout)
+        return cls(files.lines(), files.landmarks(), layout)
+
+    @cached_property
+    def tally(self) -> Row:
+        """The files as ``n_accepted`` and ``n_refused``, and the ``span`` of all their line numbers."""
+        counts = "count_if(accepted) AS n_accepted", "count_if(NOT accepted) AS n_refused"
+        return self._files.selectExpr(*counts, "coalesce(sum(span), 0) AS span").first()
+
+    def refused_files(self) -> DataFrame:
+        """The files that give no records, each with its ``missing_columns`` and the ``reason``."""
+        return self._files.where("NOT accepted").select("file_name", "missing_columns", "reason")
+
+    def _under_headers(self, files: DataFrame) -> DataFrame:
+        return lookup(self._split, files.where("accepted"), ["file_name"]).where("accepted")
 
     def fitting_lines(self) -> DataFrame:
         """Header and records of accepted files, with the header's ``names`` and the line's ``cells``."""
-        fitting = self._accepted.where("line_no = header_line_no OR size(fields) <= n_columns")
+        fitting = self._under_headers(self._files).where("line_no = header_line_no OR size(fields) <= n_columns")
         return fitting.withColumns({"cells": _cells(), "is_record": F.expr("line_no > header_line_no")})
 
-    def records(self) -> DataFrame:
-        """The records of accepted files as named text cells. A short line's last cells are null.
+    def _judged(self, files: DataFrame, *more: str) -> DataFrame:
+        lines = self._under_headers(files).where("line_no > header_line_no")
+        is_record = F.size("fields") <= F.col("n_columns")
+        return lines.withColumns({"is_record": is_record, "cells": F.when(is_record, _cells())}).selectExpr(
+            "file_name",
+            "line_no",
+            *(f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(self._layout.headers.values())),
+            "transform_values(extra_places, (name, place) -> get(cells, place)) AS extra_cells",
+            "is_record",
+            "size(fields) AS n_fields",
+            "n_columns",
+            *more,
+        )
 
-        Files differ in their further columns, so these travel by name in the map ``extra_cells``.
-        """
-        known = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(EXPORT_HEADERS.values())]
-        extra = "transform_values(extra_places, (name, place) -> get(cells, place)) AS extra_cells"
-        return self.fitting_lines().where("is_record").selectExpr("file_name", "line_no", *known, extra)
+    def judged_lines(self) -> DataFrame:
+        """The lines below accepted headers, split once: records as named text cells, and overlong lines.
 
-    def numbered_records(self) -> DataFrame:
-        """The records' known cells, with ``record_no`` counting from 1 in each file."""
-        numbered = number_rows(self.records(), EXPORT_ORDER, "record_no", per=["file_name"])
-        return numbered.select("file_name", "record_no", *EXPORT_HEADERS.values())
+        A short line's last cells are null. Files differ in their further columns, so these travel by name in the
+        map ``extra_cells``. An overlong line is not ``is_record``, and has its ``line_text`` instead of cells.
+        """
+        return self._judged(self._files, "IF(is_record, NULL, line_text) AS line_text")
 
-    def rejects(self, *, with_text: bool = False) -> dict[str, DataFrame]:
-        """Files that lack a required column, and lines with more fields than their header.
+    def lines_in_sequence(self) -> DataFrame:
+        """``judged_lines`` without any ``line_text``, and with a ``position`` that rises through the files by name.
 
-        An overlong line's personal cells cannot be told apart, so its text is kept only on request.
+        The files' ranges of line numbers are laid end to end, which takes no shuffle. Only numbers too scattered
+        for that to fit 64 bits are counted afresh.
         """
-        overlong = self._accepted.where("line_no > header_line_no AND size(fields) > n_columns").selectExpr(
-            "file_name", "line_no", "size(fields) AS n_fields", "n_columns", "line_text"
-        )
-        return {
-            REFUSED_FILES: self._headers.where("NOT accepted").select("file_name", "missing_columns"),
-            OVERLONG_LINES: overlong if with_text else overlong.drop("line_text"),
-        }
+        if self.tally.span >= 2**63:
+            return number_rows(self._judged(self._files), FILE_ORDER, "position")
+        files = self._files.where("accepted")
+        if has_small_sources(files):
+            files = files.withColumn("running_span", F.sum("span").over(Window.orderBy("file_name")))
+        else:
+            files = materialized(running_totals(files, {"span": F.col("span")}, ["file_name"]))
+        placed = files.withColumn("before", F.expr("bigint(running_span - span)"))
+        return self._judged(placed, "line_no - header_line_no + before AS position")
+
+    def records(self) -> DataFrame:
+        """The records among the ``judged_lines``."""
+        return self._judged(self._files).where("is_record").drop("is_record", "n_fields", "n_columns")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from waybill.model import EXPORT_HEADERS
+from waybill.model import EXPORT_HEADERS, WAREHOUSE_TABLES
+from waybill.operators.columns import MissingColumns, require_columns
 from waybill.session import pin_utc
 
 # The export's columns that are not text. Dates, day counts and money arrive as text, since they are dirty.
@@ -29,15 +34,66 @@ FEED_SCHEMAS = {
     "mode_lookup": "shipping_mode_id bigint, shipping_mode_name string",
 }
 
+# By type, the value that stands for a column which a file does not have.
+_ABSENCE_MARKS = {
+    "string": "'\U0010ffff\U0010ffff'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775783L",
+    "double": "-1.7976931348623151E308D",
+    "timestamp": "TIMESTAMP '9999-12-31 23:59:59.999983Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999983'",
+}
+
+
+def _column_names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+# The columns, in any of their spellings, that must be in all files of a table if they are in one.
+_REQUIRED = {
+    *(header.lower() for header in EXPORT_HEADERS),
+    *(name for schema in FEED_SCHEMAS.values() for name in _column_names(schema)),
+    *(name for table in WAREHOUSE_TABLES for name in table.columns),
+}
+
 
 def feed_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def _marking_absence(schema: StructType) -> tuple[StructType, dict[str, str]]:
+    """The schema under which a file that lacks a required column reads it as a mark, and the test for each mark."""
+    marks = {c.name: _ABSENCE_MARKS.get(c.dataType.simpleString()) for c in schema if c.name.lower() in _REQUIRED}
+    marks = {name: mark for name, mark in marks.items() if mark}
+    defaults = {name: {"EXISTS_DEFAULT": mark} for name, mark in marks.items()}
+    marking = StructType([StructField(c.name, c.dataType, metadata=defaults.get(c.name)) for c in schema])
+    return marking, {name: f"`{name}` = {mark}" for name, mark in marks.items()}
+
+
+def _absent_names(tests: Mapping[str, str]) -> str:
+    return "array_compact(array({}))".format(", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items()))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A table with the columns that its files really have. Jobs that write start here, to check them."""
+    """A table with the columns that its files really have. Jobs that write start here, to check them.
+
+    Spark takes the columns from one file, so tasks look for another that lacks a required one. The marks lie
+    beyond any real value, which lets the statistics of a complete file answer without its rows being read.
+    """
     pin_utc(spark)
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path)
+    marking, tests = _marking_absence(rows.schema)
+    if tests:
+        marked = spark.read.schema(marking).parquet(path).where(" OR ".join(tests.values()))
+        lacking = marked.selectExpr(_absent_names(tests), "_metadata.file_path").orderBy("file_path").first()
+        if lacking:
+            raise MissingColumns(*lacking)
+    return rows
+
+
+def read_checked_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A feed, after making sure that none of its files lacks a column."""
+    return require_columns(read_parquet(spark, feed_path(folder, name)), _column_names(FEED_SCHEMAS[name]))
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,11 +102,13 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(folder, name))
 
 
-def stream_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A feed as a stream of the files that arrive in it, under its declared schema."""
+def stream_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A feed as a stream of the files that arrive in it. A file that lacks a required column stops the stream."""
     pin_utc(spark)
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    marking, tests = _marking_absence(StructType.fromDDL(FEED_SCHEMAS[name]))
+    reader = spark.readStream.schema(marking).option("maxFilesPerTrigger", files_per_batch)
     # Spelled as a glob, the path may be a single file as well as a folder.
-    return reader.parquet(feed_path(folder, "{" + name + "}"))
+    marked = reader.parquet(feed_path(folder, "{" + name + "}"))
+    complaint = f"'Columns missing from a file of {name}: ' || array_join({_absent_names(tests)}, ', ')"
+    checked = marked.where(f"IF({' OR '.join(tests.values())}, raise_error({complaint}), true)")
+    return checked.select(*(F.col(column).alias(column, metadata={"checked": True}) for column in marking.names))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,12 @@ class Folder:
         """The last path component of everything that matches a glob, in name order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def hidden_files(self) -> list[str]:
+        """The URIs of the files here whose names begin with ``_`` or ``.``. The folder's path may be a glob."""
+        parent, _, pattern = self.path.rpartition("/")
+        beside = self._fs.globStatus(self._hadoop_path(f"{parent or '.'}/[_.]*")) or []
+        found = [*self._matches("[_.]*"), *(one for one in beside if fnmatchcase(one.getPath().getName(), pattern))]
+        return [status.getPath().toUri().toString() for status in found if status.isFile()]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self / name))

@@ -20,6 +20,8 @@ _OWN_CSV = {**_CSV, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS
 # A null marker that no text uses makes the reader tell an empty field (null) from "" (empty text).
 _KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
 
+MALFORMED_ROW = "malformed_row"
+
 WRITE_OPTIONS = {"parquet": {}, "csv": _OWN_CSV, "json": {"ignoreNullFields": "false"}}
 READ_OPTIONS = {"parquet": {}, "csv": {**_OWN_CSV, **_KEEP_EMPTY_TEXT, "multiLine": "true"}, "json": {}}
 
@@ -48,11 +50,20 @@ def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, sche
     return rows.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()}) if nested else rows
 
 
-def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, *, infer_types: bool = False, multi_line: bool = False, keep_malformed: bool = False
+) -> DataFrame:
     """Read comma CSV with a header from another system, as text unless ``infer_types`` is set.
 
-    Inference costs a second pass. ``multi_line`` allows line breaks inside quotes, but then a file
-    can no longer be split among tasks.
+    A part whose header differs from the others' is an error. So is a row with more or fewer fields than its header,
+    unless ``keep_malformed`` asks for its text in the column ``malformed_row``. Inference costs a second pass.
+    ``multi_line`` allows line breaks inside quotes, but then a file can no longer be split among tasks.
     """
     pin_utc(spark)
-    return spark.read.options(**_CSV, **_KEEP_EMPTY_TEXT).csv(path, inferSchema=infer_types, multiLine=multi_line)
+    # A parser that skips unused columns would not notice how many fields a row has.
+    checks = {"enforceSchema": "false", "columnPruning": "false", "columnNameOfCorruptRecord": MALFORMED_ROW}
+    reader = spark.read.options(**_CSV, **_KEEP_EMPTY_TEXT, **checks, inferSchema=infer_types, multiLine=multi_line)
+    rows = reader.csv(path, mode="FAILFAST")
+    if not keep_malformed:
+        return rows
+    return reader.csv(path, StructType([*rows.schema, StructField(MALFORMED_ROW, StringType())]), mode="PERMISSIVE")

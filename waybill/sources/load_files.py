@@ -22,19 +22,20 @@ def find_load_files(
     """The rows that a folder offers for each table; tables without a file are left out.
 
     A file is Parquet or comma CSV, named after the load file (``sales_file.csv``) or after the table
-    (``fact_sales.csv``). The folder may also be a published star.
+    (``fact_sales.csv``). The folder may also be a store with a star or with merged lookups.
     """
     published = TableStore(spark, folder).current()
     root = published.store.root
 
     def find(table: Table) -> DataFrame | None:
-        if table.name in published:
-            return published.read(table.name)
-        for stem in (table.file, table.name):
+        stems = table.file, table.name
+        if stored := [stem for stem in stems if stem in published]:
+            return published.read(stored[0])
+        for stem in stems:
             if f"{stem}.parquet" in root:
                 return read_parquet(spark, root / f"{stem}.parquet")
             if f"{stem}.csv" in root:
-                return read_csv(spark, root / f"{stem}.csv", multi_line=table in LOOKUP_TABLES)
+                return read_csv(spark, root / f"{stem}.csv", multi_line=table in LOOKUP_TABLES, keep_malformed=True)
         return None
 
     tables = list(tables)
@@ -48,10 +49,11 @@ def offered_columns(table: Table) -> dict[str, str]:
     return {name: kind for name, kind in table.columns.items() if name != "is_late"}
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
+def conform(rows: DataFrame, table: Table, *passing: str) -> DataFrame:
     """Rename and type a load file, whose headers are spelled like ``ID_Date`` or like ``date_id``.
 
     Unreadable numbers become null. A fact file may lack the mode, region and category ids.
+    The ``passing`` columns are kept as they are.
     """
     present = {name.lower(): (name, kind) for name, kind in rows.dtypes}
     columns, missing = [], []
@@ -67,4 +69,4 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
             columns.append(as_number(F.col(source), stored, wanted).alias(name))
     if missing:
         raise MissingColumns(missing, f"the load file of {table.name}")
-    return rows.select(*columns)
+    return rows.select(*columns, *passing)

@@ -9,6 +9,7 @@ version are never disturbed. One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
@@ -28,6 +29,7 @@ from waybill.sources.scratch import materialized, output_folder, scratch_folder
 _VERSIONS = "_versions"
 _PART = "part"
 _WRITERS_PER_PART = 8
+FOLDERS_PER_MERGE = 16
 
 
 class TableStore:
@@ -91,15 +93,26 @@ def open_store(spark: SparkSession, root: str | None = None, file_format: str =
     return TableStore(spark, output_folder(spark, root), file_format)
 
 
+def _listing_name(version: int) -> str:
+    return f"{_VERSIONS}/{version:012d}.json"
+
+
+def _latest_version(root: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them all."""
+    beyond = 1
+    while _listing_name(beyond) in root:
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda version: _listing_name(version) not in root)
+
+
 class Snapshot:
-    """One published version of a store: its tables, and the notes that jobs left with them."""
+    """One published version of a store, by default the latest: its tables, and the notes that jobs left with them."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, version: int | None = None):
         self.store = store
         self.spark = store.spark
-        latest = store.root.last_name(f"{_VERSIONS}/*.json")
-        listing = json.loads(store.root.read_text(f"{_VERSIONS}/{latest}")) if latest else {}
-        self.version = int(latest.removesuffix(".json")) if latest else 0
+        self.version = _latest_version(store.root) if version is None else version
+        listing = json.loads(store.root.read_text(_listing_name(self.version))) if self.version else {}
         self.tables: dict[str, dict[str, Any]] = listing.get("tables", {})
         self.notes: dict[str, Any] = listing.get("notes", {})
 
@@ -125,6 +138,10 @@ class Snapshot:
             raise LookupError(f"No table {name!r} has been published in {self.store.root.path}")
         return read_files(self.spark, self.folders(name, parts), self._format(name), self._schema(name))
 
+    def table_note(self, name: str, note: str) -> Any:
+        """What was noted about a table since it was last written, or None."""
+        return self.tables.get(name, {}).get("notes", {}).get(note)
+
     def has_rows(self, name: str) -> bool:
         """Whether the table holds a row. An absent table or an unfinished write has none."""
         return bool(self._parts(name)) and not self.read(name).isEmpty()
@@ -154,6 +171,11 @@ class Draft(Snapshot):
         with self._lock:
             self.notes[name] = value
 
+    def note_table(self, name: str, note: str, value: Any) -> None:
+        """Publish a small JSON value that holds until the table is next written."""
+        with self._lock:
+            self.tables[name].setdefault("notes", {})[note] = value
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Write new contents for the tables, side by side."""
         in_parallel(self.spark, lambda name: self._add(name, tables[name], self.store.file_format, {}), tables)
@@ -195,6 +217,32 @@ class Draft(Snapshot):
         chosen = {label: folder for label, folder in self._parts(source).items() if label == part}
         self._set(name, StructType([schema[column] for column in columns]), "parquet", chosen)
 
+    def replace_split(self, rows: DataFrame, table: Column, columns: Mapping[str, Iterable[str]]) -> None:
+        """Compute the rows once, and replace several tables with some columns of those that ``table`` sends there."""
+        if self.store.file_format == "parquet":
+            whole = next(iter(columns)) + "_split"
+            self.replace_parts(whole, rows, table, gather=False)
+            for name, own in columns.items():
+                self.expose(name, whole, name, own)
+            self.drop(whole)
+        else:
+            kept = self.keep(rows)
+            self.replace({name: kept.where(table == name).select(*own) for name, own in columns.items()})
+
+    def compact(self, name: str) -> None:
+        """Merge the newest folders of an appended table once enough are alike, as digits carry when counting.
+
+        A label has a ``+`` for each merge behind it. The folders, and a row's rewrites, grow with the logarithm of
+        the number of appends.
+        """
+        while len(newest := list(self._parts(name))[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            if newest[0].count("+") != (merges := newest[-1].count("+")):
+                return
+            notes = self.tables[name].get("notes", {})
+            older = {label: folder for label, folder in self._parts(name).items() if label not in newest}
+            self._add(name, self.read(name, newest), self._format(name), older, "+" * (merges + 1))
+            self.tables[name]["notes"] = notes
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several writes need just once. They last as long as the draft."""
         with self._lock:
@@ -230,8 +278,8 @@ class Draft(Snapshot):
             raise ValueError(f"{name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         return rows if rows.columns == stored.names else rows.select(*stored.names)
 
-    def _add(self, name: str, rows: DataFrame, file_format: str, kept: Mapping[str, str]) -> str:
-        label = uuid4().hex
-        write_files(rows, self.store.root / f"{name}/{label}", file_format)
-        self._set(name, rows.schema, file_format, {**kept, label: f"{name}/{label}"})
-        return label
+    def _add(self, name: str, rows: DataFrame, file_format: str, kept: Mapping[str, str], mark: str = "") -> str:
+        write = uuid4().hex
+        write_files(rows, self.store.root / f"{name}/{write}", file_format)
+        self._set(name, rows.schema, file_format, {**kept, write + mark: f"{name}/{write}"})
+        return write + mark

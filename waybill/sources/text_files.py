@@ -2,48 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from contextlib import AbstractContextManager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.session import pin_utc
+from waybill.session import pin_utc, setting
+from waybill.sources.folders import Folder
 from waybill.sources.scratch import materialized
 
 _SPLIT = ["file_path", "split_start"]
+# The files that writers leave beside their output to say how the write went.
+_MARKERS = r"/(_SUCCESS|_started_[^/]*|_committed_[^/]*|\.[^/]*\.crc)$"
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, every pass cuts files alike, even if executors come or go in between."""
+    return setting(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
 
 
-def _describe_splits(scanned: DataFrame, is_glob: bool) -> DataFrame:
+def _file_name(path: str) -> Column:
+    """A glob may reach files of one name in several folders, so there only the whole path tells them apart."""
+    is_glob = bool(set(path) & set("*?[{"))
+    encoded = F.regexp_replace("file_path", ":///", ":/") if is_glob else F.substring_index("file_path", "/", -1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _describe_splits(scanned: DataFrame, name: Column) -> DataFrame:
     """Each split's file, its first filled line, and the ``shift`` that turns its row ids into line numbers."""
     filled = F.when(F.col("line_text") != "", F.struct("row_id", "line_text"))
     splits = scanned.groupBy(*_SPLIT).agg(
         F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"), F.min(filled).alias("first")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    # A glob may reach files of one name in several folders, so there only the whole path tells them apart.
-    encoded_name = F.col("file_path") if is_glob else F.substring_index("file_path", "/", -1)
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    shift = last_line_no - F.col("last_row_id")
-    return splits.select("*", name.alias("file_name"), shift.alias("shift"))
+    return splits.select("*", name, (last_line_no - F.col("last_row_id")).alias("shift"))
 
 
 class TextFiles:
     """The files at a path. Making this reads them once, to count each split's lines.
 
-    Spark's reader takes any kind of line break and compression, and drops a file's byte order mark.
+    Spark's reader takes any kind of compression and, without ``line_end``, of line break. It drops a file's byte
+    order mark. Use it within ``steady_splits``; a pass that finds the files cut differently fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, line_end: str | None = None):
         pin_utc(spark)
-        # Every pass must cut the files alike, even if executors come or go in between.
-        split_count = "spark.sql.files.minPartitionNum"
-        spark.conf.set(split_count, spark.conf.get(split_count, None) or spark.sparkContext.defaultParallelism)
-        self._scanned = spark.read.text(str(path)).selectExpr(
+        self._spark, self._path = spark, str(path)
+        self._scanned = spark.read.text(self._path, lineSep=line_end).selectExpr(
             "_metadata.file_path AS file_path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS row_id",
             "value AS line_text",
         )
-        self._splits = materialized(_describe_splits(self._scanned, is_glob=bool(set(str(path)) & set("*?[{"))))
+        self._splits = materialized(_describe_splits(self._scanned, _file_name(self._path)))
 
     def lines(self) -> DataFrame:
         """``file_name``, ``line_no`` from 1 in each file, and ``line_text``."""
@@ -55,7 +68,16 @@ class TextFiles:
         guarded = [F.when(as_counted, column).otherwise(recut).alias(name) for name, column in columns.items()]
         return placed.select(*guarded, "line_text")
 
-    def opening_lines(self) -> DataFrame:
-        """Each split's first filled line, without another read. Every file's header is among them."""
-        opened = self._splits.where("first IS NOT NULL")
-        return opened.selectExpr("file_name", "first.row_id + shift AS line_no", "first.line_text")
+    def unread(self) -> DataFrame:
+        """A row without text for each file that gave no line: it is empty, or has a name that Spark passes over."""
+        hidden = Folder(self._spark, self._path).hidden_files()
+        paths = pa.array([*self._scanned.inputFiles(), *hidden], pa.string())
+        listed = self._spark.createDataFrame(pa.table({"file_path": paths})).where(~F.col("file_path").rlike(_MARKERS))
+        fault = F.when(F.col("file_path").rlike("/[_.][^/]*$"), "hidden_name").alias("fault")
+        unread = listed.select(_file_name(self._path), fault).join(self._splits, "file_name", "left_anti")
+        return unread.selectExpr("file_name", "bigint(NULL) AS line_no", "string(NULL) AS line_text", "fault")
+
+    def landmarks(self) -> DataFrame:
+        """Without another read: each split's first filled line, its last line number, and the ``unread`` files."""
+        ends = "stack(2, first.row_id + shift, first.line_text, last_row_id + shift, '') AS (line_no, line_text)"
+        return self._splits.selectExpr("file_name", ends).unionByName(self.unread(), allowMissingColumns=True)

@@ -11,17 +11,17 @@ from waybill.functions.parsing import parse_date
 from waybill.model import CUSTOMER, PRODUCT
 from waybill.operators import columns
 from waybill.operators.cleaning import AMOUNT_CELLS, TIMESTAMP_CELLS, stage_lines, without_dropped_columns
-from waybill.sources.feeds import read_feed
+from waybill.sources.feeds import read_checked_feed, read_feed
 
 
 def drop_unused_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines without their eleven personal and unused columns."""
-    return without_dropped_columns(read_feed(spark, folder, "order_lines"))
+    return without_dropped_columns(read_checked_feed(spark, folder, "order_lines"))
 
 
 def extract_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Every line as staging would hold it, without writing anything."""
-    return stage_lines(read_feed(spark, folder, "order_lines"))
+    return stage_lines(read_checked_feed(spark, folder, "order_lines"))
 
 
 def parse_timestamp_lenient(spark: SparkSession, folder: str) -> DataFrame:

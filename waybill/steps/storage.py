@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.model import DATED_TABLES, DIM_DATE, FACT_SALES, STAGING, WAREHOUSE_TABLES
+from waybill.model import DATED_TABLES, DIM_DATE, FACT_SALES, STAGING, STAR_TABLES, WAREHOUSE_TABLES
 from waybill.operators.columns import stack_tables
 from waybill.plans import runs
-from waybill.plans.queries import STAR_TABLES
 from waybill.plans.warehouse import table_totals
 from waybill.sources.feeds import feed_path
 from waybill.sources.scratch import output_folder
@@ -42,8 +41,8 @@ def scan_warehouse_table(spark: SparkSession, folder: str, output: str | None =
 def table_is_empty(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Which of the seven tables still wait for rows after the dashboard's load."""
     warehouse = runs.run_load(spark, folder, output_folder(spark, output), tables=DATED_TABLES)
-    totals = table_totals(warehouse, (table.name for table in WAREHOUSE_TABLES))
-    return totals.selectExpr("table_name", "n_rows = 0 AS is_empty")
+    probes = {table.name: warehouse.read(table.name).limit(1) for table in WAREHOUSE_TABLES}
+    return stack_tables({name: probe.selectExpr("count(*) = 0 AS is_empty") for name, probe in probes.items()})
 
 
 def create_warehouse_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

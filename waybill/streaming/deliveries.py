@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from waybill.model import CUSTOMER, DELIVERY_ORDER, STAGING, STAGING_ORDER
 from waybill.operators.cleaning import clean_lines, stage_lines
-from waybill.operators.dimensions import attach_keys, highest_key
+from waybill.operators.dimensions import attach_keys
 from waybill.operators.merging import touched_by_id
 from waybill.operators.versions import ITEM, item_versions, latest_versions, unusable_lines
-from waybill.plans.corrections import SET_ASIDE_LINES
-from waybill.plans.star import extend_dimension
+from waybill.plans.corrections import set_aside
+from waybill.plans.staging import stored_formats
+from waybill.plans.star import extend_dimension, in_delivery_order, last_key
 from waybill.sources.store import Draft, Snapshot, TableStore
 from waybill.streaming.sink import follow
 
@@ -23,11 +24,11 @@ CUSTOMER_ACTIVITY = "customer_activity"
 
 def stream_to_staging(deliveries: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append every delivered line to staging, typed and without its personal columns."""
-    staged = stage_lines(deliveries)
+    staged = stage_lines(deliveries, stored_formats(store.current()))
     with store.draft() as draft:
         draft.create(STAGING, staged.schema)
         draft.note(STAGING_ORDER, DELIVERY_ORDER)
-    return follow(staged, store, STAGING, lambda draft, batch: draft.append({STAGING: batch}), every)
+    return follow(staged, store, STAGING, lambda draft, batch: draft.append({STAGING: batch}), every, [STAGING])
 
 
 def _counted_versions(staged: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def stream_latest_lines(deliveries: DataFrame, store: TableStore, every: str | N
         versions = _counted_versions(batch)
         parts = touched_by_id(draft, LATEST_LINES, versions, ITEM)
         parts.rewrite(latest_versions(parts.read().unionByName(versions), F.sum("n_versions").alias("n_versions")))
-        draft.append({SET_ASIDE_LINES: unusable_lines(batch)})
+        set_aside(draft, unusable_lines(batch))
 
-    staged = stage_lines(deliveries, keep=[ITEM])
+    staged = stage_lines(deliveries, stored_formats(store.current()), keep=[ITEM])
     with store.draft() as draft:
         draft.create(LATEST_LINES, _counted_versions(staged).schema)
     return follow(staged, store, LATEST_LINES, upsert, every)
@@ -57,16 +58,16 @@ def stream_customers(deliveries: DataFrame, store: TableStore, every: str | None
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        batch = draft.keep(batch)
-        added = F.col(CUSTOMER.key) > highest_key(draft.read(CUSTOMER.name), CUSTOMER.key)
+        batch = in_delivery_order(draft, draft.keep(batch))
+        added = F.col(CUSTOMER.key) > last_key(draft, CUSTOMER)
         keyed = attach_keys(batch, {CUSTOMER: extend_dimension(draft, batch, CUSTOMER)})
         activity = keyed.groupBy(CUSTOMER.key).agg(F.count("*").alias("n_lines"))
         draft.append({CUSTOMER_ACTIVITY: activity.withColumn("added", added)})
 
     with store.draft() as draft:
         draft.create(CUSTOMER_ACTIVITY, StructType.fromDDL(f"{CUSTOMER.key} bigint, n_lines bigint, added boolean"))
-    lines = clean_lines(deliveries).select(*DELIVERY_ORDER, *CUSTOMER.attributes)
-    return follow(lines, store, CUSTOMER.name, merge, every)
+    lines = clean_lines(deliveries, stored_formats(store.current())).select(*DELIVERY_ORDER, *CUSTOMER.attributes)
+    return follow(lines, store, CUSTOMER.name, merge, every, [CUSTOMER.name, CUSTOMER_ACTIVITY])
 
 
 def customers_with_activity(tables: Snapshot) -> DataFrame:

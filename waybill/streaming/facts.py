@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 from waybill.forecasting.trend import extend_lines
 from waybill.model import PROFIT, SALES, Metric
 from waybill.operators.facts import side_by_side, stack_facts, with_day
-from waybill.operators.joins import unseen
-from waybill.operators.merging import touched_by_id
+from waybill.operators.merging import first_arrivals, touched_by_id
 from waybill.operators.series import pool_days
 from waybill.reports.dashboard import metric_trends
 from waybill.sources.load_files import conform
@@ -25,6 +24,7 @@ from waybill.streaming.sink import follow
 
 LINE_MARGINS = "line_margins"
 WAITING_FACTS = "waiting_facts"
+MATCHED_FACTS = "facts_seen_for_margins"
 COUNTED_FACTS = "counted_facts"
 DAILY_SERIES = "daily_series"
 FORECASTS = "forecasts"
@@ -37,6 +37,13 @@ def _one_stream(feeds: Mapping[Metric, DataFrame]) -> DataFrame:
     return stack_facts({metric: conform(rows, metric.table) for metric, rows in feeds.items()})
 
 
+def _new_facts(draft: Draft, seen: str, batch: DataFrame, dates: DataFrame) -> DataFrame:
+    """The batch's dated facts that the table ``seen`` has not met before, each once."""
+    identity = ["fact_id", "metric"]
+    facts = draft.keep(with_day(batch, dates).select(*identity, "full_date", "value").dropDuplicates(identity))
+    return first_arrivals(draft, seen, facts, identity)
+
+
 def _fold_halves(halves: DataFrame) -> DataFrame:
     return halves.groupBy("fact_id").agg(*(F.expr(f"max({name}) AS {name}") for name in _HALVES))
 
@@ -50,10 +57,9 @@ def stream_margins(
     """
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.keep(side_by_side(with_day(batch, dates), **_HALVES))
+        arrived = draft.keep(side_by_side(_new_facts(draft, MATCHED_FACTS, batch, dates), **_HALVES))
         parts = touched_by_id(draft, WAITING_FACTS, arrived, "fact_id")
-        unpaired = unseen(arrived, draft.read(LINE_MARGINS), ["fact_id"])
-        lines = draft.keep(_fold_halves(unpaired.unionByName(parts.read())))
+        lines = draft.keep(_fold_halves(arrived.unionByName(parts.read())))
         pairs = lines.where(_PAIRED).withColumn("margin", F.try_divide("profit_value", "sales_value"))
         draft.append({LINE_MARGINS: pairs})
         parts.rewrite(lines.where(f"NOT ({_PAIRED})"))
@@ -61,7 +67,7 @@ def stream_margins(
     with store.draft() as draft:
         columns = "fact_id bigint, full_date date, sales_value double, profit_value double, margin double"
         draft.create(LINE_MARGINS, StructType.fromDDL(columns))
-    return follow(_one_stream({SALES: sales, PROFIT: profit}), store, LINE_MARGINS, match, every)
+    return follow(_one_stream({SALES: sales, PROFIT: profit}), store, LINE_MARGINS, match, every, [LINE_MARGINS])
 
 
 def _forecasts(series: DataFrame) -> DataFrame:
@@ -78,12 +84,8 @@ def stream_forecasts(
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        identity = ["fact_id", "metric"]
-        facts = draft.keep(with_day(batch, dates).select(*identity, "full_date", "value").dropDuplicates(identity))
-        if draft.has_rows(COUNTED_FACTS):
-            facts = draft.keep(unseen(facts, draft.read(COUNTED_FACTS), identity))
+        facts = _new_facts(draft, COUNTED_FACTS, batch, dates)
         tallies = facts.selectExpr("metric", "full_date", "1L AS n_facts", "value AS total")
-        draft.append({COUNTED_FACTS: facts.select(*identity)})
         draft.replace({DAILY_SERIES: pool_days(draft.read(DAILY_SERIES).drop("value").unionByName(tallies))})
         draft.replace({FORECASTS: _forecasts(draft.read(DAILY_SERIES))})
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.operators.cleaning import clean_lines
 from waybill.operators.joins import null_safe_join
 from waybill.operators.merging import TouchedParts
+from waybill.plans.staging import stored_formats
 from waybill.sources.store import Draft, TableStore
 from waybill.streaming.sink import follow
 
@@ -36,7 +37,7 @@ def _keep_current(
 def stream_daily_metrics(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each order day's lines, sales, profit, mean delay and late lines current."""
     days = (
-        clean_lines(raw)
+        clean_lines(raw, stored_formats(store.current()))
         .groupBy(F.col("order_day").alias("full_date"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -52,7 +53,7 @@ def stream_daily_metrics(raw: DataFrame, store: TableStore, every: str | None =
 def stream_late_rates(raw: DataFrame, store: TableStore, every: str | None = None, days: int = 7) -> StreamingQuery:
     """Keep each shipping mode's late share current, over windows of shipping time that start every midnight."""
     windows = (
-        clean_lines(raw)
+        clean_lines(raw, stored_formats(store.current()))
         .where("shipping_delay IS NOT NULL")
         .groupBy(F.window("shipping_ts", f"{days} days", "1 day"), "shipping_mode")
         .agg(

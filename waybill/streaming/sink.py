@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,12 +16,14 @@ def follow(
     name: str,
     apply_batch: Callable[[Draft, DataFrame], None],
     every: str | None = None,
+    appended: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start applying the stream's new and changed rows to the store.
 
     A batch's changes are published together with its number, so a batch that Spark repeats after a
     restart is recognised and passed over. With ``every``, such as ``"5 minutes"``, the query keeps
-    running; without, it takes what has arrived and ends.
+    running; without, it takes what has arrived and ends. The ``appended`` tables gain a folder with
+    every batch, and are compacted as they go.
     """
     note = f"{name}.last_batch"
 
@@ -32,6 +34,8 @@ def follow(
             return
         with store.noting(note, batch_id).draft() as draft:
             apply_batch(draft, batch)
+            for table in appended:
+                draft.compact(table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
