@@ -11,9 +11,9 @@ and the ordinary one takes whatever ordinary text shares with those, so that a c
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import takewhile
 
 import numpy as np
@@ -48,7 +48,7 @@ def _normalised(texts: pa.Array) -> pa.Array:
 
 def _compressed_lengths(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=MIN_MATCH, window_log=20, hash_log=14, chain_log=14, search_log=4
+        strategy=zstandard.STRATEGY_LAZY, min_match=MIN_MATCH, window_log=20, hash_log=14, chain_log=14, search_log=6
     )
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
@@ -109,47 +109,57 @@ class _WordUses:
     def __init__(self, normalised: pa.Array, toxic: np.ndarray):
         words = pc.split_pattern(normalised, b" ")
         coded = words.flatten().dictionary_encode()
+        self.original = _originals(coded.indices.to_numpy(), words.offsets.to_numpy())
         order = pc.sort_indices(coded.dictionary).to_numpy()
         uses = np.sort(np.argsort(order)[coded.indices.to_numpy()] * len(toxic) + words.value_parent_indices())
         self.word, self.document = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(toxic))
         self.first_use = np.searchsorted(self.word, np.arange(len(order) + 1))
         self.words, self.toxic = coded.dictionary.take(order), toxic
-        self.original = _originals(coded.indices.to_numpy(), words.offsets.to_numpy())
+
+    def _beginnings(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+        """Kinds of word beginnings: their bytes, their ranges of words, and the ways in which such a word goes on.
+
+        A beginning is tried both alone and as the start of a longer word only, since alone it may be harmless.
+        """
+        spelling, _ = byte_windows(*flat_bytes(pc.binary_slice(self.words, 0, MAX_SEGMENT - 1)), MAX_SEGMENT - 1, 1)
+        common = np.append(0, np.cumprod(spelling[1:] == spelling[:-1], axis=1, dtype=np.uint8).sum(axis=1))
+        letters = [bytes([byte]) for byte in np.flatnonzero(np.bincount(spelling[:, MIN_MATCH])) if byte]
+        for length in range(MIN_MATCH, MAX_SEGMENT - 1):
+            bounds = np.append(np.flatnonzero(common < length), len(spelling))
+            first, stop = (side[spelling[bounds[:-1], length - 2] > 0] for side in (bounds[:-1], bounds[1:]))
+            yield spelling[first, :length], first, stop, [b""]
+            is_word = spelling[first, length] == 0
+            yield spelling[first[is_word], :length], first[is_word] + 1, stop[is_word], letters
 
     def toxic_segments(self, among: np.ndarray) -> list[bytes]:
         """The beginnings of words that set toxic documents apart, best first, none extending another."""
-        if len(np.unique(self.toxic[self.original & among])) < 2:
-            return []
         classes = [self.original & among & (self.toxic == value) for value in (True, False)]
-        before = [offsets_of(members[self.document]) for members in classes]
-        toxic_share = classes[0].sum() / np.sum(classes)
-        spelling, _ = byte_windows(*flat_bytes(pc.binary_slice(self.words, 0, MAX_SEGMENT - 1)), MAX_SEGMENT - 1, 1)
-        common = np.append(0, np.cumprod(spelling[1:] == spelling[:-1], axis=1, dtype=np.uint8).sum(axis=1))
-        scored = {}
-        for length in range(MIN_MATCH, MAX_SEGMENT):
-            firsts = np.flatnonzero(common < length)
-            bounds = self.first_use[np.append(firsts, len(spelling))]
-            promising = _evidence(*(np.diff(total[bounds]) for total in before), toxic_share) >= MIN_EVIDENCE
-            for group in np.flatnonzero(promising & (spelling[firsts, length - 2] > 0)):
-                holders = np.unique(self.document[bounds[group] : bounds[group + 1]])
-                segment = b" " + spelling[firsts[group], :length].tobytes().replace(b"\0", b" ")
-                scored[segment] = _evidence(*(members[holders].sum() for members in classes), toxic_share)
-        chosen = []
-        for segment in sorted(scored, key=lambda segment: (-scored[segment], -len(segment)))[:MAX_SEGMENTS]:
-            if scored[segment] >= MIN_EVIDENCE and not any(segment in other or other in segment for other in chosen):
-                chosen.append(segment)
-        return chosen
+        if not all(map(np.any, classes)):
+            return []
+        uses_before = [offsets_of(members[self.document])[self.first_use] for members in classes]
+        toxic_share, candidates = classes[0].sum() / np.sum(classes), []
+        for spelled, first, stop, endings in self._beginnings():
+            at_most = _evidence(*(uses[stop] - uses[first] for uses in uses_before), toxic_share)
+            for one in np.flatnonzero(at_most >= MIN_EVIDENCE):
+                holders = np.unique(self.document[self.first_use[first[one]] : self.first_use[stop[one]]])
+                evidence = _evidence(*(members[holders].sum() for members in classes), toxic_share)
+                candidates.append((evidence, b" " + spelled[one].tobytes().replace(b"\0", b" "), endings))
+        chosen = {}
+        for evidence, start, endings in sorted(candidates, key=lambda one: (-one[0], -len(one[1]))):
+            if evidence >= MIN_EVIDENCE and not any(start in other or other in start for other in chosen):
+                chosen[start] = endings
+        return [start + ending for start, endings in chosen.items() for ending in endings][:MAX_SEGMENTS]
 
     def ordinary_segments(self, among: np.ndarray, rivals: list[bytes]) -> list[bytes]:
         """The longest stretches of ordinary words that the rival segments would compress as well."""
         in_use = np.bincount(self.word[(among & ~self.toxic)[self.document]], minlength=len(self.words)) > 0
-        text = b" ".join([b"", *self.words.filter(in_use).to_pylist(), b""])
+        occurs = cache(b" ".join([b"", *self.words.filter(in_use).to_pylist(), b""]).__contains__)
         found = set()
         for rival in rivals:
             reached = 0
             for start in range(len(rival) - MIN_MATCH + 1):
                 stops = range(max(reached + 1, start + MIN_MATCH), len(rival) + (start > 0))
-                if shared := list(takewhile(text.__contains__, (rival[start:stop] for stop in stops))):
+                if shared := list(takewhile(occurs, (rival[start:stop] for stop in stops))):
                     found.add(shared[-1])
                     reached = start + len(shared[-1])
         return sorted(found)
