@@ -13,6 +13,7 @@ import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, sample_texts, write_tables
 from tests.support import frame, rows
+from waybill.llm import embeddings
 from waybill.llm.components import with_components
 from waybill.llm.embeddings import embedding_groups
 from waybill.llm.forest import Forest
@@ -77,8 +78,8 @@ def test_one_row_of_each_group_stays(large_scale_spark):
 
 
 def vectors(spark, pairs: Iterable[tuple]):
-    ids, embeddings = zip(*pairs)
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(pa.float64()))}
+    ids, points = zip(*pairs)
+    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(points, pa.list_(pa.float64()))}
     return spark.createDataFrame(pa.table(columns | dict.fromkeys(("high", "leaf", "n_links"), ["extra"] * len(ids))))
 
 
@@ -106,6 +107,20 @@ def test_embedding_links_against_all_pairs(large_scale_spark):
     assert np.mean([(roots[n], roots[n] == n) == (root, kept) for n, _, root, kept in found]) >= 0.99
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    draw, n_rows = np.random.default_rng(0), []
+    base = units(draw.standard_normal((50, 32)))
+    points = np.vstack([turned(base[[0] * 20_000], 0.999, draw), turned(base[:1], 0.97, draw), base[1:]])
+
+    def counted(*arguments, tiles=embeddings._tiles):
+        n_rows.append((result := tiles(*arguments)).count())
+        return result
+
+    monkeypatch.setattr(embeddings, "_tiles", counted)
+    found = rows(embedding_groups(vectors(spark, enumerate(points))), "n_links", "component_id")
+    assert found[49:] == [(20_000, 0)] * 20_001 and n_rows[0] < 30 * len(points)
+
+
 def test_a_forest_for_billions_keeps_its_recall_at_the_threshold():
     draw, forest = np.random.default_rng(0), Forest.sized_for(10**9, {}, threshold=0.95, leaf_size=512, recall=0.995)
     points = units(draw.standard_normal((300, 64)))

@@ -2,24 +2,31 @@
 
 No table of pairs is ever made. A leaf reports how many links each vector has in it, and a spanning forest of those
 links. A pair that meets in several leaves counts only in the first, which every leaf can work out for itself.
+
+Large groups of copies would still make a leaf's work quadratic. So equal vectors enter the forest as one, and a
+*crowd* of near copies, all within half the linking angle of one centre, is known to link throughout: its members are
+compared only with outsiders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from waybill.llm.components import with_components
 from waybill.llm.forest import Forest
 from waybill.operators.joins import lookup
 from waybill.sources.scratch import materialized
 
-ROUTED_COMPONENTS = 1 << 17
+SLICE_COMPONENTS = 1 << 17
+MIN_SAMPLED_CROWD = 3
 LEAF = ["dimension", "leaf"]
 
 
@@ -38,6 +45,33 @@ def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of bounded size whose vectors have one length, each with those vectors at unit length."""
+    for batch in batches:
+        for dimension in pc.unique(batch["dimension"]).to_pylist():
+            alike, step = batch.filter(pc.field("dimension") == dimension), SLICE_COMPONENTS // dimension + 1
+            for part in (alike[start : start + step] for start in range(0, len(alike), step)):
+                yield part, np.divide(*_matrix(part["embedding"]))
+
+
+def _crowd_centres(sample: np.ndarray, threshold: float, min_members: float) -> np.ndarray:
+    """The mean directions of the groups of near copies that have so many members in a sample of unit vectors."""
+    near, centres = sample @ sample.T >= threshold, []
+    while (sizes := near.sum(axis=1)).max() >= min_members:
+        members = np.flatnonzero(near[sizes.argmax()])
+        centres.append(sample[members].sum(axis=0))
+        near[:, members] = False
+    return np.array([centre / np.linalg.norm(centre) for centre in centres]).reshape(-1, sample.shape[1])
+
+
+def _in_crowds(batches: Iterator[pa.RecordBatch], centres: dict, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Add ``crowd``: the number from 1 of the first centre within half the linking angle, or 0."""
+    half_angle = np.sqrt((1 + threshold) / 2) + 1e-9
+    for part, units in _by_dimension(batches):
+        inside = units @ centres.get(units.shape[1], units[:0]).T >= half_angle
+        yield part.append_column("crowd", pa.array(np.pad(inside, ((0, 0), (1, 0))).argmax(axis=1)))
+
+
 class _LeafSearch:
     """The work that tasks do with a forest: sending vectors down it, and comparing those that meet."""
 
@@ -50,15 +84,12 @@ class _LeafSearch:
         return self.forest.leaves(units, self.planes[dimension])
 
     def routed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dimension in pc.unique(batch["dimension"]).to_pylist():
-                alike, step = batch.filter(pc.field("dimension") == dimension), ROUTED_COMPONENTS // dimension + 1
-                for part in (alike[start : start + step] for start in range(0, len(alike), step)):
-                    rows, leaves = self._leaves(np.divide(*_matrix(part["embedding"])))
-                    yield part.take(rows).append_column("leaf", pa.array(leaves))
+        for part, units in _by_dimension(batches):
+            rows, leaves = self._leaves(units)
+            yield part.take(rows).append_column("leaf", pa.array(leaves))
 
     def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.select(LEAF) for batch in self.routed(batches))
+        return (batch.select([*LEAF, "crowd"]) for batch in self.routed(batches))
 
     def _met_before(self, units: np.ndarray, leaf: int) -> np.ndarray:
         """Which pairs of these vectors share a leaf with a lower number."""
@@ -72,9 +103,11 @@ class _LeafSearch:
     def compared(self, tile):
         """Each linked vector of a tile with the copies that it links to here, and the hub of its local component."""
         vectors, norms = _matrix(tile["embedding"])
-        ids, copies, block = (tile[name].to_numpy() for name in ("class_id", "n_copies", "block"))
+        ids, copies, crowd, block = (tile[name].to_numpy() for name in ("class_id", "n_copies", "crowd", "block"))
         linked = np.triu(vectors @ vectors.T / (norms * norms.T) >= self.threshold, 1)
-        if tile["low_block"][0] != tile["high_block"][0]:
+        if crowd.any():
+            linked &= (crowd[:, None] != crowd) | (crowd == 0)
+        if tile["low"][0] != tile["high"][0]:
             linked &= block[:, None] != block
         linked |= linked.T
         rows = np.flatnonzero(linked.any(axis=1))
@@ -88,26 +121,57 @@ class _LeafSearch:
         return found.filter(linked.any(axis=1))
 
 
-def _centres(classes: DataFrame, n_classes: int, max_sample: int) -> dict[int, np.ndarray]:
-    drawn = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(n_classes // max_sample + 1)) == 0)
+def _sampled_units(classes: DataFrame, one_in: int, max_sample: int) -> dict[int, np.ndarray]:
+    drawn = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(one_in)) == 0)
     sample = drawn.orderBy("class_id").limit(max_sample).toArrow()
     return {
-        dimension: np.divide(*_matrix(sample.filter(pc.field("dimension") == dimension)["embedding"])).mean(axis=0)
+        dimension: np.divide(*_matrix(sample.filter(pc.field("dimension") == dimension)["embedding"]))
         for dimension in pc.unique(sample["dimension"]).to_pylist()
     }
 
 
-def _leaf_links(classes: DataFrame, search: _LeafSearch, block_size: int) -> DataFrame:
-    """A crowded leaf is hashed into blocks, and each pair of blocks is a tile that any task can take."""
-    visits = classes.mapInArrow(search.visits, "dimension int, leaf bigint").groupBy(*LEAF).count()
-    crowded = materialized(visits.where(F.col("count") > block_size))
-    routed = classes.mapInArrow(search.routed, classes.withColumn("leaf", F.lit(0).cast("bigint")).schema)
-    n_blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    dealt = lookup(routed, crowded, LEAF).withColumn("block", F.pmod(F.xxhash64("class_id", "leaf"), n_blocks))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    tiles = paired.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-    grouped = tiles.drop("count", "partner").groupBy(*LEAF, "low_block", "high_block")
-    return grouped.applyInArrow(lambda tile: search.compared(tile), "class_id bigint, n_links bigint, hub bigint")
+def _with_bigint(rows: DataFrame, name: str) -> StructType:
+    return StructType([*rows.schema, StructField(name, LongType())])
+
+
+def _tiles(classes: DataFrame, search: _LeafSearch, block_size: int) -> DataFrame:
+    """The vectors in their leaves. A full leaf is hashed into blocks, and each pair of blocks is a tile of its own.
+
+    A crowd has separate blocks, which are not paired with each other.
+    """
+    visits = classes.mapInArrow(search.visits, "dimension int, leaf bigint, crowd bigint")
+    leaf, n_own = Window.partitionBy(*LEAF), F.ceil(F.col("count") / block_size)
+    layout = visits.groupBy(*visits.columns).count().withColumns(
+        {
+            "n_own": n_own,
+            "first_own": F.sum(n_own).over(leaf.orderBy("crowd")) - n_own,
+            "n_skipped": F.when(F.col("crowd") > 0, n_own).otherwise(0),
+            "n_blocks": F.sum(n_own).over(leaf),
+            "count": F.sum("count").over(leaf),
+        }
+    )
+    full = materialized(layout.where(F.col("count") > block_size).drop("count"))
+    routed = classes.mapInArrow(search.routed, _with_bigint(classes, "leaf"))
+    return (
+        lookup(routed, full, visits.columns)
+        .fillna({"n_own": 1, "first_own": 0, "n_skipped": 0, "n_blocks": 1})
+        .where("n_blocks > n_skipped")
+        .withColumn("block", F.expr("first_own + pmod(xxhash64(class_id, leaf), n_own)"))
+        .withColumn("other", F.expr("explode(sequence(0, n_blocks - n_skipped - 1))"))
+        .withColumn("other", F.expr("IF(other < first_own, other, other + n_skipped)"))
+        .selectExpr(*routed.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+    )
+
+
+def _links(classes: DataFrame, search: _LeafSearch, block_size: int) -> DataFrame:
+    """Rows of ``class_id``, a share of its ``n_links``, and a ``hub`` that it is connected with."""
+    tiles = _tiles(classes, search, block_size).groupBy(*LEAF, "low", "high")
+    in_leaves = tiles.applyInArrow(lambda tile: search.compared(tile), "class_id bigint, n_links bigint, hub bigint")
+    members, crowd = classes.where("crowd > 0"), ["dimension", "crowd"]
+    crowds = members.groupBy(*crowd).agg(F.sum("n_copies").alias("size"), F.min("class_id").alias("hub"))
+    # There are fewer crowds than sampled vectors.
+    in_crowds = members.join(F.broadcast(crowds), crowd).selectExpr("class_id", "size - n_copies", "hub")
+    return in_leaves.union(in_crowds)
 
 
 def embedding_groups(
@@ -116,14 +180,14 @@ def embedding_groups(
     threshold: float = 0.95,
     recall: float = 0.995,
     leaf_size: int = 512,
-    max_sample: int = 4096,
+    max_sample: int = 2048,
 ) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     Vectors link if they meet in a leaf and their cosine, in double precision, is ``threshold`` or more. ``recall`` is
     the expected share found of the pairs at just that cosine; equal vectors always link. ``n_links`` counts direct
-    links, ``component_id`` is the smallest id reachable, and that vector is ``kept``. Only the forest's centre comes
-    from a sample, of at most ``max_sample`` vectors.
+    links, ``component_id`` is the smallest id reachable, and that vector is ``kept``. Only the centres of the forest
+    and of crowds come from a sample, of at most ``max_sample`` vectors.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links with nothing and is
     kept. Vectors of different lengths do not link. Repeated rows are one vector, and other columns are ignored.
@@ -139,8 +203,14 @@ def embedding_groups(
     classes = copies.select("class_id", "n_copies", F.size("embedding").alias("dimension"), "embedding")
 
     n_classes = classes.count()
-    forest = Forest.sized_for(n_classes, _centres(classes, n_classes, max_sample), threshold, leaf_size, recall)
-    links = materialized(_leaf_links(classes, _LeafSearch(forest, threshold), 2 * leaf_size))
+    one_in = n_classes // max_sample + 1
+    samples, min_members = _sampled_units(classes, one_in, max_sample), max(leaf_size / one_in, MIN_SAMPLED_CROWD)
+    means = {dimension: units.mean(axis=0) for dimension, units in samples.items()}
+    centres = {dimension: _crowd_centres(units, threshold, min_members) for dimension, units in samples.items()}
+    in_crowds = partial(_in_crowds, centres=centres, threshold=threshold)
+    classes = materialized(classes.mapInArrow(in_crowds, _with_bigint(classes, "crowd")))
+    search = _LeafSearch(Forest.sized_for(n_classes, means, threshold, leaf_size, recall), threshold)
+    links = materialized(_links(classes, search, 2 * leaf_size))
 
     groups = with_components(copies.drop("embedding"), "class_id", links.select("class_id", "hub"))
     groups = groups.join(links.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "class_id", "left")
