@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, sample_texts
 from tests.support import frame, rows
+from waybill.catalog import sql_definition
 from waybill.llm.cuckoo import CuckooFilter
 from waybill.llm.lines import LineIndex
 from waybill.llm.queries import deduplicated_lines
@@ -78,4 +80,7 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
 def test_sample_documents(spark, sample_data):
     expected = plain_dedup(sample_texts(sample_data / "sf0.01"))
     digested = [(*counts, sha256(text.encode()).hexdigest()) for *counts, text in expected]
-    assert rows(deduplicated_lines(spark, str(sample_data / "sf0.01"))) == digested
+    with duckdb.connect() as database:
+        database.read_parquet(str(sample_data / "sf0.01" / "documents.parquet")).create_view("documents")
+        by_sql = sorted(database.sql(sql_definition(deduplicated_lines)).fetchall())
+    assert rows(deduplicated_lines(spark, str(sample_data / "sf0.01"))) == digested == by_sql

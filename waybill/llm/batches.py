@@ -33,7 +33,8 @@ def text_function(
             for part in slices(texts, max_bytes):
                 yield compute(texts[part].fill_null(""))
 
-    return F.arrow_udf(over_slices, returns)
+    function = F.arrow_udf(over_slices, returns)
+    return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def map_texts(

@@ -28,15 +28,15 @@ def _moved_up(edges: DataFrame) -> DataFrame:
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest id that the unique column ``node`` reaches over the two-column ``links``.
 
-    Edges move towards smaller ids until each component is a star. Their number never grows, and every round halves
-    the depth of the trees. No step gathers a node's neighbours, so a component may be of any size.
+    Edges move towards smaller ids until each component is a star. Their number never grows, and every step halves
+    the depth of the trees. No task gathers a node's neighbours, so a component may be of any size.
     """
     spark = nodes.sparkSession
     folder = scratch_folder(spark)
     edges = materialized(_edges(links.toDF("one", "other"), F.col("one"), F.col("other"), F.lit(True)), folder)
     while not edges.where("moved").isEmpty():
-        last_round, folder = folder, scratch_folder(spark)
+        previous, folder = folder, scratch_folder(spark)
         edges = materialized(_moved_up(edges), folder)
-        last_round.remove()
+        previous.remove()
     roots = edges.select(F.col("high").alias(node), F.col("low").alias("component_id"))
     return nodes.join(roots, node, "left").withColumn("component_id", F.coalesce("component_id", node))

@@ -7,7 +7,7 @@ not stored or altered: deduplicating them again after a deletion brings back the
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from hashlib import blake2b
 
@@ -28,6 +28,7 @@ KEY = ["key_high", "key_low"]
 FILTER_SCHEMA = "shard bigint, slots binary"
 TABLES = ("references", "counts", "filters")
 MAX_SHARDS = 1 << 18
+KEYS_PER_SHARD = 1 << 18
 PROBES_PER_GROUP = 1 << 18
 
 
@@ -116,11 +117,18 @@ class LineIndex:
     def build(
         cls, docs: DataFrame, *, min_chars: int = 20, min_documents: int = 3, n_shards: int | None = None
     ) -> LineIndex:
-        """The index of a first set of documents. By default it has a shard for each shuffle partition."""
-        rule = LineRule(min_chars, min_documents, min(n_shards or shuffle_partitions(docs), MAX_SHARDS))
+        """The index of a first set of documents.
+
+        By default it has a shard for each shuffle partition, or more if that keeps their filters small. The number
+        stays, so name a larger one for an index that is to grow many times over.
+        """
+        rule = LineRule(min_chars, min_documents, shuffle_partitions(docs))
         references = materialized(rule.lines(docs).select(*KEY, "doc_id").distinct())
         counts = materialized(_counted(references))
-        return cls(rule, references, counts, materialized(_new_filters(rule.sharded(counts.where(rule.is_repeated())))))
+        repeated = counts.where(rule.is_repeated())
+        n_shards = n_shards or max(rule.n_shards, repeated.count() // KEYS_PER_SHARD)
+        rule = replace(rule, n_shards=min(n_shards, MAX_SHARDS))
+        return cls(rule, references, counts, materialized(_new_filters(rule.sharded(repeated))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:

@@ -10,8 +10,8 @@ from waybill.llm.batches import ranges
 class SuffixArray:
     """The suffixes of a sequence of positive symbols in order of their first ``depth`` symbols. Zero matches nothing.
 
-    Each round of sorting packs a suffix's rank so far and its next few symbols into one integer. Those integers are
-    kept, so that a search can narrow a pattern's range round by round with plain binary searches.
+    Each pass of the sort packs a suffix's rank so far and its next few symbols into one integer. Those integers are
+    kept, so that a search can narrow a pattern's range pass by pass with plain binary searches.
     """
 
     def __init__(self, symbols: np.ndarray, depth: int):
@@ -23,7 +23,7 @@ class SuffixArray:
         self._sort_keys = []
         for done in range(0, depth, self._step):
             keys = rank << self._step * self._symbol_bits | packed[self.order + done]
-            # After the first round the keys are nearly in order, which suits a merge sort.
+            # After the first pass the keys are nearly in order, which suits a merge sort.
             moved = np.argsort(keys, kind="stable" if done else "quicksort")
             self.order, keys = self.order[moved], keys[moved]
             self._sort_keys.append(keys)

@@ -139,8 +139,9 @@ class _WordUses:
         uses_before = [offsets_of(members[self.document])[self.first_use] for members in classes]
         toxic_share, candidates = classes[0].sum() / np.sum(classes), []
         for spelled, first, stop, endings in self._beginnings():
-            at_most = _evidence(*(uses[stop] - uses[first] for uses in uses_before), toxic_share)
-            for one in np.flatnonzero(at_most >= MIN_EVIDENCE):
+            # This first look counts a document once for each of its words in the range.
+            roughly = _evidence(*(uses[stop] - uses[first] for uses in uses_before), toxic_share)
+            for one in np.flatnonzero(roughly >= MIN_EVIDENCE):
                 holders = np.unique(self.document[self.first_use[first[one]] : self.first_use[stop[one]]])
                 evidence = _evidence(*(members[holders].sum() for members in classes), toxic_share)
                 candidates.append((evidence, b" " + spelled[one].tobytes().replace(b"\0", b" "), endings))
