@@ -111,4 +111,5 @@ def stream_feed(spark: SparkSession, folder: str, name: str, files_per_batch: in
     marked = reader.parquet(feed_path(folder, "{" + name + "}"))
     complaint = f"'Columns missing from a file of {name}: ' || array_join({_absent_names(tests)}, ', ')"
     checked = marked.where(f"IF({' OR '.join(tests.values())}, raise_error({complaint}), true)")
+    # Fresh metadata keeps the marks out of the schemas of the tables that these rows go into.
     return checked.select(*(F.col(column).alias(column, metadata={"checked": True}) for column in marking.names))

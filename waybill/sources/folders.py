@@ -32,8 +32,10 @@ class Folder:
     def hidden_files(self) -> list[str]:
         """The URIs of the files here whose names begin with ``_`` or ``.``. The folder's path may be a glob."""
         parent, _, pattern = self.path.rpartition("/")
-        beside = self._fs.globStatus(self._hadoop_path(f"{parent or '.'}/[_.]*")) or []
-        found = [*self._matches("[_.]*"), *(one for one in beside if fnmatchcase(one.getPath().getName(), pattern))]
+        found = list(self._matches("[_.]*"))
+        if pattern.startswith(tuple("*?[_.")):
+            beside = self._fs.globStatus(self._hadoop_path(f"{parent or '.'}/[_.]*")) or []
+            found += [status for status in beside if fnmatchcase(status.getPath().getName(), pattern)]
         return [status.getPath().toUri().toString() for status in found if status.isFile()]
 
     def read_text(self, name: str) -> str:
