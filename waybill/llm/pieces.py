@@ -11,7 +11,6 @@ that was chosen at its start, and relaxing takes that one.
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -28,6 +27,8 @@ from waybill.llm.suffix_array import SuffixArray
 
 SPACE = "▁"
 MEMO_BITS = 22
+BATCH_BYTES = 4 << 20
+WORDS_PER_LATTICE = 1 << 15
 BYTE_PIECES = [f"<0x{byte:02X}>" for byte in range(256)]
 
 
@@ -39,29 +40,46 @@ class _Merges:
     """Which piece can follow which under a BPE model. Answers are remembered in a table of fixed size."""
 
     def __init__(self, spellings: list[str], scores: np.ndarray):
-        self.spellings = spellings
-        self.priority = {spelling: score for spelling, score in zip(spellings, scores.tolist()) if spelling}
+        self.size, self.nothing = len(spellings), len(spellings) - 1
+        ids = {spelling: number for number, spelling in enumerate(spellings) if spelling}
+        self.characters = pa.array([[ids.get(character, self.nothing) for character in piece] for piece in spellings])
+        merges = {
+            ids[piece[:cut]] * self.size + ids[piece[cut:]]: number
+            for piece, number in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        }
+        self.pairs, self.products = np.array([*sorted(merges.items()), (self.size**2, self.nothing)]).T.copy()
+        self.rank = np.append(np.unique(-scores[:-1], return_inverse=True)[1], self.size)
         self.memo = np.full(1 << MEMO_BITS, -1)
 
-    def _survives(self, before: str, piece: str) -> bool:
-        parts, priority = [*before, *piece], self.priority.get
-        offers = [priority(left + right, -math.inf) for left, right in pairwise(parts)]
-        while offers and (best := max(offers)) > -math.inf:
-            at = offers.index(best)
-            parts[at] += parts.pop(at + 1)
-            del offers[at]
-            for near in range(max(at - 1, 0), min(at + 1, len(offers))):
-                offers[near] = priority(parts[near] + parts[near + 1], -math.inf)
-        return parts[-1] == piece and len(parts) == 1 + bool(before)
+    def _survive(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each pair comes back when its characters are merged, best rank first and leftmost among equals."""
+        spelled = self.characters.take(np.column_stack([before, piece]).ravel())
+        parts, owner = spelled.flatten().to_numpy().copy(), spelled.value_parent_indices().to_numpy() // 2
+        survives = np.zeros(len(piece), bool)
+        while len(parts):
+            is_last = np.append(owner[1:] != owner[:-1], True)
+            pairs = np.where(is_last, -1, parts * self.size + np.append(parts[1:], 0))
+            found = np.searchsorted(self.pairs, pairs)
+            product = np.where(self.pairs[found] == pairs, self.products[found], self.nothing)
+            lasts = np.flatnonzero(is_last)
+            firsts = np.append(0, lasts[:-1] + 1)
+            best = np.minimum.reduceat(self.rank[product] << 32 | np.arange(len(parts)), firsts) & 0xFFFFFFFF
+            own, merging = owner[lasts], product[best] != self.nothing
+            survives[own] = (parts[lasts] == piece[own]) & (lasts - firsts == (before[own] != self.nothing))
+            going = np.repeat(merging, lasts - firsts + 1)
+            parts[best], going[best[merging] + 1] = product[best], False
+            parts, owner = parts[going], owner[going]
+        return survives
 
     def can_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        pairs = before.astype(np.int64) * len(self.spellings) + piece
+        pairs = before.astype(np.int64) * self.size + piece
         slots = pairs * 0x2545F4914F6CDD1D >> 64 - MEMO_BITS
         answers = self.memo[slots]
         if len(missed := np.flatnonzero(answers >> 1 != pairs)):
             new, which = np.unique(pairs[missed], return_inverse=True)
-            spelled = (map(self.spellings.__getitem__, side.tolist()) for side in np.divmod(new, len(self.spellings)))
-            self.memo[slots[missed]] = answers[missed] = (new << 1 | list(map(self._survives, *spelled)))[which]
+            self.memo[slots[missed]] = answers[missed] = (new << 1 | self._survive(*np.divmod(new, self.size)))[which]
         return answers & 1 > 0
 
 
@@ -176,7 +194,9 @@ class PieceModel:
             spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
             cuts = np.sort(np.append(offsets, spaces[np.diff(spaces, prepend=-4) > 3]))
         words = cut_bytes(data, cuts).dictionary_encode()
-        by_word = self._encode_words(words.dictionary.cast(pa.large_string())).take(words.indices)
+        distinct = words.dictionary.cast(pa.large_string())
+        lattices = (distinct.slice(start, WORDS_PER_LATTICE) for start in range(0, len(distinct), WORDS_PER_LATTICE))
+        by_word = pa.concat_arrays(list(map(self._encode_words, lattices))).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)], by_word.values)
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
@@ -199,7 +219,7 @@ class PieceModel:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none if it is null or empty. Each row stands alone, repeated or not."""
-        return text_function(self.encode_batch, "array<int>")(text)
+        return text_function(self.encode_batch, "array<int>", BATCH_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids; empty if they are null or none. A null or impossible id is the unknown token."""
@@ -207,4 +227,4 @@ class PieceModel:
 
     def encode_checked(self, text: Column | str) -> Column:
         """A struct of the ``ids`` and ``lossless``: whether decoding them gives the text back."""
-        return text_function(self._round_trip, "struct<ids array<int>, lossless boolean>")(text)
+        return text_function(self._round_trip, "struct<ids array<int>, lossless boolean>", BATCH_BYTES)(text)
