@@ -118,7 +118,9 @@ def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeyp
 
     monkeypatch.setattr(embeddings, "_tiles", counted)
     found = rows(embedding_groups(vectors(spark, enumerate(points))), "n_links", "component_id")
-    assert found[49:] == [(20_000, 0)] * 20_001 and n_rows[0] < 30 * len(points)
+    assert found[49:] == [(20_000, 0)] * 20_001
+    # A vector reaches some fifty leaves. Pairing the crowd's twenty blocks would send it to each twenty times.
+    assert n_rows[0] < 100 * len(points)
 
 
 def test_a_forest_for_billions_keeps_its_recall_at_the_threshold():

@@ -25,7 +25,7 @@ from waybill.llm.forest import Forest
 from waybill.operators.joins import lookup
 from waybill.sources.scratch import materialized
 
-SLICE_COMPONENTS = 1 << 17
+SLICE_COMPONENTS, ROUTED_COMPONENTS = 1 << 17, 1 << 20
 MIN_SAMPLED_CROWD = 3
 LEAF = ["dimension", "leaf"]
 
@@ -49,7 +49,7 @@ def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
     """Slices of bounded size whose vectors have one length, each with those vectors at unit length."""
     for batch in batches:
         for dimension in pc.unique(batch["dimension"]).to_pylist():
-            alike, step = batch.filter(pc.field("dimension") == dimension), SLICE_COMPONENTS // dimension + 1
+            alike, step = batch.filter(pc.field("dimension") == dimension), SLICE_COMPONENTS // (dimension + 32) + 1
             for part in (alike[start : start + step] for start in range(0, len(alike), step)):
                 yield part, np.divide(*_matrix(part["embedding"]))
 
@@ -86,7 +86,8 @@ class _LeafSearch:
     def routed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_dimension(batches):
             rows, leaves = self._leaves(units)
-            yield part.take(rows).append_column("leaf", pa.array(leaves))
+            for some in np.array_split(np.arange(len(rows)), len(rows) * units.shape[1] // ROUTED_COMPONENTS + 1):
+                yield part.take(rows[some]).append_column("leaf", pa.array(leaves[some]))
 
     def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.select([*LEAF, "crowd"]) for batch in self.routed(batches))

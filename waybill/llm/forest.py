@@ -16,6 +16,8 @@ PLANES = 512
 MIN_TREES = 8
 # The width of the band that spills, as a share of the distance between two unit vectors that just link.
 SPILL = 0.8
+# A vector at the centre would spill at every split. So the centre is kept this far from all unit vectors.
+CLEARANCE = 0.4
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class Forest:
         beyond_band = 2 * distance * (normal.pdf(SPILL) - SPILL * normal.cdf(-SPILL))
         missed_by_tree = 1 - (1 - normal.pdf(0) * beyond_band / spread) ** depth
         n_trees = max(MIN_TREES, math.ceil(math.log(1 - recall) / math.log(missed_by_tree))) if missed_by_tree else 1
-        return cls(n_trees, depth, SPILL * distance / 2, centres)
+        held_back = {key: centre / max(np.linalg.norm(centre) / (1 - CLEARANCE), 1) for key, centre in centres.items()}
+        return cls(n_trees, depth, SPILL * distance / 2, held_back)
 
     def planes(self, dimension: int) -> np.ndarray:
         return np.random.default_rng([self.seed, dimension]).standard_normal((dimension, PLANES))
