@@ -123,10 +123,11 @@ def test_backtest_scores_use_only_the_points_before_each_cut(spark):
     offsets = np.sort(random.choice(400, 30, replace=False))
     y, days = random.gamma(2, 50, 30), [date(2017, 1, 1) + timedelta(int(offset)) for offset in offsets]
     models = [
+        *(lambda cut, a=a: plain_holt(y[:cut], 8, a, 0) for a in (0.3, 0.1)),
         lambda cut: np.polyval(plain_line(y[:cut]), range(cut, cut + 8)),
         *(lambda cut, f=f: np.polyval(plain_huber(y[:cut], f)[1], range(cut, cut + 8)) for f in (1, 2)),
         *(lambda cut, p=p: plain_seasonal(days[:cut], y[:cut], days[cut : cut + 8], p) for p in (1, 20)),
-        *(lambda cut, a=a, b=b: plain_holt(y[:cut], 8, a, b) for a in (0.1, 0.3) for b in (0, 0.1)),
+        *(lambda cut, a=a: plain_holt(y[:cut], 8, a, 0.1) for a in (0.3, 0.1)),
     ]
     cuts = list(pairwise([1, 6, 14, 22, 30]))
     expected = [np.abs(model(cut)[: end - cut] - y[cut:end]) for model in models for cut, end in cuts]

@@ -70,12 +70,13 @@ def smoothed(level_weight: float, trend_weight: float) -> Candidate:
 
 
 def default_candidates() -> list[Candidate]:
-    """The tuning grid. The earlier candidate wins a tie, so the first serves until there is an error to go by."""
+    """The tuning grid. The earlier candidate wins a tie, so a series stays flat until errors speak for a trend."""
     return [
+        *(smoothed(level, 0.0) for level in (0.3, 0.1)),
         linear(),
         *(robust(factor) for factor in (1.0, 2.0)),
         *(seasonal(penalty) for penalty in (1.0, 20.0)),
-        *(smoothed(level, trend) for level in (0.1, 0.3) for trend in (0.0, 0.1)),
+        *(smoothed(level, 0.1) for level in (0.3, 0.1)),
     ]
 
 
@@ -146,8 +147,8 @@ def select_forecasts(
 ) -> DataFrame:
     """The best candidate's next ``horizon`` points for every series, between ``lower`` and ``upper``.
 
-    In the choice and the interval, an error weighs as much as the history that it was made with. Every point but a
-    series' first is tested, so only a series of one point has no error and no interval.
+    Throughout, an error weighs as much as the history that it was made with. Every point but a series' first is
+    tested, so only a series of one point has no error and no interval.
     """
     candidates = candidates or default_candidates()
     earlier = Window.partitionBy(by, "rank").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
@@ -169,11 +170,12 @@ def select_forecasts(
     winners = choices.groupBy(by, "n_days").agg(
         F.max_by(F.col("choice").dropFields("errors"), "cut").alias("winner"),
         F.sort_array(F.flatten(F.collect_list(weighed))).alias("weighed"),
-        F.sum("linear_error").alias("linear_error"),
+        F.sum(F.col("cut") * _array_sum("choice.errors")).alias("chosen_error"),
+        F.sum(F.col("cut") * F.col("linear_error")).alias("linear_error"),
     )
     measures = {
-        "backtest_mae": F.try_divide(_array_sum("errors"), F.size("errors")),
-        "linear_mae": F.try_divide("linear_error", F.size("errors")),
+        "backtest_mae": F.try_divide("chosen_error", _array_sum("weighed.weight")),
+        "linear_mae": F.try_divide("linear_error", _array_sum("weighed.weight")),
         "reach": _reach(coverage),
     }
     return (
