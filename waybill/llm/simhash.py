@@ -55,25 +55,24 @@ def _ball(radius: int) -> Column:
     return F.from_json(F.lit(str(np.array(masks, np.uint64).view(np.int64).tolist())), "array<bigint>")
 
 
-def _distance(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
-
-
 def fingerprint_links(classes: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of ``class_id`` that connect all distinct ``fingerprint`` values within ``max_distance`` bits.
 
     The fingerprints that meet at a variant, of which there are no more than a ball holds, are paired only with the one
     nearest to it. If any two of them are close enough by way of that variant, both are as close to that one.
     """
-    flipped = classes.select("class_id", "fingerprint", F.explode(_ball((max_distance + 1) // 2)).alias("mask"))
-    variants = flipped.select("class_id", "fingerprint", F.expr("fingerprint ^ mask").alias("variant"))
-    meeting = Window.partitionBy("variant").orderBy(_distance("fingerprint", "variant"), "class_id")
-    own = F.struct("class_id", "fingerprint")
-    nearest = F.first(own).over(meeting.rowsBetween(Window.unboundedPreceding, 0))
-    collisions = variants.select(own.alias("own"), nearest.alias("hub")).where("own != hub")
-    pairs = collisions.selectExpr("greatest(own, hub) AS high", "least(own, hub) AS low").distinct()
-    verified = pairs.where(_distance("high.fingerprint", "low.fingerprint") <= max_distance)
-    return verified.selectExpr("high.class_id AS high", "low.class_id AS low")
+    # A variant travels with just its mask, which gives the fingerprint back and compresses to almost nothing.
+    flipped = classes.select("fingerprint", F.explode(_ball((max_distance + 1) // 2)).alias("mask"))
+    variants = flipped.selectExpr("fingerprint ^ mask AS variant", "mask")
+    meeting = Window.partitionBy("variant").orderBy(F.bit_count("mask"), "mask")
+    nearest = F.first("mask").over(meeting.rowsBetween(Window.unboundedPreceding, 0))
+    collisions = variants.withColumn("hub", nearest).where("mask != hub")
+    ends = "variant ^ mask, variant ^ hub"
+    pairs = collisions.selectExpr(f"greatest({ends}) AS one", f"least({ends}) AS other").distinct()
+    verified = pairs.where(F.expr("bit_count(one ^ other)") <= max_distance)
+    for end in ("one", "other"):
+        verified = verified.join(classes.selectExpr(f"fingerprint AS {end}", f"class_id AS {end}_id"), end)
+    return verified.selectExpr("greatest(one_id, other_id) AS high", "least(one_id, other_id) AS low")
 
 
 def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
