@@ -182,8 +182,9 @@ class LineIndex:
 
     def _probably_repeated(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter passes. A busy shard's lines are dealt among copies of its filter."""
+        per_copy = min(lines.count() // shuffle_partitions(lines) + 1, PROBES_PER_GROUP)
         lines = self.rule.sharded(lines)
-        loads = lines.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("n_copies"))
+        loads = lines.groupBy("shard").agg(F.ceil(F.count("*") / per_copy).alias("n_copies"))
         # One row per shard, so at most MAX_SHARDS.
         copies = F.broadcast(loads.join(self.filters.select("shard"), "shard"))
         probes = lines.join(copies, "shard").withColumn("copy", F.expr("pmod(xxhash64(doc_id, line), n_copies)"))
