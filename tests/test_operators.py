@@ -11,7 +11,7 @@ from tests.support import assert_same_table, frame, rows
 from waybill.model import DIM_DATE, Table
 from waybill.operators.columns import MissingColumns, drop_columns, rename_columns
 from waybill.operators.integrity import key_violations
-from waybill.operators.joins import lookup, null_safe_join, unseen
+from waybill.operators.joins import hot_key_hashes, lookup, null_safe_join, unseen
 from waybill.operators.numbering import number_rows, running_totals, slice_in_order
 
 
@@ -86,6 +86,12 @@ def test_a_lookup_spreads_a_hot_key_and_changes_no_result(spark, hot_key):
     assert largest_task_share(salted.where("member IS NULL OR member > 0")) < 0.12 < 0.33 < largest_task_share(plain)
 
 
+def test_one_sample_finds_the_hot_values_of_several_keys(spark):
+    table = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS a", "id AS b", "IF(id % 3 = 1, -2, id) AS c")
+    hot_a, hot_c = spark.sql("SELECT xxhash64(-1L), xxhash64(-2L)").first()
+    assert hot_key_hashes(table, [["a"], ["b"], ["c"]]) == [[hot_a], [], [hot_c]]
+
+
 def test_unseen_rows(any_scale):
     history = any_scale.range(100).selectExpr("timestamp_micros(id DIV 10) AS at", "id")
     batch = any_scale.range(95, 105).selectExpr("timestamp_micros(id DIV 10) AS at", "id")

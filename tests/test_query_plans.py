@@ -64,3 +64,7 @@ def test_the_top_products_are_cut_before_the_ranking_shuffle(plan):
 @pytest.mark.parametrize("name", ["robust_trend_by_region", "seasonal_sales_forecast", "forecast_model_selection"])
 def test_series_cross_into_python_once(plan, name):
     assert len(re.findall(r"\(\d+\) \w+EvalPython", plan(name))) == 1
+
+
+def test_emptiness_is_read_off_a_single_row(plan):
+    assert "Limit" in plan("table_is_empty")

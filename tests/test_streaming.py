@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_feeds
-from tests.support import arrive, assert_same_table, delivered, rows, run_sql
+from tests.support import arrive, assert_same_table, delivered, feed, rows, run_sql
 from waybill.catalog import sql_definition
+from waybill.plans.corrections import start_current_lines
 from waybill.sources.feeds import stream_feed
 from waybill.sources.store import Draft
 from waybill.streaming import deliveries, queries
@@ -75,3 +76,10 @@ def test_a_batch_that_fails_before_publishing_is_applied_on_restart(spark, store
     running.stop()
     assert rows(store.read(deliveries.LATEST_LINES), "order_item_id", "sales_value", "n_versions") == [(5, 2, 2)]
     assert rows(store.read("set_aside_lines"), "line_no") == [(3,)]
+
+
+def test_a_stream_reads_times_with_the_formats_of_its_store(spark, store, tmp_path):
+    start_current_lines(feed(spark, "order_lines", []), store, ["dd.MM.yyyy"])
+    arrive(tmp_path, "order_line_updates", [delivered(1, 1, order_date="31.01.2018")])
+    staged = queries.stream_extract_to_staging(spark, str(tmp_path), store.root.path)
+    assert rows(staged, "order_month") == [("2018-01",)]
