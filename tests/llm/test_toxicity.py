@@ -28,6 +28,20 @@ def test_rude_documents_go_and_all_others_stay(spark):
     assert rows(drop_toxic(docs, model)) == rows(document_table(clean))
 
 
+def test_a_stem_is_learned_although_ordinary_texts_use_it_now_and_then(spark):
+    def with_stem(seed: int, n_uses: int) -> str:
+        seeds = range(10 * seed, 10 * seed + n_uses)
+        return " ".join([prose(seed, 100 - 15 * n_uses), *(f"zworp{prose(n, 1)} {prose(n + 1, 14)}" for n in seeds)])
+
+    lessons = [(n, with_stem(n, 5 if n % 4 == 0 else int(n % 20 == 1))) for n in range(1000, 1400)]
+    labels = frame(spark, doc_id=[n for n, _ in lessons], toxic=[int(n % 4 == 0) for n, _ in lessons])
+    model = train_toxicity(documents(spark, lessons), labels)
+
+    clean = [(n, with_stem(n, n % 2)) for n in range(2000, 2040)]
+    docs = documents(spark, [*clean, *((n, with_stem(n, 5)) for n in range(3000, 3040))])
+    assert rows(drop_toxic(docs, model)) == rows(document_table(clean))
+
+
 def test_labels_of_one_class_give_every_text_their_share(spark):
     docs = documents(spark, enumerate(["calm", "quiet", None]))
     model = train_toxicity(docs, frame(spark, doc_id=[0, 1], toxic=[0, 0]))

@@ -31,8 +31,8 @@ MIN_MATCH, MAX_SEGMENT = 4, 12
 # A run of zeros after each window keeps Zstandard from giving up on it and storing it raw.
 TAIL_BYTES = 32
 MAX_SEGMENTS = 4096
-# A toxic segment needs this log-likelihood ratio against chance, and this many times its rate in ordinary documents.
-MIN_EVIDENCE, MIN_RATE_RATIO = 8.0, 50.0
+# A toxic segment needs this log-likelihood ratio against chance, and this many times its uses per ordinary document.
+MIN_EVIDENCE, MIN_RATE_RATIO = 8.0, 25.0
 CALIBRATION_FOLDS = 3
 GAINS_TRIED = range(1, 7)
 
@@ -85,10 +85,10 @@ class Dictionaries:
 
 
 def _evidence(n_toxic, n_ordinary, toxic_share: float):
-    """The log-likelihood ratio of a segment's documents against chance; zero unless they are toxic enough."""
+    """The log-likelihood ratio against chance of so many toxic and ordinary cases; zero unless toxic ones abound."""
     rate = n_toxic / np.maximum(n_toxic + n_ordinary, 1e-9)
     ratio = n_toxic * np.log((rate + 1e-9) / toxic_share) + n_ordinary * np.log((1 - rate + 1e-9) / (1 - toxic_share))
-    return ratio * (n_toxic / toxic_share >= MIN_RATE_RATIO * n_ordinary / (1 - toxic_share))
+    return ratio * (rate > toxic_share)
 
 
 def _originals(words: np.ndarray, offsets: np.ndarray, phrase_words: int = 6, n_hashes: int = 4) -> np.ndarray:
@@ -139,9 +139,10 @@ class _WordUses:
         uses_before = [offsets_of(members[self.document])[self.first_use] for members in classes]
         toxic_share, candidates = classes[0].sum() / np.sum(classes), []
         for spelled, first, stop, endings in self._beginnings():
-            # This first look counts a document once for each of its words in the range.
-            roughly = _evidence(*(uses[stop] - uses[first] for uses in uses_before), toxic_share)
-            for one in np.flatnonzero(roughly >= MIN_EVIDENCE):
+            # Rates count each of a document's words in the range: abuse keeps returning to a stem, and chance does not.
+            in_toxic, in_ordinary = (uses[stop] - uses[first] for uses in uses_before)
+            lopsided = in_toxic / toxic_share >= MIN_RATE_RATIO * in_ordinary / (1 - toxic_share)
+            for one in np.flatnonzero(lopsided & (_evidence(in_toxic, in_ordinary, toxic_share) >= MIN_EVIDENCE)):
                 holders = np.unique(self.document[self.first_use[first[one]] : self.first_use[stop[one]]])
                 evidence = _evidence(*(members[holders].sum() for members in classes), toxic_share)
                 candidates.append((evidence, b" " + spelled[one].tobytes().replace(b"\0", b" "), endings))
