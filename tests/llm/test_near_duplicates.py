@@ -92,12 +92,14 @@ def turned(points: np.ndarray, cosines: np.ndarray | float, draw: np.random.Gene
     return cosines * points + np.sqrt(1 - cosines**2) * units(noise - (noise * points).sum(1, keepdims=True) * points)
 
 
-def test_embedding_links_against_all_pairs(large_scale_spark):
+def test_embedding_links_against_all_pairs(spark, large_scale_spark):
     draw = np.random.default_rng(0)
     base = units(draw.standard_normal((900, 48)))
     crowd = turned(base[[0] * 200], draw.uniform(0.96, 0.999, (200, 1)), draw)
     points = np.vstack([base, turned(base[:600], draw.uniform(0.94, 0.97, (600, 1)), draw), crowd, base[[1] * 300]])
     found = rows(embedding_groups(vectors(large_scale_spark, enumerate(3 * points)), leaf_size=32))
+    all_trees_at_once = rows(embedding_groups(vectors(spark, enumerate(3 * points)), leaf_size=32))
+    assert found == all_trees_at_once
 
     linked = points @ points.T >= 0.95
     n_found, n_true = np.array([row[1] for row in found]), linked.sum(axis=1) - 1

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: vectors are compared within the leaves of a random-projection forest, and linked.
 
 No table of pairs is ever made. A leaf reports how many links each vector has in it, and a spanning forest of those
-links. A pair that meets in several leaves counts only in the first, which every leaf can work out for itself.
+links. A pair that meets in several leaves counts only in the first, which every leaf can work out for itself. Trees
+can therefore be searched one after another, and a large table is: the disks then hold one tree's shuffle at a time.
 
 Large groups of copies would still make a leaf's work quadratic. So equal vectors enter the forest as one, and a
 *crowd* of near copies, all within half the linking angle of one centre, is known to link throughout: its members are
@@ -10,8 +11,9 @@ compared only with outsiders.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from waybill.llm.components import with_components
 from waybill.llm.forest import Forest
+from waybill.llm.shuffles import short_lived_shuffles
 from waybill.operators.joins import lookup
+from waybill.operators.sizes import fits_broadcast
 from waybill.sources.scratch import materialized
 
 SLICE_COMPONENTS, ROUTED_COMPONENTS = 1 << 17, 1 << 20
@@ -73,19 +77,19 @@ def _in_crowds(batches: Iterator[pa.RecordBatch], centres: dict, threshold: floa
 
 
 class _LeafSearch:
-    """The work that tasks do with a forest: sending vectors down it, and comparing those that meet."""
+    """The work that tasks do with a forest: sending vectors down some trees, and comparing those that meet."""
 
-    def __init__(self, forest: Forest, threshold: float):
-        self.forest, self.threshold, self.planes = forest, threshold, {}
+    def __init__(self, forest: Forest, trees: Sequence[int], threshold: float):
+        self.forest, self.trees, self.threshold, self.planes = forest, trees, threshold, {}
 
-    def _leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _leaves(self, units: np.ndarray, trees: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         if (dimension := units.shape[1]) not in self.planes:
             self.planes = {dimension: self.forest.planes(dimension)}
-        return self.forest.leaves(units, self.planes[dimension])
+        return self.forest.leaves(units, self.planes[dimension], trees)
 
     def routed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_dimension(batches):
-            rows, leaves = self._leaves(units)
+            rows, leaves = self._leaves(units, self.trees)
             for some in np.array_split(np.arange(len(rows)), len(rows) * units.shape[1] // ROUTED_COMPONENTS + 1):
                 yield part.take(rows[some]).append_column("leaf", pa.array(leaves[some]))
 
@@ -94,7 +98,7 @@ class _LeafSearch:
 
     def _met_before(self, units: np.ndarray, leaf: int) -> np.ndarray:
         """Which pairs of these vectors share a leaf with a lower number."""
-        rows, leaves = self._leaves(units)
+        rows, leaves = self._leaves(units, range(max(self.trees) + 1))
         _, column, n_visitors = np.unique(leaves[leaves < leaf], return_inverse=True, return_counts=True)
         shared = n_visitors[column] > 1
         visited = np.zeros((len(units), np.count_nonzero(n_visitors > 1)), np.float32)
@@ -164,15 +168,25 @@ def _tiles(classes: DataFrame, search: _LeafSearch, block_size: int) -> DataFram
     )
 
 
-def _links(classes: DataFrame, search: _LeafSearch, block_size: int) -> DataFrame:
-    """Rows of ``class_id``, a share of its ``n_links``, and a ``hub`` that it is connected with."""
+def _leaf_links(classes: DataFrame, search: _LeafSearch, block_size: int) -> DataFrame:
     tiles = _tiles(classes, search, block_size).groupBy(*LEAF, "low", "high")
-    in_leaves = tiles.applyInArrow(lambda tile: search.compared(tile), "class_id bigint, n_links bigint, hub bigint")
+    return tiles.applyInArrow(lambda tile: search.compared(tile), "class_id bigint, n_links bigint, hub bigint")
+
+
+def _crowd_links(classes: DataFrame) -> DataFrame:
     members, crowd = classes.where("crowd > 0"), ["dimension", "crowd"]
     crowds = members.groupBy(*crowd).agg(F.sum("n_copies").alias("size"), F.min("class_id").alias("hub"))
     # There are fewer crowds than sampled vectors.
-    in_crowds = members.join(F.broadcast(crowds), crowd).selectExpr("class_id", "size - n_copies", "hub")
-    return in_leaves.union(in_crowds)
+    return members.join(F.broadcast(crowds), crowd).selectExpr("class_id", "size - n_copies AS n_links", "hub")
+
+
+def _links(classes: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
+    """Rows of ``class_id``, a share of its ``n_links``, and a ``hub`` that it is connected with."""
+    passes = batched(range(forest.n_trees), forest.n_trees if fits_broadcast(classes) else 1)
+    searches = (_LeafSearch(forest, trees, threshold) for trees in passes)
+    with short_lived_shuffles(classes.sparkSession):
+        in_leaves = [materialized(_leaf_links(classes, search, block_size)) for search in searches]
+    return reduce(DataFrame.union, in_leaves, _crowd_links(classes))
 
 
 def embedding_groups(
@@ -210,8 +224,7 @@ def embedding_groups(
     centres = {dimension: _crowd_centres(units, threshold, min_members) for dimension, units in samples.items()}
     in_crowds = partial(_in_crowds, centres=centres, threshold=threshold)
     classes = materialized(classes.mapInArrow(in_crowds, _with_bigint(classes, "crowd")))
-    search = _LeafSearch(Forest.sized_for(n_classes, means, threshold, leaf_size, recall), threshold)
-    links = materialized(_links(classes, search, 2 * leaf_size))
+    links = _links(classes, Forest.sized_for(n_classes, means, threshold, leaf_size, recall), threshold, 2 * leaf_size)
 
     groups = with_components(copies.drop("embedding"), "class_id", links.select("class_id", "hub"))
     groups = groups.join(links.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "class_id", "left")

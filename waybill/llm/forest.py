@@ -7,6 +7,7 @@ to both sides. A node's plane follows from a hash of its path, so trees of any d
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -49,11 +50,16 @@ class Forest:
     def planes(self, dimension: int) -> np.ndarray:
         return np.random.default_rng([self.seed, dimension]).standard_normal((dimension, PLANES))
 
-    def leaves(self, units: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of the unit vectors and a leaf that it reaches. A leaf's number spells its tree and path."""
+    def leaves(
+        self, units: np.ndarray, planes: np.ndarray, trees: Sequence[int] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row of the unit vectors and a leaf that it reaches in these trees, or else in any tree.
+
+        A leaf's number spells its tree and path.
+        """
         projections = (units - self.centres.get(units.shape[1], 0)) @ planes
-        rows, nodes = np.divmod(np.arange(len(units) * self.n_trees), self.n_trees)
-        nodes += self.n_trees
+        roots = self.n_trees + np.array(trees or range(self.n_trees))
+        rows, nodes = np.arange(len(units)).repeat(len(roots)), np.tile(roots, len(units))
         for _ in range(self.depth):
             mixed = nodes * 0x2545F4914F6CDD1D
             side = projections[rows, ((mixed ^ mixed >> 29) * 0x2545F4914F6CDD1D >> 32) % PLANES]

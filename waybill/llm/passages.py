@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import as_bytes, map_texts, ranges
 from waybill.llm.documents import DOCUMENT_KEY, keyed_texts, unwrapped, wrapped
+from waybill.llm.shuffles import short_lived_shuffles
 from waybill.operators.joins import lookup
-from waybill.session import setting
 from waybill.sources.scratch import materialized
 
 HEAD_WORDS = 8
@@ -174,8 +174,7 @@ def repeated_spans(docs: DataFrame, *, min_words: int = 50, max_sorted: int = 10
     without an id are not searched. Heads with over ``max_sorted`` suffixes take another route to the same result.
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    # Once a step's table is written, its shuffle files can go. Left alone they last until a garbage collection.
-    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with short_lived_shuffles(docs.sparkSession):
         suffixes = materialized(map_texts(texts, partial(_sparse_suffixes, min_words=min_words), _SUFFIXES))
         shared = materialized(lookup(suffixes, suffixes.groupBy("head").count().where("count > 1"), ["head"]).dropna())
         matches = _sorted_matches(shared.where(F.col("count") <= max_sorted), texts, min_words)
