@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import base64
 import math
+import random
 import struct
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,15 @@ def test_encoding_and_decoding_equal_the_sentencepiece_package(texts):
     assert ours.decode_batch(ids).to_pylist() == [theirs.decode(one) for one in theirs.encode(texts)]
 
 
+def test_a_long_text_without_spaces_is_relaxed_in_few_steps():
+    (ours, theirs), draw = models(), random.Random(0)
+    texts = [base64.b64encode(draw.randbytes(30_000)).decode(), "".join(draw.choices("的一是不了人我在有他", k=40_000))]
+    merges = ours._vocabulary.merges
+    with mock.patch.object(merges, "can_follow", wraps=merges.can_follow) as step:
+        assert ours.encode_batch(pa.array(texts)).to_pylist() == theirs.encode(texts)
+    assert step.call_count < 100
+
+
 def test_a_unigram_model_takes_the_path_with_the_best_score(tmp_path):
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content

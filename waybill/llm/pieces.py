@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding, with the lattice of pieces built from a suffix array.
 
 The distinct words of a batch are laid end to end and indexed. A binary search for every piece of the vocabulary gives
-its occurrences, which are the edges of the lattice. They are sorted by where they end within their word and relaxed in
-that order, for all words at once.
+its occurrences, which are the edges of the lattice. A position that no edge spans lies on every path, so the lattice
+falls apart there, even within a word. Edges are sorted by where they end within their stretch and relaxed in that
+order, for all stretches at once.
 
 A unigram model relaxes by score. A BPE model has no additive score, but a sequence of pieces is its encoding exactly
 if merging any two neighbours anew gives those two back. So just one edge into each position can follow the edge
@@ -36,6 +37,11 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _unspanned(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """For each position from 0 to ``length``, whether no edge starts before it and ends after it."""
+    return np.cumsum(np.bincount(starts + 1, minlength=length + 1) - np.bincount(ends, minlength=length + 1)) == 0
+
+
 class _Merges:
     """Which piece can follow which under a BPE model. Answers are remembered in a table of fixed size."""
 
@@ -109,8 +115,9 @@ class _Vocabulary:
     def best_paths(self, points: np.ndarray) -> np.ndarray:
         """For code points in stretches between zeros, the piece that ends with each, or -1 where none does."""
         pieces, ends = self.edges(points)
-        places = np.arange(len(points), dtype=np.int32)
-        depth = places - np.maximum.accumulate(places * (points == 0))
+        is_cut = _unspanned(ends - self.lengths[pieces], ends, len(points))
+        places = np.arange(len(is_cut), dtype=np.int32)
+        depth = 1 + places - np.maximum.accumulate(places * is_cut)
         edge_depth = depth.astype(np.min_scalar_type(depth.max()))[ends - 1]
         in_order = np.argsort(edge_depth, kind="stable")
         last, total = np.full(len(points) + 1, self.nothing, np.int32), np.zeros(len(points) + 1, np.float32)
@@ -118,19 +125,20 @@ class _Vocabulary:
             piece, end = pieces[in_order[low:high]], ends[in_order[low:high]]
             start = end - self.lengths[piece]
             if self.merges:
-                chosen = self.merges.can_follow(last[start], piece)
+                chosen = self.merges.can_follow(np.where(is_cut[start], self.nothing, last[start]), piece)
             else:
-                offer = total[start] + self.scores[piece]
+                offer = total[start] * ~is_cut[start] + self.scores[piece]
                 ranked = np.lexsort((start, -offer, end))
                 chosen = ranked[np.diff(end[ranked], prepend=-1) > 0]
                 total[end[chosen]] = offer[chosen]
             last[end[chosen]] = piece[chosen]
 
         path = np.full(len(points), -1, np.int32)
-        at = np.flatnonzero(points == 0)
-        while len(at := at[last[at] != self.nothing]):
+        at = np.flatnonzero(is_cut & (last != self.nothing))
+        while len(at):
             path[at - 1] = last[at]
             at = at - self.lengths[last[at]]
+            at = at[~is_cut[at]]
         return path
 
 
