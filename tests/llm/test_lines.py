@@ -72,9 +72,25 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     left = {n: text for n, text in texts.items() if n % 3 and n < 50}
     shrunk = grown.delete(frame(spark, doc_id=[*(texts.keys() - left), 999, None]))
     assert rows(shrunk.deduplicate(chosen(left))) == plain_dedup(left)
-    assert rows(shrunk.counts) == rows(LineIndex.build(chosen(left)).counts)
+    assert rows(shrunk.counts.rows) == rows(LineIndex.build(chosen(left)).counts.rows)
     n_tags = sum(np.count_nonzero(CuckooFilter(slots).slots) for _, slots in rows(shrunk.filters))
-    assert n_tags == shrunk.counts.where("n_documents >= 3").count() < grown.counts.where("n_documents >= 3").count()
+    n_after, n_before = (index.counts.rows.where("n_documents >= 3").count() for index in (shrunk, grown))
+    assert n_tags == n_after < n_before
+
+
+def test_small_changes_are_saved_without_the_unchanged_rows(spark, tmp_path):
+    footer = "\nAll rights are reserved here"
+    texts = {n: prose(n, 12) + footer * (n < 3) for n in range(100)}
+    LineIndex.build(documents(spark, texts.items())).save(f"{tmp_path}/first")
+
+    texts |= {2: prose(2, 12), 100: prose(100, 12) + footer}
+    withdrawn = LineIndex.load(spark, f"{tmp_path}/first").delete(frame(spark, doc_id=[2]))
+    withdrawn.insert(documents(spark, [(n, texts[n]) for n in (2, 100)])).save(f"{tmp_path}/second", changes_only=True)
+
+    index = LineIndex.load(spark, f"{tmp_path}/second")
+    assert rows(index.deduplicate(documents(spark, texts.items()))) == plain_dedup(texts)
+    assert not list(tmp_path.glob("second/*/base"))
+    assert index.references.recent.count() == index.counts.recent.count() == 3
 
 
 def test_sample_documents(spark, sample_data):

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from waybill.llm.batches import as_bytes, map_texts
 from waybill.llm.cuckoo import CuckooFilter
 from waybill.llm.documents import DOCUMENT_KEY, keyed_texts, unwrapped, wrapped
+from waybill.llm.revisions import RevisedTable
 from waybill.operators.joins import lookup
 from waybill.operators.sizes import shuffle_partitions
 from waybill.sources.scratch import materialized
 
 # The two halves of a line's 128-bit digest. The first chooses its shard and the second its place in the filter.
 KEY = ["key_high", "key_low"]
+REFERENCE = [*KEY, "doc_id"]
 FILTER_SCHEMA = "shard bigint, slots binary"
-TABLES = ("references", "counts", "filters")
+EXACT_TABLES = ("references", "counts")
 MAX_SHARDS = 1 << 18
 KEYS_PER_SHARD = 1 << 18
 PROBES_PER_GROUP = 1 << 18
@@ -106,11 +108,13 @@ class LineIndex:
     ``references`` has a row per key and document. ``counts`` has each key's ``n_documents`` and its ``keeper``, the
     largest id among them. ``filters`` has a cuckoo filter per shard. Rows that share an id are one document, so
     repeated rows count once; rows without an id are neither counted nor changed.
+
+    A small change scans the two exact tables, but writes only their changed rows and the filters.
     """
 
     rule: LineRule
-    references: DataFrame
-    counts: DataFrame
+    references: RevisedTable
+    counts: RevisedTable
     filters: DataFrame
 
     @classmethod
@@ -123,60 +127,64 @@ class LineIndex:
         stays, so name a larger one for an index that is to grow many times over.
         """
         rule = LineRule(min_chars, min_documents, shuffle_partitions(docs))
-        references = materialized(rule.lines(docs).select(*KEY, "doc_id").distinct())
-        counts = materialized(_counted(references))
-        repeated = counts.where(rule.is_repeated())
+        references = RevisedTable.of(rule.lines(docs).select(*REFERENCE).distinct(), REFERENCE)
+        counts = RevisedTable.of(_counted(references.rows), KEY)
+        repeated = counts.rows.where(rule.is_repeated())
         n_shards = n_shards or max(rule.n_shards, repeated.count() // KEYS_PER_SHARD)
         rule = replace(rule, n_shards=min(n_shards, MAX_SHARDS))
         return cls(rule, references, counts, materialized(_new_filters(rule.sharded(repeated))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
-        rule = LineRule(**spark.read.parquet(f"{folder}/rule").first().asDict())
-        return cls(rule, *(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
+        settings = spark.read.parquet(f"{folder}/settings").first().asDict()
+        exact = [RevisedTable.load(spark, f"{folder}/{name}", settings.pop(name)) for name in EXACT_TABLES]
+        return cls(LineRule(**settings), *exact, spark.read.parquet(f"{folder}/filters"))
+
+    def save(self, folder: str, *, changes_only: bool = False) -> None:
+        """Write the index to a new folder. The settings come last, so that an unfinished index cannot be loaded.
 
-    def save(self, folder: str) -> None:
-        """Write the index to a new folder. The rule comes last, so that an unfinished index cannot be loaded."""
-        for name in TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        rule = self.counts.sparkSession.createDataFrame(pa.Table.from_pylist([asdict(self.rule)]))
-        rule.write.parquet(f"{folder}/rule")
+        With ``changes_only``, an index that was loaded leaves its unchanged rows where they are, so keep those folders.
+        """
+        shared = {name: getattr(self, name).save(f"{folder}/{name}", changes_only) for name in EXACT_TABLES}
+        self.filters.write.parquet(f"{folder}/filters")
+        settings = self.filters.sparkSession.createDataFrame(pa.Table.from_pylist([asdict(self.rule) | shared]))
+        settings.write.parquet(f"{folder}/settings")
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. Adding one again changes nothing; to replace its text, delete it first."""
-        offered = self.rule.lines(docs).select(*KEY, "doc_id").distinct()
-        known = self.references.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        added = materialized(offered.join(known, [*KEY, "doc_id"], "left_anti"))
+        offered = self.rule.lines(docs).select(*REFERENCE).distinct()
+        known = self.references.rows.join(materialized(docs.select("doc_id").distinct()), "doc_id", "left_semi")
+        added = materialized(offered.join(known, REFERENCE, "left_anti"))
         gains = _counted(added).toDF(*KEY, "n_added", "newcomer")
-        touched = gains.join(self.counts.join(gains, KEY, "left_semi"), KEY, "left").selectExpr(
+        touched = gains.join(self.counts.rows.join(gains, KEY, "left_semi"), KEY, "left").selectExpr(
             *KEY,
             "coalesce(n_documents, 0) AS n_before",
             "coalesce(n_documents, 0) + n_added AS n_documents",
             "greatest(keeper, newcomer) AS keeper",
         )
-        return self._recounted(self.references.unionByName(added), touched)
+        return self._recounted(self.references.revised(added, added), touched)
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Forget the documents with these ``doc_id`` values. Their texts are not needed, and unknown ids do no harm."""
         ids = materialized(docs.select("doc_id").distinct())
-        remaining = materialized(self.references.join(ids, "doc_id", "left_anti"))
-        losses = materialized(self.references.join(ids, "doc_id", "left_semi").groupBy(*KEY).count())
-        heirs = lookup(remaining, losses, KEY).dropna().groupBy(*KEY).agg(F.max("doc_id").alias("heir"))
-        touched = self.counts.join(losses.join(heirs, KEY, "left"), KEY).selectExpr(
+        removed = materialized(self.references.rows.join(ids, "doc_id", "left_semi"))
+        remaining = self.references.revised(removed, removed.limit(0))
+        losses = materialized(removed.groupBy(*KEY).count())
+        heirs = lookup(remaining.rows, losses, KEY).dropna().groupBy(*KEY).agg(F.max("doc_id").alias("heir"))
+        touched = self.counts.rows.join(materialized(losses.join(heirs, KEY, "left")), KEY).selectExpr(
             *KEY, "n_documents AS n_before", "n_documents - count AS n_documents", "heir AS keeper"
         )
         return self._recounted(remaining, touched)
 
-    def _recounted(self, references: DataFrame, touched: DataFrame) -> LineIndex:
+    def _recounted(self, references: RevisedTable, touched: DataFrame) -> LineIndex:
         """Take over the new counts of some keys. Only those that cross the threshold enter or leave a filter."""
         rule, touched = self.rule, materialized(touched)
-        current = touched.where("n_documents > 0").drop("n_before")
-        counts = materialized(self.counts.join(touched, KEY, "left_anti").unionByName(current))
+        counts = self.counts.revised(touched, touched.where("n_documents > 0").drop("n_before"))
         crossing = touched.where(rule.is_repeated() != rule.is_repeated("n_before"))
         changes = rule.sharded(crossing).withColumn("enters", rule.is_repeated()).groupBy("shard")
         by_shard = self.filters.groupBy("shard").cogroup(changes)
         changed = materialized(by_shard.applyInArrow(_changed_filter, FILTER_SCHEMA))
-        repeated = rule.sharded(counts.where(rule.is_repeated()))
+        repeated = rule.sharded(counts.rows.where(rule.is_repeated()))
         rebuilt = _new_filters(repeated.join(changed.where("slots IS NULL"), "shard", "left_semi"))
         return LineIndex(rule, references, counts, materialized(changed.dropna().union(rebuilt)))
 
@@ -197,7 +205,7 @@ class LineIndex:
 
     def _edited(self, docs: DataFrame) -> DataFrame:
         lines = materialized(self.rule.lines(docs))
-        keepers = self.counts.where(self.rule.is_repeated()).select(*KEY, "keeper")
+        keepers = self.counts.rows.where(self.rule.is_repeated()).select(*KEY, "keeper")
         losing = lookup(self._probably_repeated(lines), keepers, KEY, keys_from=lines).where("doc_id != keeper")
         dropped = losing.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped"))
         texts = wrapped(docs).join(dropped, DOCUMENT_KEY, "left").withColumn("lines", F.split("text", "\n"))
