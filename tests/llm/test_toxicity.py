@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest import mock
 
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose
 from tests.support import frame, rows
 from waybill.llm.queries import toxicity_scores
-from waybill.llm.toxicity import drop_toxic, train_toxicity
+from waybill.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
 
 # Made-up insults.
 INSULTS = ["zworp", "klyxx", "vrömp"]
@@ -49,6 +50,15 @@ def test_labels_of_one_class_give_every_text_their_share(spark):
     assert 0 < score < 0.1
 
 
+def test_the_sample_keeps_its_bounds_when_one_id_has_many_texts(spark):
+    docs = documents(spark, [*((0, f"crowded {n:03}") for n in range(500)), *((n, f"{n:020}") for n in range(1, 300))])
+    labels = frame(spark, doc_id=range(300), toxic=[1] + [0] * 299)
+    with mock.patch.object(ToxicityModel, "fit") as fit:
+        train_toxicity(docs, labels, max_documents=150, max_bytes=2000)
+    texts, toxic, _ = fit.call_args.args
+    assert texts.filter(toxic).to_pylist() == ["crowded 000"] and len(texts.filter(~toxic)) == 100
+
+
 def test_held_out_precision_and_recall(spark, sample_data):
     labels = dict(rows(pq.read_table(sample_data / "sf0.1" / "labels.parquet"), "doc_id", "toxic"))
     held_out = rows(toxicity_scores(spark, str(sample_data / "sf0.1")).where("held_out"), "doc_id", "predicted")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import byte_windows, cut_bytes, flat_bytes, offsets_of, slices, text_function
+from waybill.sources.scratch import materialized
 
 # Below 64 bytes Zstandard leaves literals uncoded, so a length reflects dictionary matches and nothing else.
 WINDOW_BYTES = 60
@@ -229,14 +230,25 @@ class ToxicityModel:
         return text_function(self.probabilities, "double")(text)
 
 
+def _within_bytes(labelled: DataFrame, max_bytes: int) -> pa.Table:
+    """Distinct texts of a bounded sample, up to so many bytes of each class. Only their sizes meet in one task."""
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    drawn = materialized(distinct.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}))
+    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
+    fitting = drawn.select("draw", so_far.alias("so_far")).where(F.col("so_far") <= max_bytes)
+    sample = drawn.join(F.broadcast(fitting), "draw", "left_semi").toArrow()
+    return sample.sort_by([(name, "ascending") for name in ("toxic", "draw", "text")])
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, *, max_documents: int = 6000, max_bytes: int = 8 << 20
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     The fit takes a sample of distinct whole texts: of each class at most ``max_documents`` and ``max_bytes``, and
-    none that would fill over a hundredth of those bytes. Null ids, texts and labels teach nothing, and a document
-    labelled both ways is toxic. Without both classes, every text gets the smoothed share of toxic labels.
+    none that would fill over a hundredth of those bytes. Null ids, texts and labels teach nothing, a document
+    labelled both ways is toxic, and an id that comes with several texts lends the first by code points. Without both
+    classes, every text gets the smoothed share of toxic labels.
     """
     known = labels.dropna(subset=["doc_id", "toxic"])
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -246,10 +258,8 @@ def train_toxicity(
         for value in (True, False)
     )
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes // 100)
-    drawn = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text"))
-    sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("toxic", "so_far", "text")])
+    labelled = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id")
+    sample = _within_bytes(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), max_bytes)
     share = (sizes[True] + 0.1) / (sizes[True] + sizes[False] + 1)
     return ToxicityModel.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), share)
 
