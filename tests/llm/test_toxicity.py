@@ -43,6 +43,19 @@ def test_a_stem_is_learned_although_ordinary_texts_use_it_now_and_then(spark):
     assert rows(drop_toxic(docs, model)) == rows(document_table(clean))
 
 
+def test_a_stem_is_learned_from_two_documents_that_keep_returning_to_it(spark):
+    def ranting(seed: int) -> str:
+        return " ".join(f"quazz{prose(n, 1)} {prose(n + 1, 9)}" for n in range(10 * seed, 10 * seed + 8))
+
+    lessons = [(n, ranting(1000 + n) if n < 2 else rude(n) if n < 30 else prose(n, 70)) for n in range(200)]
+    labels = frame(spark, doc_id=range(200), toxic=[int(n < 30) for n in range(200)])
+    model = train_toxicity(documents(spark, lessons), labels)
+
+    clean = [(n, prose(n, 80)) for n in range(2000, 2040)]
+    docs = documents(spark, [*clean, *((n, ranting(n)) for n in range(3000, 3020))])
+    assert rows(drop_toxic(docs, model)) == rows(document_table(clean))
+
+
 def test_labels_of_one_class_give_every_text_their_share(spark):
     docs = documents(spark, enumerate(["calm", "quiet", None]))
     model = train_toxicity(docs, frame(spark, doc_id=[0, 1], toxic=[0, 0]))

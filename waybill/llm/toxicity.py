@@ -34,6 +34,8 @@ TAIL_BYTES = 32
 MAX_SEGMENTS = 4096
 # A toxic segment needs this log-likelihood ratio against chance, and this many times its uses per ordinary document.
 MIN_EVIDENCE, MIN_RATE_RATIO = 8.0, 25.0
+# Uses within one document are not independent. Where too few documents vouch for a segment, its uses need this ratio.
+MIN_EVIDENCE_OF_USES = 2 * MIN_EVIDENCE
 CALIBRATION_FOLDS = 3
 GAINS_TRIED = range(1, 7)
 
@@ -143,13 +145,15 @@ class _WordUses:
             # Rates count each of a document's words in the range: abuse keeps returning to a stem, and chance does not.
             in_toxic, in_ordinary = (uses[stop] - uses[first] for uses in uses_before)
             lopsided = in_toxic / toxic_share >= MIN_RATE_RATIO * in_ordinary / (1 - toxic_share)
-            for one in np.flatnonzero(lopsided & (_evidence(in_toxic, in_ordinary, toxic_share) >= MIN_EVIDENCE)):
+            by_uses = _evidence(in_toxic, in_ordinary, toxic_share)
+            for one in np.flatnonzero(lopsided & (by_uses >= MIN_EVIDENCE)):
                 holders = np.unique(self.document[self.first_use[first[one]] : self.first_use[stop[one]]])
                 evidence = _evidence(*(members[holders].sum() for members in classes), toxic_share)
-                candidates.append((evidence, b" " + spelled[one].tobytes().replace(b"\0", b" "), endings))
+                if evidence >= MIN_EVIDENCE or by_uses[one] >= MIN_EVIDENCE_OF_USES:
+                    candidates.append((evidence, b" " + spelled[one].tobytes().replace(b"\0", b" "), endings))
         chosen = {}
-        for evidence, start, endings in sorted(candidates, key=lambda one: (-one[0], -len(one[1]))):
-            if evidence >= MIN_EVIDENCE and not any(start in other or other in start for other in chosen):
+        for _, start, endings in sorted(candidates, key=lambda one: (-one[0], -len(one[1]))):
+            if not any(start in other or other in start for other in chosen):
                 chosen[start] = endings
         return [start + ending for start, endings in chosen.items() for ending in endings][:MAX_SEGMENTS]
 
