@@ -46,7 +46,7 @@ def test_links_stop_at_the_end_of_a_scope_and_at_their_reach(spark):
 def plain_scan(text: str) -> tuple:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -67,6 +67,15 @@ def test_strong_matches_equal_a_plain_scan(spark, sample_data, tmp_path):
     assert rows(scanned, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == expected
 
 
+def test_an_assignment_is_listed_from_its_name_and_ordered_by_that(spark, tmp_path):
+    texts = ["é token = 'abcdef'", f"{ACCESS}TOKEN={HEX}", f"user=token:{HEX}"]
+    strong = ["assign:2:17", "access:0:25,assign:20:58,hex:26:58", "assign:5:43,hex:11:43"]
+    scanned = secret_scan(spark, write_tables(tmp_path, documents=document_table(enumerate(texts))))
+    _, digests, spans = zip(*rows(scanned, "doc_id", "base_sha256", "spans"))
+    assert digests == tuple(sha256(listed.encode()).hexdigest() for listed in strong)
+    assert spans == (*strong[:2], "assign:5:43,account:5:43,hex:11:43")
+
+
 def test_redaction_merges_overlaps_and_leaves_all_else(spark):
     leaky = f"{ACCESS} é token={HEX}x, end"
     docs = documents(spark, [(1, leaky), (1, leaky), (None, leaky), *enumerate(ODD_TEXTS, 2)])

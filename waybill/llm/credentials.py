@@ -68,8 +68,13 @@ RULES = (
 _WORTH_A_LOOK = "|".join(rule.pattern for rule in RULES if rule.strong or rule.role == SECRET)
 _SCOPE_BREAK = r"\n(?=[\t\r\x20]*\n|\[[^\]\n]{1,80}\][\t\r\x20]*\n)"
 
-SPAN_SCHEMA = "array<struct<kind string, role string, start bigint, end bigint, scope bigint, linked boolean>>"
-_SPAN_FIELDS = dict(kind="string", role="string", start="int64", end="int64", scope="int64", linked="bool")
+SPAN_SCHEMA = (
+    "array<struct<kind string, role string, start bigint, end bigint, scope bigint, linked boolean,"
+    " match_start bigint>>"
+)
+_SPAN_FIELDS = dict(
+    kind="string", role="string", start="int64", end="int64", scope="int64", linked="bool", match_start="int64"
+)
 
 
 class _Part(NamedTuple):
@@ -77,6 +82,7 @@ class _Part(NamedTuple):
     end: int
     scope: int
     rule: Rule
+    match_start: int
 
 
 def _bits_per_char(value: str) -> float:
@@ -86,7 +92,7 @@ def _bits_per_char(value: str) -> float:
 def _parts(text: str) -> list[_Part]:
     scope_ends = [match.start() for match in re.finditer(_SCOPE_BREAK, text)]
     parts = (
-        _Part(*match.span(1), bisect_right(scope_ends, match.start(1)), rule)
+        _Part(*match.span(1), bisect_right(scope_ends, match.start(1)), rule, match.start())
         for rule in RULES
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[1]) >= rule.min_chars and _bits_per_char(match[1]) >= rule.min_bits_per_char
@@ -109,7 +115,7 @@ def _have_complements(parts: list[_Part], reach: int) -> Iterator[bool]:
 def _spans(text: str, reach: int) -> list[tuple]:
     parts = _parts(text)
     return [
-        (part.rule.kind, part.rule.role, part.start, part.end, part.scope, linked)
+        (part.rule.kind, part.rule.role, part.start, part.end, part.scope, linked, part.match_start)
         for part, linked in zip(parts, _have_complements(parts, reach))
         if linked or part.rule.strong
     ]
@@ -126,6 +132,7 @@ def credential_spans(text: Column | str, reach: int = 200) -> Column:
 
     Places are code points from 0, with the end excluded. ``linked`` says that a complementary part lies at most
     ``reach`` characters away. Spans of different kinds may overlap. A null or empty text has none.
+    ``match_start`` is where the whole match begins, with the name or other lead-in that gave the part away.
     """
     return text_function(partial(_scan, reach=reach), SPAN_SCHEMA)(text)
 

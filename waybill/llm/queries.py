@@ -46,7 +46,17 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the strong matches by kind and as a digest, and all spans as ``kind:start:end``."""
+    """Per document, the strong matches by kind and as a digest, and all spans as ``kind:start:end``.
+
+    A strong match is listed whole, so an assignment begins at its name. A weak one is only the part itself.
+    """
+    strong = [rule.kind for rule in RULES if rule.strong]
+
+    def as_reported(span: Column) -> Column:
+        start = F.when(span.kind.isin(*strong), span.match_start).otherwise(span.start)
+        rank = F.array_position(F.lit([rule.kind for rule in RULES]), span.kind)
+        rest = (span[field].alias(field) for field in ("kind", "end", "linked"))
+        return F.struct(start.alias("start"), rank.alias("rank"), *rest)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
@@ -54,8 +64,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    strong = [rule.kind for rule in RULES if rule.strong]
-    scanned = read_table(spark, folder).select("doc_id", credential_spans("text").alias("found"))
+    parts = read_table(spark, folder).select("doc_id", credential_spans("text").alias("parts"))
+    scanned = parts.select("doc_id", F.sort_array(F.transform("parts", as_reported)).alias("found"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong),
