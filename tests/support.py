@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -128,6 +129,12 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def shuffled_columns(table: DataFrame) -> list[set[str]]:
+    """The names of the columns that go through each shuffle of the table's plan."""
+    plan = table.sparkSession._jvm.PythonSQLUtils.explainString(table.select("*")._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

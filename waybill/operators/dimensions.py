@@ -55,9 +55,14 @@ def new_members(
     return _as_table(numbered.withColumn(dimension.key, last_key + F.col("place")), dimension)
 
 
+def key_lookups(tables: Mapping[Dimension, DataFrame]) -> list[tuple[DataFrame, list[str]]]:
+    """Each dimension's members under the lines' column names, with the columns to match them on."""
+    return [(_as_members(table, dim), list(dim.attributes)) for dim, table in tables.items()]
+
+
 def attach_keys(lines: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's key to the lines. Matching on all attributes keeps exactly one row per line."""
-    return lookup_all(lines, [(_as_members(table, dim), list(dim.attributes)) for dim, table in tables.items()])
+    return lookup_all(lines, key_lookups(tables))
 
 
 def attach_lookup_keys(lines: DataFrame, lookups: Mapping[Dimension, DataFrame]) -> DataFrame:

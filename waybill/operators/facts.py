@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from waybill.functions.parsing import parse_date
 from waybill.model import CATEGORY, EXPORT_ORDER, FACT_TABLES, FOREIGN_KEYS, Dimension, Metric
 from waybill.operators.columns import union_all
-from waybill.operators.dimensions import attach_keys
-from waybill.operators.joins import lookup
+from waybill.operators.dimensions import attach_keys, key_lookups
+from waybill.operators.joins import lookup, lookup_apart
 from waybill.operators.numbering import number_rows
 
 
@@ -22,8 +22,13 @@ def key_lines(
     """One narrow row per clean line: its ``fact_id`` from 1, its dimension keys and its measures."""
     keys = [dimension.key for dimension in dimensions]
     measures = [table.measure for table in FACT_TABLES]
-    keyed = attach_keys(lines, dimensions).selectExpr(*order, *keys, "customer_id", "product_id", *measures, "is_late")
-    return number_rows(keyed, order, "fact_id", counted=lines)
+    columns = [*order, *keys, "customer_id", "product_id", *measures, "is_late"]
+    if len(order) > 1:
+        keyed, apart = attach_keys(lines, dimensions), []
+    else:
+        keyed, apart = lookup_apart(lines, key_lookups(dimensions), *order)
+    keyed = keyed.select(*(column for column in columns if column in keyed.columns))
+    return number_rows(keyed, order, "fact_id", counted=lines, beside=apart).select(*columns, "fact_id")
 
 
 def star_facts(keyed: DataFrame) -> dict[str, DataFrame]:

@@ -55,6 +55,28 @@ def lookup_all(
     return rows
 
 
+def lookup_apart(
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    row_id: str,
+    *,
+    keys_from: DataFrame | None = None,
+) -> tuple[DataFrame, list[DataFrame]]:
+    """A ``lookup_all`` that does not carry whole rows through a shuffle for every large table.
+
+    It gives the rows with the columns of the small tables, and for each large table a narrow frame of the unique
+    ``row_id`` and that table's columns. These are made from ``keys_from``, if that holds the same ids and keys.
+    """
+    source, small, large = rows if keys_from is None else keys_from, [], []
+    for members, on in tables:
+        (small if fits_broadcast(members) else large).append((members, on))
+    narrow = [
+        _salted_join(source.select(row_id, *on), members, on, hot).drop(*on)
+        for (members, on), hot in zip(large, hot_key_hashes(source, [on for _, on in large]))
+    ]
+    return lookup_all(rows, small), narrow
+
+
 def _salted_join(rows: DataFrame, members: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
     if not hot:
         return null_safe_join(rows, members, on, "left")

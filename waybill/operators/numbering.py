@@ -45,7 +45,13 @@ def _offsets(blocks: DataFrame, per: Sequence[str], levels: Sequence[int]) -> Da
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, *, per: Sequence[str] = (), counted: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    *,
+    per: Sequence[str] = (),
+    counted: DataFrame | None = None,
+    beside: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Add the column ``name`` with 1, 2, ... by ``order``, starting afresh for each value of ``per``.
 
@@ -53,8 +59,12 @@ def number_rows(
     never null. A block is then a fixed range of positions, so its size is bounded whatever the data,
     and a task that is run again gives the same numbers. ``counted`` is a frame with the same positions
     that is cheaper to compute than ``rows``. Several order columns, of any types, take a range sort.
+
+    Each frame ``beside`` holds further columns for the same positions. They join the rows in the numbering's shuffle.
     """
     if len(order) > 1:
+        for frame in beside:
+            rows = null_safe_join(rows, frame, [*per, *order], "left")
         totalled = running_totals(rows, {name: F.lit(1)}, order, per)
         return totalled.withColumnRenamed(f"running_{name}", name).drop(f"overall_{name}")
     (position,) = order
@@ -68,10 +78,17 @@ def number_rows(
     sizes = positions.groupBy(*block).agg(F.count("*").alias("_size"))
     offsets = _offsets(sizes, per, () if has_small_sources(sizes) else COARSER_BITS)
 
-    keyed = rows.selectExpr("*", block_of_row, block_key)
+    added = [column for frame in beside for column in frame.columns if column not in rows.columns]
+    stacked = rows.withColumn("_is_row", F.lit(True)) if beside else rows
+    for frame in beside:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    keyed = stacked.selectExpr("*", block_of_row, block_key)
+    if beside:
+        same_position = Window.partitionBy("_key").orderBy(position).rangeBetween(0, 0)
+        keyed = keyed.withColumns({column: F.max(column).over(same_position) for column in added}).where("_is_row")
     placed = keyed.selectExpr("*", f"row_number() OVER (PARTITION BY _key ORDER BY {position}) AS _place")
     joined = placed.join(offsets.selectExpr(block_key, "_offset"), "_key", "left")
-    return joined.selectExpr(*(f"`{column}`" for column in rows.columns), f"_offset + _place AS {name}")
+    return joined.selectExpr(*(f"`{column}`" for column in [*rows.columns, *added]), f"_offset + _place AS {name}")
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

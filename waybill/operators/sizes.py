@@ -13,9 +13,9 @@ def _limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows of its own accord."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _limit(rows)
+def fits_broadcast(rows: DataFrame, leeway: int = 1) -> bool:
+    """Whether Spark would broadcast these rows of its own accord, if its limit were ``leeway`` times as high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= leeway * _limit(rows)
 
 
 def has_small_sources(rows: DataFrame) -> bool:

@@ -30,7 +30,7 @@ from waybill.operators.joins import unseen
 from waybill.operators.merging import touched_by_arrival
 from waybill.operators.numbering import number_rows
 from waybill.plans.staging import read_staged, stored_formats
-from waybill.session import in_parallel
+from waybill.session import in_parallel, tight_parquet
 from waybill.sources.folders import Folder
 from waybill.sources.formats import write_files
 from waybill.sources.store import Draft, Snapshot, TableStore
@@ -86,7 +86,8 @@ def build_star(staging: TableStore, star: TableStore) -> None:
     with star.draft() as draft:
         write_dimensions(draft, lines, STAR_DIMENSIONS, order)
         keyed = key_lines(lines, {dimension: draft.read(dimension.name) for dimension in FACT_DIMENSIONS}, order)
-        draft.replace(star_facts(keyed := draft.keep(keyed)))
+        with tight_parquet(draft.spark):
+            draft.replace(star_facts(keyed := draft.keep(keyed)))
         written = {FACT_SALES: keyed} | {dimension: draft.read(dimension.name) for dimension in STAR_DIMENSIONS}
         in_parallel(draft.spark, lambda table: _note_last_key(draft, table, written[table]), written)
         draft.drop(APPLIED_LINES)
