@@ -12,6 +12,7 @@ from tests.odd_feeds import NAMES
 from tests.support import assert_same_table, export_text, feed, frame, line, rows
 from waybill.model import EXPORT_HEADERS
 from waybill.quality.raw_files import file_shapes
+from waybill.sources import quoted_lines
 from waybill.sources.exports import OVERLONG_COLUMNS, Export, number_records
 from waybill.sources.formats import read_csv, read_files, write_files
 from waybill.sources.scratch import CHECKPOINT_SETTING, materialized, shared_folder
@@ -123,6 +124,29 @@ def test_quoted_line_breaks_stay_in_their_field_across_splits(spark, tmp_path):
     assert rows(export.refused_files(), "file_name", "reason") == [("2.csv", "open_quote")]
 
 
+def test_only_the_lines_at_the_edges_of_batches_are_shuffled_into_records(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "60000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    records = export_text(line(n, product_description='a "b"\r\n\n' * (n % 5)) for n in range(1000))
+    # The last file is damaged on purpose.
+    files = {"1.csv": ["", "", *records, "", ""], "2.csv": records[:9], "3.csv": [*records[:9], '"open', "end"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(texts).encode())
+    lines, join, shuffled = TextFiles(session, str(tmp_path), "\n").lines(), quoted_lines.join_quoted_lines, []
+
+    def counting_join(loose, **options):
+        shuffled.append(loose.count())
+        return join(loose, **options)
+
+    monkeypatch.setattr(quoted_lines, "join_quoted_lines", counting_join)
+    export, plain = Export.from_folder(session, str(tmp_path), multi_line=True), Export(materialized(join(lines)))
+    assert 0 < sum(shuffled) < lines.count() / 10
+    assert_same_table(export.lines_in_sequence(), plain.lines_in_sequence())
+    assert rows(export.refused_files()) == [("3.csv", "", "open_quote")]
+
+
 @pytest.mark.parametrize("gap", [7, 2**62])
 def test_positions_rise_through_files_however_their_lines_are_numbered(large_scale_spark, gap):
     files = {name: export_text(line(n, segment=f"{name}{n}") for n in range(3)) for name in "ba"}

@@ -6,20 +6,39 @@ between the first and the last line of a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.model import EXPORT_ORDER, FILE_ORDER
 from waybill.operators.numbering import number_rows
+from waybill.session import tight_parquet
 from waybill.sources.scratch import materialized
+from waybill.sources.text_files import SplitFiles
+
+# The joining code travels with its tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Two stray quotes could make one record of a whole file. A quote that stays open for longer counts as never closed.
 MAX_RECORD_LINES = 1_000_000
 
+_QUOTES = "octet_length(line_text) - octet_length(replace(line_text, '\"'))"
+
+
+def _without_line_end(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r\z", "")
+
 
 def _quoted_stretches(lines: DataFrame) -> DataFrame:
-    quotes = "length(line_text) - length(replace(line_text, '\"'))"
-    turning = materialized(lines.where(f"({quotes}) % 2 = 1").select(*FILE_ORDER))
+    turning = materialized(lines.where(f"({_QUOTES}) % 2 = 1").select(*FILE_ORDER))
     turns = number_rows(turning, EXPORT_ORDER, "turn", per=["file_name"])
     return turns.groupBy("file_name", F.expr("(turn + 1) DIV 2 AS stretch")).agg(
         F.min("line_no").alias("first_line"),
@@ -28,20 +47,71 @@ def _quoted_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, *, mostly_quoted: bool = False) -> DataFrame:
     """One row per record, under the number of its first line. ``lines`` must have been cut at line feeds only.
 
     A carriage return stays inside quotes and goes at the end of a record. A file that ends inside a quote gets an
-    extra row with the ``fault`` ``open_quote``.
+    extra row with the ``fault`` ``open_quote``. With ``mostly_quoted``, the list of quoted lines is never broadcast.
     """
     stretches = materialized(_quoted_stretches(lines))
     members = stretches.where("closed").selectExpr(
         "file_name", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
     )
-    placed = lines.join(materialized(members), list(FILE_ORDER), "left")
+    members = materialized(members)
+    placed = lines.join(members.hint("merge") if mostly_quoted else members, list(FILE_ORDER), "left")
     text = "array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
-    records = placed.groupBy("file_name", F.coalesce("first_line", "line_no")).agg(
-        F.regexp_replace(F.expr(text), r"\r\z", "")
-    )
+    records = placed.groupBy("file_name", F.coalesce("first_line", "line_no")).agg(_without_line_end(F.expr(text)))
     faults = stretches.where("NOT closed").selectExpr("file_name", "'open_quote' AS fault")
     return records.toDF(*FILE_ORDER, "line_text").unionByName(faults, allowMissingColumns=True)
+
+
+def _join_inner_records(lines: pa.RecordBatch, begins_record: np.ndarray) -> pa.RecordBatch:
+    """Of consecutive lines, join the records between the first filled one and the last. The others stay as they are."""
+    texts, starts = lines["line_text"], np.flatnonzero(begins_record)
+    filled = starts[~pc.is_in(texts.take(starts), pa.array(["", "\r"])).to_numpy(zero_copy_only=False)]
+    inner = np.zeros(len(texts), bool)
+    if len(filled) and filled[0] < starts[-1]:
+        inner[starts[starts > filled[0]][0] : starts[-1]] = True
+    firsts = np.flatnonzero(begins_record | ~inner)
+    joined = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(texts)), texts), pa.scalar("\n", texts.type))
+    places = lines.drop_columns("line_text").take(firsts)
+    return places.append_column("line_text", joined).append_column("is_joined", pa.array(inner[firsts]))
+
+
+def _join_batches(
+    batches: Iterator[pa.RecordBatch], split_starts: np.ndarray, quotes_before: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A task's lines come in order, split after split, so it can carry the count of quotes on from each start."""
+    split, so_far = None, 0
+    for batch in batches:
+        splits = np.searchsorted(split_starts, batch["row_id"].to_numpy(), "right") - 1
+        cuts = {*np.flatnonzero(np.diff(splits)) + 1, *range(0, len(batch), MAX_RECORD_LINES), len(batch)}
+        for start, stop in pairwise(sorted(cuts)):
+            if splits[start] != split:
+                split, so_far = splits[start], quotes_before[splits[start]]
+            lines = batch[start:stop]
+            quotes = np.cumsum(np.append(so_far, pc.count_substring(lines["line_text"], '"')))
+            yield _join_inner_records(lines, quotes[:-1] % 2 == 0)
+            so_far = quotes[-1]
+
+
+class QuotedFiles(SplitFiles):
+    """Files whose quotes may hold line breaks. Counting each split's quotes tells which splits begin inside one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "\n", F.sum(F.expr(_QUOTES)))
+
+    def records_and_landmarks(self) -> tuple[DataFrame, DataFrame]:
+        """What ``join_quoted_lines`` makes of the lines, and a part of that with each file's header, end and fault.
+
+        Records are joined in the task that reads them. Only the lines at the edges of its batches are shuffled.
+        """
+        starts = self._split_starts().toArrow().sort_by("row_id")
+        join = partial(_join_batches, split_starts=np.array(starts["row_id"]), quotes_before=np.array(starts["before"]))
+        batched = self._scanned.mapInArrow(join, self._scanned.withColumn("is_joined", F.lit(True)).schema)
+        with tight_parquet(self._spark):
+            pieces = materialized(self._numbered(batched, "is_joined"))
+        inner = pieces.where("is_joined").select(*FILE_ORDER, _without_line_end(F.col("line_text")).alias("line_text"))
+        loose = materialized(pieces.where("NOT is_joined").drop("is_joined"))
+        edges = materialized(join_quoted_lines(loose, mostly_quoted=True).unionByName(self.unread()))
+        return inner.unionByName(edges, allowMissingColumns=True), edges

@@ -30,24 +30,26 @@ def _file_name(path: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _describe_splits(scanned: DataFrame, name: Column) -> DataFrame:
-    """Each split's file, its first filled line, and the ``shift`` that turns its row ids into line numbers."""
-    filled = F.when(F.col("line_text") != "", F.struct("row_id", "line_text"))
+def _sum_so_far(column: str) -> Column:
+    return F.sum(column).over(Window.partitionBy("file_path").orderBy("split_start"))
+
+
+def _describe_splits(scanned: DataFrame, name: Column, summary: Column) -> DataFrame:
+    """Each split's file, its ``summary``, and the ``shift`` that turns its row ids into line numbers."""
     splits = scanned.groupBy(*_SPLIT).agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"), F.min(filled).alias("first")
+        F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"), summary.alias("summary")
     )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    return splits.select("*", name, (last_line_no - F.col("last_row_id")).alias("shift"))
+    return splits.select("*", name, (_sum_so_far("n_lines") - F.col("last_row_id")).alias("shift"))
 
 
-class TextFiles:
-    """The files at a path. Making this reads them once, to count each split's lines.
+class SplitFiles:
+    """The files at a path. Making this reads them once, to count each split's lines and aggregate their ``summary``.
 
     Spark's reader takes any kind of compression and, without ``line_end``, of line break. It drops a file's byte
     order mark. Use it within ``steady_splits``; a pass that finds the files cut differently fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str, line_end: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, line_end: str | None, summary: Column):
         pin_utc(spark)
         self._spark, self._path = spark, str(path)
         self._scanned = spark.read.text(self._path, lineSep=line_end).selectExpr(
@@ -56,17 +58,25 @@ class TextFiles:
             "monotonically_increasing_id() AS row_id",
             "value AS line_text",
         )
-        self._splits = materialized(_describe_splits(self._scanned, _file_name(self._path)))
+        self._splits = materialized(_describe_splits(self._scanned, _file_name(self._path), summary))
 
     def lines(self) -> DataFrame:
         """``file_name``, ``line_no`` from 1 in each file, and ``line_text``."""
-        placed = lookup(self._scanned, self._splits.drop("first"), _SPLIT)
+        return self._numbered(self._scanned)
+
+    def _split_starts(self) -> DataFrame:
+        """Each split's first ``row_id``, and the sum of the summaries ``before`` it in its file."""
+        before = _sum_so_far("summary") - F.col("summary")
+        return self._splits.select(F.expr("last_row_id - n_lines + 1 AS row_id"), before.alias("before"))
+
+    def _numbered(self, scanned: DataFrame, *more: str) -> DataFrame:
+        placed = lookup(scanned, self._splits.drop("summary"), _SPLIT, keys_from=self._scanned)
         as_counted = F.expr("last_row_id - row_id BETWEEN 0 AND n_lines - 1")
         recut = F.raise_error("The files were split differently than when their lines were counted")
         # Both columns are guarded, or a later filter on the other would drop unmatched lines unnoticed.
         columns = {"file_name": F.col("file_name"), "line_no": F.col("row_id") + F.col("shift")}
         guarded = [F.when(as_counted, column).otherwise(recut).alias(name) for name, column in columns.items()]
-        return placed.select(*guarded, "line_text")
+        return placed.select(*guarded, "line_text", *more)
 
     def unread(self) -> DataFrame:
         """A row without text for each file that gave no line: it is empty, or has a name that Spark passes over."""
@@ -77,7 +87,15 @@ class TextFiles:
         unread = listed.select(_file_name(self._path), fault).join(self._splits, "file_name", "left_anti")
         return unread.selectExpr("file_name", "bigint(NULL) AS line_no", "string(NULL) AS line_text", "fault")
 
+
+class TextFiles(SplitFiles):
+    """Files in which every line stands for itself."""
+
+    def __init__(self, spark: SparkSession, path: str, line_end: str | None = None):
+        filled = F.when(F.col("line_text") != "", F.struct("row_id", "line_text"))
+        super().__init__(spark, path, line_end, F.min(filled))
+
     def landmarks(self) -> DataFrame:
         """Without another read: each split's first filled line, its last line number, and the ``unread`` files."""
-        ends = "stack(2, first.row_id + shift, first.line_text, last_row_id + shift, '') AS (line_no, line_text)"
+        ends = "stack(2, summary.row_id + shift, summary.line_text, last_row_id + shift, '') AS (line_no, line_text)"
         return self._splits.selectExpr("file_name", ends).unionByName(self.unread(), allowMissingColumns=True)
