@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_table, clean, frame, line, rows, shuffled_columns
+from tests.support import assert_same_table, clean, feed, frame, line, rows, shuffled_columns
+from waybill.model import CUSTOMER, PRODUCT
 from waybill.operators.dimensions import build_dimension
 from waybill.operators.facts import key_lines
 from waybill.operators.numbering import number_rows
 from waybill.operators.positions import number_in_place, rows_at
-from waybill.plans.star import FACT_DIMENSIONS
+from waybill.plans.staging import extract
+from waybill.plans.star import FACT_DIMENSIONS, build_star
+from waybill.reports.star import facts_with_attributes
 from waybill.sources.scratch import materialized
+from waybill.sources.store import TableStore
 
 POSITIONS = [-(2**63), -65, -64, -1, *range(130), 191, 2**40, 2**63 - 1]
 
@@ -42,3 +46,14 @@ def test_rows_are_numbered_and_picked_where_they_are(request, session, n_shuffle
     assert rows(picked) == [(at, str(at)) for at in POSITIONS[::2]]
     for result in (numbered, picked):
         assert sum("text" in columns for columns in shuffled_columns(result)) == n_shuffles
+
+
+def test_facts_are_shuffled_once_to_get_the_attributes_of_large_dimensions(spark, large_scale_spark, store):
+    lines = [line(1, cust_city=None), line(5, price=2.0, order_profit="3"), line(9)]
+    extract(feed(spark, "order_lines", lines), store)
+    build_star(store, store)
+    star = TableStore(large_scale_spark, store.root.path).current()
+    facts = facts_with_attributes(star, {CUSTOMER: ["city"], PRODUCT: ["price"]})
+    found = rows(facts, "fact_id", "city", "price", "profit_value")
+    assert found == [(1, None, 50, 10), (2, "Aston", 2, 3), (3, "Aston", 50, 10)]
+    assert sum("profit_value" in columns for columns in shuffled_columns(facts)) == 1

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.model import CUSTOMER, DATE, FACT_SALES, FACT_TABLES, PRODUCT
-from waybill.operators.joins import lookup
+from waybill.model import CUSTOMER, DATE, FACT_SALES, FACT_TABLES, PRODUCT, Dimension
+from waybill.operators.joins import lookup, lookup_apart
 from waybill.sources.store import Snapshot
 
 
@@ -37,3 +39,16 @@ def facts_side_by_side(star: Snapshot, ids: DataFrame | None = None) -> DataFram
     chosen = sales if ids is None else ids.join(sales, "fact_id")
     with_profit = chosen.join(profit.select("fact_id", "profit_value"), "fact_id")
     return with_profit.join(shipping.select("fact_id", "shipping_delay", "is_late"), "fact_id")
+
+
+def facts_with_attributes(star: Snapshot, shown: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+    """``facts_side_by_side`` with some columns of each dimension, read through the facts' keys.
+
+    A large dimension meets only the ids and keys, and its columns then join the facts as these join each other.
+    """
+    members = [(star.read(dim.name).select(dim.key, *columns), [dim.key]) for dim, columns in shown.items()]
+    keys = star.read(FACT_SALES.name).withColumnRenamed(FACT_SALES.key, "fact_id")
+    facts, apart = lookup_apart(facts_side_by_side(star), members, "fact_id", keys_from=keys)
+    for attributes in apart:
+        facts = facts.join(attributes, "fact_id")
+    return facts
