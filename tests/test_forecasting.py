@@ -136,6 +136,20 @@ def test_backtest_scores_use_only_the_points_before_each_cut(spark):
     assert np.concatenate(found) == pytest.approx(np.concatenate(expected), rel=1e-5, abs=1e-4)
 
 
+def test_more_series_are_scored_in_more_tasks_not_in_larger_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+
+    def most_trials_in_a_task(n_series: int) -> int:
+        amounts, path = np.random.default_rng(3).random((n_series, 20)), str(tmp_path / str(n_series))
+        series(session, {str(n): y for n, y in enumerate(amounts)}).coalesce(1).write.parquet(path)
+        trials = backtests(session.read.parquet(path), "metric", default_candidates()[:2])
+        return max(size for _, size in rows(trials.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+
+    assert most_trials_in_a_task(500) < 1.5 * most_trials_in_a_task(100)
+
+
 def test_each_kind_of_series_gets_its_model_and_a_good_forecast(spark):
     x = np.arange(208)
     whole = {

@@ -21,7 +21,10 @@ from waybill.forecasting.seasonal import seasonal_predictions
 from waybill.forecasting.smoothing import smoothed_state
 from waybill.forecasting.trend import HORIZON, steps
 from waybill.operators.series import pack_series
-from waybill.operators.sizes import shuffle_partitions
+from waybill.operators.sizes import partitions_for_growth
+
+# About how many times larger the trials are in memory than the compressed order lines behind them.
+TRIAL_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -106,13 +109,14 @@ def _cut_series(packed: DataFrame, by: str, horizon: int) -> DataFrame:
 def backtests(series: DataFrame, by: str, candidates: Sequence[Candidate], horizon: int = HORIZON) -> DataFrame:
     """Per series, ``cut`` and candidate, by its ``rank``: the ``predictions`` and their absolute ``errors``."""
     guesses = F.array(*(candidate.predictions for candidate in candidates)).alias("guesses")
-    # Fitting costs far more than its input's size suggests, so Spark must not merge these partitions.
-    spread = series.repartition(shuffle_partitions(series), by)
+    # Fitting and scoring take far more time and memory than their input suggests, so Spark must not merge partitions.
+    n_partitions = partitions_for_growth(series, TRIAL_GROWTH)
+    spread = series.repartition(n_partitions, by)
     return (
         _cut_series(pack_series(spread, by), by, horizon)
         .select(by, "n_days", "cut", "actuals", "targets", guesses)
         # Moving the compact rows once serves both the scoring and the choice that follows it.
-        .repartition(by)
+        .repartition(n_partitions, by)
         # Before a plain explode, Spark would fit everything once more just to see that the array is not empty.
         .select("*", F.posexplode_outer("guesses").alias("rank", "predictions"))
         .withColumn("errors", F.expr("transform(actuals, (actual, i) -> abs(predictions[i] - actual))"))

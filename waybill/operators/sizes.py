@@ -18,10 +18,15 @@ def fits_broadcast(rows: DataFrame, leeway: int = 1) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= leeway * _limit(rows)
 
 
+def _source_bytes(rows: DataFrame, kind: str | None = None) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in sources if not kind or source.nodeName() == kind)
+
+
 def has_small_sources(rows: DataFrame) -> bool:
     """Whether all that these rows are computed from would fit a broadcast."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) <= _limit(rows)
+    return _source_bytes(rows) <= _limit(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -29,3 +34,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for_growth(rows: DataFrame, growth: int) -> int:
+    """How many partitions keep a task's share to one file split, for work that swells its sources ``growth`` times.
+
+    They are never fewer than ``shuffle_partitions``. Only files count, since other sources' sizes may be wild guesses.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    file_bytes = _source_bytes(rows, "LogicalRelation")
+    known_bytes = file_bytes if file_bytes < settings.defaultSizeInBytes() else 0
+    return max(shuffle_partitions(rows), known_bytes * growth // settings.filesMaxPartitionBytes())
