@@ -135,6 +135,14 @@ def shuffled_columns(table: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
 
 
+def scanned_columns(table: DataFrame) -> list[set[str]]:
+    """Compute the table, and give the names of the columns that each scan of Parquet files has read."""
+    computed = table.select("*")
+    computed.collect()
+    plan = computed._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

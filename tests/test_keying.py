@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_table, clean, feed, frame, line, rows, shuffled_columns
-from waybill.model import CUSTOMER, PRODUCT
+from tests.support import assert_same_table, clean, feed, frame, line, rows, scanned_columns, shuffled_columns
+from waybill.model import CUSTOMER, DATE, FACT_SALES, PRODUCT, STAR_DIMENSIONS
 from waybill.operators.dimensions import build_dimension
 from waybill.operators.facts import key_lines
+from waybill.operators.joins import lookup_apart
 from waybill.operators.numbering import number_rows
 from waybill.operators.positions import number_in_place, rows_at
-from waybill.plans.staging import extract
-from waybill.plans.star import FACT_DIMENSIONS, build_star
+from waybill.plans.staging import extract, read_staged
+from waybill.plans.star import FACT_DIMENSIONS, build_star, last_key
 from waybill.reports.star import facts_with_attributes
 from waybill.sources.scratch import materialized
 from waybill.sources.store import TableStore
@@ -57,3 +58,47 @@ def test_facts_are_shuffled_once_to_get_the_attributes_of_large_dimensions(spark
     found = rows(facts, "fact_id", "city", "price", "profit_value")
     assert found == [(1, None, 50, 10), (2, "Aston", 2, 3), (3, "Aston", 50, 10)]
     assert sum("profit_value" in columns for columns in shuffled_columns(facts)) == 1
+
+
+def test_a_large_table_with_a_one_column_key_shares_a_scan(large_scale_spark):
+    table = materialized(frame(large_scale_spark, at=[1, 2, 3, 4], a=[1, 1, None, 2], b=[5, 5, None, 6]))
+    by_both = frame(large_scale_spark, a=[1, None], b=[5, None], x=["one", "unknown"])
+    by_b = frame(large_scale_spark, b=[6, None], y=["six", "unknown"])
+    _, (narrow,) = lookup_apart(table, [(by_both, ["a", "b"]), (by_b, ["b"])], "at")
+    assert rows(narrow) == [(1, "one", None), (2, "one", None), (3, "unknown", "unknown"), (4, None, "six")]
+    assert scanned_columns(narrow) == [{"at", "a", "b"}]
+
+
+def test_a_known_span_saves_shuffles_and_changes_no_number(large_scale_spark):
+    table = frame(large_scale_spark, at=POSITIONS[::-1])
+    numbered = [number_rows(table, ["at"], "number", span=span) for span in (10**8, 10**12, 10**18)]
+    narrow, wide, widest = (len(shuffled_columns(result)) for result in numbered)
+    assert narrow < wide < widest == len(shuffled_columns(number_rows(table, ["at"], "number")))
+    for result in numbered:
+        assert rows(result) == [(at, number) for number, at in enumerate(POSITIONS, 1)]
+
+
+def test_modes_and_places_are_keyed_without_a_scan_of_staging_each(large_scale_spark, tmp_path, monkeypatch):
+    store, from_staging = TableStore(large_scale_spark, str(tmp_path)), set()
+    raw = [
+        line(-(2**63), shipping_mode=None, order_region="Hills"),
+        line(2, shipping_mode="Cart", order_date=None),
+        line(3, order_region=None, customer_id=None, order_date="2/1/2018 9:05"),
+        line(4, order_region=None, customer_id=None, order_item_id=3),
+        line(2**63 - 1, shipping_mode="", order_region="Hills"),
+    ]
+    extract(feed(large_scale_spark, "order_lines", raw), store)
+
+    def watched(lines, dimension, *options):
+        if set(lines.inputFiles()) & set(read_staged(store.current())[0].inputFiles()):
+            from_staging.add(dimension)
+        return build_dimension(lines, dimension, *options)
+
+    monkeypatch.setattr("waybill.plans.star.build_dimension", watched)
+    build_star(store, store)
+    star = store.current()
+    assert rows(star.read("dim_shipping_mode")) == [("", 3), ("Barge", 2), (None, 1)]
+    assert rows(star.read("dim_geography"), "geography_id", "region") == [(1, "Hills"), (2, None)]
+    facts = rows(star.read(FACT_SALES.name), FACT_SALES.key, DATE.key, CUSTOMER.key)
+    assert facts == [(1, 1, 1), (2, 2, 2), (3, 1, 2), (4, 1, 1)] and last_key(star, FACT_SALES) == 4
+    assert from_staging == set(FACT_DIMENSIONS)

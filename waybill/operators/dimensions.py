transform_staging_csv: let the star's dimensions share passes

Symptom: Building the star and reading it back scanned the lines again for each dimension, and repeated many small numbering stages.
Evidence: On 1.2 million lines, staging was scanned 11 times and the sales facts 5 times, and each dimension took 12 to 14 stages.
Fix: One pass now gives modes, places, the line count and the span of positions, which lets numbering skip levels it does not need; a lookup by a one-column key shares another lookup's scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 1254 s, shuffle 3.32 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.51 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6364 -> 5703 s, shuffle 25.19 -> 25.20 GB, spill 0.00 -> 0.00 GB, read 53.23 -> 35.05 GB, longest task 74 -> 73 s, peak JVM execution memory of a task 638 -> 579 MB; with hot keys, at 1 GB of input CPU 1571 -> 1135 s, shuffle 3.81 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 5.59 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -8,21 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import calendar_fields
 from waybill.model import DATE, DIM_DATE, EXPORT_ORDER, NAME_DIMENSIONS, Dimension
 from waybill.operators.columns import rename_columns, stack_tables
 from waybill.operators.joins import lookup_all, null_safe_join
-from waybill.operators.numbering import number_rows
+from waybill.operators.numbering import ANY_SPAN, number_rows
 
 
-def first_seen(lines: DataFrame, columns: Sequence[str], order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
-    """Each distinct combination of ``columns``, with the ``order`` columns of its earliest line."""
+def first_seen(
+    lines: DataFrame, columns: Sequence[str], order: Sequence[str] = EXPORT_ORDER, tallies: Sequence[Column] = ()
+) -> DataFrame:
+    """Each distinct combination of ``columns``, with any ``tallies`` and the ``order`` columns of its earliest line."""
+    groups = lines.groupBy(*columns)
     if len(order) == 1:
-        return lines.groupBy(*columns).agg(F.expr(f"min({order[0]}) AS {order[0]}"))
-    return lines.groupBy(*columns).agg(F.min(F.struct(*order)).alias("first")).select(*columns, "first.*")
+        return groups.agg(*tallies, F.expr(f"min({order[0]}) AS {order[0]}"))
+    return groups.agg(*tallies, F.min(F.struct(*order)).alias("first")).select("*", "first.*").drop("first")
 
 
 def _as_table(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -34,9 +37,12 @@ def _as_members(table: DataFrame, dimension: Dimension) -> DataFrame:
     return table.selectExpr(*(f"{own} AS {column}" for column, own in dimension.attributes.items()), dimension.key)
 
 
-def build_dimension(lines: DataFrame, dimension: Dimension, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
-    """The whole dimension table for these lines."""
-    return _as_table(number_rows(first_seen(lines, list(dimension.attributes), order), order, dimension.key), dimension)
+def build_dimension(
+    lines: DataFrame, dimension: Dimension, order: Sequence[str] = EXPORT_ORDER, span: int = ANY_SPAN
+) -> DataFrame:
+    """The whole dimension table for these lines. ``span`` is that of their positions, as for ``number_rows``."""
+    members = first_seen(lines, list(dimension.attributes), order)
+    return _as_table(number_rows(members, order, dimension.key, span=span), dimension)
 
 
 def known_members(lines: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:

@@ -13,11 +13,14 @@ from waybill.model import CATEGORY, EXPORT_ORDER, FACT_TABLES, FOREIGN_KEYS, Dim
 from waybill.operators.columns import union_all
 from waybill.operators.dimensions import attach_keys, key_lookups
 from waybill.operators.joins import lookup, lookup_apart
-from waybill.operators.numbering import number_rows
+from waybill.operators.numbering import ANY_SPAN, number_rows
 
 
 def key_lines(
-    lines: DataFrame, dimensions: Mapping[Dimension, DataFrame], order: Sequence[str] = EXPORT_ORDER
+    lines: DataFrame,
+    dimensions: Mapping[Dimension, DataFrame],
+    order: Sequence[str] = EXPORT_ORDER,
+    span: int = ANY_SPAN,
 ) -> DataFrame:
     """One narrow row per clean line: its ``fact_id`` from 1, its dimension keys and its measures."""
     keys = [dimension.key for dimension in dimensions]
@@ -28,7 +31,7 @@ def key_lines(
     else:
         keyed, apart = lookup_apart(lines, key_lookups(dimensions), *order)
     keyed = keyed.select(*(column for column in columns if column in keyed.columns))
-    return number_rows(keyed, order, "fact_id", counted=lines, beside=apart).select(*columns, "fact_id")
+    return number_rows(keyed, order, "fact_id", counted=lines, beside=apart, span=span).select(*columns, "fact_id")
 
 
 def star_facts(keyed: DataFrame) -> dict[str, DataFrame]:

@@ -64,17 +64,31 @@ def lookup_apart(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """A ``lookup_all`` that does not carry whole rows through a shuffle for every large table.
 
-    It gives the rows with the columns of the small tables, and for each large table a narrow frame of the unique
-    ``row_id`` and that table's columns. These are made from ``keys_from``, if that holds the same ids and keys.
+    It gives the rows with the columns of the small tables, and narrow frames of the unique ``row_id`` and the columns
+    of one or two large tables. Each takes a scan of the rows, or of ``keys_from`` if that holds the same ids and keys.
     """
     source, small, large = rows if keys_from is None else keys_from, [], []
     for members, on in tables:
         (small if fits_broadcast(members) else large).append((members, on))
-    narrow = [
-        _salted_join(source.select(row_id, *on), members, on, hot).drop(*on)
-        for (members, on), hot in zip(large, hot_key_hashes(source, [on for _, on in large]))
-    ]
-    return lookup_all(rows, small), narrow
+    scans = []
+    for (members, on), hot in zip(large, hot_key_hashes(source, [on for _, on in large])):
+        # Carrying one key column through one other join shuffles about as much as a frame of its own would.
+        unshared = [joins for joins in scans if len(joins) == 1]
+        if len(on) == 1 and unshared:
+            unshared[0].append((members, on, hot))
+        else:
+            scans.append([(members, on, hot)])
+    return lookup_all(rows, small), [_narrow_lookup(source, row_id, joins) for joins in scans]
+
+
+def _narrow_lookup(
+    rows: DataFrame, row_id: str, joins: Sequence[tuple[DataFrame, Sequence[str], Sequence[int]]]
+) -> DataFrame:
+    keys = dict.fromkeys(column for _, on, _ in joins for column in on)
+    narrow = rows.select(row_id, *keys)
+    for members, on, hot in joins:
+        narrow = _salted_join(narrow, members, on, hot)
+    return narrow.drop(*keys)
 
 
 def _salted_join(rows: DataFrame, members: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:

@@ -19,6 +19,8 @@ from waybill.sources.scratch import checkpointed
 # 64 bits, so no window ever holds more than 2**18 rows.
 BLOCK_BITS = 12
 COARSER_BITS = (18, 18)
+TOP_BITS = 16
+ANY_SPAN = 2**64 - 1
 # A slice holds at most 2**16 rows.
 SLICE_BITS = 16
 
@@ -31,6 +33,14 @@ def _sum_before(amount: str, by: Sequence[str], order: Sequence[str]) -> str:
     return f"sum({amount}) OVER ({_partition(by)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING) - {amount}"
 
 
+def _levels(span: int) -> Sequence[int]:
+    """The fewest coarser levels that bring positions at most ``span`` apart within the bound on top-level blocks."""
+    for n_levels in range(len(COARSER_BITS)):
+        if span >> (BLOCK_BITS + sum(COARSER_BITS[:n_levels])) < 2**TOP_BITS - 1:
+            return COARSER_BITS[:n_levels]
+    return COARSER_BITS
+
+
 def _offsets(blocks: DataFrame, per: Sequence[str], levels: Sequence[int]) -> DataFrame:
     """The rows before each block: those in its own coarser block, plus those before that coarser block."""
     if not levels:
@@ -52,6 +62,7 @@ def number_rows(
     per: Sequence[str] = (),
     counted: DataFrame | None = None,
     beside: Sequence[DataFrame] = (),
+    span: int = ANY_SPAN,
 ) -> DataFrame:
     """Add the column ``name`` with 1, 2, ... by ``order``, starting afresh for each value of ``per``.
 
@@ -61,6 +72,7 @@ def number_rows(
     that is cheaper to compute than ``rows``. Several order columns, of any types, take a range sort.
 
     Each frame ``beside`` holds further columns for the same positions. They join the rows in the numbering's shuffle.
+    Knowing the ``span`` from the lowest position to the highest saves stages, and never changes a number.
     """
     if len(order) > 1:
         for frame in beside:
@@ -76,7 +88,7 @@ def number_rows(
 
     positions = (rows if counted is None else counted).selectExpr(*per, block_of_row)
     sizes = positions.groupBy(*block).agg(F.count("*").alias("_size"))
-    offsets = _offsets(sizes, per, () if has_small_sources(sizes) else COARSER_BITS)
+    offsets = _offsets(sizes, per, () if has_small_sources(sizes) else _levels(span))
 
     added = [column for frame in beside for column in frame.columns if column not in rows.columns]
     stacked = rows.withColumn("_is_row", F.lit(True)) if beside else rows

@@ -24,11 +24,11 @@ from waybill.model import (
     Table,
 )
 from waybill.operators.cleaning import HAS_VALID_DATES, stage_lines, with_valid_dates
-from waybill.operators.dimensions import attach_keys, build_dimension, known_members, new_members
+from waybill.operators.dimensions import attach_keys, build_dimension, first_seen, known_members, new_members
 from waybill.operators.facts import key_lines, star_facts
 from waybill.operators.joins import unseen
 from waybill.operators.merging import touched_by_arrival
-from waybill.operators.numbering import number_rows
+from waybill.operators.numbering import ANY_SPAN, number_rows
 from waybill.plans.staging import read_staged, stored_formats
 from waybill.session import in_parallel, tight_parquet
 from waybill.sources.folders import Folder
@@ -42,6 +42,9 @@ LAST_KEY = "last_key"
 
 # The dimensions that facts refer to. The widest comes first, so that later shuffles carry less.
 FACT_DIMENSIONS = (CUSTOMER, PRODUCT, DATE)
+# The others list shipping modes and places, which stay few however many lines there are.
+OTHER_DIMENSIONS = tuple(dimension for dimension in STAR_DIMENSIONS if dimension not in FACT_DIMENSIONS)
+OTHER_ATTRIBUTES = tuple(column for dimension in OTHER_DIMENSIONS for column in dimension.attributes)
 
 
 def last_key(tables: Snapshot, table: Dimension | Table) -> int:
@@ -55,9 +58,15 @@ def _note_last_key(draft: Draft, table: Dimension | Table, written: DataFrame, s
     draft.note_table(table.name, LAST_KEY, so_far + written.count())
 
 
-def write_dimensions(draft: Draft, lines: DataFrame, dimensions: Iterable[Dimension], order: Sequence[str]) -> None:
+def write_dimensions(
+    draft: Draft, lines: DataFrame, dimensions: Iterable[Dimension], order: Sequence[str], span: int = ANY_SPAN
+) -> None:
     """Build the dimensions side by side. Each reads only its own columns of the lines."""
-    in_parallel(draft.spark, lambda dim: draft.replace({dim.name: build_dimension(lines, dim, order)}), dimensions)
+
+    def write(dimension: Dimension) -> None:
+        draft.replace({dimension.name: build_dimension(lines, dimension, order, span)})
+
+    in_parallel(draft.spark, write, dimensions)
 
 
 def extend_dimension(draft: Draft, lines: DataFrame, dimension: Dimension) -> DataFrame:
@@ -79,17 +88,28 @@ def in_delivery_order(draft: Draft, lines: DataFrame) -> DataFrame:
     return draft.keep(number_rows(lines.drop(*POSITION_ORDER), DELIVERY_ORDER, *POSITION_ORDER))
 
 
+def _outline(draft: Draft, lines: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """From one pass: the first line of each shipping mode in each place, the number of lines, and their span."""
+    position = F.col(order[-1]).cast("bigint")
+    tallies = F.count("*").alias("n_lines"), F.min(position).alias("lowest"), F.max(position).alias("highest")
+    first_lines = draft.keep(first_seen(lines, OTHER_ATTRIBUTES, order, tallies))
+    n_lines, lowest, highest = first_lines.selectExpr("sum(n_lines)", "min(lowest)", "max(highest)").fillna(0).first()
+    return first_lines, n_lines, highest - lowest
+
+
 def build_star(staging: TableStore, star: TableStore) -> None:
     """Replace all eight tables from staging. The lines are keyed once, and the three facts cut from that."""
     staged = staging.current()
     lines, order = read_staged(staged)
     with star.draft() as draft:
-        write_dimensions(draft, lines, STAR_DIMENSIONS, order)
-        keyed = key_lines(lines, {dimension: draft.read(dimension.name) for dimension in FACT_DIMENSIONS}, order)
+        first_lines, n_lines, span = _outline(draft, lines, order)
+        write_dimensions(draft, first_lines, OTHER_DIMENSIONS, order, span)
+        write_dimensions(draft, lines, FACT_DIMENSIONS, order, span)
+        keyed = key_lines(lines, {dimension: draft.read(dimension.name) for dimension in FACT_DIMENSIONS}, order, span)
         with tight_parquet(draft.spark):
-            draft.replace(star_facts(keyed := draft.keep(keyed)))
-        written = {FACT_SALES: keyed} | {dimension: draft.read(dimension.name) for dimension in STAR_DIMENSIONS}
-        in_parallel(draft.spark, lambda table: _note_last_key(draft, table, written[table]), written)
+            draft.replace(star_facts(draft.keep(keyed)))
+        draft.note_table(FACT_SALES.name, LAST_KEY, n_lines)
+        in_parallel(draft.spark, lambda dim: _note_last_key(draft, dim, draft.read(dim.name)), STAR_DIMENSIONS)
         draft.drop(APPLIED_LINES)
         draft.create(APPLIED_LINES, StructType.fromDDL("line_no bigint, received_at timestamp, fact_id bigint"))
         draft.note(FORMATS_NOTE, stored_formats(staged))
