@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.model import FACT_SALES, STAR_DIMENSIONS, Dimension
-from waybill.operators.columns import rename_columns, stack_tables
+from waybill.operators.columns import rename_columns, stack_tables, union_all
 from waybill.operators.joins import null_safe_join
 from waybill.plans.staging import read_staged
-from waybill.plans.star import FACT_DIMENSIONS
+from waybill.plans.star import FACT_DIMENSIONS, OTHER_ATTRIBUTES, OTHER_DIMENSIONS
 from waybill.sources.store import Snapshot
 
 KEY_MAP = "key_map"
@@ -27,14 +27,23 @@ class Refresh(NamedTuple):
     staging: Snapshot
 
     def members(self, dimension: Dimension, side: str) -> DataFrame:
-        """Each member's attributes, key and lines. Staging has the lines of members that no fact refers to."""
-        if dimension in FACT_DIMENSIONS:
-            uses = self.star.read(FACT_SALES.name).select(dimension.key)
-        else:
-            uses = rename_columns(read_staged(self.staging)[0].select(*dimension.attributes), dimension.attributes)
-        counts = uses.groupBy(*uses.columns).agg(F.count("*").alias(f"{side}_lines"))
-        counted = null_safe_join(self.star.read(dimension.name), counts, uses.columns, "left")
-        return counted.selectExpr(*dimension.attributes.values(), f"{dimension.key} AS {side}_key", f"{side}_lines")
+        """Each member's attributes and key."""
+        table = self.star.read(dimension.name)
+        return table.selectExpr(*dimension.attributes.values(), f"{dimension.key} AS {side}_key")
+
+    def line_counts(self, side: str) -> DataFrame:
+        """``table_name``, ``key`` and lines of the members that have any, reading the facts and staging once each."""
+        keys = self.star.read(FACT_SALES.name).selectExpr(*(f"{dim.key} AS {dim.name}" for dim in FACT_DIMENSIONS))
+        counts = [keys.unpivot([], keys.columns, "table_name", "key").groupBy("table_name", "key").count()]
+
+        # Staging has the lines of the dimensions that no fact refers to. Both are summed from one shared aggregate.
+        combined = read_staged(self.staging)[0].groupBy(*OTHER_ATTRIBUTES).count()
+        for dim in OTHER_DIMENSIONS:
+            summed = combined.groupBy(*dim.attributes).agg(F.sum("count").alias("count"))
+            named = rename_columns(summed, dim.attributes)
+            keyed = null_safe_join(self.members(dim, side), named, list(dim.attributes.values()), "inner")
+            counts.append(keyed.selectExpr(f"'{dim.name}' AS table_name", f"{side}_key AS key", "count"))
+        return union_all(counts).withColumnRenamed("count", f"{side}_lines")
 
 
 def key_map(old: Refresh, new: Refresh) -> DataFrame:
@@ -43,7 +52,12 @@ def key_map(old: Refresh, new: Refresh) -> DataFrame:
     def matched(dimension: Dimension) -> DataFrame:
         attributes = list(dimension.attributes.values())
         both = null_safe_join(old.members(dimension, "old"), new.members(dimension, "new"), attributes, "full")
-        return both.selectExpr("old_key", "new_key", f"{_CHANGE} AS change", "old_lines", "new_lines")
-
-    changes = stack_tables({dimension.name: matched(dimension) for dimension in STAR_DIMENSIONS})
+        return both.select("old_key", "new_key")
+
+    pairs = stack_tables({dimension.name: matched(dimension) for dimension in STAR_DIMENSIONS})
+    for refresh, side, other in ((old, "old", "new"), (new, "new", "old")):
+        # Keys start at 1, so a negated one matches nothing. Nulls would send all absent members to one task.
+        keyed = pairs.withColumn("key", F.expr(f"coalesce({side}_key, -{other}_key)"))
+        pairs = keyed.join(refresh.line_counts(side), ["table_name", "key"], "left")
+    changes = pairs.selectExpr("table_name", "old_key", "new_key", f"{_CHANGE} AS change", "old_lines", "new_lines")
     return changes.fillna(0, ["old_lines", "new_lines"])
