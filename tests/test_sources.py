@@ -6,7 +6,9 @@ import gzip
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_feeds import NAMES
 from tests.support import assert_same_table, export_text, feed, frame, line, rows
@@ -147,6 +149,46 @@ def test_only_the_lines_at_the_edges_of_batches_are_shuffled_into_records(spark,
     assert rows(export.refused_files()) == [("3.csv", "", "open_quote")]
 
 
+def test_files_with_quoted_line_breaks_are_read_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "1.csv").write_text("\n".join(export_text([line(1, cust_city="two\nlines", segment=None)] * 5)))
+    (tmp_path / "2.csv").touch()
+    kind, written = type(spark.range(0)), []
+    monkeypatch.setattr(kind, "write", property(lambda table: written.append(table) or DataFrameWriter(table)))
+    export = Export.from_folder(spark, str(tmp_path), multi_line=True)
+    records = materialized(export.records())
+    assert rows(records, "line_no", "cust_city", "segment") == [(n, "two\nlines", None) for n in range(2, 12, 2)]
+    assert rows(export.refused_files(), "file_name", "reason") == [("2.csv", "no_header")]
+    assert sum(path.endswith("1.csv") for table in written for path in table.inputFiles()) == 1
+
+
+@pytest.mark.parametrize(
+    "texts, inside",
+    [
+        (["middle", 'end";1', '2;"next'], True),
+        (['""a"" b', 'c",1'], True),
+        (['1;"";"start', 'end";1'], False),
+        (['1;"a ""b"""'], False),
+        (["1;2", ""], False),
+    ],
+)
+def test_a_split_is_judged_by_its_first_quote_after_plain_text(texts, inside):
+    assert quoted_lines._seem_inside_quote(pa.array(texts)) == inside
+
+
+def test_a_wrong_guess_about_a_split_changes_no_record(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    # These files are made up to mislead: a long field without quotes, stray quotes, and a byte that is not UTF-8.
+    plain = b"".join(b'%d;"a\r\n\nb\xe9";c\r\n' % n for n in range(400))
+    files = {"long": b'"' + b"x\n\n" * 3000 + b'"\n', "strays": b'5" nail\n' + plain + b'6" nail\n', "open": b'5"\n'}
+    for name, middle in files.items():
+        (tmp_path / name).write_bytes(b"header\n" + middle + plain)
+    records, _ = quoted_lines.QuotedFiles(session, str(tmp_path)).records_and_landmarks()
+    assert_same_table(records, quoted_lines.join_quoted_lines(TextFiles(session, str(tmp_path), "\n").lines()))
+
+
 @pytest.mark.parametrize("gap", [7, 2**62])
 def test_positions_rise_through_files_however_their_lines_are_numbered(large_scale_spark, gap):
     files = {name: export_text(line(n, segment=f"{name}{n}") for n in range(3)) for name in "ba"}

scan_multiline_records: read files with quoted line breaks once

Symptom: Every raw file was read twice, and all joined records were read again to find the lines at the edges of batches.
Evidence: On 1.2 million records, two passes each read 6,456,863 text lines (402 MB), the first only to count lines and quotes.
Fix: A task joins records on a guess of whether its split starts inside a quote. The edge lines, stored apart, give the counts that confirm the guess, and a misjudged split is joined afresh. Numbering reuses the span known from those counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 917 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 6.90 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5033 -> 4239 s, shuffle 19.74 -> 19.74 GB, spill 0.07 -> 0.06 GB, read 75.01 -> 42.49 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1022 -> 852 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 6.89 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -6,9 +6,9 @@ between the first and the last line of a record.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from waybill.model import EXPORT_ORDER, FILE_ORDER
 from waybill.operators.numbering import number_rows
-from waybill.session import tight_parquet
-from waybill.sources.scratch import materialized
-from waybill.sources.text_files import SplitFiles
+from waybill.session import setting, tight_parquet
+from waybill.sources.formats import read_files, write_files
+from waybill.sources.scratch import materialized, scratch_folder
+from waybill.sources.text_files import SPLIT, SplitFiles
 
 # The joining code travels with its tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_RECORD_LINES = 1_000_000
 
 _QUOTES = "octet_length(line_text) - octet_length(replace(line_text, '\"'))"
+_QUOTE_AFTER_TEXT = re.compile(rb'[^";,]"')
 
 
 def _without_line_end(record: Column) -> Column:
@@ -74,44 +76,73 @@ def _join_inner_records(lines: pa.RecordBatch, begins_record: np.ndarray) -> pa.
         inner[starts[starts > filled[0]][0] : starts[-1]] = True
     firsts = np.flatnonzero(begins_record | ~inner)
     joined = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(texts)), texts), pa.scalar("\n", texts.type))
-    places = lines.drop_columns("line_text").take(firsts)
-    return places.append_column("line_text", joined).append_column("is_joined", pa.array(inner[firsts]))
+    pieces = lines.drop_columns("line_text").take(firsts).append_column("line_text", joined)
+    pieces = pieces.append_column("in_quote", pa.array(~begins_record[firsts]))
+    return pieces.append_column("is_joined", pa.array(inner[firsts]))
 
 
-def _join_batches(
-    batches: Iterator[pa.RecordBatch], split_starts: np.ndarray, quotes_before: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _seem_inside_quote(texts: pa.Array) -> bool:
+    """Guess whether these lines begin inside a quote. A quote that follows plain text should not be an opening one."""
+    n_quotes = 0
+    for text in texts:
+        line = text.as_buffer().to_pybytes()
+        if closing := _QUOTE_AFTER_TEXT.search(line):
+            return (n_quotes + line.count(b'"', 0, closing.end())) % 2 == 1
+        n_quotes += line.count(b'"')
+    return False
+
+
+def _join_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's lines come in order, split after split, so it can carry the count of quotes on from each start."""
     split, so_far = None, 0
     for batch in batches:
-        splits = np.searchsorted(split_starts, batch["row_id"].to_numpy(), "right") - 1
-        cuts = {*np.flatnonzero(np.diff(splits)) + 1, *range(0, len(batch), MAX_RECORD_LINES), len(batch)}
+        cuts = {*range(0, len(batch), MAX_RECORD_LINES), len(batch)}
+        for name in SPLIT:
+            cuts.update(np.flatnonzero(pc.not_equal(batch[name][1:], batch[name][:-1])) + 1)
         for start, stop in pairwise(sorted(cuts)):
-            if splits[start] != split:
-                split, so_far = splits[start], quotes_before[splits[start]]
             lines = batch[start:stop]
+            (current,) = lines[:1].select(SPLIT).to_pylist()
+            if current != split:
+                split, so_far = current, int(current["split_start"] > 0 and _seem_inside_quote(lines["line_text"]))
             quotes = np.cumsum(np.append(so_far, pc.count_substring(lines["line_text"], '"')))
             yield _join_inner_records(lines, quotes[:-1] % 2 == 0)
             so_far = quotes[-1]
 
 
 class QuotedFiles(SplitFiles):
-    """Files whose quotes may hold line breaks. Counting each split's quotes tells which splits begin inside one."""
+    """Files whose quotes may hold line breaks, read only once.
+
+    A task guesses whether its split begins inside a quote, and joins the records on that guess. Counting each split's
+    quotes then shows which guesses were wrong. Those cost a shuffle of the split's lines, and never change a record.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "\n", F.sum(F.expr(_QUOTES)))
+        super().__init__(spark, path, "\n")
+        schema = self._scanned.withColumns({"in_quote": F.lit(True), "is_joined": F.lit(True)}).schema
+        folder = scratch_folder(spark) / "pieces"
+        # With more writers allowed than there are folders, a task does not have to sort its rows by folder.
+        with tight_parquet(spark), setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+            write_files(self._scanned.mapInArrow(_join_batches, schema), folder, "parquet", ["is_joined"])
+        pieces = read_files(spark, [folder], "parquet", schema)
+        self._joined, self._loose = pieces.where("is_joined"), pieces.where("NOT is_joined")
+        # A split's first and last lines stay loose, and joined records hold their quotes in pairs.
+        self._count_splits(self._loose, n_quotes=F.sum(F.expr(_QUOTES)), in_quote=F.min_by("in_quote", "row_id"))
+
+    def _checked_pieces(self) -> tuple[DataFrame, DataFrame]:
+        """The joined records and the loose lines, after taking apart what was joined on a wrong guess."""
+        misjudged = self._split_starts("n_quotes").where("in_quote != (before % 2 = 1)").select(*SPLIT)
+        if misjudged.isEmpty():
+            return self._joined, self._loose
+        cut = self._joined.join(misjudged, SPLIT, "left_semi").select("*", F.posexplode(F.split("line_text", "\n")))
+        freed = cut.selectExpr(*SPLIT, "row_id + pos AS row_id", "col AS line_text")
+        return self._joined.join(misjudged, SPLIT, "left_anti"), freed.unionByName(self._loose.select(*freed.columns))
 
     def records_and_landmarks(self) -> tuple[DataFrame, DataFrame]:
         """What ``join_quoted_lines`` makes of the lines, and a part of that with each file's header, end and fault.
 
         Records are joined in the task that reads them. Only the lines at the edges of its batches are shuffled.
         """
-        starts = self._split_starts().toArrow().sort_by("row_id")
-        join = partial(_join_batches, split_starts=np.array(starts["row_id"]), quotes_before=np.array(starts["before"]))
-        batched = self._scanned.mapInArrow(join, self._scanned.withColumn("is_joined", F.lit(True)).schema)
-        with tight_parquet(self._spark):
-            pieces = materialized(self._numbered(batched, "is_joined"))
-        inner = pieces.where("is_joined").select(*FILE_ORDER, _without_line_end(F.col("line_text")).alias("line_text"))
-        loose = materialized(pieces.where("NOT is_joined").drop("is_joined"))
-        edges = materialized(join_quoted_lines(loose, mostly_quoted=True).unionByName(self.unread()))
+        joined, loose = map(self._numbered, self._checked_pieces())
+        inner = joined.withColumn("line_text", _without_line_end(F.col("line_text")))
+        edges = materialized(join_quoted_lines(materialized(loose), mostly_quoted=True).unionByName(self.unread()))
         return inner.unionByName(edges, allowMissingColumns=True), edges

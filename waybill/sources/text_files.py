@@ -13,7 +13,7 @@ from waybill.session import pin_utc, setting
 from waybill.sources.folders import Folder
 from waybill.sources.scratch import materialized
 
-_SPLIT = ["file_path", "split_start"]
+SPLIT = ["file_path", "split_start"]
 # The files that writers leave beside their output to say how the write went.
 _MARKERS = r"/(_SUCCESS|_started_[^/]*|_committed_[^/]*|\.[^/]*\.crc)$"
 
@@ -34,22 +34,24 @@ def _sum_so_far(column: str) -> Column:
     return F.sum(column).over(Window.partitionBy("file_path").orderBy("split_start"))
 
 
-def _describe_splits(scanned: DataFrame, name: Column, summary: Column) -> DataFrame:
-    """Each split's file, its ``summary``, and the ``shift`` that turns its row ids into line numbers."""
-    splits = scanned.groupBy(*_SPLIT).agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"), summary.alias("summary")
+def _describe_splits(scanned: DataFrame, name: Column, **summaries: Column) -> DataFrame:
+    """Each split's file, its ``summaries``, and the ``shift`` that turns its row ids into line numbers."""
+    splits = scanned.groupBy(*SPLIT).agg(
+        F.expr("max(row_id) - min(row_id) + 1 AS n_lines"),
+        F.max("row_id").alias("last_row_id"),
+        *(summary.alias(label) for label, summary in summaries.items()),
     )
     return splits.select("*", name, (_sum_so_far("n_lines") - F.col("last_row_id")).alias("shift"))
 
 
 class SplitFiles:
-    """The files at a path. Making this reads them once, to count each split's lines and aggregate their ``summary``.
+    """The files at a path. Making a subclass reads them once, and counts each split's lines.
 
     Spark's reader takes any kind of compression and, without ``line_end``, of line break. It drops a file's byte
     order mark. Use it within ``steady_splits``; a pass that finds the files cut differently fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str, line_end: str | None, summary: Column):
+    def __init__(self, spark: SparkSession, path: str, line_end: str | None):
         pin_utc(spark)
         self._spark, self._path = spark, str(path)
         self._scanned = spark.read.text(self._path, lineSep=line_end).selectExpr(
@@ -58,25 +60,27 @@ class SplitFiles:
             "monotonically_increasing_id() AS row_id",
             "value AS line_text",
         )
-        self._splits = materialized(_describe_splits(self._scanned, _file_name(self._path), summary))
+
+    def _count_splits(self, scanned: DataFrame, **summaries: Column) -> None:
+        """Describe the splits from scanned lines, which must include the first and the last line of each."""
+        self._splits = materialized(_describe_splits(scanned, _file_name(self._path), **summaries))
 
     def lines(self) -> DataFrame:
         """``file_name``, ``line_no`` from 1 in each file, and ``line_text``."""
         return self._numbered(self._scanned)
 
-    def _split_starts(self) -> DataFrame:
-        """Each split's first ``row_id``, and the sum of the summaries ``before`` it in its file."""
-        before = _sum_so_far("summary") - F.col("summary")
-        return self._splits.select(F.expr("last_row_id - n_lines + 1 AS row_id"), before.alias("before"))
+    def _split_starts(self, summary: str) -> DataFrame:
+        """Each split, with the sum of one summary over the splits ``before`` it in its file."""
+        return self._splits.withColumn("before", _sum_so_far(summary) - F.col(summary))
 
-    def _numbered(self, scanned: DataFrame, *more: str) -> DataFrame:
-        placed = lookup(scanned, self._splits.drop("summary"), _SPLIT, keys_from=self._scanned)
+    def _numbered(self, scanned: DataFrame) -> DataFrame:
+        placed = lookup(scanned, self._splits.select(*SPLIT, "n_lines", "last_row_id", "file_name", "shift"), SPLIT)
         as_counted = F.expr("last_row_id - row_id BETWEEN 0 AND n_lines - 1")
         recut = F.raise_error("The files were split differently than when their lines were counted")
         # Both columns are guarded, or a later filter on the other would drop unmatched lines unnoticed.
         columns = {"file_name": F.col("file_name"), "line_no": F.col("row_id") + F.col("shift")}
         guarded = [F.when(as_counted, column).otherwise(recut).alias(name) for name, column in columns.items()]
-        return placed.select(*guarded, "line_text", *more)
+        return placed.select(*guarded, "line_text")
 
     def unread(self) -> DataFrame:
         """A row without text for each file that gave no line: it is empty, or has a name that Spark passes over."""
@@ -93,7 +97,8 @@ class TextFiles(SplitFiles):
 
     def __init__(self, spark: SparkSession, path: str, line_end: str | None = None):
         filled = F.when(F.col("line_text") != "", F.struct("row_id", "line_text"))
-        super().__init__(spark, path, line_end, F.min(filled))
+        super().__init__(spark, path, line_end)
+        self._count_splits(self._scanned, summary=F.min(filled))
 
     def landmarks(self) -> DataFrame:
         """Without another read: each split's first filled line, its last line number, and the ``unread`` files."""
